@@ -7,15 +7,17 @@ Readers get these as an ``action`` relative to the last merge that changed anyth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewell.operators.rate_reports import daily_totals, newest_per_currency, trends_from_totals
+from ratewell.operators.rate_reports import (
+    TOTALS_SCHEMA,
+    daily_totals,
+    merged_totals,
+    newest_per_currency,
+    trends_from_totals,
+)
 from ratewell.schemas import RATE
 from ratewell.sources.scratch import checkpoint
 from ratewell.sources.store import Store, Table
 
-TOTALS_SCHEMA = (
-    f"currency_code string, date date, rate_sum decimal(30,8), min_rate {RATE}, max_rate {RATE}, "
-    "sample_count bigint"
-)
 _MERGES = "created_in bigint, changed_in bigint"
 
 CURRENT_RATES = Table(
@@ -79,15 +81,10 @@ def refresh_daily_trends(new_rates: DataFrame, path: str) -> Store:
     additions = _stamped(daily_totals(uncounted), merge)
     months = DAILY_TOTALS.periods_of(additions)
     if months:
-        merged = (
-            store.read(DAILY_TOTALS, months)
-            .unionByName(additions)
-            .groupBy("currency_code", "date")
-            .agg(
-                *[F.sum(name).alias(name) for name in ("rate_sum", "sample_count")],
-                *[F.min(name).alias(name) for name in ("min_rate", "created_in")],
-                *[F.max(name).alias(name) for name in ("max_rate", "changed_in")],
-            )
+        merged = merged_totals(
+            store.read(DAILY_TOTALS, months).unionByName(additions),
+            F.min("created_in").alias("created_in"),
+            F.max("changed_in").alias("changed_in"),
         )
         store.replace(DAILY_TOTALS, merged, months)
         store.append(COUNTED_RATES, uncounted)

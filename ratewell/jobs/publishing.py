@@ -11,11 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewell.operators import rate_reports, request_reports
+from ratewell.operators import logs, rate_reports, request_reports
 from ratewell.operators.history import snapshots, successes
 from ratewell.operators.integrity import stacked
+from ratewell.operators.series import rate_validity_periods
 from ratewell.settings import TARGETS
 from ratewell.sources.external import Source, scan
+from ratewell.sources.scratch import checkpoint
 from ratewell.sources.store import Store, Table
 
 _CSV_OPTIONS = {
@@ -80,3 +82,21 @@ def export_snapshots(
     store.replace(table, lines)
     store.publish()
     return store.read(table)
+
+
+def publish_validity_periods(requests: DataFrame, responses: DataFrame, output_path: str) -> DataFrame:
+    """Write the periods during which each rate held as a table; return it as read back."""
+    periods = {"validity_periods": rate_validity_periods(requests, responses)}
+    return publish_tables(requests.sparkSession, output_path, periods)["validity_periods"]
+
+
+def publish_service_log(log_lines: DataFrame, output_path: str) -> dict[str, DataFrame]:
+    """Write raw log lines as the tables ``records``, ``error_records`` and ``headless_lines``, a quarantine."""
+    assigned = checkpoint(logs.assign_lines(log_lines))
+    records = checkpoint(logs.log_records(assigned))
+    outputs = {
+        "records": records,
+        "error_records": records.where(F.col("level").isin(*logs.ERROR_LEVELS)),
+        "headless_lines": logs.headless_lines(assigned),
+    }
+    return publish_tables(log_lines.sparkSession, output_path, outputs)

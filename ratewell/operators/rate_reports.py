@@ -1,12 +1,18 @@
 """Reports per currency over the successfully collected rates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewell.functions.numbers import exact_mean, percent_change, rate_total, relative_change
 from ratewell.operators.history import good_rates, newest_first, own_date
+from ratewell.schemas import RATE
 from ratewell.settings import SUCCESS
 
+TOTALS_SCHEMA = (
+    f"currency_code string, date date, rate_sum decimal(30,8), min_rate {RATE}, max_rate {RATE}, "
+    "sample_count bigint"
+)
+
 
 def newest_per_currency(rates: DataFrame, depth: int = 1) -> DataFrame:
     """The ``depth`` newest rows of each currency, with their ``recency`` from 1.
@@ -71,6 +77,17 @@ def daily_totals(rates: DataFrame) -> DataFrame:
     )
 
 
+def merged_totals(totals: DataFrame, *more: Column) -> DataFrame:
+    """Combine rows of :func:`daily_totals` for the same currency and day, adding the aggregates ``more``."""
+    return totals.groupBy("currency_code", "date").agg(
+        F.sum("rate_sum").alias("rate_sum"),
+        F.min("min_rate").alias("min_rate"),
+        F.max("max_rate").alias("max_rate"),
+        F.sum("sample_count").alias("sample_count"),
+        *more,
+    )
+
+
 def trends_from_totals(totals: DataFrame, *extra: str) -> DataFrame:
     """Turn :func:`daily_totals` into the columns of the trend report, followed by ``extra``."""
     mean = exact_mean(F.col("rate_sum"), F.col("sample_count"), "decimal(20,12)").alias("avg_rate")

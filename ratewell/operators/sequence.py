@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 SLICE = "slice"
 # Session option: slices are not made smaller than this many rows.
-MIN_SLICE_ROWS = "ratewell.minSliceRows"
+MIN_SLICE_ROWS = "spark.ratewell.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 _SLICES_PER_PARTITION = 4
@@ -88,9 +88,9 @@ class Sequence:
         columns = {**self._lows(), **aggregates}
         return self.rows.groupBy(*self.keys, SLICE).agg(*[c.alias(name) for name, c in columns.items()])
 
-    def joined(self, per_slice: DataFrame) -> DataFrame:
-        """Every row with the columns that ``per_slice`` holds for its key and slice."""
-        return self.rows.join(per_slice.drop(*self._lows()), [*self.keys, SLICE], "left")
+    def joined(self, per_slice: DataFrame, how: str = "left") -> DataFrame:
+        """The rows with the columns that ``per_slice`` holds for their key and slice."""
+        return self.rows.join(per_slice.drop(*self._lows()), [*self.keys, SLICE], how)
 
     def with_previous(self, *columns: str) -> DataFrame:
         """Add ``previous``: the order columns and ``columns`` of the row before; null for a first row."""

@@ -25,6 +25,8 @@ STORED_ROWS_CTE = """stored_rows AS (
 )"""
 
 NEWEST_FIRST_SQL = "timestamp DESC NULLS FIRST, id DESC"
+ERROR_CLASS_SQL = "string_split(error_message, ':')[1]"
+HISTORY_WINDOW_SQL = "WINDOW history AS (PARTITION BY currency_code ORDER BY timestamp, id)"
 
 
 def units_sql(rate: str) -> str:
