@@ -1,114 +1,81 @@
-"""Strict JSON decoding from built-in expressions.
+"""Strict JSON decoding from built-in expressions. Each function takes and returns Spark SQL text.
 
 ``from_json`` alone is too forgiving for telling good payloads from bad ones: it ignores text after the
-first value, keeps partial results, and cannot say whether ``"1"`` or ``1`` was written.
+first value, keeps partial results, prefers the first of two equal keys, and cannot say whether ``"1"`` or
+``1`` was written.
 
-A *member* is a struct of ``name`` and ``value``. Its value is the JSON text, except that a string is
-unescaped and starts with a mark, so that :func:`json_type` can still tell it from every other kind.
+For the last of these, :func:`members` puts a mark at the start of every string before parsing. The result
+is a map whose values are *tokens*: the mark and the content for a string, and the JSON text for any other
+kind of value. Functions that mention an argument twice should be given a column name.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
-_STRING_MARK = "~"
+_MARK = "~"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
-_TEXT_MAP = "map<string,string>"
+_TOKENS = "map<string,string>"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+# What a token's first character says about it; any other begins a number.
+_KIND_BY_INITIAL = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+_SEAL = "whole-document"
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: str, fields: str) -> str:
     """A struct of the declared ``fields``; null unless the text is one JSON object that fits them."""
-    return _parse_whole(text, f"struct<{fields}, _seal string>")
+    return f"get({_parse_sealed(text, f'struct<{fields}, seal string>', '.seal')}, 1)"
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value of any kind."""
-    return _parse_between_seals(text, "string").isNotNull()
-
-
-def object_members(text: Column) -> Column:
-    """The members of a JSON object in written order; null if the text is anything else."""
-    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_STRING_MARK}$1')
-    return _members(_parse_whole(marked, _TEXT_MAP))
-
+    return f"isnotnull({_parse_sealed(text, 'string', '')})"
 
-def nested_members(value: Column) -> Column:
-    """The members of a member's value; null if that value is no object."""
-    return F.when(value.startswith("{"), _members(F.from_json(value, _TEXT_MAP)))
 
+def members(text: str) -> str:
+    """The members of a JSON object as a map of tokens; null if the text is anything else."""
+    marked = f"""regexp_replace({text}, r'"{_REST_OF_STRING}', '"{_MARK}$1')"""
+    return f"get({_parse_sealed(marked, _TOKENS, '.seal')}, 1)"
 
-def member(members: Column, name: str) -> Column:
-    """The value written last under ``name``; null if there is none."""
-    return F.try_element_at(F.filter(members, lambda each: each["name"] == name), F.lit(-1))["value"]
 
+def nested_members(token: str) -> str:
+    """The members of a token; null if it is no object."""
+    return f"CASE WHEN startswith({token}, '{{') THEN from_json({token}, '{_TOKENS}') END"
 
-def distinct_members(members: Column) -> Column:
-    """Keep the last member of each name."""
 
-    def without_repeats(written: Column) -> Column:
-        names = written["name"]
-        last_written = F.filter(
-            written, lambda each, at: F.array_position(F.reverse(names), each["name"]) == F.size(written) - at
-        )
-        return F.when(F.size(F.array_distinct(names)) == F.size(written), written).otherwise(last_written)
+def key(name: str) -> str:
+    """The token of a constant string, such as a member's name."""
+    return f"'{_MARK}{name}'"
 
-    return _evaluated_once(members, without_repeats)
 
+def member(tokens: str, name_token: str) -> str:
+    """The token written last under a name; null if there is none."""
+    from_end = f"int(array_position(reverse(map_keys({tokens})), {name_token}))"
+    last_value = f"coalesce(element_at(map_values({tokens}), -{from_end}), 'null')"
+    return f"CASE WHEN map_contains_key({tokens}, {name_token}) THEN {last_value} END"
 
-def json_type(value: Column) -> Column:
-    """``string``, ``object``, ``array``, ``boolean``, ``null`` or ``number``; null for an absent value."""
-    return (
-        F.when(value.startswith(_STRING_MARK), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value == "null", "null")
-        .when(value.isNotNull(), "number")
-    )
 
+def is_number(token: str) -> str:
+    """Whether a token, or the null that a map holds for JSON null, is a number."""
+    return f"coalesce(ascii({token}) NOT IN {tuple(map(ord, _KIND_BY_INITIAL))}, false)"
 
-def json_text(value: Column) -> Column:
-    """The content of a string value, or the JSON text of any other."""
-    unmarked = F.regexp_replace(value, f'"{_STRING_MARK}?{_REST_OF_STRING}', '"$1')
-    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))).otherwise(unmarked)
 
+def kind(token: str) -> str:
+    """``string``, ``object``, ``array``, ``boolean``, ``null`` or ``number``; null for an absent member."""
+    cases = " ".join(f"WHEN '{initial}' THEN '{name}'" for initial, name in _KIND_BY_INITIAL.items())
+    return f"CASE WHEN isnotnull({token}) THEN CASE left({token}, 1) {cases} ELSE 'number' END END"
 
-def _members(marked_map: Column) -> Column:
-    return F.transform(
-        F.map_entries(marked_map),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("name"),
-            F.coalesce(entry["value"], F.lit("null")).alias("value"),
-        ),
-    )
 
+def text_of(token: str) -> str:
+    """The content of a string token, or the JSON text of any other."""
+    unmarked = f"""regexp_replace({token}, r'"{_MARK}?{_REST_OF_STRING}', '"$1')"""
+    return f"if(startswith({token}, '{_MARK}'), substr({token}, 2), {unmarked})"
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    return F.get(_parse_between_seals(text, data_type), 1)
 
+def _parse_sealed(text: str, data_type: str, seal_path: str) -> str:
+    """Parse the array ``[seal, text, seal]``; null unless exactly those three items come back.
 
-def _parse_between_seals(text: Column, data_type: str) -> Column:
-    """Parse ``[seal, text, seal]``; null unless exactly those three items come back.
-
-    The seal is a hash of the text, so the text cannot forge it to end the array early.
+    A text that holds several values, or closes the array early, displaces one of the seals.
     """
-    digest = F.xxhash64(text).cast("string")
-    document = F.concat(
-        F.lit('{"items":[{"_seal":"'), digest, F.lit('"},'), text, F.lit(',{"_seal":"'), digest, F.lit('"}]}')
-    )
-
-    def if_intact(parsed: Column) -> Column:
-        items = parsed["items"]
-        first, last = (F.get(items, at).cast("string") for at in (0, 2))
-        sealed = (first == last) & last.contains(digest)
-        return F.when(parsed["corrupt"].isNull() & (F.size(items) == 3) & sealed, items)
-
-    parsed = F.from_json(document, f"items array<{data_type}>, corrupt string", _OPTIONS)
-    return _evaluated_once(parsed, if_intact)
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    seal = f'{{"seal":"{_SEAL}"}}' if seal_path else f'"{_SEAL}"'
+    document = f"""concat('{{"items":[{seal},', {text}, ',{seal}]}}')"""
+    parsed = f"from_json({document}, 'items array<{data_type}>, corrupt string', {_OPTIONS})"
+    sealed = " AND ".join(f"get(parsed.items, {at}){seal_path} = '{_SEAL}'" for at in (0, 2))
+    intact = f"parsed.corrupt IS NULL AND size(parsed.items) = 3 AND {sealed}"
+    return f"get(filter(array({parsed}), parsed -> {intact}), 0).items"

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -18,7 +19,7 @@ _ORIGIN = datetime(1, 1, 1)
 
 
 def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def instant(moment: datetime | None) -> Column:
@@ -42,6 +43,10 @@ def epoch_micros(time: Column) -> Column:
     return F.unix_date(day) * micros(DAY) + within_day
 
 
+def from_epoch_micros(count: Column) -> Column:
+    return instant(datetime(1970, 1, 1)) + count * interval(MICROSECOND)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     return epoch_micros(end) - epoch_micros(start)
 

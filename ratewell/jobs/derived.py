@@ -65,7 +65,7 @@ def start_daily_trends(rates: DataFrame, path: str) -> None:
     """Write the daily totals of the given good rates as the trend table."""
     store = Store(rates.sparkSession, path)
     _start(store, DAILY_TOTALS, daily_totals(rates))
-    store.replace(COUNTED_RATES, rates.limit(0))
+    store.create(COUNTED_RATES).clear(COUNTED_RATES)
     store.publish()
 
 

@@ -51,21 +51,18 @@ def collection_cycle(polls: DataFrame, store_path: str, targets: Sequence[str] =
 def store_statistics(store: Store) -> DataFrame:
     """The latest rates, each with the outcome counts of the newest audit rows and the table sizes."""
     requests, responses = stored_history(store)
-    outcomes = status_counts(requests).select(F.struct("success_count", "error_count")).scalar()
-    return (
-        latest_rates(requests, responses)
-        .withColumn("outcomes", outcomes)
-        .select(
-            "currency_code",
-            "rate",
-            "timestamp",
-            "outcomes.*",
-            requests.select(F.count("*")).scalar().alias("request_rows"),
-            responses.select(F.count("*")).scalar().alias("response_rows"),
-        )
+    sizes = {"request_rows": requests, "response_rows": responses}
+    return with_outcomes(latest_rates(requests, responses), status_counts(requests)).withColumns(
+        {name: rows.select(F.count("*")).scalar() for name, rows in sizes.items()}
     )
 
 
+def with_outcomes(latest: DataFrame, counts: DataFrame) -> DataFrame:
+    """Latest rates, each with the one row of status counts."""
+    outcomes = counts.select(F.struct("success_count", "error_count")).scalar()
+    return latest.withColumn("outcomes", outcomes).select("currency_code", "rate", "timestamp", "outcomes.*")
+
+
 def add_captures(store: Store, captures: DataFrame, targets: Sequence[str] = TARGETS) -> None:
     """Write the valid captures as polls and the others to quarantine. The caller publishes."""
     quarantine_lines(store, captures)
@@ -84,7 +81,7 @@ def add_polls(store: Store, polls: DataFrame, targets: Sequence[str] = TARGETS)
     New ids follow the highest stored ones and rise with ``poll_id``. A snapshot with a rate that does not
     fit the store goes to quarantine as a whole, but keeps its success row.
     """
-    decoded = checkpoint(payloads.decode_polls(polls.where(payloads.is_admitted()), targets).drop("missing"))
+    decoded = checkpoint(payloads.decode_polls(polls.where(payloads.ADMITTED), targets).drop("missing"))
     fresh = checkpoint(numbered(decoded.join(_ledger_for(store, decoded), "poll_id", "left_anti"), "poll_id"))
     if fresh.isEmpty():
         return
@@ -104,7 +101,7 @@ def backfill_targets(polls: DataFrame, store_path: str, new_targets: Sequence[st
     A new code that is absent, unusable or stored already is skipped alone. No stored row changes.
     """
     store = Store(polls.sparkSession, store_path)
-    decoded = checkpoint(payloads.decode_polls(polls.where(payloads.was_answered()), new_targets))
+    decoded = checkpoint(payloads.decode_polls(polls.where(payloads.ANSWERED), new_targets))
     held = F.when(F.col("currency_code").isin(*new_targets), F.col("currency_code"))
     stored = (
         store.read(RESPONSES, distinct_dates(decoded, F.to_date("completed_at")))

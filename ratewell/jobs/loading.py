@@ -1,10 +1,11 @@
-"""Create a store and add rows that already have their ids."""
+"""Create a store, load a history into it, and append offered rows under its constraints."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewell.functions.numbers import storable_rate
 from ratewell.operators.integrity import judge_rates, judge_requests, refuse_whole_batches, stacked
+from ratewell.operators.sequence import numbered
 from ratewell.sources.rate_store import (
     REFUSED_RATES,
     REFUSED_REQUESTS,
@@ -25,32 +26,36 @@ def create_tables(spark: SparkSession, store_path: str) -> Store:
     return store
 
 
-def load_history(requests: DataFrame | None, responses: DataFrame | None, store_path: str) -> Store:
+def load_history(
+    spark: SparkSession, store_path: str, requests: DataFrame | None = None, responses: DataFrame | None = None
+) -> Store:
     """Copy a history that met the constraints elsewhere. Rows whose id is stored already are left alone."""
-    given = [(table, rows) for table, rows in ((REQUESTS, requests), (RESPONSES, responses)) if rows is not None]
-    store = open_for_writing(given[0][1].sparkSession, store_path)
-    for table, rows in given:
-        if store.periods(table):
-            rows = rows.join(store.read(table), "id", "left_anti")
-        store.append(table, rows)
+    store = open_for_writing(spark, store_path)
+    for table, rows in ((REQUESTS, requests), (RESPONSES, responses)):
+        if rows is not None:
+            store.append(table, rows.join(store.read(table), "id", "left_anti") if store.periods(table) else rows)
     store.publish()
     return store
 
 
 def append_requests(staged_requests: DataFrame, store_path: str) -> DataFrame:
-    """Append the offered audit rows that meet the constraints, quarantine the rest; return the accepted."""
+    """Append the offered audit rows that meet the constraints, quarantine the rest; return the accepted.
+
+    Offers without an ``id`` column get the next free ids, and those without a ``timestamp`` column the
+    current time. Only offers that bring their ids are safe to repeat.
+    """
     store = open_for_writing(staged_requests.sparkSession, store_path)
-    judged = checkpoint(judge_requests(staged_requests, store.read(REQUESTS)))
+    judged = checkpoint(judge_requests(_with_defaults(staged_requests, store, REQUESTS), store.read(REQUESTS)))
     return _settle(store, judged, _accepted(judged), REQUESTS, REFUSED_REQUESTS)
 
 
 def append_rates(staged_rates: DataFrame, store_path: str) -> DataFrame:
     """Append or quarantine each request's offered rates as one unit; return the accepted rates.
 
-    Their requests must be in the store already.
+    Their requests must be in the store already. Absent columns are filled as in :func:`append_requests`.
     """
     store = open_for_writing(staged_rates.sparkSession, store_path)
-    judged = _judge_batches(staged_rates, *stored_history(store))
+    judged = _judge_batches(_with_defaults(staged_rates, store, RESPONSES), *stored_history(store))
     return _settle(store, judged, _rounded(_accepted(judged)), RESPONSES, REFUSED_RATES)
 
 
@@ -83,6 +88,13 @@ def daily_inventory(store: Store) -> DataFrame:
     )
 
 
+def _with_defaults(offered: DataFrame, store: Store, table: Table) -> DataFrame:
+    if "id" not in offered.columns:
+        next_id = F.col("serial") + store.highest_id(table)
+        offered = checkpoint(numbered(offered, "row_id").withColumn("id", next_id).drop("serial"))
+    return offered if "timestamp" in offered.columns else offered.withColumn("timestamp", F.localtimestamp())
+
+
 def _judge_batches(staged_rates: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     own_verdicts = checkpoint(judge_rates(staged_rates, responses, requests))
     return checkpoint(refuse_whole_batches(own_verdicts))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewell.functions.times import instant
 from ratewell.jobs.loading import stored_rows
+from ratewell.sources.files import Folder
 from ratewell.sources.rate_store import REQUESTS, RESPONSES, TABLES, open_for_writing, stored_history
 from ratewell.sources.scratch import checkpoint
 from ratewell.sources.store import Period, Store, Table
@@ -23,9 +24,8 @@ def cascade_delete(request_ids: DataFrame, store_path: str) -> Store:
     """Remove the requests named in the column ``request_id``, with their rates of whatever day."""
     store = Store(request_ids.sparkSession, store_path)
     requests, responses = stored_history(store)
-    doomed = checkpoint(
-        requests.select("id", "timestamp").join(request_ids.selectExpr("request_id AS id"), "id", "left_semi")
-    )
+    listed = request_ids.selectExpr("request_id AS id").distinct()
+    doomed = checkpoint(requests.select("id", "timestamp").join(listed, "id", "left_semi"))
     parents = doomed.selectExpr("id AS request_id")
     _remove(store, RESPONSES, parents, RESPONSES.periods_of(responses.join(parents, "request_id", "left_semi")))
     _remove(store, REQUESTS, doomed.select("id"), REQUESTS.periods_of(doomed))
@@ -45,7 +45,7 @@ def expire_old_history(
     A rate goes with its request whatever its own time; one without a known request expires by its own.
     The archive is published first and skips ids that it holds, so a rerun completes a stopped move.
     """
-    if archive_path.rstrip("/") == store_path.rstrip("/"):
+    if Folder(spark, archive_path).uri == Folder(spark, store_path).uri:
         raise ValueError("The archive must be another store than the one being expired.")
     store, archive = Store(spark, store_path), open_for_writing(spark, archive_path)
     cutoff = (as_of or datetime.now()) - retention

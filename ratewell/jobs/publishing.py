@@ -8,9 +8,11 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewell.functions.numbers import rate_text
 from ratewell.operators import logs, rate_reports, request_reports
 from ratewell.operators.history import snapshots, successes
 from ratewell.operators.integrity import stacked
@@ -20,11 +22,14 @@ from ratewell.sources.external import Source, scan
 from ratewell.sources.scratch import checkpoint
 from ratewell.sources.store import Store, Table
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+_CSV = {
+    "file_format": "csv",
+    "options": {
+        "header": "true",
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    },
 }
 _CONCURRENT_WRITES = 4
 
@@ -32,9 +37,14 @@ _CONCURRENT_WRITES = 4
 def publish_tables(spark: SparkSession, path: str, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace the named tables together; return them as read back."""
     tables = [Table.like(name, rows) for name, rows in outputs.items()]
-    store = Store(spark, path).create(*tables)
+    store = Store(spark, path)
     with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        list(pool.map(lambda table: store.replace(table, outputs[table.name]), tables))
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(store.replace), table, outputs[table.name])
+            for table in tables
+        ]
+    for write in writes:
+        write.result()
     store.publish()
     return {table.name: store.read(table) for table in tables}
 
@@ -71,17 +81,18 @@ def export_snapshots(
     requests: DataFrame, responses: DataFrame, export_path: str, targets: Sequence[str] = TARGETS
 ) -> DataFrame:
     """Write CSV with a line per successful request and a column per target; return it as read back."""
-    columns = [F.col("rate")[at].alias(code.lower()) for at, code in enumerate(targets)]
-    lines = (
+    names = [code.lower() for code in targets]
+    rows = (
         successes(requests)
         .join(snapshots(responses, targets, "rate"), "request_id", "left")
-        .select("request_id", "request_time", *columns)
+        .select("request_id", "request_time", *[F.col("rate")[at].alias(name) for at, name in enumerate(names)])
     )
-    table = Table.like("snapshots", lines, file_format="csv", options=_CSV_OPTIONS)
+    # Spark's CSV writer would print a small decimal as 1E-8.
+    lines = rows.withColumns({name: rate_text(F.col(name)) for name in names})
     store = Store(requests.sparkSession, export_path)
-    store.replace(table, lines)
+    store.replace(Table.like("snapshots", lines, **_CSV), lines)
     store.publish()
-    return store.read(table)
+    return store.read(Table.like("snapshots", rows, **_CSV))
 
 
 def publish_validity_periods(requests: DataFrame, responses: DataFrame, output_path: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ratewell.functions.numbers import from_units, to_units
 from ratewell.operators.history import quote_sequence
-from ratewell.operators.sequence import SLICE
+from ratewell.operators.slicing import SLICE
 
 Batches = Iterable[pa.RecordBatch]
 _KEYS = ("currency_code", SLICE)
@@ -56,7 +56,7 @@ def rate_move_alerts(
         .sortWithinPartitions(*_KEYS, "place")
         .mapInArrow(partial(_chain_slices, share), f"{_KEY_FIELDS}, anchor bigint, alerts bigint")
     )
-    alerts = in_order(history.joined(entries)).mapInArrow(
+    alerts = in_order(history.joined(entries.withColumn(SLICE, F.col(SLICE).cast("int")))).mapInArrow(
         partial(_replay, share),
         "currency_code string, id bigint, timestamp timestamp_ntz, units bigint, anchor bigint, alert_no bigint",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewell.operators.history import quote_point, quotes
-from ratewell.operators.sequence import Sequence, running_max, running_min
+from ratewell.operators.sequence import Sequence, nearest
 
 
 def with_quotes_as_of(
@@ -32,15 +32,13 @@ def with_quotes_as_of(
         order=["timestamp", "asked", "id"],
         like=responses.selectExpr("timestamp", "false AS asked", "id").unionByName(times),
     )
+    sides = {"before": False, "after": True} if look_ahead else {"before": False}
     points = [F.when(F.col("currency_code") == code, quote_point()) for code in codes]
-    nearest = {"before": [running_max(point) for point in points]}
-    if look_ahead:
-        nearest["after"] = [running_min(point, backward=True) for point in points]
     carried = timeline.with_running(
-        **{f"{side}_{at}": each for side, per_code in nearest.items() for at, each in enumerate(per_code)}
+        **{f"{side}_{at}": nearest(point, sides[side]) for side in sides for at, point in enumerate(points)}
     )
     answers = carried.where("asked").select(
         F.col("timestamp").alias(time),
-        *[F.array(*[f"{side}_{at}" for at in range(len(codes))]).alias(side) for side in nearest],
+        *[F.array(*[f"{side}_{at}" for at in range(len(codes))]).alias(side) for side in sides],
     )
     return rows.join(answers, time, "left")

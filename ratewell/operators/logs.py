@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewell.functions.times import SECOND, slot_number
 from ratewell.operators.history import successes
-from ratewell.operators.sequence import Sequence, running_max, running_sum
+from ratewell.operators.sequence import Sequence, nearest, running_sum
 from ratewell.settings import POLL_INTERVAL
 from ratewell.sources.scratch import checkpoint
 
@@ -15,7 +15,7 @@ from ratewell.sources.scratch import checkpoint
 LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
 ERROR_LEVELS = ("ERROR", "CRITICAL")
 SEPARATOR = " - "
-_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _HEADER = rf"\A{_TIME}{SEPARATOR}[^ ]+{SEPARATOR}(?:{'|'.join(LEVELS)}){SEPARATOR}"
 
 # How the text of a health probe's record begins.
@@ -30,7 +30,7 @@ def assign_lines(log_lines: DataFrame) -> DataFrame:
     """
     lines = _file_sequence(log_lines.distinct(), log_lines)
     header_no = F.when(_logged_at().isNotNull(), F.col("line_no"))
-    return lines.with_running(record_no=running_max(header_no))
+    return lines.with_running(record_no=nearest(header_no))
 
 
 def log_records(assigned: DataFrame) -> DataFrame:

@@ -30,9 +30,10 @@ def rate_spikes(
         keys=_GROUP,
         like=responses.select(own_date(), "rate", "id"),
     )
+    sizes = by_rate.summaries(size=F.count("*"))
     rate, median = F.col("rate"), F.col("median_rate")
     return (
-        by_rate.rows.join(_medians(by_rate, min_quotes), list(_GROUP))
+        by_rate.joined(sizes.join(_medians(by_rate, sizes, min_quotes), list(_GROUP)), "inner")
         .where(~rate.between(median * (1 - tolerance), median * (1 + tolerance)))
         .select(
             F.col("id").alias("response_id"),
@@ -45,13 +46,12 @@ def rate_spikes(
     )
 
 
-def _medians(by_rate: Sequence, min_quotes: int) -> DataFrame:
+def _medians(by_rate: Sequence, sizes: DataFrame, min_quotes: int) -> DataFrame:
     """The exact median per group. Slice sizes show where the middle lies; only those slices are sorted."""
     size, before = F.col("size"), F.col("before")
     count = F.sum(size).over(Window.partitionBy(*_GROUP))
     middles = (
-        by_rate.summaries(size=F.count("*"))
-        .withColumns({"count": count, "before": F.sum(size).over(by_rate.across_slices()) - size})
+        sizes.withColumns({"count": count, "before": F.sum(size).over(by_rate.across_slices()) - size})
         .withColumns({"lower": F.expr("(count + 1) div 2"), "upper": F.expr("count div 2 + 1")})
         .where((F.col("count") >= min_quotes) & (before < F.col("upper")) & (before + size >= F.col("lower")))
     )

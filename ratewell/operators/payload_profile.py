@@ -8,52 +8,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewell.functions import json
-from ratewell.operators.payloads import RATES_FIELD, reports_success, was_answered
+from ratewell.operators.payloads import ANSWERED, RATES_FIELD, reports_success
 
 
 def payload_schema_drift(polls: DataFrame) -> DataFrame:
     """Each top-level field and JSON type, with how many polls had it and when."""
-    fields = _field_sightings(polls, json.object_members(F.col("body")))
-    return fields.groupBy(F.col("name").alias("field_name"), "json_type").agg(
-        F.sum("polls").alias("poll_count"), *_seen_between()
+    initial = f"left({json.member('members', 'name')}, 1)"
+    fields = f"transform(array_distinct(map_keys(members)), name -> struct(name AS name, {initial} AS initial))"
+    return (
+        _count_shapes(polls.withColumn("members", F.expr(json.members("body"))), fields=fields)
+        .select("*", F.inline_outer("fields"))
+        .dropna(subset="name")
+        .groupBy(F.expr(json.text_of("name")).alias("field_name"), F.expr(json.kind("initial")).alias("json_type"))
+        .agg(F.sum("polls").alias("poll_count"), *_seen_between())
     )
 
 
 def payload_currency_catalog(polls: DataFrame, currencies: DataFrame) -> DataFrame:
     """Every code that successful payloads offered or that the catalogue lists, and how they compare."""
-    answered = polls.where(was_answered()).withColumn("members", json.object_members(F.col("body")))
-    members = F.col("members")
-    offered = answered.withColumn("offered", F.when(reports_success(members), json.member(members, RATES_FIELD)))
-    sightings = _field_sightings(offered, json.nested_members(F.col("offered")))
-    listed = currencies.select(F.col("currency_code").alias("name"), F.lit(0).alias("polls"))
+    offered = f"CASE WHEN {reports_success('members')} THEN {json.member('members', json.key(RATES_FIELD))} END"
+    offers = (
+        polls.where(ANSWERED)
+        .withColumn("members", F.expr(json.members("body")))
+        .withColumn("offered", F.expr(offered))
+        .withColumn("offers", F.expr(json.nested_members("offered")))
+    )
+    # Looking up a code's last value is costly, so only codes with any odd value are looked up.
+    suspects = f"map_keys(map_filter(offers, (code, token) -> NOT {json.is_number('token')}))"
+    shapes = _count_shapes(
+        offers,
+        codes="map_keys(offers)",
+        non_numbers=f"filter({suspects}, code -> NOT {json.is_number(json.member('offers', 'code'))})",
+    )
+    sightings = (
+        shapes.withColumn("code", F.explode_outer(F.array_distinct("codes")))
+        .dropna(subset="code")
+        .withColumn("currency_code", F.expr(json.text_of("code")))
+    )
+    listed = currencies.selectExpr("currency_code", "0 AS polls", "true AS listed")
     return (
-        sightings.unionByName(listed.withColumn("listed", F.lit(True)), allowMissingColumns=True)
-        .groupBy(F.col("name").alias("currency_code"))
+        sightings.unionByName(listed, allowMissingColumns=True)
+        .groupBy("currency_code")
         .agg(
             F.sum("polls").alias("poll_count"),
-            F.sum(F.when(F.col("json_type") != "number", F.col("polls")).otherwise(0)).alias("non_number_count"),
+            F.sum(F.expr("if(array_contains(non_numbers, code), polls, 0)")).alias("non_number_count"),
             *_seen_between(),
             (F.count("listed") > 0).alias("in_catalog"),
         )
     )
 
 
-def _field_sightings(polls: DataFrame, members: Column) -> DataFrame:
-    """``name`` and ``json_type`` of each member per shape, with the shape's distinct ``polls`` and times."""
-    shape = F.transform(
-        json.distinct_members(members),
-        lambda each: F.struct(each["name"].alias("name"), json.json_type(each["value"]).alias("json_type")),
-    )
+def _count_shapes(polls: DataFrame, **shape: str) -> DataFrame:
+    """The distinct ``polls`` and their first and last time per value of the ``shape`` columns.
+
+    Expand the result with an outer generator: for an inner one Spark adds a filter that parses the bodies again.
+    """
     return (
-        polls.select("poll_id", "completed_at", shape.alias("shape"))
+        polls.selectExpr("poll_id", "completed_at", *[f"{sql} AS {name}" for name, sql in shape.items()])
         .distinct()
-        .groupBy("shape")
+        .groupBy(*shape)
         .agg(
             F.count("*").alias("polls"),
             F.min("completed_at").alias("first_seen"),
             F.max("completed_at").alias("last_seen"),
         )
-        .select(F.inline("shape"), "polls", "first_seen", "last_seen")
     )
 
 

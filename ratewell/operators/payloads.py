@@ -3,7 +3,7 @@
 :func:`decode_polls` reads each payload once. The other functions take its result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,22 +41,19 @@ NULL_ERROR_TYPE = "None"
 INVALID_RATE = "Error processing API response: invalid rate"
 NO_TARGETS = "No target currencies found in API response"
 
-_NUMBER = r"(?iU)\A\s*+([+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?+[0-9]++)?+|inf(?:inity)?+))\s*+\z"
-_NOT_A_NUMBER = r"(?iU)\A\s*+[+-]?+nan\s*+\z"
-
-
-def is_admitted() -> Column:
-    """A cycle writes to the store unless its health probe failed."""
-    return F.coalesce("probe_ok", F.lit(True))
+# A cycle writes to the store unless its health probe failed.
+ADMITTED = "probe_ok IS NOT FALSE"
+ANSWERED = "failure_kind IS NULL AND http_status <=> 200"
 
-
-def was_answered() -> Column:
-    return F.col("failure_kind").isNull() & F.col("http_status").eqNullSafe(200)
+# The text of a number. A bare cast would also take "1d" and "0x1p3".
+_FINITE = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_NUMBER = rf"(?iU)\A\s*+({_FINITE}|[+-]?+inf(?:inity)?+)\s*+\z"
+_NOT_A_NUMBER = r"(?iU)\A\s*+[+-]?+nan\s*+\z"
 
 
-def reports_success(members: Column) -> Column:
-    """Whether a payload, given as its members, calls itself successful."""
-    return json.json_text(json.member(members, RESULT_FIELD)).eqNullSafe("success")
+def reports_success(members: str) -> str:
+    """SQL for whether a payload, given as its members, calls itself successful."""
+    return f"{json.member(members, json.key(RESULT_FIELD))} <=> {json.key('success')}"
 
 
 def decode_polls(polls: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
@@ -66,31 +63,24 @@ def decode_polls(polls: DataFrame, targets: Sequence[str] = TARGETS) -> DataFram
     ``rates`` (``pos``, ``currency_code`` and ``rate`` of each target that converts, even in a failed poll)
     and ``missing`` (the targets found absent before the first one that does not convert).
 
-    Repeats are removed after decoding, so that the bodies, most of the bytes, are never shuffled.
+    Repeats are removed after decoding, so that the bodies, most of the bytes, are never shuffled. That
+    step also stops Spark from pushing later filters, each with its own copy of the parsing, down to the scan.
     """
     _check_targets(targets)
-    codes = F.lit(list(targets))
-    values = F.col("values")
-    rates = F.transform(
-        values,
-        lambda value, at: F.struct(
-            (at + 1).alias("pos"), codes[at].alias("currency_code"), value.alias("rate")
-        ),
-    )
-    missing = F.filter(codes, lambda _, at: values[at].isNull() & (at < F.col("checked")))
-    decoded = _read_targets(polls, targets).select(
-        "poll_id",
-        "requested_at",
-        "completed_at",
-        is_admitted().alias("admitted"),
-        F.coalesce(_transport_error(), _payload_error(len(targets))).alias("error_message"),
-        "values",
-        "checked",
-    )
+    codes = "array({})".format(", ".join(f"'{code}'" for code in targets))
+    rates = f"transform(numbers, (rate, i) -> struct(i + 1 AS pos, {codes}[i] AS currency_code, rate AS rate))"
+    poll = ["poll_id", "requested_at", "completed_at", "admitted", "error_message"]
+    message = F.when(F.expr(ANSWERED), _payload_error(len(targets))).otherwise(_transport_error())
     return (
-        decoded.dropDuplicates(["poll_id"])
-        .withColumns({"rates": F.filter(rates, lambda each: each["rate"].isNotNull()), "missing": missing})
-        .drop("values", "checked")
+        _read_targets(polls, targets)
+        .withColumns({"admitted": F.expr(ADMITTED), "error_message": message})
+        .select(*poll, "numbers", "checked")
+        .dropDuplicates(["poll_id"])
+        .selectExpr(
+            *poll,
+            f"filter({rates}, each -> isnotnull(each.rate)) AS rates",
+            f"filter({codes}, (code, i) -> isnull(numbers[i]) AND i < checked) AS missing",
+        )
     )
 
 
@@ -190,87 +180,73 @@ def _check_targets(targets: Sequence[str]) -> None:
 
 
 def _read_targets(polls: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Add ``values`` (a double or null per target), ``checked``, ``complete`` and ``members``.
+    """Add ``numbers`` (a double or null per target), ``checked``, ``complete`` and ``members``.
 
-    Most payloads are *complete*: successful, with a number for every target. One parse that skips all other
-    fields settles those. Only the rest are taken apart into ``members`` to find out what is wrong.
+    Most payloads are *complete*: successful, with a plain number for every target. One parse that skips all
+    other fields settles those. Only the rest are taken apart into ``members`` to find out what they hold.
     ``checked`` counts the leading targets that are absent or convert; it is null unless the result is success.
     """
     declared = ", ".join(f"`{code}` string" for code in targets)
-    usual = json.parse_object(F.col("body"), f"{RESULT_FIELD} string, {RATES_FIELD} struct<{declared}>")
-    usual_values = F.transform(F.array(*[f"usual.{RATES_FIELD}.`{code}`" for code in targets]), _to_number)
-    complete = (F.col("usual")[RESULT_FIELD] == "success") & F.forall("usual_values", F.isnotnull)
-
-    offered = F.col("offered")
-    unconvertible = F.zip_with("written", "values", lambda text, value: text.isNotNull() & value.isNull())
-    checked = (
-        F.when(F.col("complete"), len(targets))
-        .when(~reports_success(F.col("members")), None)
-        .when(json.json_type(offered).isin("null", "number", "boolean"), 0)
-        .otherwise(F.array_position(F.array_append(unconvertible, True), True) - 1)
-    )
-    values = F.when(F.col("complete"), F.col("usual_values")).otherwise(F.transform("written", _to_rate))
-    return (
-        polls.withColumn("usual", F.when(was_answered(), usual))
-        .withColumn("usual_values", usual_values)
-        .withColumn("complete", F.coalesce(complete, F.lit(False)))
-        .withColumn("members", F.when(was_answered() & ~F.col("complete"), json.object_members(F.col("body"))))
-        .withColumn("offered", json.member(F.col("members"), RATES_FIELD))
-        .withColumn("offers", json.nested_members(offered))
-        .withColumn("written", F.array(*[json.member(F.col("offers"), code) for code in targets]))
-        .withColumn("values", values)
-        .withColumn("checked", checked)
-    )
-
-
-def _to_number(text: Column) -> Column:
-    """Decimal or scientific notation, or infinity. A bare cast would also take ``1d`` and ``0x1p3``."""
-    return F.regexp_extract(text, _NUMBER, 1).try_cast("double")
-
-
-def _to_rate(value: Column) -> Column:
-    """A JSON number, numeric string or boolean as a double; null for anything else."""
-    text = json.json_text(value)
-    return (
-        F.when(value == "true", 1.0)
-        .when(value == "false", 0.0)
-        .when(text.rlike(_NOT_A_NUMBER), float("nan"))
-        .otherwise(_to_number(text))
-    )
+    usual = json.parse_object("body", f"{RESULT_FIELD} string, {RATES_FIELD} struct<{declared}>")
+    usual_texts = "array({})".format(", ".join(f"usual.{RATES_FIELD}.`{code}`" for code in targets))
+    all_plain = rf"array_join({usual_texts}, ',', '') RLIKE r'\A{_FINITE}(?:,{_FINITE}){{{len(targets) - 1}}}\z'"
+    written = "array({})".format(", ".join(json.member("offers", json.key(code)) for code in targets))
+    unconvertible = "zip_with(written, numbers, (token, number) -> isnotnull(token) AND isnull(number))"
+    steps = {
+        "usual": f"CASE WHEN {ANSWERED} THEN {usual} END",
+        "complete": f"(usual.{RESULT_FIELD} = 'success' AND {all_plain}) IS TRUE",
+        "members": f"CASE WHEN {ANSWERED} AND NOT complete THEN {json.members('body')} END",
+        "offered": json.member("members", json.key(RATES_FIELD)),
+        "offers": json.nested_members("offered"),
+        "written": written,
+        "numbers": f"""if(complete, CAST({usual_texts} AS array<double>),
+            transform(written, token -> {_to_rate("token")}))""",
+        "checked": f"""CASE WHEN complete THEN {len(targets)}
+            WHEN NOT {reports_success("members")} THEN NULL
+            WHEN {json.kind("offered")} IN ('null', 'number', 'boolean') THEN 0
+            ELSE array_position(array_append({unconvertible}, true), true) - 1 END""",
+    }
+    for name, sql in steps.items():
+        polls = polls.withColumn(name, F.expr(sql))
+    return polls
+
+
+def _to_rate(token: str) -> str:
+    """SQL for a JSON number, numeric string or boolean as a double; null for anything else."""
+    text = json.text_of(token)
+    return f"""CASE WHEN {token} IN ('true', 'false') THEN double(boolean({token}))
+        WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast(regexp_extract({text}, r'{_NUMBER}') AS double)
+        WHEN {text} RLIKE r'{_NOT_A_NUMBER}' THEN double('NaN') END"""
 
 
 def _transport_error() -> Column:
-    """Why no payload came; null for an HTTP 200 answer."""
-    kind, detail, status = F.col("failure_kind"), F.col("failure_detail"), F.col("http_status")
-    message = F.when(was_answered(), None)
-    for known_kind, text in FAILURE_MESSAGES.items():
-        message = message.when(kind == known_kind, _fill(text, detail))
-    message = message.when(kind.isNotNull(), _fill(OTHER_FAILURE, detail))
-    for known_status, text in HTTP_MESSAGES.items():
-        message = message.when(status == known_status, text)
-    return message.otherwise(_fill(OTHER_HTTP_STATUS, status.cast("string"), F.col("http_reason")))
+    """Why no HTTP 200 answer came."""
+    cases = {f"failure_kind = '{kind}'": _fill(text, "failure_detail") for kind, text in FAILURE_MESSAGES.items()}
+    cases["isnotnull(failure_kind)"] = _fill(OTHER_FAILURE, "failure_detail")
+    cases |= {f"http_status = {status}": _fill(text) for status, text in HTTP_MESSAGES.items()}
+    cases["true"] = _fill(OTHER_HTTP_STATUS, "string(http_status)", "http_reason")
+    return _first_match(cases)
 
 
 def _payload_error(target_count: int) -> Column:
     """What is wrong with a payload that :func:`_read_targets` has read; null if it yields rates."""
-    members = F.col("members")
-    error_type = json.member(members, ERROR_FIELD)
-    cause = (
-        F.when(error_type.isNull(), ABSENT_ERROR_TYPE)
-        .when(error_type == "null", NULL_ERROR_TYPE)
-        .otherwise(json.json_text(error_type))
-    )
-    return (
-        F.when(F.col("complete"), None)
-        .when(members.isNull(), F.when(json.is_json(F.col("body")), NOT_AN_OBJECT).otherwise(NOT_JSON))
-        .when(F.col("checked").isNull(), _fill(PROVIDER_ERROR, cause))
-        .when(F.col("checked") < target_count, INVALID_RATE)
-        .when(F.forall("values", F.isnull), NO_TARGETS)
+    error_type = json.member("members", json.key(ERROR_FIELD))
+    cause = f"if({error_type} = 'null', '{NULL_ERROR_TYPE}', {json.text_of(error_type)})"
+    return _first_match(
+        {
+            "complete": "NULL",
+            "isnull(members)": f"if({json.is_json('body')}, {_fill(NOT_AN_OBJECT)}, {_fill(NOT_JSON)})",
+            "isnull(checked)": _fill(PROVIDER_ERROR, f"coalesce({cause}, '{ABSENT_ERROR_TYPE}')"),
+            f"checked < {target_count}": _fill(INVALID_RATE),
+            "isnull(array_max(numbers))": _fill(NO_TARGETS),
+        }
     )
 
 
-def _fill(template: str, *details: Column) -> Column:
-    """A message with its placeholders filled; a null detail prints as nothing."""
-    first, *rest = template.split("{}")
-    parts = [part for detail, text in zip(details, rest) for part in (detail, F.lit(text))]
-    return F.concat_ws("", F.lit(first), *parts)
+def _first_match(cases: Mapping[str, str]) -> Column:
+    return F.expr(f"CASE {' '.join(f'WHEN {test} THEN {result}' for test, result in cases.items())} END")
+
+
+def _fill(template: str, *details: str) -> str:
+    """SQL for a message with its placeholders filled; a null detail prints as nothing."""
+    return "concat_ws('', '{}')".format(template.format(*[f"', {detail}, '" for detail in details]))

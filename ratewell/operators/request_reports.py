@@ -9,7 +9,7 @@ Every cycle leaves a pending row beside its outcome, so a faultless day scores a
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratewell.functions.numbers import percent_of, rate_text
@@ -22,10 +22,14 @@ ACTIVITY_PERIODS = {"Last 24 hours": timedelta(hours=24), "Last 7 days": timedel
 
 
 def with_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """All columns of each request and each of its responses; a request without any appears once."""
-    parents = requests.withColumnsRenamed({"id": "request_id", "timestamp": "request_time"})
-    rates = responses.withColumnsRenamed({"id": "response_id", "timestamp": "rate_timestamp"})
-    return parents.join(rates, "request_id", "left")
+    """All columns of each request and each of its responses; a request without any appears once.
+
+    Spark can split a request with very many rates over several tasks in an inner join, but not in an outer
+    one. So the requests without rates are added separately.
+    """
+    parents, rates = _join_sides(requests, responses)
+    childless = parents.join(rates.select("request_id").distinct(), "request_id", "left_anti")
+    return parents.join(rates, "request_id").unionByName(childless, allowMissingColumns=True)
 
 
 def request_rate_history(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:
@@ -41,13 +45,13 @@ def request_rate_history(requests: DataFrame, responses: DataFrame, ordered: boo
 def request_rate_history_brief(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:
     """:func:`request_rate_history` without the request's type and the rate's time."""
     rows = request_rate_history(requests, responses, ordered=False).drop("request_type", "rate_timestamp")
-    return _by_recency(rows, ordered)
+    return _by_recency(rows) if ordered else rows
 
 
 def request_summary(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:
     """Each request with the number of its rates and a readable list of them, newest first."""
-    by_request = with_rates(requests, responses).groupBy("request_id", "request_time", "status")
-    return _by_recency(by_request.agg(*_rate_listing()), ordered)
+    summary = _by_request(requests, responses, "status").agg(*_rate_listing())
+    return _sorted_listing(summary) if ordered else summary
 
 
 def request_summary_brief(requests: DataFrame, responses: DataFrame) -> DataFrame:
@@ -60,12 +64,10 @@ def currency_coverage(requests: DataFrame, responses: DataFrame, ordered: bool =
     """The sorted codes that each request collected, newest first; ``[null]`` if it has none."""
     # The struct keeps the null of a request without rates, which collect_list would otherwise skip.
     codes = F.sort_array(F.collect_list(F.struct("currency_code")))["currency_code"]
-    coverage = (
-        with_rates(requests, responses)
-        .groupBy("request_id", "request_time")
-        .agg(F.count("currency_code").alias("currencies_collected"), codes.alias("currency_list"))
+    coverage = _by_request(requests, responses).agg(
+        F.count("currency_code").alias("currencies_collected"), codes.alias("currency_list")
     )
-    return _by_recency(coverage, ordered).withColumnRenamed("request_time", "timestamp")
+    return (_sorted_listing(coverage) if ordered else coverage).withColumnRenamed("request_time", "timestamp")
 
 
 def newest_requests(requests: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
@@ -79,9 +81,7 @@ def recent_request_history(
     newest = newest_requests(requests, limit)
     # A semi join can broadcast the few ids, whereas an outer join alone would shuffle every rate.
     their_rates = responses.join(newest.selectExpr("id AS request_id"), "request_id", "left_semi")
-    by_request = with_rates(newest, their_rates).groupBy(
-        "request_id", "request_time", "request_type", "status", "error_message"
-    )
+    by_request = _by_request(newest, their_rates, "request_type", "status", "error_message")
     return _by_recency(by_request.agg(*_rate_listing()))
 
 
@@ -142,6 +142,19 @@ def recent_activity(
     )
 
 
+def _join_sides(requests: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        requests.withColumnsRenamed({"id": "request_id", "timestamp": "request_time"}),
+        responses.withColumnsRenamed({"id": "response_id", "timestamp": "rate_timestamp"}),
+    )
+
+
+def _by_request(requests: DataFrame, responses: DataFrame, *columns: str) -> GroupedData:
+    """Each request's responses as a group; joining first keeps rates without a request out of every list."""
+    parents, rates = _join_sides(requests, responses)
+    return parents.join(rates, "request_id", "left").groupBy("request_id", "request_time", *columns)
+
+
 def _rate_listing() -> list[Column]:
     """Aggregates: the number of rates, and their ``CODE: rate`` labels in the order they were stored."""
     label = F.concat("currency_code", F.lit(": "), rate_text(F.col("rate"))).alias("label")
@@ -151,8 +164,13 @@ def _rate_listing() -> list[Column]:
     return [count.alias("currency_count"), listing.alias("currency_rates")]
 
 
-def _by_recency(rows: DataFrame, ordered: bool = True) -> DataFrame:
-    return rows.orderBy(F.desc_nulls_first("request_time"), F.desc("request_id")) if ordered else rows
+def _by_recency(rows: DataFrame) -> DataFrame:
+    return rows.orderBy(F.desc_nulls_first("request_time"), F.desc("request_id"))
+
+
+def _sorted_listing(listing: DataFrame) -> DataFrame:
+    """A sort reads its input twice, first to sample it. Behind a shuffle, the lists are built only once."""
+    return _by_recency(listing.hint("rebalance", "request_time", "request_id"))
 
 
 def _counted(requests: DataFrame, include_pending: bool) -> DataFrame:

@@ -4,49 +4,49 @@ A window partitioned by currency sorts a currency's whole history in one task, a
 fail as soon as one bucket is hot. A :class:`Sequence` instead cuts the sort order at sampled quantiles
 into *slices* of about equal size. Windows run within each slice; what a slice needs from the others (the
 row before it, a running total) is worked out on one summary row per slice and joined back.
-
-The sample only decides where the cuts fall, never a result. The cuts are literals in the plan, so a
-retried task puts every row into the same slice again.
 """
 
-import json
-import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE = "slice"
-# Session option: slices are not made smaller than this many rows.
-MIN_SLICE_ROWS = "spark.ratewell.minSliceRows"
-
-_DEFAULT_MIN_SLICE_ROWS = 25_000
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 2**16
-_SAMPLES_PER_SLICE = 12
+from ratewell.operators.slicing import SLICE, isolate_ties, sample_cuts, with_slice_number
+from ratewell.sources.scratch import checkpoint
 
 
 class Running(NamedTuple):
-    """A running aggregate: what to aggregate, how, and how to merge two partial results."""
+    """A running aggregate of ``value``."""
 
     value: Column
+    backward: bool
+    # Aggregates rows that come in the direction of the run.
     aggregate: Callable[[Column], Column]
+    # Gives the same result for rows in any order.
+    summarise: Callable[[Column], Column]
+    # Combines the results of a farther and a nearer stretch of rows, either of which may be null.
     merge: Callable[[Column, Column], Column]
-    backward: bool
 
 
 def running_sum(value: Column, backward: bool = False) -> Running:
-    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), backward)
+    return Running(value, backward, F.sum, F.sum, lambda far, near: F.coalesce(far + near, far, near))
 
 
 def running_min(value: Column, backward: bool = False) -> Running:
-    return Running(value, F.min, F.least, backward)
+    return Running(value, backward, F.min, F.min, F.least)
 
 
 def running_max(value: Column, backward: bool = False) -> Running:
-    return Running(value, F.max, F.greatest, backward)
+    return Running(value, backward, F.max, F.max, F.greatest)
+
+
+def nearest(value: Column, backward: bool = False) -> Running:
+    """The nearest ``value`` that is not null. The values must sort like their rows."""
+    summarise = F.min if backward else F.max
+    return Running(value, backward, lambda c: F.last(c, True), summarise, lambda far, near: F.coalesce(near, far))
 
 
 @dataclass(frozen=True)
@@ -56,41 +56,57 @@ class Sequence:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    tie_break: str | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, order: Iterable[str], keys: Iterable[str] = (), like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        order: Iterable[str],
+        keys: Iterable[str] = (),
+        like: DataFrame | None = None,
+        tie_break: str | None = None,
     ) -> "Sequence":
         """Slice ``rows``, which ``order`` must identify within a key. Neither may hold nulls.
 
         ``like`` is sampled in place of ``rows`` when those are costly to compute. It holds the leading
         order columns, and should be at least as dense as ``rows`` everywhere.
+
+        With a ``tie_break``, the order is one bigint column that may have ties. Tied rows get equal running
+        aggregates, and that further bigint column lets even a huge tie spread over many slices.
         """
         keys, order = tuple(keys), tuple(order)
         like = rows if like is None else like
-        sliced = rows.withColumn(SLICE, _slice_number(like.select(*[c for c in order if c in like.columns])))
+        positions = like.select(*[column for column in (*order, tie_break) if column in like.columns])
+        cuts = sample_cuts(positions)
+        sliced = with_slice_number(rows, isolate_ties(cuts) if tie_break else cuts, positions.dtypes)
         # Joining the summaries back makes Spark add this filter to their branch of the plan only. With it
         # on both, the branches stay equal and share one shuffle.
         for key in keys:
-            sliced = sliced.where(F.col(key).isNotNull())
-        return cls(sliced.repartition(*keys, SLICE), keys, order)
+            sliced = sliced.where(f"`{key}` IS NOT NULL")
+        return cls(sliced.repartition(*keys, SLICE), keys, order, tie_break)
 
     def within_slice(self, backward: bool = False) -> WindowSpec:
         """The window over the rows of one slice."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*_directed(self.order, backward))
 
     def across_slices(self, backward: bool = False) -> WindowSpec:
-        """The window over the :meth:`summaries` of one key, of which there are at most 2^16."""
-        return Window.partitionBy(*self.keys).orderBy(*_directed([SLICE, *self._lows()], backward))
+        """The window over the :meth:`summaries` of one key, whose number the slice limit bounds."""
+        return Window.partitionBy(*self.keys).orderBy(*_directed([SLICE], backward))
 
     def summaries(self, **aggregates: Column) -> DataFrame:
-        """One row per key and slice."""
-        columns = {**self._lows(), **aggregates}
-        return self.rows.groupBy(*self.keys, SLICE).agg(*[c.alias(name) for name, c in columns.items()])
+        """One row per key and slice, with the ``aggregates`` and ``lowest``, the minimum of each order column."""
+        columns = [column for column in (*self.order, self.tie_break) if column]
+        lowest = F.expr(f"struct({', '.join(f'min(`{column}`) AS `{column}`' for column in columns)})")
+        summaries = self.rows.groupBy(*self.keys, SLICE).agg(
+            lowest.alias("lowest"), *[aggregate.alias(name) for name, aggregate in aggregates.items()]
+        )
+        # Always true. It keeps Spark from pruning the order columns from this branch, again to share the shuffle.
+        return summaries.where(" AND ".join(f"lowest.`{column}` IS NOT NULL" for column in columns))
 
     def joined(self, per_slice: DataFrame, how: str = "left") -> DataFrame:
         """The rows with the columns that ``per_slice`` holds for their key and slice."""
-        return self.rows.join(per_slice.drop(*self._lows()), [*self.keys, SLICE], how)
+        return self.rows.join(per_slice.drop("lowest"), [*self.keys, SLICE], how)
 
     def with_previous(self, *columns: str) -> DataFrame:
         """Add ``previous``: the order columns and ``columns`` of the row before; null for a first row."""
@@ -102,15 +118,14 @@ class Sequence:
 
     def with_running(self, **columns: Running) -> DataFrame:
         """Add aggregates over each row and all before it, or all after it if they run backward."""
-        summaries = self.summaries(**{f"_{name}": c.aggregate(c.value) for name, c in columns.items()})
+        summaries = self.summaries(**{f"_{name}": each.summarise(each.value) for name, each in columns.items()})
+        windows = {backward: self._running_windows(backward) for backward in {c.backward for c in columns.values()}}
         carried, results = {}, {}
-        for backward in {c.backward for c in columns.values()}:
-            other_slices = self.across_slices(backward).rowsBetween(Window.unboundedPreceding, -1)
-            own_slice = self.within_slice(backward).rowsBetween(Window.unboundedPreceding, 0)
-            for name, c in columns.items():
-                if c.backward == backward:
-                    carried[f"_{name}"] = c.aggregate(F.col(f"_{name}")).over(other_slices)
-                    results[name] = c.merge(F.col(f"_{name}"), c.aggregate(c.value).over(own_slice))
+        for name, each in columns.items():
+            own_rows, *other_slices = windows[each.backward]
+            summary = F.col(f"_{name}")
+            carried[f"_{name}"] = reduce(each.merge, [each.aggregate(summary).over(w) for w in other_slices])
+            results[name] = each.merge(summary, each.aggregate(each.value).over(own_rows))
         return self.joined(summaries.withColumns(carried)).withColumns(results).drop(SLICE, *carried)
 
     def runs(self, value: str, *columns: str) -> DataFrame:
@@ -119,7 +134,7 @@ class Sequence:
         Gives the keys, the value, ``length`` and three structs of the order columns and ``columns``: the
         run's ``first`` and ``last`` row and the ``next`` row after it, which is null for a last run.
         """
-        pieces = self._runs_within_slices(value, columns)
+        pieces = checkpoint(self._runs_within_slices(value, columns))
         at_edge = F.col("opens_slice") | F.col("next").isNull()
 
         # Only the first and last piece of a slice can be part of a longer run.
@@ -166,17 +181,22 @@ class Sequence:
         )
 
     def _with_neighbour(
-        self, name: str, columns: tuple[str, ...], shift: Callable, nearest: Callable
+        self, name: str, columns: tuple[str, ...], shift: Callable, edge: Callable
     ) -> DataFrame:
         row = F.struct(*self.order, *columns)
-        edges = self.summaries(_edge=nearest(row))
+        edges = self.summaries(_edge=edge(row))
         rows = self.joined(edges.withColumn("_edge", shift("_edge").over(self.across_slices())))
         neighbour = F.coalesce(shift(row).over(self.within_slice()), "_edge")
         return rows.withColumn(name, neighbour).drop(SLICE, "_edge")
 
-    def _lows(self) -> Mapping[str, Column]:
-        """Summary columns that keep the order columns from being pruned, again to share one shuffle."""
-        return {f"_low_{column}": F.min(column) for column in self.order}
+    def _running_windows(self, backward: bool) -> list[WindowSpec]:
+        """What a running aggregate covers: first the rows of its own slice, then other slices' summaries."""
+        passed = self.across_slices(backward).rowsBetween(Window.unboundedPreceding, -1)
+        if not self.tie_break:
+            return [self.within_slice(backward).rowsBetween(Window.unboundedPreceding, 0), passed]
+        same_tie = Window.partitionBy(*self.keys, F.col("lowest")[self.order[0]])
+        rest_of_tie = same_tie.orderBy(*_directed([SLICE], not backward)).rowsBetween(Window.unboundedPreceding, -1)
+        return [self.within_slice(backward).rangeBetween(Window.unboundedPreceding, 0), passed, rest_of_tie]
 
 
 def numbered(rows: DataFrame, *order: str) -> DataFrame:
@@ -186,38 +206,3 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
 
 def _directed(columns: Iterable[str], backward: bool) -> list[Column | str]:
     return [F.desc(column) if backward else column for column in columns]
-
-
-def _slice_number(positions: DataFrame) -> Column:
-    """How many cuts lie at or before a row, found by binary search."""
-    cuts = _sample_cuts(positions)
-    if not cuts:
-        cuts = [(None,) * len(positions.columns)]
-    as_text = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts], default=str)
-    text_fields = ", ".join(f"`{column}` string" for column in positions.columns)
-    bounds = F.from_json(F.lit(as_text), f"array<struct<{text_fields}>>")
-    bounds = bounds.cast(f"array<{positions.schema.simpleString()}>")
-    steps = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
-    row = F.struct(*positions.columns)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= row, passed + step).otherwise(passed)
-
-    return F.coalesce(F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance), F.lit(0))
-
-
-def _sample_cuts(positions: DataFrame) -> list[tuple]:
-    """Evenly spaced rows of a sorted sample, whose size follows the slice count and not the data."""
-    conf = positions.sparkSession.conf
-    row_count = positions.count()
-    slices = min(
-        math.ceil(row_count / int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))),
-        _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
-        _MAX_SLICES,
-    )
-    if slices <= 1:
-        return []
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
-    sample = sorted(tuple(row) for row in positions.sample(fraction, seed=1).dropna().collect())
-    stride = max(1, len(sample) // slices)
-    return sorted(set(sample[stride::stride]))

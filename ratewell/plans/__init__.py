@@ -3,3 +3,20 @@
 Queries that write do so in a scratch folder and return what they read back, so the inputs never change.
 A ``*_SQL`` constant beside a query states the same result in DuckDB's dialect; the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name."""
+    queries = {}
+    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                queries[name] = function
+    return queries

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewell.operators import conversions
 from ratewell.plans.common import GOOD_RATES_CTE, QUOTES_CTE, TARGETS_CTE
 from ratewell.plans.polls import DECODED_CTE
-from ratewell.sources.tables import read_history, read_table
+from ratewell.sources.tables import read_for_parsing, read_history, read_table
 
 _INSTANTS_CTE = f"""{QUOTES_CTE},
 instants AS (
@@ -93,7 +93,8 @@ ASOF LEFT JOIN instants b ON b.currency_code = code AND asked < b.timestamp
 
 def screen_captured_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured target rate judged against the stored history."""
-    return conversions.screen_captured_rates(read_table(spark, data_dir, "polls"), *read_history(spark, data_dir))
+    polls = read_for_parsing(spark, data_dir, "polls")
+    return conversions.screen_captured_rates(polls, *read_history(spark, data_dir))
 
 
 SCREEN_CAPTURED_RATES_SQL = f"""

@@ -9,14 +9,14 @@ from ratewell.plans.common import NEWEST_FIRST_SQL, storable_sql
 from ratewell.plans.polls import DECODED_CTE
 from ratewell.sources.rate_store import INGESTED_POLLS, RESPONSES
 from ratewell.sources.scratch import scratch_folder
-from ratewell.sources.tables import read_history, read_table
+from ratewell.sources.tables import read_for_parsing, read_history
 
 NEW_TARGETS = ("CHF", "CNY")
 
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests and rates that the captured fetches leave in an empty store."""
-    store = jobs.ingest(read_table(spark, data_dir, "polls"), scratch_folder(spark, "store"))
+    store = jobs.ingest(read_for_parsing(spark, data_dir, "polls"), scratch_folder(spark, "store"))
     return jobs.ingested_rows(store)
 
 
@@ -31,8 +31,8 @@ FROM logged LEFT JOIN rounded ON rounded.poll_id = logged.poll_id AND step = 2 A
 
 def collection_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest rates and request statistics after adding the captured fetches to the stored history."""
-    store = load_history(*read_history(spark, data_dir), scratch_folder(spark, "store"))
-    return jobs.collection_cycle(read_table(spark, data_dir, "polls"), store.path)
+    store = load_history(spark, scratch_folder(spark, "store"), *read_history(spark, data_dir))
+    return jobs.collection_cycle(read_for_parsing(spark, data_dir, "polls"), store.path)
 
 
 COLLECTION_CYCLE_SQL = f"""
@@ -59,7 +59,7 @@ QUALIFY row_number() OVER (PARTITION BY currency_code ORDER BY {NEWEST_FIRST_SQL
 
 def backfill_new_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rates after recovering CHF and CNY from the payloads of the ingested polls."""
-    polls = read_table(spark, data_dir, "polls")
+    polls = read_for_parsing(spark, data_dir, "polls")
     store = jobs.ingest(polls, scratch_folder(spark, "store"))
     store = jobs.backfill_targets(polls, store.path, NEW_TARGETS)
     added = F.col("currency_code").isin(*NEW_TARGETS).alias("added")

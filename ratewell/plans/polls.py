@@ -8,7 +8,7 @@ from ratewell.plans.common import TARGETS_CTE, storable_sql
 from ratewell.sources.captures import decode_captures
 from ratewell.sources.rate_store import open_for_writing
 from ratewell.sources.scratch import scratch_folder
-from ratewell.sources.tables import read_table
+from ratewell.sources.tables import read_for_parsing, read_table
 
 
 def _members_sql(source: str, key: str, document: str) -> str:
@@ -87,12 +87,12 @@ rounded AS (
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.decode_polls(read_table(spark, data_dir, "polls"))
+    return payloads.decode_polls(read_for_parsing(spark, data_dir, "polls"))
 
 
 def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed capture lines as typed polls; broken lines are flagged and kept in quarantine."""
-    captures = decode_captures(read_table(spark, data_dir, "landed_lines"))
+    captures = decode_captures(read_for_parsing(spark, data_dir, "landed_lines"))
     store = open_for_writing(spark, scratch_folder(spark, "store"))
     quarantine_lines(store, captures)
     store.publish()
@@ -197,7 +197,7 @@ SELECT poll_id, currency_code, 6 * (poll_id - 1) + pos AS id, rate, timestamp, b
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields that payloads have had, with their types and when they were seen."""
-    return payload_profile.payload_schema_drift(read_table(spark, data_dir, "polls"))
+    return payload_profile.payload_schema_drift(read_for_parsing(spark, data_dir, "polls"))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""
@@ -212,7 +212,7 @@ FROM fields JOIN fetches USING (poll_id) GROUP BY 1, 2
 
 def payload_currency_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every currency that the provider has offered, set against the catalogue."""
-    polls, currencies = (read_table(spark, data_dir, name) for name in ("polls", "currencies"))
+    polls, currencies = read_for_parsing(spark, data_dir, "polls"), read_table(spark, data_dir, "currencies")
     return payload_profile.payload_currency_catalog(polls, currencies)
 
 

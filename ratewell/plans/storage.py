@@ -48,7 +48,7 @@ merged_rates AS (SELECT *, false AS appended FROM good_rates UNION ALL FROM all_
 
 
 def _filled_store(spark: SparkSession, data_dir: str) -> str:
-    return loading.load_history(*read_history(spark, data_dir), scratch_folder(spark, "store")).path
+    return loading.load_history(spark, scratch_folder(spark, "store"), *read_history(spark, data_dir)).path
 
 
 def _new_good_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def _new_good_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each table holds per day after creating the store, loading the history and creating it again."""
     path = loading.create_tables(spark, scratch_folder(spark, "store")).path
-    loading.load_history(*read_history(spark, data_dir), path)
+    loading.load_history(spark, path, *read_history(spark, data_dir))
     return loading.daily_inventory(loading.create_tables(spark, path))
 
 
@@ -73,7 +73,7 @@ FROM stored_rows GROUP BY 1, 2
 def append_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after offering it the staged requests."""
     path = scratch_folder(spark, "store")
-    loading.load_history(read_table(spark, data_dir, "requests"), None, path)
+    loading.load_history(spark, path, requests=read_table(spark, data_dir, "requests"))
     accepted = loading.append_requests(read_table(spark, data_dir, "staged_requests"), path)
     return flag_matches(Store(spark, path).read(REQUESTS), accepted.select("id"), "appended")
 
@@ -127,8 +127,9 @@ FROM judged GROUP BY 1, 2
 
 def compact_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table rewritten without currencies that are stored twice for one request."""
-    store = loading.load_history(None, read_table(spark, data_dir, "responses"), scratch_folder(spark, "store"))
-    return maintenance.compact_rates(spark, store.path).read(RESPONSES)
+    path = scratch_folder(spark, "store")
+    loading.load_history(spark, path, responses=read_table(spark, data_dir, "responses"))
+    return maintenance.compact_rates(spark, path).read(RESPONSES)
 
 
 COMPACT_RATES_SQL = """

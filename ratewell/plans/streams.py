@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewell.jobs.ingest import ingested_rows
+from ratewell.jobs.loading import load_history
 from ratewell.plans.common import ERROR_CLASS_SQL, percent_sql
 from ratewell.plans.polls import DECODED_CTE
 from ratewell.plans.reports import DAILY_RATE_TRENDS_SQL, STATUS_COUNTS_SQL
 from ratewell.plans.series import RATE_CHANGE_HISTORY_SQL
 from ratewell.sources.scratch import scratch_folder
 from ratewell.sources.store import Store
-from ratewell.sources.tables import read_table
-from ratewell.streaming import collection, delivery, errors, rates
+from ratewell.sources.tables import read_history, read_table
+from ratewell.streaming import collection, delivery, errors, rates, service
 from ratewell.streaming.replay import replay
 
 
@@ -33,6 +34,13 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_rows(_caught_up(collection.start_ingest, _as_stream(spark, data_dir, "polls")))
 
 
+def stream_service_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics that the running service reports after adding the captured fetches to the stored history."""
+    path = load_history(spark, scratch_folder(spark, "store"), *read_history(spark, data_dir)).path
+    service.start_service(_as_stream(spark, data_dir, "polls"), path, interval=None).awaitTermination()
+    return service.read_statistics(Store(spark, path))
+
+
 def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest rate of each target currency, kept current as captures land."""
     store = _caught_up(collection.start_latest_rates, _as_stream(spark, data_dir, "polls"))

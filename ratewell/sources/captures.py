@@ -20,7 +20,7 @@ _WRITTEN_TYPES = {
 }
 POLL_COLUMNS = tuple(_WRITTEN_TYPES)
 _TIMES = ("requested_at", "completed_at")
-_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def decode_captures(lines: DataFrame) -> DataFrame:
     """
     fields = ", ".join(f"{name} {kind}" for name, kind in _WRITTEN_TYPES.items())
     # Filters cannot be pushed through a generator, so each line is parsed once whatever follows.
-    parsed = F.explode(F.array(json.parse_object(F.col("line"), fields))).alias("capture")
+    parsed = F.explode(F.array(F.expr(json.parse_object("line", fields)))).alias("capture")
     capture = F.col("capture")
     typed = capture
     for name in _TIMES:

@@ -13,6 +13,11 @@ class Folder:
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full name, which is the same however its path was spelled."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries."""
         if not self._fs.exists(self._path):
@@ -42,4 +47,4 @@ class Folder:
         made = self._make_path(self._path, f"{prefix}-{uuid4().hex}")
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
-        return made.toString()
+        return f"{self.uri}/{made.getName()}"

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratewell.functions.numbers import rate_text
 from ratewell.session import session_options
 from ratewell.sources.files import Folder
 
@@ -75,9 +74,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
-        newest = max((name for name in self._versions.names() if name.endswith(".json")), default=None)
-        state = json.loads(self._versions.read_text(newest)) if newest else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._newest_version()
+        state = json.loads(self._versions.read_text(_version_file(self.version))) if self.version else {}
         # Small facts that must change together with the tables, such as a stream's last batch.
         self.marks: dict[str, int] = state.get("marks", {})
         self._schemas: dict[str, str] = state.get("schemas", {})
@@ -108,11 +106,12 @@ class Store:
 
     def read(self, table: Table, periods: Iterable[Period] | None = None) -> DataFrame:
         """The table, or some of its periods; the folders of other periods are not even listed."""
-        reader = self.spark.read.format(table.file_format).schema(table.schema).options(**table.options)
-        # By default Spark starts one listing task per folder, which costs more than the listing.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_options(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return reader.load(self.paths(table, periods))
+        return self._load(table, self.paths(table, periods))
+
+    def read_unpublished(self, table: Table) -> DataFrame:
+        """The rows written to the table since the store was opened or last published."""
+        prefix = f"{self.path}/{table.name}/{self.version + 1:010d}-"
+        return self._load(table, [path for path in self.paths(table) if path.startswith(prefix)])
 
     def highest_id(self, table: Table) -> int:
         """No id ever written to the table exceeds this one."""
@@ -122,11 +121,17 @@ class Store:
         self.replace(table, rows, periods=())
 
     def replace(self, table: Table, rows: DataFrame, periods: Iterable[Period] | None = None) -> None:
-        """Let ``rows`` take the place of the given periods, or of the whole table."""
-        self.create(table)
-        replaced = self.periods(table) if periods is None else set(periods)
-        kept = [folder for folder in self._folders[table.name] if _period_of(folder) not in replaced]
-        self._folders[table.name] = kept + self._write(table, conform(rows, table.schema))
+        """Let ``rows`` take the place of the given periods, or of the whole table and its schema."""
+        if periods is None:
+            self._schemas.pop(table.name, None)
+        written = self.create(table)._write(table, conform(rows, table.schema))
+        self.clear(table, periods)
+        self._folders[table.name] += written
+
+    def clear(self, table: Table, periods: Iterable[Period] | None = None) -> None:
+        """Leave the given periods, or the whole table, without rows. Their files stay on disk."""
+        cleared = self.periods(table) if periods is None else set(periods)
+        self._folders[table.name] = [each for each in self._folders_of(table) if _period_of(each) not in cleared]
 
     def upsert(self, table: Table, rows: DataFrame, keys: Iterable[str]) -> None:
         """Add ``rows``, displacing stored rows with equal keys. Only the periods concerned are rewritten.
@@ -141,10 +146,17 @@ class Store:
 
     def publish(self) -> None:
         """Make all changes since opening visible at once. Without changes, no version is added."""
-        if self._describe() != self._published:
-            self.version += 1
-            self._versions.write_new(_version_file(self.version), self._describe())
-            self._published = self._describe()
+        state = self._describe()
+        if state == self._published:
+            return
+        if self._newest_version() != self.version:
+            raise FileExistsError(f"Another writer has changed the store at {self.path}; run the job again.")
+        self._versions.write_new(_version_file(self.version + 1), state)
+        self.version, self._published = self.version + 1, state
+
+    def current_paths(self) -> list[str]:
+        """The folders that hold the current files of all tables, for tools that read them directly."""
+        return [f"{self.path}/{table}/{each}" for table, folders in self._folders.items() for each in folders]
 
     def unused_paths(self) -> list[str]:
         """Older version files, and folders that were replaced or left behind by stopped jobs.
@@ -164,33 +176,39 @@ class Store:
                     unused.append(f"{root}/{write}")
         return unused
 
+    def _load(self, table: Table, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.format(table.file_format).schema(table.schema).options(**table.options)
+        # By default Spark starts one listing task per folder, which costs more than the listing.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with session_options(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return reader.load(paths)
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows to a new folder; return the folders that hold files, relative to the table's."""
+        """Write rows to a new folder; return the folders that hold any, relative to the table's."""
         root, write = f"{self.path}/{table.name}", f"{self.version + 1:010d}-{uuid4().hex[:12]}"
-        if table.file_format == "csv":
-            # Spark's CSV writer would print a small decimal as 1E-8.
-            decimals = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
-            rows = rows.withColumns({name: rate_text(F.col(name)) for name in decimals})
-        layout = []
+        layout, options = [], {}
         if table.period:
-            layout = ["period"]
-            period = F.coalesce(F.expr(table.period).cast("string"), F.lit(_UNDATED))
+            period = F.expr(f"coalesce(string({table.period}), '{_UNDATED}')")
             # Rebalancing gives a small period one file and spreads a large one over many tasks.
-            rows = rows.withColumn("period", period).hint("rebalance", "period")
-        written = Observation()
-        if table.id_column:
-            rows = rows.observe(written, F.max(table.id_column).alias("highest_id"))
+            layout, rows = ["period"], rows.withColumn("period", period).hint("rebalance", "period")
+            # A write of many small periods is bound by opening files, so it is not merged into one task.
+            options = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+        metrics = [F.expr("count(*) AS row_count"), F.expr(f"max({table.id_column or 0}) AS highest_id")]
+        observed = Observation()
+        rows = rows.observe(observed, *metrics)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*layout, *table.sort_by)
-        writer = rows.write.format(table.file_format).options(**table.options).partitionBy(*layout)
-        # A write of many small periods is bound by opening files, so it is not merged into one task.
-        parallel = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"} if layout else {}
-        with session_options(rows.sparkSession, parallel):
-            writer.save(f"{root}/{write}")
+        with session_options(rows.sparkSession, options):
+            rows.write.format(table.file_format).options(**table.options).partitionBy(*layout).save(f"{root}/{write}")
+
+        folders = self._period_folders(root, write) if layout else [write]
+        # Spark reports no metrics for a plan that it has found to be empty; the files then have the last word.
+        written = folders and (observed.get or self._load(table, [f"{root}/{write}"]).agg(*metrics).first())
+        if not written or not written["row_count"]:
+            return []
         if table.id_column:
-            highest = max(self.highest_id(table), written.get.get("highest_id") or 0)
-            self.marks[f"highest_id.{table.name}"] = highest
-        return self._period_folders(root, write) if layout else [write]
+            self.marks[f"highest_id.{table.name}"] = max(self.highest_id(table), written["highest_id"])
+        return folders
 
     def _period_folders(self, root: str, write: str) -> list[str]:
         names = Folder(self.spark, f"{root}/{write}").names()
@@ -202,8 +220,10 @@ class Store:
         return self._folders[table.name]
 
     def _describe(self) -> str:
-        state = {"version": self.version, "marks": self.marks, "schemas": self._schemas}
-        return json.dumps({**state, "folders": self._folders}, indent=1)
+        return json.dumps({"marks": self.marks, "schemas": self._schemas, "folders": self._folders}, indent=1)
+
+    def _newest_version(self) -> int:
+        return max((int(name[:10]) for name in self._versions.names() if name.endswith(".json")), default=0)
 
 
 def _version_file(version: int) -> str:

@@ -1,19 +1,45 @@
-"""Input tables kept as ``<folder>/<table>.parquet``."""
+"""Input tables kept as ``<folder>/<table>.parquet``. The history may also come from a rate store there."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewell import schemas
+from ratewell.sources.rate_store import REQUESTS, RESPONSES, stored_history
+from ratewell.sources.store import Store
+
+_STORED = {table.name: table for table in (REQUESTS, RESPONSES)}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{folder}/{name}.parquet")
+    if name in _STORED and (store := Store(spark, folder)).version:
+        return store.read(_STORED[name])
+    return _read_file(spark, folder, name)
+
+
+def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spread(read_table(spark, folder, name))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan with fewer splits than cores out to all of them; a larger one is left as it is.
+
+    Payloads compress so well that one small split can hold seconds of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The audit log and the rates: ``(requests, responses)``."""
-    return read_table(spark, folder, "requests"), read_table(spark, folder, "responses")
+    store = Store(spark, folder)
+    if store.version:
+        return stored_history(store)
+    return _read_file(spark, folder, "requests"), _read_file(spark, folder, "responses")
 
 
 def read_staged(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The rows offered to the store: ``(staged_requests, staged_rates)``."""
     return read_table(spark, folder, "staged_requests"), read_table(spark, folder, "staged_rates")
+
+
+def _read_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(schemas.BY_TABLE[name]).parquet(f"{folder}/{name}.parquet")

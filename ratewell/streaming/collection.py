@@ -1,21 +1,21 @@
-"""The collection service as streams: ingest captures as they land and keep its statistics current."""
+"""The parts of the collection service as separate streams: ingest, latest rates and status counts."""
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewell import schemas
-from ratewell.jobs.ingest import add_captures, add_polls
+from ratewell.jobs.ingest import add_polls
 from ratewell.operators import payloads
 from ratewell.operators.request_reports import newest_requests, status_counts
 from ratewell.settings import HISTORY_LENGTH, POLL_INTERVAL, TARGETS
 from ratewell.sources import rate_store
-from ratewell.sources.captures import decode_captures
 from ratewell.sources.store import Store, Table
-from ratewell.sources.text import number_lines, with_origin
+from ratewell.sources.tables import spread
 from ratewell.streaming.runner import start_stream
 
 LATEST_RATES = Table(
@@ -31,28 +31,11 @@ def start_ingest(
     """Keep a rate store filled from a stream of polls. A poll counts once, whichever batches repeat it."""
 
     def step(store: Store, batch: DataFrame) -> None:
-        add_polls(store, batch, targets)
+        add_polls(store, spread(batch), targets)
 
     return start_stream(polls, step, path, "ingest", rate_store.TABLES, interval)
 
 
-def start_folder_ingest(
-    spark: SparkSession,
-    captures_folder: str,
-    path: str,
-    targets: Sequence[str] = TARGETS,
-    interval: timedelta | None = POLL_INTERVAL,
-    files_per_batch: int = 10_000,
-) -> StreamingQuery:
-    """:func:`start_ingest` for JSON-lines files landing in a folder. Broken lines go to quarantine."""
-
-    def step(store: Store, batch: DataFrame) -> None:
-        add_captures(store, decode_captures(number_lines(batch)), targets)
-
-    lines = with_origin(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(captures_folder))
-    return start_stream(lines, step, path, "folder_ingest", rate_store.TABLES, interval)
-
-
 def start_latest_rates(
     polls: DataFrame, path: str, targets: Sequence[str] = TARGETS, interval: timedelta | None = POLL_INTERVAL
 ) -> StreamingQuery:
@@ -60,7 +43,7 @@ def start_latest_rates(
 
     def step(store: Store, batch: DataFrame) -> None:
         stored = store.read(LATEST_RATES)
-        arrived = payloads.rate_rows(payloads.decode_polls(batch, targets)).where(~F.col("batch_refused"))
+        arrived = payloads.rate_rows(payloads.decode_polls(spread(batch), targets)).where(~F.col("batch_refused"))
         newest = (
             stored.unionByName(arrived.select(*stored.columns))
             .groupBy("currency_code")
@@ -75,10 +58,12 @@ def start_status_counts(
     requests: DataFrame, path: str, limit: int = HISTORY_LENGTH, interval: timedelta | None = POLL_INTERVAL
 ) -> StreamingQuery:
     """Keep the table ``status_counts`` at the outcomes of the newest audit rows, which are its only state."""
+    step = partial(merge_status_counts, limit=limit)
+    return start_stream(requests, step, path, "status_counts", [NEWEST_REQUESTS, STATUS_COUNTS], interval)
 
-    def step(store: Store, batch: DataFrame) -> None:
-        stored = store.read(NEWEST_REQUESTS)
-        store.replace(NEWEST_REQUESTS, newest_requests(stored.unionByName(batch.select(*stored.columns)), limit))
-        store.replace(STATUS_COUNTS, status_counts(store.read(NEWEST_REQUESTS), limit))
 
-    return start_stream(requests, step, path, "status_counts", [NEWEST_REQUESTS, STATUS_COUNTS], interval)
+def merge_status_counts(store: Store, requests: DataFrame, limit: int = HISTORY_LENGTH) -> None:
+    """Merge new audit rows into the stored newest ones and count those again."""
+    stored = store.read(NEWEST_REQUESTS)
+    store.replace(NEWEST_REQUESTS, newest_requests(stored.unionByName(requests.select(*stored.columns)), limit))
+    store.replace(STATUS_COUNTS, status_counts(store.read(NEWEST_REQUESTS), limit))

@@ -10,6 +10,7 @@ from ratewell.functions import times
 from ratewell.functions.numbers import percent_of
 from ratewell.operators.history import is_error, settled_requests
 from ratewell.operators.reliability import error_class
+from ratewell.session import session_options
 from ratewell.settings import POLL_INTERVAL
 from ratewell.sources.scratch import checkpoint
 from ratewell.sources.store import Store, Table
@@ -26,6 +27,8 @@ ERROR_BURSTS = Table(
     "error_class string, started_at timestamp_ntz, ended_at timestamp_ntz, error_count bigint",
     "trunc(to_date(ended_at), 'month')",
 )
+# The window counters are few at any scale, and each state partition costs files in every batch.
+_STATE_PARTITIONS = 8
 
 
 def start_error_rate_alerts(
@@ -53,7 +56,8 @@ def start_error_rate_alerts(
     def step(store: Store, changed: DataFrame) -> None:
         store.upsert(ERROR_RATES, checkpoint(changed), ["window_start"])
 
-    return start_stream(windows, step, path, "error_rates", [ERROR_RATES], interval, output_mode="update")
+    with session_options(requests.sparkSession, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return start_stream(windows, step, path, "error_rates", [ERROR_RATES], interval, output_mode="update")
 
 
 def start_error_bursts(

@@ -66,18 +66,18 @@ def start_rate_jumps(
     def step(store: Store, batch: DataFrame) -> None:
         hour = slot_number(F.col("timestamp"), HOUR)
         arrived = checkpoint(quotes(requests_for(batch, requests), batch).withColumn("hour", hour))
-        days = SEEN_QUOTES.periods_of(arrived)
-        if not days:
-            return
         hours = checkpoint(_updated_hours(store.read(HOUR_EDGES), arrived))
+        revised = hours.where("touched OR follows_touched")
+        first_hours = dict(revised.groupBy(F.to_date("first.timestamp")).agg(F.min("hour")).collect())
+        if not first_hours:
+            return
         store.replace(HOUR_EDGES, hours)
         store.append(SEEN_QUOTES, arrived)
 
-        revised = hours.where("touched OR follows_touched")
-        seen = store.read(SEEN_QUOTES, days).where(F.col("hour") >= arrived.agg(F.min("hour")).first()[0])
+        seen = store.read(SEEN_QUOTES, first_hours.keys()).where(F.col("hour") >= min(first_hours.values()))
         judged = _with_predecessors(seen, revised)
         jumps = judged.where(F.abs(F.col("rate") - F.col("previous_rate")) > F.col("previous_rate") * threshold)
-        weeks = JUMPS.periods_of(revised.select("first.timestamp"))
+        weeks = {day - timedelta(days=day.weekday()) for day in first_hours}
         outdated = F.col("touched") | (F.col("follows_touched") & F.col("opens_hour"))
         standing = (
             store.read(JUMPS, weeks)

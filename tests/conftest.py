@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from ratewell.operators.sequence import MIN_SLICE_ROWS
+from ratewell.operators.slicing import MIN_SLICE_ROWS
 from ratewell.session import build_session
 from tests import awkward_data
 

@@ -1,14 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import count
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewell import schemas
+from ratewell.sources.captures import POLL_COLUMNS
+from ratewell.sources.store import Store, Table
 
 START = datetime(2024, 1, 1)
 
@@ -30,6 +38,46 @@ def response(row_id: int, request_id: int | None, code: str, rate: str, time: da
     return row_id, request_id, code, Decimal(rate), time
 
 
+def rates_body(**rates: object) -> str:
+    return json.dumps({"result": "success", "conversion_rates": rates})
+
+
+def poll(poll_id: int, time: datetime = START, **changed: object) -> tuple:
+    """A made-up successful fetch that ended at ``time``, except for the ``changed`` columns."""
+    usual = {"poll_id": poll_id, "requested_at": time - timedelta(seconds=1), "completed_at": time}
+    usual |= {"http_status": 200, "http_reason": "OK", "body": rates_body(EUR=0.9, GBP=0.8), "probe_ok": True}
+    return tuple((usual | changed).get(name) for name in POLL_COLUMNS)
+
+
+def capture_line(*args: object, **changed: object) -> str:
+    """A :func:`poll` as a line of a capture file."""
+    return json.dumps(dict(zip(POLL_COLUMNS, poll(*args, **changed))), default=datetime.isoformat)
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_at(method: str, call: int = 1) -> Iterator[None]:
+    """Let the given call of a store method fail before it has any effect, and expect the job to fail too."""
+    original, calls = getattr(Store, method), count(1)
+
+    def failing(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(Store, method, failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def stored(spark: SparkSession, path: str, *tables: Table) -> list[Counter]:
+    """The published rows of each table, as multisets."""
+    store = Store(spark, path)
+    return [Counter(rows_of(store.read(each))) for each in tables]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows in the frame's own order."""
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))

@@ -1,7 +1,6 @@
 """The models against direct computation, planted structure and held-out accuracy."""
 
 import math
-import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal

@@ -1,25 +1,16 @@
 """Every ready-made query against the SQL beside it, and on empty tables."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
 from ratewell import plans
 from tests.support import assert_matches_sql, rows_of
 
-
-def _queries():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            takes_folder = list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]
-            if takes_folder and not name.startswith("_"):
-                yield pytest.param(query, getattr(module, f"{name.upper()}_SQL", None), id=name)
-
-
-QUERIES = list(_queries())
+QUERIES = [
+    pytest.param(query, getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None), id=name)
+    for name, query in plans.catalog().items()
+]
 
 
 @pytest.mark.parametrize(("query", "sql"), [each for each in QUERIES if each.values[1]])
