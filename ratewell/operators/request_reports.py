@@ -150,9 +150,12 @@ def _join_sides(requests: DataFrame, responses: DataFrame) -> tuple[DataFrame, D
 
 
 def _by_request(requests: DataFrame, responses: DataFrame, *columns: str) -> GroupedData:
-    """Each request's responses as a group; joining first keeps rates without a request out of every list."""
+    """Each request's responses as a group.
+
+    Joining first keeps rates without a request out of every list, and a merge join leaves the rows grouped.
+    """
     parents, rates = _join_sides(requests, responses)
-    return parents.join(rates, "request_id", "left").groupBy("request_id", "request_time", *columns)
+    return parents.join(rates.hint("merge"), "request_id", "left").groupBy("request_id", "request_time", *columns)
 
 
 def _rate_listing() -> list[Column]:

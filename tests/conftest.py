@@ -14,6 +14,8 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Thousands of tiny queries finish before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, on which no result may depend.
