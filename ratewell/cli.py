@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewell import plans, schemas
+from ratewell.functions.times import now
 from ratewell.jobs import ingest, loading, maintenance, publishing
 from ratewell.session import build_session
 from ratewell.settings import POLL_INTERVAL, TARGETS
@@ -55,7 +56,8 @@ def stream(
     """Run a cycle at once and then at an interval, as captures land."""
     interval = None if once else timedelta(minutes=minutes)
     if parquet:
-        running = service.start_service(spark.readStream.schema(schemas.POLLS).parquet(captures), store, targets, interval)
+        polls = spark.readStream.schema(schemas.POLLS).parquet(captures)
+        running = service.start_service(polls, store, targets, interval)
     else:
         running = service.start_folder_service(spark, captures, store, targets, interval)
     running.awaitTermination()
@@ -140,7 +142,7 @@ def locate(spark: SparkSession, store: str) -> None:
 def query(spark: SparkSession, name: str, data: str, as_of: datetime | None, save: str | None) -> DataFrame:
     """Run one of the ready-made queries."""
     plan = plans.catalog()[name]
-    timed = {"as_of": as_of} if "as_of" in inspect.signature(plan).parameters else {}
+    timed = {"as_of": as_of or now(spark)} if "as_of" in inspect.signature(plan).parameters else {}
     result = plan(spark, data, **timed)
     return publishing.publish_tables(spark, save, {name: result})[name] if save else result
 
@@ -216,4 +218,6 @@ def _source(setting: str) -> Source:
 
 
 def _polls(spark: SparkSession, captures: str, parquet: bool) -> DataFrame:
-    return spark.read.schema(schemas.POLLS).parquet(captures) if parquet else valid_polls(read_captures(spark, captures))
+    if parquet:
+        return spark.read.schema(schemas.POLLS).parquet(captures)
+    return valid_polls(read_captures(spark, captures))

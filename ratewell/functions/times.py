@@ -6,7 +6,7 @@ that fall into a daylight-saving gap. These helpers use intervals only, so the z
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
@@ -27,6 +27,11 @@ def instant(moment: datetime | None) -> Column:
     return F.localtimestamp() if moment is None else F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def now(spark: SparkSession) -> datetime:
+    """The current wall-clock time in the session's zone."""
+    return spark.sql("SELECT localtimestamp()").first()[0]
+
+
 def interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL {micros(span)} MICROSECONDS")
 

@@ -16,7 +16,7 @@ from ratewell.sources.rate_store import (
     stored_history,
 )
 from ratewell.sources.scratch import checkpoint
-from ratewell.sources.store import Store, Table, conform
+from ratewell.sources.store import Period, Store, Table, conform
 
 
 def create_tables(spark: SparkSession, store_path: str) -> Store:
@@ -33,11 +33,16 @@ def load_history(
     store = open_for_writing(spark, store_path)
     for table, rows in ((REQUESTS, requests), (RESPONSES, responses)):
         if rows is not None:
-            store.append(table, rows.join(store.read(table), "id", "left_anti") if store.periods(table) else rows)
+            store.append(table, without_stored_ids(rows, store, table))
     store.publish()
     return store
 
 
+def without_stored_ids(rows: DataFrame, store: Store, table: Table, days: set[Period] | None = None) -> DataFrame:
+    """The rows whose id is not in the table, or not on the given days of it."""
+    return rows.join(store.read(table, days), "id", "left_anti") if store.paths(table, days) else rows
+
+
 def append_requests(staged_requests: DataFrame, store_path: str) -> DataFrame:
     """Append the offered audit rows that meet the constraints, quarantine the rest; return the accepted.
 

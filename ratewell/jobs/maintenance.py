@@ -10,11 +10,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewell.functions.times import instant
-from ratewell.jobs.loading import stored_rows
+from ratewell.functions.times import instant, now
+from ratewell.jobs.loading import stored_rows, without_stored_ids
 from ratewell.sources.files import Folder
 from ratewell.sources.rate_store import REQUESTS, RESPONSES, TABLES, open_for_writing, stored_history
-from ratewell.sources.scratch import checkpoint
+from ratewell.sources.scratch import broadcast_if_small, checkpoint
 from ratewell.sources.store import Period, Store, Table
 
 RETENTION = timedelta(days=90)
@@ -26,9 +26,9 @@ def cascade_delete(request_ids: DataFrame, store_path: str) -> Store:
     requests, responses = stored_history(store)
     listed = request_ids.selectExpr("request_id AS id").distinct()
     doomed = checkpoint(requests.select("id", "timestamp").join(listed, "id", "left_semi"))
-    parents = doomed.selectExpr("id AS request_id")
+    parents = broadcast_if_small(doomed.selectExpr("id AS request_id"))
     _remove(store, RESPONSES, parents, RESPONSES.periods_of(responses.join(parents, "request_id", "left_semi")))
-    _remove(store, REQUESTS, doomed.select("id"), REQUESTS.periods_of(doomed))
+    _remove(store, REQUESTS, parents.toDF("id"), REQUESTS.periods_of(doomed))
     store.publish()
     return store
 
@@ -48,7 +48,7 @@ def expire_old_history(
     if Folder(spark, archive_path).uri == Folder(spark, store_path).uri:
         raise ValueError("The archive must be another store than the one being expired.")
     store, archive = Store(spark, store_path), open_for_writing(spark, archive_path)
-    cutoff = (as_of or datetime.now()) - retention
+    cutoff = (as_of or now(spark)) - retention
 
     def before_cutoff(table: Table) -> DataFrame:
         days = [day for day in store.periods(table) if day is not None and day <= cutoff.date()]
@@ -62,10 +62,10 @@ def expire_old_history(
     moves = [(table, rows, table.periods_of(rows)) for table, rows in expired]
 
     for table, rows, days in moves:
-        archive.append(table, rows.join(archive.read(table, days), "id", "left_anti"))
+        archive.append(table, without_stored_ids(rows, archive, table, days))
     archive.publish()
     for table, rows, days in moves:
-        _remove(store, table, rows.select("id"), days)
+        _remove(store, table, broadcast_if_small(rows.select("id")), days)
     store.publish()
     return store, archive
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ratewell.functions.times import instant, slot_number, slot_start
 from ratewell.operators.history import settled_requests
 from ratewell.settings import POLL_INTERVAL
-from ratewell.sources.scratch import checkpoint
+from ratewell.sources.scratch import broadcast_if_small, checkpoint
 
 # The look-back spans, in poll intervals.
 _SPANS = (1, 3, 12)
@@ -32,10 +32,11 @@ def predict_request_failure(requests: DataFrame, test_from: date) -> DataFrame:
     outcomes = settled_requests(requests).withColumn("slot", slot_number(F.col("timestamp"), POLL_INTERVAL))
     slots = checkpoint(_slot_history(outcomes))
     probability = _fit(slots.where(F.col("start") < split))
-    scored = slots.select("slot", probability.cast("double").alias("failure_probability")).dropna()
+    later = slots.where(F.col("start") >= split)
+    scored = later.select("slot", probability.cast("double").alias("failure_probability")).dropna()
     return (
         outcomes.where(F.col("timestamp") >= split)
-        .join(scored, "slot")
+        .join(broadcast_if_small(scored), "slot")
         .selectExpr("id AS request_id", "timestamp", "failed", "failure_probability")
     )
 

@@ -3,7 +3,7 @@
 Three steps each turn a varying part into a wildcard. Only the first sees every record; the others work on
 the distinct patterns that are left, by grouping rather than by comparing them with each other.
 
-1. Words with digits, addresses and quoted text are masked.
+1. Words with digits, addresses and quoted text are masked; neighbouring wildcards become one.
 2. A word is masked where several patterns differ in that word alone.
 3. The last clause is masked where several one-off patterns differ only there, as with free exception text.
 """
@@ -19,6 +19,7 @@ from ratewell.sources.scratch import checkpoint
 
 WILDCARD = "<*>"
 _VARIABLE = r'"[^"\n]*+"|(?<![\w.@/-])(?:\w++://\S++|(?=[\w.@/-]*?[\d@])[\w.@/-]++)'
+_WILDCARD_RUN = r"<\*>(?:[ :,-]*+<\*>)++"
 _SOURCE = ["logger", "level"]
 
 
@@ -30,7 +31,9 @@ def log_message_templates(
     Every record counts under exactly one template. ``is_new`` marks the templates first seen in the last
     ``new_within`` of the logs; they come first, followed by the others from the rarest up.
     """
-    masked = F.regexp_replace(F.regexp_replace("message", _VARIABLE, WILDCARD), r"\s+", " ")
+    masked = F.col("message")
+    for pattern, replacement in ((_VARIABLE, WILDCARD), (r"\s+", " "), (_WILDCARD_RUN, WILDCARD)):
+        masked = F.regexp_replace(masked, pattern, replacement)
     patterns = records.select(
         *_SOURCE,
         F.trim(masked).alias("template"),

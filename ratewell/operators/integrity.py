@@ -122,21 +122,22 @@ def _audit_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _audit_responses(requests: DataFrame, responses: DataFrame, currencies: DataFrame) -> DataFrame:
     repeated = (
-        responses.groupBy("request_id", "currency_code")
+        responses.where(F.col("request_id").isNotNull())
+        .groupBy("request_id", "currency_code")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
+        .groupBy("request_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("currency_code", "first_id"))).alias("first_ids"))
     )
+    # What is known per request is put together first, so that the rates are shuffled for one join only.
     parents = requests.selectExpr("id AS request_id", "timestamp AS request_time", "status")
-    rates = (
-        flag_matches(responses, currencies.select("currency_code"), "in_catalog")
-        .join(parents, "request_id", "left")
-        .join(repeated, ["request_id", "currency_code"], "left")
-    )
+    per_request = parents.join(repeated, "request_id", "full")
+    rates = flag_matches(responses, currencies.select("currency_code"), "in_catalog")
     return _findings(
-        rates,
+        rates.join(per_request, "request_id", "left"),
         no_request=F.col("status").isNull(),
         request_not_success=~is_success(),
-        repeated_code=F.col("id") > F.col("first_id"),
+        repeated_code=F.col("id") > F.col("first_ids")[F.col("currency_code")],
         non_positive_rate=F.col("rate") <= 0,
         unknown_code=~F.col("in_catalog"),
         no_timestamp=F.col("timestamp").isNull(),

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ratewell.functions.numbers import UNITS_PER_ONE, to_units
 from ratewell.operators.history import own_date, quotes
 from ratewell.operators.sequence import Sequence
-from ratewell.sources.scratch import checkpoint
+from ratewell.sources.scratch import broadcast_if_small, checkpoint
 
 _GROUP = ("currency_code", "date")
+# Spark trims partitions before the shuffle only for ranks up to this one.
+_LONGEST_TAIL = 1000
 _CLIP_RESULT = "settled boolean, kept bigint, mean double, lowest bigint, highest bigint"
 
 
@@ -65,13 +67,14 @@ def _medians(by_rate: Sequence, sizes: DataFrame, min_quotes: int) -> DataFrame:
 
 
 def clipped_daily_rates(
-    requests: DataFrame, responses: DataFrame, deviations: int = 3, tail_length: int = 256
+    requests: DataFrame, responses: DataFrame, deviations: int = 3, tail_length: int = 24
 ) -> DataFrame:
     """Daily means after discarding quotes beyond ``deviations`` standard deviations until none is left.
 
     Clipping only ever removes extremes, so a task needs just a group's exact moments and its
     ``tail_length`` lowest and highest distinct rates to repeat it. A group that uses up a tail is narrowed
-    to the bounds reached so far and goes through another pass; the tail length never affects a result.
+    to the bounds reached so far and goes through another pass with longer tails. Their length never affects
+    a result.
     """
     open_groups = checkpoint(
         quotes(requests, responses)
@@ -86,8 +89,9 @@ def clipped_daily_rates(
         unsettled = outcome.where(~F.col("settled"))
         if unsettled.isEmpty():
             break
-        narrowed = open_groups.join(unsettled, list(_GROUP)).where("units BETWEEN lowest AND highest")
-        open_groups = checkpoint(narrowed.select(*open_groups.columns))
+        narrowed = open_groups.join(broadcast_if_small(unsettled), list(_GROUP))
+        open_groups = checkpoint(narrowed.where("units BETWEEN lowest AND highest").select(*open_groups.columns))
+        tail_length = min(4 * tail_length, _LONGEST_TAIL)
     return (
         reduce(DataFrame.unionByName, finished)
         .join(sizes, list(_GROUP))

@@ -205,7 +205,8 @@ FROM requests GROUP BY 1
 
 def recent_activity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Request outcomes over the last 24 hours and the last 7 days."""
-    return request_reports.recent_activity(read_table(spark, data_dir, "requests"), as_of)
+    first_day = (as_of - max(request_reports.ACTIVITY_PERIODS.values())).date()
+    return request_reports.recent_activity(read_table(spark, data_dir, "requests", first_day), as_of)
 
 
 RECENT_ACTIVITY_SQL = f"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewell.sources.files import Folder
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared checkpoint folder."""
@@ -15,6 +17,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark checkpointed rows of a few narrow columns for broadcast, if a count shows them to be few.
+
+    Spark does not know a checkpoint's size, so by itself it would shuffle the other side of the join.
+    """
+    return rows.hint("broadcast") if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared checkpoint folder; it is removed when the application ends."""
     return Folder(spark, _shared_folder(spark)).make_temporary(purpose)

@@ -191,8 +191,7 @@ class Store:
             period = F.expr(f"coalesce(string({table.period}), '{_UNDATED}')")
             # Rebalancing gives a small period one file and spreads a large one over many tasks.
             layout, rows = ["period"], rows.withColumn("period", period).hint("rebalance", "period")
-            # A write of many small periods is bound by opening files, so it is not merged into one task.
-            options = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+            options = self._task_sizes()
         metrics = [F.expr("count(*) AS row_count"), F.expr(f"max({table.id_column or 0}) AS highest_id")]
         observed = Observation()
         rows = rows.observe(observed, *metrics)
@@ -210,6 +209,15 @@ class Store:
             self.marks[f"highest_id.{table.name}"] = max(self.highest_id(table), written["highest_id"])
         return folders
 
+    def _task_sizes(self) -> dict[str, str]:
+        """Options under which a large cluster writes large files, while a small one still uses all its cores."""
+        megabytes = min(max(2 * self.spark.sparkContext.defaultParallelism, 16), 512)
+        return {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{megabytes}m",
+            # A write of many small periods is bound by opening files, so it is not merged into one task.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        }
+
     def _period_folders(self, root: str, write: str) -> list[str]:
         names = Folder(self.spark, f"{root}/{write}").names()
         return [f"{write}/{name}" for name in names if name.startswith("period=")]

@@ -1,5 +1,7 @@
 """Input tables kept as ``<folder>/<table>.parquet``. The history may also come from a rate store there."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewell import schemas
@@ -9,9 +11,11 @@ from ratewell.sources.store import Store
 _STORED = {table.name: table for table in (REQUESTS, RESPONSES)}
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, needed_from: date | None = None) -> DataFrame:
+    """One input table. With ``needed_from``, a store need not open its undated or earlier days."""
     if name in _STORED and (store := Store(spark, folder)).version:
-        return store.read(_STORED[name])
+        days = needed_from and [day for day in store.periods(_STORED[name]) if day and day >= needed_from]
+        return store.read(_STORED[name], days)
     return _read_file(spark, folder, name)
 
 

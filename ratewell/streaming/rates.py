@@ -14,7 +14,7 @@ from ratewell.operators.rate_reports import TOTALS_SCHEMA, daily_totals, merged_
 from ratewell.operators.sequence import Sequence
 from ratewell.schemas import RATE
 from ratewell.settings import POLL_INTERVAL
-from ratewell.sources.scratch import checkpoint
+from ratewell.sources.scratch import broadcast_if_small, checkpoint
 from ratewell.sources.store import Store, Table
 from ratewell.streaming.runner import requests_for, start_stream
 
@@ -112,7 +112,7 @@ def _updated_hours(edges: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _with_predecessors(seen: DataFrame, revised: DataFrame) -> DataFrame:
     """The first quote of each revised hour and all others of each touched one, with their ``previous_rate``."""
-    in_touched_hours = seen.join(revised.where("touched"), _HOUR_KEYS, "left_semi")
+    in_touched_hours = seen.join(broadcast_if_small(revised.where("touched").select(*_HOUR_KEYS)), _HOUR_KEYS)
     later = (
         Sequence.of(in_touched_hours, ["timestamp", "id"], _HOUR_KEYS, like=seen)
         .with_previous("rate")

@@ -7,6 +7,9 @@ from ratewell.operators.slicing import MIN_SLICE_ROWS
 from ratewell.session import build_session
 from tests import awkward_data
 
+# Thousands of tiny queries finish before the optimising compiler would pay off.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -14,8 +17,7 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Thousands of tiny queries finish before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, on which no result may depend.

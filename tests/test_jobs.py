@@ -134,7 +134,7 @@ def test_offered_rates_stand_or_fall_by_batch(spark, filled):
 
 
 def test_offers_without_ids_or_times_get_them_from_the_store(spark, filled):
-    staged = table(spark, "staged_requests", [(7, *request(None, None, "success")), (2, *request(None, None, "pending"))])
+    staged = table(spark, "staged_requests", [(7, *request(None, None)), (2, *request(None, None, "pending"))])
     accepted = sorted(rows_of(loading.append_requests(staged.drop("id", "timestamp"), filled)))
     assert [(row[0], row[3]) for row in accepted] == [(41, "pending"), (42, "success")] and accepted[0][1] > at()
     rates = table(spark, "staged_rates", [(1, None, 42, "EUR", 0.9, at())]).drop("id")
@@ -236,4 +236,5 @@ def test_snapshots_are_plain_csv_and_a_rerun_replaces_them(spark, filled, tmp_pa
     (folder,) = Store(spark, output).current_paths()
     files = [each.read_text().splitlines() for each in Path(folder).glob("*.csv")]
     assert {lines[0] for lines in files} == {"request_id,request_time,eur,chf"}
-    assert sorted(line for lines in files for line in lines[1:]) == ["30,2024-01-02T00:00:00.000000,0.00000001,", "40,,,"]
+    exported = sorted(line for lines in files for line in lines[1:])
+    assert exported == ["30,2024-01-02T00:00:00.000000,0.00000001,", "40,,,"]

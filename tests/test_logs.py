@@ -19,7 +19,7 @@ def test_templates_recover_the_patterns_that_made_the_messages(spark):
     made = {
         "Kept <*> quotes in <*> ms": [f"Kept {n} quotes in {n / 7} ms" for n in range(30)],
         "Reply lacks <*>": [f"Reply lacks {code}" for code in ("EUR", "GBP", "JPY", "RUB", "RUB")],
-        "No answer from <*> after <*> <*>": [f'No answer from db-{n}.invalid\n\tafter {n}s "x y"' for n in range(3)],
+        "No answer from <*> after <*>": [f'No answer from db-{n}.invalid\n\tafter {n}s "x y"' for n in range(3)],
         "Fetch failed: <*>": [f"Fetch failed: {text}" for text in ("a b c", "узел", "d e f g h", "i j")],
         "Fetch failed: Request timeout": ["Fetch failed: Request timeout"] * 9,
         "API health check passed": ["API health check passed"] * 40,

@@ -174,8 +174,11 @@ def test_forecasts_do_not_see_their_own_day(spark, sample_dir):
 
 
 def test_failure_predictions_hold_up_against_hourly_shares(spark, data_dir):
-    outcomes = [r for r in brute_force.read(data_dir, "requests") if r["timestamp"]]
-    outcomes = [(r["id"], r["timestamp"], r["status"] == "error") for r in outcomes if r["status"] in ("success", "error")]
+    outcomes = [
+        (row["id"], row["timestamp"], row["status"] == "error")
+        for row in brute_force.read(data_dir, "requests")
+        if row["timestamp"] and row["status"] in ("success", "error")
+    ]
     training = defaultdict(list)
     for _, time, failed in outcomes:
         if time.date() < TEST_FROM:

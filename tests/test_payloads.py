@@ -113,7 +113,8 @@ def bodies(draw):
     body = as_object(draw(st.permutations(fields)))
     if draw(st.integers(0, 3)) == 3:
         cut = draw(st.integers(0, len(body)))
-        body = body[:cut] + draw(st.sampled_from(['"', "\\", "]", "}", ",", " ", ""])) + body[cut + draw(st.booleans()) :]
+        inserted = draw(st.sampled_from(['"', "\\", "]", "}", ",", " ", ""]))
+        body = body[:cut] + inserted + body[cut + draw(st.booleans()) :]
     return body
 
 

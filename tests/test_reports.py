@@ -57,7 +57,7 @@ def test_latest_rates_ignore_failed_requests(history):
 
 def test_trends_follow_the_day_of_the_rate(history):
     rows = rows_of(rate_reports.daily_rate_trends(*history))
-    assert [(row[0], row[1].day) for row in rows] == [("AUD", 2), ("EUR", 2), ("EUR", 1), ("GBP", 2), ("GBP", 1), ("JPY", 1)]
+    assert [f"{row[0]} {row[1].day}" for row in rows] == ["AUD 2", "EUR 2", "EUR 1", "GBP 2", "GBP 1", "JPY 1"]
     assert rows[1][2:] == (D("0.935"), D("0.92"), D("0.95"), 2)
 
 

@@ -2,7 +2,6 @@
 
 import shutil
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -91,6 +90,7 @@ def test_a_store_is_whole_without_its_unused_paths(spark, path, store, tmp_path)
     unused = set(Store(spark, path).unused_paths())
     under_way.publish()
 
-    copy = shutil.copytree(path, tmp_path / "copy", ignore=lambda at, names: [n for n in names if f"{at}/{n}" in unused])
+    copy = tmp_path / "copy"
+    shutil.copytree(path, copy, ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in unused])
     assert ids(Store(spark, str(copy)).read(EVENTS)) == [2, 3, 4, 5]
-    assert len(list(Path(copy).rglob("*.parquet"))) == 4
+    assert len(list(copy.rglob("*.parquet"))) == 4
