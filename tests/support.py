@@ -102,7 +102,7 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """Equal as multisets: exactly, except that doubles may differ in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+        assert got == wanted or len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"unmatched: {(actual[len(expected) :] or expected[len(actual) :])[:3]}"
 
 

@@ -1,27 +1,42 @@
 """Every ready-made query against the SQL beside it, and on empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ratewell import plans
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
-QUERIES = [
-    pytest.param(query, getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None), id=name)
-    for name, query in plans.catalog().items()
-]
+QUERIES = plans.catalog()
+SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+CASES = [(name, tables) for name in QUERIES for tables in (["awkward", "sample", "empty"] if SQL[name] else ["empty"])]
 
 
-@pytest.mark.parametrize(("query", "sql"), [each for each in QUERIES if each.values[1]])
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, started a few at a time: on small tables, one query leaves most cores idle."""
 
+    def run(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return result.columns, rows_of(result)
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_query_handles_empty_tables(spark, empty_dir, query, sql):
-    result = query(spark, empty_dir)
-    if sql:
-        assert_matches_sql(result, sql, empty_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(f"{case['tables']}_dir"))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(request, results, name, tables):
+    columns, rows = results.pop((name, tables)).result()
+    if SQL[name] is None:
+        assert rows == []
     else:
-        assert rows_of(result) == []
+        expected_columns, expected_rows = run_sql(SQL[name], request.getfixturevalue(f"{tables}_dir"))
+        assert columns == expected_columns
+        assert_same_rows(rows, expected_rows)
+        assert rows or tables == "empty"
