@@ -23,6 +23,7 @@ from ratewell.streaming import service
 
 # Database credentials come from the environment, so that they appear in no command line.
 _JDBC_VARIABLES = {"user": "RATEWELL_DB_USER", "password": "RATEWELL_DB_PASSWORD"}
+_SHOWN_ROWS = 100
 
 
 def init(spark: SparkSession, store: str) -> None:
@@ -53,14 +54,19 @@ def cycle(spark: SparkSession, captures: str, store: str, targets: Sequence[str]
 def stream(
     spark: SparkSession, captures: str, store: str, targets: Sequence[str], parquet: bool, minutes: float, once: bool
 ) -> DataFrame:
-    """Run a cycle at once and then at an interval, as captures land."""
+    """Run a cycle at once and then at an interval, as captures land, and show the statistics after each."""
     interval = None if once else timedelta(minutes=minutes)
     if parquet:
         polls = spark.readStream.schema(schemas.POLLS).parquet(captures)
         running = service.start_service(polls, store, targets, interval)
     else:
         running = service.start_folder_service(spark, captures, store, targets, interval)
-    running.awaitTermination()
+    shown = None
+    while not running.awaitTermination(1):
+        progress = running.lastProgress
+        if interval and progress and progress.numInputRows and progress.batchId != shown:
+            shown = progress.batchId
+            service.read_statistics(Store(spark, store)).show(_SHOWN_ROWS, truncate=False)
     return service.read_statistics(Store(spark, store))
 
 
@@ -104,6 +110,11 @@ def stats(spark: SparkSession, store: str) -> DataFrame:
     return ingest.store_statistics(Store(spark, store))
 
 
+def refused(spark: SparkSession, store: str) -> DataFrame:
+    """Count the rows in quarantine by table and reason."""
+    return loading.quarantine_summary(Store(spark, store))
+
+
 def sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
     """Run Spark SQL over the store's tables."""
     register_views(Store(spark, store))
@@ -160,6 +171,7 @@ _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "compact": compact,
     "unused": unused,
     "stats": stats,
+    "refused": refused,
     "sql": sql,
     "publish": publish,
     "export": export,
@@ -204,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     flags = {flag.removeprefix("--").replace("-", "_"): flag for flag in known}
     parser = argparse.ArgumentParser(prog="ratewell", description=__doc__)
-    parser.add_argument("--rows", type=int, default=100, help="result rows to print (default: %(default)s)")
+    parser.add_argument("--rows", type=int, default=_SHOWN_ROWS, help="result rows to print (default: %(default)s)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

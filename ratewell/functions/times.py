@@ -4,7 +4,7 @@
 that fall into a daylight-saving gap. These helpers use intervals only, so the zone never matters.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def week_of(day: date) -> date:
+    """The Monday that ``trunc(day, 'week')`` gives."""
+    return day - day.weekday() * DAY
+
+
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00."""
     day = time.cast("date")

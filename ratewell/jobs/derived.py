@@ -86,8 +86,9 @@ def refresh_daily_trends(new_rates: DataFrame, path: str) -> Store:
             F.min("created_in").alias("created_in"),
             F.max("changed_in").alias("changed_in"),
         )
-        store.replace(DAILY_TOTALS, merged, months)
-        store.append(COUNTED_RATES, uncounted)
+        with store.in_parallel():
+            store.replace(DAILY_TOTALS, merged, months)
+            store.append(COUNTED_RATES, uncounted)
         _publish_merge(store, DAILY_TOTALS, merge)
     return store
 

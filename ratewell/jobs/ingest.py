@@ -11,7 +11,7 @@ from ratewell.operators.rate_reports import latest_rates
 from ratewell.operators.request_reports import status_counts, with_rates
 from ratewell.operators.sequence import numbered
 from ratewell.settings import TARGETS
-from ratewell.sources.captures import read_captures, valid_polls
+from ratewell.sources.captures import invalid_lines, read_captures, valid_polls
 from ratewell.sources.rate_store import (
     INGESTED_POLLS,
     REFUSED_LINES,
@@ -70,8 +70,8 @@ def add_captures(store: Store, captures: DataFrame, targets: Sequence[str] = TAR
 
 
 def quarantine_lines(store: Store, captures: DataFrame) -> None:
-    """Keep the position and raw text of each invalid capture line, once."""
-    invalid = conform(captures.where(~F.col("valid")), REFUSED_LINES.schema)
+    """Keep the position, raw text and fault of each invalid capture line, once."""
+    invalid = conform(invalid_lines(captures), REFUSED_LINES.schema)
     store.append(REFUSED_LINES, invalid.join(store.read(REFUSED_LINES), invalid.columns, "left_anti"))
 
 
@@ -90,9 +90,10 @@ def add_polls(store: Store, polls: DataFrame, targets: Sequence[str] = TARGETS)
     rates = payloads.rate_rows(fresh, "request_id", width=len(targets), serial="serial", after_id=last_rate)
 
     store.append(REQUESTS, payloads.request_log(fresh, serial="serial", after_id=last_request))
-    store.append(RESPONSES, rates.where(~F.col("batch_refused")))
-    store.append(REFUSED_SNAPSHOTS, payloads.refused_rates(fresh, "request_id"))
-    store.append(INGESTED_POLLS, fresh)
+    with store.in_parallel():
+        store.append(RESPONSES, rates.where(~F.col("batch_refused")))
+        store.append(REFUSED_SNAPSHOTS, payloads.refused_rates(fresh, "request_id"))
+        store.append(INGESTED_POLLS, fresh)
 
 
 def backfill_targets(polls: DataFrame, store_path: str, new_targets: Sequence[str]) -> Store:
@@ -141,5 +142,7 @@ def ingested_rows(store: Store) -> DataFrame:
 
 
 def _ledger_for(store: Store, polls: DataFrame) -> DataFrame:
-    """The part of the ledger that can hold these polls: a repeat has its original's ``requested_at``."""
-    return store.read(INGESTED_POLLS, INGESTED_POLLS.periods_of(polls)).select("poll_id", "request_id")
+    """The part of the ledger that can hold these polls: a repeat has its original's id and ``requested_at``."""
+    extent = polls.agg(F.collect_set(F.expr(INGESTED_POLLS.period)), F.min("poll_id"), F.max("poll_id"))
+    months, lowest, highest = extent.first()
+    return store.read(INGESTED_POLLS, months).where(F.col("poll_id").between(lowest, highest)).drop("requested_at")

@@ -7,6 +7,7 @@ from ratewell.functions.numbers import storable_rate
 from ratewell.operators.integrity import judge_rates, judge_requests, refuse_whole_batches, stacked
 from ratewell.operators.sequence import numbered
 from ratewell.sources.rate_store import (
+    QUARANTINE,
     REFUSED_RATES,
     REFUSED_REQUESTS,
     REQUESTS,
@@ -15,7 +16,7 @@ from ratewell.sources.rate_store import (
     open_for_writing,
     stored_history,
 )
-from ratewell.sources.scratch import checkpoint
+from ratewell.sources.scratch import broadcast_if_small, checkpoint
 from ratewell.sources.store import Period, Store, Table, conform
 
 
@@ -31,9 +32,10 @@ def load_history(
 ) -> Store:
     """Copy a history that met the constraints elsewhere. Rows whose id is stored already are left alone."""
     store = open_for_writing(spark, store_path)
-    for table, rows in ((REQUESTS, requests), (RESPONSES, responses)):
-        if rows is not None:
-            store.append(table, without_stored_ids(rows, store, table))
+    with store.in_parallel():
+        for table, rows in ((REQUESTS, requests), (RESPONSES, responses)):
+            if rows is not None:
+                store.append(table, without_stored_ids(rows, store, table))
     store.publish()
     return store
 
@@ -93,6 +95,12 @@ def daily_inventory(store: Store) -> DataFrame:
     )
 
 
+def quarantine_summary(store: Store) -> DataFrame:
+    """How many rows each quarantine table holds per reason."""
+    reasons = {table.name: store.read(table).select("reject_reason") for table in QUARANTINE}
+    return stacked(**reasons).groupBy("table_name", "reject_reason").count().orderBy("table_name", "reject_reason")
+
+
 def _with_defaults(offered: DataFrame, store: Store, table: Table) -> DataFrame:
     if "id" not in offered.columns:
         next_id = F.col("serial") + store.highest_id(table)
@@ -122,11 +130,13 @@ def _settle(store: Store, judged: DataFrame, accepted: DataFrame, table: Table,
     # Hashing skips nulls, so the rows are hashed as JSON, where every value keeps its column's name.
     offer = F.to_json(F.struct(*[name for name in judged.columns if name != "reject_reason"]))
     offers = judged.withColumns({"table_name": F.lit(table.name), "fingerprint": F.xxhash64(offer)})
-    seen = store.read(SEEN_OFFERS)
-    first_offers = offers.join(seen, seen.columns, "left_anti")
-    store.append(table, accepted)
-    if not first_offers.isEmpty():
-        store.append(quarantine, first_offers.where(F.col("reject_reason").isNotNull()))
-        store.append(SEEN_OFFERS, first_offers)
+    seen, is_refused = store.read(SEEN_OFFERS), F.col("reject_reason").isNotNull()
+    refused = offers.where(is_refused)
+    repeats = seen.join(broadcast_if_small(refused.select(*seen.columns)), seen.columns, "left_semi")
+    newly_refused = refused.join(repeats, seen.columns, "left_anti")
+    with store.in_parallel():
+        store.append(table, accepted)
+        store.append(quarantine, newly_refused)
+        store.append(SEEN_OFFERS, offers.where(~is_refused).unionByName(newly_refused))
     store.publish()
     return conform(accepted, table.schema)

@@ -27,8 +27,10 @@ def cascade_delete(request_ids: DataFrame, store_path: str) -> Store:
     listed = request_ids.selectExpr("request_id AS id").distinct()
     doomed = checkpoint(requests.select("id", "timestamp").join(listed, "id", "left_semi"))
     parents = broadcast_if_small(doomed.selectExpr("id AS request_id"))
-    _remove(store, RESPONSES, parents, RESPONSES.periods_of(responses.join(parents, "request_id", "left_semi")))
-    _remove(store, REQUESTS, parents.toDF("id"), REQUESTS.periods_of(doomed))
+    rate_days = RESPONSES.periods_of(responses.join(parents, "request_id", "left_semi"))
+    with store.in_parallel():
+        _remove(store, RESPONSES, parents, rate_days)
+        _remove(store, REQUESTS, parents.toDF("id"), REQUESTS.periods_of(doomed))
     store.publish()
     return store
 
@@ -61,11 +63,13 @@ def expire_old_history(
     expired = [(REQUESTS, old_requests), (RESPONSES, checkpoint(their_rates.unionByName(strays)))]
     moves = [(table, rows, table.periods_of(rows)) for table, rows in expired]
 
-    for table, rows, days in moves:
-        archive.append(table, without_stored_ids(rows, archive, table, days))
+    with archive.in_parallel():
+        for table, rows, days in moves:
+            archive.append(table, without_stored_ids(rows, archive, table, days))
     archive.publish()
-    for table, rows, days in moves:
-        _remove(store, table, broadcast_if_small(rows.select("id")), days)
+    with store.in_parallel():
+        for table, rows, days in moves:
+            _remove(store, table, broadcast_if_small(rows.select("id")), days)
     store.publish()
     return store, archive
 

@@ -5,10 +5,8 @@ meet a half-written one. ``Store.paths`` names the plain folders that hold the c
 """
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,20 +29,15 @@ _CSV = {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     },
 }
-_CONCURRENT_WRITES = 4
 
 
 def publish_tables(spark: SparkSession, path: str, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace the named tables together; return them as read back."""
     tables = [Table.like(name, rows) for name, rows in outputs.items()]
     store = Store(spark, path)
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(store.replace), table, outputs[table.name])
-            for table in tables
-        ]
-    for write in writes:
-        write.result()
+    with store.in_parallel():
+        for table in tables:
+            store.replace(table, outputs[table.name])
     store.publish()
     return {table.name: store.read(table) for table in tables}
 

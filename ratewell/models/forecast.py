@@ -2,7 +2,7 @@
 
 The predicted log return is a weighted sum of three signals, all known before the day begins:
 
-* ``drift``: the median of the currency's recent moves;
+* ``drift``: the median of the currency's recent daily moves, times the days since its last close;
 * ``momentum``: its last return;
 * ``rebound``: the way back to the last day's mean level, if that day closed on a bad tick.
 
@@ -24,6 +24,7 @@ _CANDIDATE_WEIGHTS = {
     "rebound": [0.0, 0.5, 1.0],
 }
 _DRIFT_RETURNS = 30
+_MIN_MOVES = 5
 _BAD_TICK = 0.05
 # How much worse than "no change" a currency's forecasts may get in total.
 _ALLOWED_EXCESS = 0.09
@@ -68,10 +69,12 @@ def _signals(history: DataFrame) -> DataFrame:
         F.max(quote_point())["rate"].alias("close"), F.avg(F.log("rate")).alias("level")
     )
     way_back = F.lag(F.col("level") - F.log("close")).over(by_date)
-    recent_moves = F.percentile(F.nullif("log_return", F.lit(0.0)), 0.5).over(by_date.rowsBetween(-_DRIFT_RETURNS, -1))
+    elapsed = F.datediff("date", "previous_date")
+    move, recent = F.nullif(F.col("log_return") / elapsed, F.lit(0.0)), by_date.rowsBetween(-_DRIFT_RETURNS, -1)
+    usual_move = F.when(F.count(move).over(recent) >= _MIN_MOVES, F.percentile(move, 0.5).over(recent))
     return daily_returns(days.withColumn("way_back", way_back)).withColumns(
         {
-            "drift": F.zeroifnull(recent_moves),
+            "drift": F.zeroifnull(usual_move) * elapsed,
             "momentum": F.lag("log_return", 1, 0.0).over(by_date),
             "rebound": F.when(F.abs("way_back") > _BAD_TICK, F.col("way_back")).otherwise(0.0),
             "weekend": F.weekday("date") >= 5,

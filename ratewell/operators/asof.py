@@ -1,12 +1,12 @@
 """As-of lookups in the rate history."""
 
-from collections.abc import Sequence as Codes
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewell.operators.history import quote_point, quotes
-from ratewell.operators.sequence import Sequence, nearest
+from ratewell.operators.sequence import SlicedSequence, nearest
 
 
 def with_quotes_as_of(
@@ -14,7 +14,7 @@ def with_quotes_as_of(
     time: str,
     requests: DataFrame,
     responses: DataFrame,
-    codes: Codes[str],
+    codes: Sequence[str],
     look_ahead: bool = False,
 ) -> DataFrame:
     """Add ``before``: per code, the last quote stamped at or before the row's ``time``, however old.
@@ -27,7 +27,7 @@ def with_quotes_as_of(
     """
     times = rows.selectExpr(f"`{time}` AS timestamp", "true AS asked", "0L AS id").dropna()
     known = quotes(requests, responses.where(F.col("currency_code").isin(*codes)))
-    timeline = Sequence.of(
+    timeline = SlicedSequence.of(
         known.withColumn("asked", F.lit(False)).unionByName(times.distinct(), allowMissingColumns=True),
         order=["timestamp", "asked", "id"],
         like=responses.selectExpr("timestamp", "false AS asked", "id").unionByName(times),

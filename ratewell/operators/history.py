@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewell.functions.numbers import ratio
-from ratewell.operators.sequence import Sequence
+from ratewell.operators.sequence import SlicedSequence
 from ratewell.settings import ERROR, SUCCESS
 
 
@@ -61,9 +61,9 @@ def quotes(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return good_rates(requests, responses.where(is_usable_rate())).drop("request_id")
 
 
-def quote_sequence(requests: DataFrame, responses: DataFrame) -> Sequence:
+def quote_sequence(requests: DataFrame, responses: DataFrame) -> SlicedSequence:
     """Each currency's quotes in history order."""
-    return Sequence.of(quotes(requests, responses), ["timestamp", "id"], ["currency_code"], like=responses)
+    return SlicedSequence.of(quotes(requests, responses), ["timestamp", "id"], ["currency_code"], like=responses)
 
 
 def snapshots(responses: DataFrame, codes: Iterable[str], *columns: str) -> DataFrame:

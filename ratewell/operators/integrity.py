@@ -151,8 +151,12 @@ def _findings(rows: DataFrame, **conditions: Column) -> DataFrame:
 
 
 def _present_in(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
-    """The stored keys that are also offered. This way round, a small offer only scans the store."""
-    return stored.select(key).join(offered.select(key).distinct(), key, "left_semi")
+    """The stored keys that are also offered.
+
+    This way round, a small offer only scans the store, and the lower bound lets that scan skip older rows.
+    """
+    candidates = stored.select(key).where(F.col(key) >= offered.select(F.min(key)).scalar())
+    return candidates.join(offered.select(key).distinct(), key, "left_semi")
 
 
 def _text_flaw(column: str, max_length: int) -> Column:

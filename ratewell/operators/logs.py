@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratewell.functions.times import SECOND, slot_number
 from ratewell.operators.history import successes
-from ratewell.operators.sequence import Sequence, nearest, running_sum
+from ratewell.operators.sequence import SlicedSequence, nearest, running_sum
 from ratewell.settings import POLL_INTERVAL
 from ratewell.sources.scratch import checkpoint
 
@@ -102,11 +102,11 @@ def _successes_before(seconds: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy("second")
         .agg(F.sum("weight").alias("weight"))
     )
-    return Sequence.of(per_second, ["second"]).with_running(earlier=running_sum(F.col("weight")))
+    return SlicedSequence.of(per_second, ["second"]).with_running(earlier=running_sum(F.col("weight")))
 
 
-def _file_sequence(lines: DataFrame, log_lines: DataFrame) -> Sequence:
-    return Sequence.of(lines, ["file_id", "line_no"], keys=["file_id"], like=log_lines)
+def _file_sequence(lines: DataFrame, log_lines: DataFrame) -> SlicedSequence:
+    return SlicedSequence.of(lines, ["file_id", "line_no"], keys=["file_id"], like=log_lines)
 
 
 def _logged_at() -> Column:

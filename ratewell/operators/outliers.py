@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewell.functions.numbers import UNITS_PER_ONE, to_units
 from ratewell.operators.history import own_date, quotes
-from ratewell.operators.sequence import Sequence
+from ratewell.operators.sequence import SlicedSequence
 from ratewell.sources.scratch import broadcast_if_small, checkpoint
 
 _GROUP = ("currency_code", "date")
@@ -26,7 +26,7 @@ def rate_spikes(
     requests: DataFrame, responses: DataFrame, tolerance: Decimal = Decimal("0.05"), min_quotes: int = 3
 ) -> DataFrame:
     """Quotes further than ``tolerance`` from the exact median of their currency's day."""
-    by_rate = Sequence.of(
+    by_rate = SlicedSequence.of(
         quotes(requests, responses).withColumn("date", own_date()),
         order=["date", "rate", "id", "timestamp"],
         keys=_GROUP,
@@ -48,7 +48,7 @@ def rate_spikes(
     )
 
 
-def _medians(by_rate: Sequence, sizes: DataFrame, min_quotes: int) -> DataFrame:
+def _medians(by_rate: SlicedSequence, sizes: DataFrame, min_quotes: int) -> DataFrame:
     """The exact median per group. Slice sizes show where the middle lies; only those slices are sorted."""
     size, before = F.col("size"), F.col("before")
     count = F.sum(size).over(Window.partitionBy(*_GROUP))
@@ -67,7 +67,7 @@ def _medians(by_rate: Sequence, sizes: DataFrame, min_quotes: int) -> DataFrame:
 
 
 def clipped_daily_rates(
-    requests: DataFrame, responses: DataFrame, deviations: int = 3, tail_length: int = 24
+    requests: DataFrame, responses: DataFrame, deviations: int = 3, tail_length: int = 64
 ) -> DataFrame:
     """Daily means after discarding quotes beyond ``deviations`` standard deviations until none is left.
 

@@ -1,6 +1,6 @@
 """How reliably rates are collected: errors, unfinished cycles, gaps, uptime and freshness."""
 
-from collections.abc import Sequence as Codes
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from ratewell.operators.history import (
     snapshots,
     successes,
 )
-from ratewell.operators.sequence import Sequence
+from ratewell.operators.sequence import SlicedSequence
 from ratewell.settings import BASE_CURRENCY, ERROR, PENDING, POLL_INTERVAL, SUCCESS, TARGETS
 
 
@@ -44,7 +44,7 @@ def error_breakdown(requests: DataFrame) -> DataFrame:
 
 def cycle_outcomes(requests: DataFrame, timeout: timedelta = POLL_INTERVAL) -> DataFrame:
     """Pair each pending row with the row of the next higher id, if that is an outcome within ``timeout``."""
-    log = Sequence.of(requests.select("id", "timestamp", "status"), ["id"]).with_next("timestamp", "status")
+    log = SlicedSequence.of(requests.select("id", "timestamp", "status"), ["id"]).with_next("timestamp", "status")
     duration = F.col("duration")
     resolved = F.col("next.status").isin(SUCCESS, ERROR) & duration.between(0, micros(timeout))
     return (
@@ -62,7 +62,7 @@ def cycle_outcomes(requests: DataFrame, timeout: timedelta = POLL_INTERVAL) -> D
 
 def failure_streaks(requests: DataFrame, min_length: int = 2) -> DataFrame:
     """Runs of consecutive errors among the dated outcomes, and when the next success came."""
-    runs = Sequence.of(settled_requests(requests), ["timestamp", "id"], like=requests).runs("failed")
+    runs = SlicedSequence.of(settled_requests(requests), ["timestamp", "id"], like=requests).runs("failed")
     return runs.where(F.col("failed") & (F.col("length") >= min_length)).selectExpr(
         "first.id AS first_request_id",
         "first.timestamp AS started_at",
@@ -138,7 +138,7 @@ def rate_freshness(
     )
 
 
-def target_completeness(requests: DataFrame, responses: DataFrame, targets: Codes[str] = TARGETS) -> DataFrame:
+def target_completeness(requests: DataFrame, responses: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """Per day and target, the share of successful requests that really stored a rate for it."""
     counts = [
         F.struct(F.lit(code).alias("currency_code"), F.count(F.col("id")[at]).alias("requests_with_rate"))

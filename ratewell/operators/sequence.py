@@ -1,7 +1,7 @@
 """Order-dependent work on sequences that are too long for one task.
 
 A window partitioned by currency sorts a currency's whole history in one task, and fixed time buckets
-fail as soon as one bucket is hot. A :class:`Sequence` instead cuts the sort order at sampled quantiles
+fail as soon as one bucket is hot. A :class:`SlicedSequence` instead cuts the sort order at sampled quantiles
 into *slices* of about equal size. Windows run within each slice; what a slice needs from the others (the
 row before it, a running total) is worked out on one summary row per slice and joined back.
 """
@@ -50,7 +50,7 @@ def nearest(value: Column, backward: bool = False) -> Running:
 
 
 @dataclass(frozen=True)
-class Sequence:
+class SlicedSequence:
     """Rows in ``order`` per value of ``keys``, partitioned by key and slice."""
 
     rows: DataFrame
@@ -66,7 +66,7 @@ class Sequence:
         keys: Iterable[str] = (),
         like: DataFrame | None = None,
         tie_break: str | None = None,
-    ) -> "Sequence":
+    ) -> "SlicedSequence":
         """Slice ``rows``, which ``order`` must identify within a key. Neither may hold nulls.
 
         ``like`` is sampled in place of ``rows`` when those are costly to compute. It holds the leading
@@ -201,7 +201,7 @@ class Sequence:
 
 def numbered(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``serial``, which counts all rows from 1 in the given order."""
-    return Sequence.of(rows, order).with_running(serial=running_sum(F.lit(1)))
+    return SlicedSequence.of(rows, order).with_running(serial=running_sum(F.lit(1)))
 
 
 def _directed(columns: Iterable[str], backward: bool) -> list[Column | str]:

@@ -1,8 +1,10 @@
-"""Spark session set-up."""
+"""Setting up and using a Spark session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_OPTIONS = {
@@ -37,3 +39,11 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]], at_once: int = 4) -> None:
+    """Run independent Spark actions side by side, under the caller's job group; raise if any of them fails."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for each in running:
+        each.result()

@@ -55,5 +55,11 @@ def valid_polls(captures: DataFrame) -> DataFrame:
     return captures.where("valid").select(*POLL_COLUMNS)
 
 
+def invalid_lines(captures: DataFrame) -> DataFrame:
+    """The captures that are not valid, with ``not_json`` or ``not_a_poll`` as their ``reject_reason``."""
+    reason = F.when(F.expr(json.is_json("line")), "not_a_poll").otherwise("not_json")
+    return captures.where(~F.col("valid")).withColumn("reject_reason", reason)
+
+
 def _zoneless_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))

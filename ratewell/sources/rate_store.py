@@ -20,24 +20,16 @@ INGESTED_POLLS = Table(
 SEEN_OFFERS = Table("seen_offers", "table_name string, row_id bigint, fingerprint bigint")
 
 # Quarantine: what the store refused, and why.
-REFUSED_LINES = Table("refused_lines", "file_id string, line_no bigint, line string")
+REFUSED_LINES = Table("refused_lines", "file_id string, line_no bigint, line string, reject_reason string")
 REFUSED_SNAPSHOTS = Table(
     "refused_snapshots",
     "poll_id bigint, request_id bigint, currency_code string, rate double, reject_reason string",
 )
 REFUSED_REQUESTS = Table("refused_requests", f"{schemas.STAGED_REQUESTS}, reject_reason string")
 REFUSED_RATES = Table("refused_rates", f"{schemas.STAGED_RATES}, reject_reason string")
+QUARANTINE = (REFUSED_LINES, REFUSED_SNAPSHOTS, REFUSED_REQUESTS, REFUSED_RATES)
 
-TABLES = (
-    REQUESTS,
-    RESPONSES,
-    INGESTED_POLLS,
-    SEEN_OFFERS,
-    REFUSED_LINES,
-    REFUSED_SNAPSHOTS,
-    REFUSED_REQUESTS,
-    REFUSED_RATES,
-)
+TABLES = (REQUESTS, RESPONSES, INGESTED_POLLS, SEEN_OFFERS, *QUARANTINE)
 
 
 def open_for_writing(spark: SparkSession, path: str) -> Store:

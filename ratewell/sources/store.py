@@ -12,7 +12,8 @@ Nothing is overwritten or removed. :meth:`Store.unused_paths` names what may be
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from uuid import uuid4
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratewell.session import session_options
+from ratewell.session import run_together, session_options
 from ratewell.sources.files import Folder
 
 Period = date | None
@@ -81,6 +82,7 @@ class Store:
         self._schemas: dict[str, str] = state.get("schemas", {})
         self._folders: dict[str, list[str]] = state.get("folders", {})
         self._published = self._describe()
+        self._deferred: list[Callable[[], None]] | None = None
 
     def create(self, *tables: Table) -> "Store":
         """Declare tables that are absent. Existing ones keep their rows and must have the same schema."""
@@ -124,9 +126,29 @@ class Store:
         """Let ``rows`` take the place of the given periods, or of the whole table and its schema."""
         if periods is None:
             self._schemas.pop(table.name, None)
-        written = self.create(table)._write(table, conform(rows, table.schema))
-        self.clear(table, periods)
-        self._folders[table.name] += written
+        self.create(table)
+
+        def write() -> None:
+            written = self._write(table, conform(rows, table.schema))
+            self.clear(table, periods)
+            self._folders[table.name] += written
+
+        if self._deferred is None:
+            write()
+        else:
+            self._deferred.append(write)
+
+    @contextmanager
+    def in_parallel(self) -> Iterator[None]:
+        """Run the block's writes side by side when it ends. They must go to different tables."""
+        self._deferred = writes = []
+        try:
+            yield
+        finally:
+            self._deferred = None
+        # With the options set out here, no write takes them away from another when it finishes.
+        with session_options(self.spark, self._task_sizes()):
+            run_together(self.spark, writes)
 
     def clear(self, table: Table, periods: Iterable[Period] | None = None) -> None:
         """Leave the given periods, or the whole table, without rows. Their files stay on disk."""
@@ -228,7 +250,8 @@ class Store:
         return self._folders[table.name]
 
     def _describe(self) -> str:
-        return json.dumps({"marks": self.marks, "schemas": self._schemas, "folders": self._folders}, indent=1)
+        state = {"marks": self.marks, "schemas": self._schemas, "folders": self._folders}
+        return json.dumps(state, indent=1, sort_keys=True)
 
     def _newest_version(self) -> int:
         return max((int(name[:10]) for name in self._versions.names() if name.endswith(".json")), default=0)

@@ -5,6 +5,7 @@ end. Here a request is listed as unmatched at once, and struck off when a rate f
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,15 @@ from ratewell.operators.history import successes
 from ratewell.schemas import RATE
 from ratewell.settings import POLL_INTERVAL
 from ratewell.sources.scratch import checkpoint
-from ratewell.sources.store import Store, Table, distinct_dates
+from ratewell.sources.store import Store, Table
 from ratewell.streaming.runner import start_stream
 
-# Matches are final and only appended. Unmatched requests are filed by day, to be rewritten on their own.
+# Matches are final and only appended. Unmatched requests are filed by week, to be rewritten on their own.
 DELIVERIES = Table(
     "deliveries",
     f"request_id bigint, response_id bigint, request_time timestamp_ntz, currency_code string, rate {RATE}, "
     "delay_micros bigint",
-    "CASE WHEN response_id IS NULL THEN to_date(request_time) END",
+    "CASE WHEN response_id IS NULL THEN trunc(to_date(request_time), 'week') END",
 )
 # What a later arrival can still match: every success (without response_id), and rates without their request.
 AWAITING = Table(
@@ -41,33 +42,40 @@ def start_rate_delivery(
     interval: timedelta | None = POLL_INTERVAL,
 ) -> StreamingQuery:
     """Keep the table ``deliveries``: each dated success with its rates stamped within ``deadline``, or alone."""
-    is_request = F.col("response_id").isNull()
-
-    def step(store: Store, batch: DataFrame) -> None:
-        arrived = checkpoint(batch)
-        time, reach = F.col("timestamp"), times.interval(deadline)
-        days = distinct_dates(arrived, F.explode(F.sequence(F.to_date(time - reach), F.to_date(time + reach))))
-        known = store.read(AWAITING, days).withColumn("new", F.lit(False))
-        known = known.unionByName(arrived.withColumn("new", F.lit(True)))
-        parents = known.where(is_request).selectExpr("request_id", "timestamp AS request_time", "new AS new_parent")
-        matches = checkpoint(
-            parents.join(known.where(~is_request), "request_id")
-            .where((F.col("new") | F.col("new_parent")) & F.col("request_time").between(time - reach, time))
-            .withColumn("delay_micros", times.micros_between(F.col("request_time"), time))
-        )
-        unmatched = (
-            store.read(DELIVERIES, days)
-            .unionByName(parents.where("new_parent"), allowMissingColumns=True)
-            .join(matches.select("request_id").distinct(), "request_id", "left_anti")
-        )
-        store.replace(DELIVERIES, matches.unionByName(unmatched, allowMissingColumns=True), days)
-        early_rates = arrived.where(~is_request).join(matches.select("response_id"), "response_id", "left_anti")
-        store.append(AWAITING, arrived.where(is_request).unionByName(early_rates))
-
     arrivals = (
         successes(requests)
         .withColumnRenamed("request_time", "timestamp")
         .unionByName(responses.withColumnRenamed("id", "response_id"), allowMissingColumns=True)
         .dropna(subset=["request_id", "timestamp"])
     )
+    step = partial(_record_arrivals, deadline=deadline)
     return start_stream(arrivals, step, path, "deliveries", [DELIVERIES, AWAITING], interval)
+
+
+def _record_arrivals(store: Store, batch: DataFrame, deadline: timedelta) -> None:
+    time, reach = F.col("timestamp"), times.interval(deadline)
+    nearby_days = F.collect_set(F.sequence(F.to_date(time - reach), F.to_date(time + reach)))
+    days, lowest, highest = batch.agg(F.flatten(nearby_days), F.min("request_id"), F.max("request_id")).first()
+    earlier = store.read(AWAITING, days).where(F.col("request_id").between(lowest, highest))
+    known = earlier.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+
+    is_request = F.col("response_id").isNull()
+    parents = known.where(is_request).selectExpr("request_id", "timestamp AS request_time", "new AS new_parent")
+    on_time = F.col("request_time").between(time - reach, time)
+    rates = checkpoint(
+        known.where(~is_request)
+        .join(parents, "request_id", "left")
+        .where("new OR new_parent")
+        .where(on_time | F.col("request_time").isNull())
+    )
+    matches = rates.where(on_time).withColumn("delay_micros", times.micros_between(F.col("request_time"), time))
+    weeks = set(map(times.week_of, days))
+    unmatched = (
+        store.read(DELIVERIES, weeks)
+        .unionByName(parents.where("new_parent"), allowMissingColumns=True)
+        .join(matches.select("request_id").distinct(), "request_id", "left_anti")
+    )
+    early_rates = rates.where(F.col("request_time").isNull()).select(*batch.columns)
+    with store.in_parallel():
+        store.replace(DELIVERIES, matches.unionByName(unmatched, allowMissingColumns=True), weeks)
+        store.append(AWAITING, batch.where(is_request).unionByName(early_rates))

@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewell.functions.numbers import percent_change
-from ratewell.functions.times import HOUR, slot_number
+from ratewell.functions.times import HOUR, slot_number, week_of
 from ratewell.operators.history import good_rates, quote_point, quotes
 from ratewell.operators.rate_reports import TOTALS_SCHEMA, daily_totals, merged_totals, trends_from_totals
-from ratewell.operators.sequence import Sequence
+from ratewell.operators.sequence import SlicedSequence
 from ratewell.schemas import RATE
 from ratewell.settings import POLL_INTERVAL
 from ratewell.sources.scratch import broadcast_if_small, checkpoint
@@ -62,30 +63,7 @@ def start_rate_jumps(
     currency that it adds to, and the first quote of the next hour with quotes. A small table of every hour's
     first and last quote supplies those neighbours, however distant they are.
     """
-
-    def step(store: Store, batch: DataFrame) -> None:
-        hour = slot_number(F.col("timestamp"), HOUR)
-        arrived = checkpoint(quotes(requests_for(batch, requests), batch).withColumn("hour", hour))
-        hours = checkpoint(_updated_hours(store.read(HOUR_EDGES), arrived))
-        revised = hours.where("touched OR follows_touched")
-        first_hours = dict(revised.groupBy(F.to_date("first.timestamp")).agg(F.min("hour")).collect())
-        if not first_hours:
-            return
-        store.replace(HOUR_EDGES, hours)
-        store.append(SEEN_QUOTES, arrived)
-
-        seen = store.read(SEEN_QUOTES, first_hours.keys()).where(F.col("hour") >= min(first_hours.values()))
-        judged = _with_predecessors(seen, revised)
-        jumps = judged.where(F.abs(F.col("rate") - F.col("previous_rate")) > F.col("previous_rate") * threshold)
-        weeks = {day - timedelta(days=day.weekday()) for day in first_hours}
-        outdated = F.col("touched") | (F.col("follows_touched") & F.col("opens_hour"))
-        standing = (
-            store.read(JUMPS, weeks)
-            .join(revised.select(*_HOUR_KEYS, "touched", "follows_touched"), _HOUR_KEYS, "left")
-            .where(~outdated.eqNullSafe(True))
-        )
-        store.replace(JUMPS, standing.select(*jumps.columns).unionByName(jumps), weeks)
-
+    step = partial(_revise_jumps, requests=requests, threshold=threshold)
     return start_stream(responses, step, path, "jumps", [SEEN_QUOTES, HOUR_EDGES, JUMPS], interval)
 
 
@@ -96,6 +74,30 @@ def read_jumps(store: Store) -> DataFrame:
     )
 
 
+def _revise_jumps(store: Store, batch: DataFrame, requests: DataFrame, threshold: Decimal) -> None:
+    hour = slot_number(F.col("timestamp"), HOUR)
+    arrived = checkpoint(quotes(requests_for(batch, requests), batch).withColumn("hour", hour))
+    hours = checkpoint(_updated_hours(store.read(HOUR_EDGES), arrived))
+    revised = hours.where("touched OR follows_touched")
+    first_hour_by_day = dict(revised.groupBy(F.to_date("first.timestamp")).agg(F.min("hour")).collect())
+    if not first_hour_by_day:
+        return
+
+    earlier = store.read(SEEN_QUOTES, first_hour_by_day).where(F.col("hour") >= min(first_hour_by_day.values()))
+    judged = _with_predecessors(earlier.unionByName(arrived), revised)
+    jumps = judged.where(F.abs(F.col("rate") - F.col("previous_rate")) > F.col("previous_rate") * threshold)
+    weeks = set(map(week_of, first_hour_by_day))
+    standing = (
+        store.read(JUMPS, weeks)
+        .join(revised.select(*_HOUR_KEYS, "touched", "follows_touched"), _HOUR_KEYS, "left")
+        .where("(touched OR follows_touched AND opens_hour) IS NOT TRUE")
+    )
+    with store.in_parallel():
+        store.replace(JUMPS, standing.select(*jumps.columns).unionByName(jumps), weeks)
+        store.replace(HOUR_EDGES, hours)
+        store.append(SEEN_QUOTES, arrived)
+
+
 def _updated_hours(edges: DataFrame, arrived: DataFrame) -> DataFrame:
     """The hours' edges after a batch, whether it ``touched`` them, and what the hour before ended with."""
     points = arrived.select(*_HOUR_KEYS, quote_point().alias("first"), quote_point().alias("last"))
@@ -114,7 +116,7 @@ def _with_predecessors(seen: DataFrame, revised: DataFrame) -> DataFrame:
     """The first quote of each revised hour and all others of each touched one, with their ``previous_rate``."""
     in_touched_hours = seen.join(broadcast_if_small(revised.where("touched").select(*_HOUR_KEYS)), _HOUR_KEYS)
     later = (
-        Sequence.of(in_touched_hours, ["timestamp", "id"], _HOUR_KEYS, like=seen)
+        SlicedSequence.of(in_touched_hours, ["timestamp", "id"], _HOUR_KEYS, like=seen)
         .with_previous("rate")
         .where(F.col("previous").isNotNull())
         .selectExpr(*_HOUR_KEYS, "timestamp", "id", "rate", "previous.rate AS previous_rate", "false AS opens_hour")

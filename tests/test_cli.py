@@ -26,6 +26,7 @@ def test_collect_report_and_maintain(spark, run, path, tmp_path):
     (captures / "2.jsonl").write_text(capture_line(2, at(days=200), body=rates_body(EUR=0.99)) + "\nbroken")
     assert "|EUR|0.99000000|2024-07-1900:00:00|2|0|" in run("stream", captures, path, "--once")
     assert "|2|broken|" in run("sql", path, "SELECT line_no, line FROM refused_lines")
+    assert "|refused_lines|not_json|1|" in run("refused", path)
     assert "|EUR|0.99000000|0.90000000|10.0000|" in run("query", "rate_change", path, "--save", tmp_path / "saved")
     assert "|Last7days|2|1|0|50.00|" in run("query", "recent_activity", path, "--as-of", "2024-07-20")
 

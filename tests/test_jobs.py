@@ -97,7 +97,7 @@ def test_capture_files_are_ingested_and_broken_lines_set_aside_once(spark, path,
     assert_rerun_changes_nothing(spark, path, lambda: ingest.ingest_folder(spark, str(folder), path, ["GBP"]))
     responses, refused = stored(spark, path, RESPONSES, REFUSED_LINES)
     assert list(responses.elements()) == [response(1, 2, "GBP", "0.8", at())]
-    assert list(refused.elements()) == [(f"file:{folder}/a.jsonl", 3, capture_line(2)[:30])]
+    assert list(refused.elements()) == [(f"file:{folder}/a.jsonl", 3, capture_line(2)[:30], "not_json")]
 
 
 def test_backfill_adds_to_polls_with_rates_only(spark, path, polls):

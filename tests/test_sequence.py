@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratewell.operators.graph import connected_components
-from ratewell.operators.sequence import Sequence, nearest, running_max, running_sum
+from ratewell.operators.sequence import SlicedSequence, nearest, running_max, running_sum
 from ratewell.operators.slicing import MIN_SLICE_ROWS, SLICE, with_slice_number
 from ratewell.session import session_options
 from tests.support import assert_same_rows, rows_of
@@ -30,7 +30,7 @@ def slicing(spark, request):
 
 
 def test_neighbours(rows, slicing):
-    sequence, window = Sequence.of(rows, ["time", "id"], ["key"]), Window.partitionBy("key").orderBy("time", "id")
+    sequence, window = SlicedSequence.of(rows, ["time", "id"], ["key"]), Window.partitionBy("key").orderBy("time", "id")
     row = F.struct("time", "id", "value")
     assert_same_rows(rows_of(sequence.with_previous("value")), rows_of(rows.select("*", F.lag(row).over(window))))
     assert_same_rows(rows_of(sequence.with_next("value")), rows_of(rows.select("*", F.lead(row).over(window))))
@@ -38,7 +38,8 @@ def test_neighbours(rows, slicing):
 
 def test_nearest_values_are_carried_over_slices_without_any(rows, slicing):
     rare = F.when(F.col("id") % 150 == 0, F.struct("time", "id"))
-    carried = Sequence.of(rows, ["time", "id"]).with_running(before=nearest(rare), after=nearest(rare, backward=True))
+    sequence = SlicedSequence.of(rows, ["time", "id"])
+    carried = sequence.with_running(before=nearest(rare), after=nearest(rare, backward=True))
     before = F.max(rare).over(Window.orderBy("time", "id"))
     after = F.min(rare).over(Window.orderBy(F.desc("time"), F.desc("id")))
     assert_same_rows(rows_of(carried), rows_of(rows.select("*", before, after)))
@@ -46,7 +47,7 @@ def test_nearest_values_are_carried_over_slices_without_any(rows, slicing):
 
 def test_tied_rows_get_equal_running_results(rows, slicing):
     value, by_key = F.col("value"), Window.partitionBy("key")
-    running = Sequence.of(rows, ["time"], ["key"], tie_break="id").with_running(
+    running = SlicedSequence.of(rows, ["time"], ["key"], tie_break="id").with_running(
         so_far=running_sum(value), to_come=running_sum(value, backward=True), top=running_max(F.col("id"))
     )
     forward, backward = by_key.orderBy("time"), by_key.orderBy(F.desc("time"))
@@ -57,7 +58,7 @@ def test_tied_rows_get_equal_running_results(rows, slicing):
 @pytest.mark.parametrize("arguments", [{"order": ["time", "id"]}, {"order": ["time"], "tie_break": "id"}], ids=str)
 def test_a_key_and_instant_with_half_of_all_rows_is_spread(spark, arguments):
     hot = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 0, id % 7) AS key", "if(id % 2 = 0, 500, id) AS time")
-    sizes = Sequence.of(hot, keys=["key"], **arguments).rows.groupBy(SLICE).count()
+    sizes = SlicedSequence.of(hot, keys=["key"], **arguments).rows.groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 40_000 / 12
 
 

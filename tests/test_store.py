@@ -94,3 +94,11 @@ def test_a_store_is_whole_without_its_unused_paths(spark, path, store, tmp_path)
     shutil.copytree(path, copy, ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in unused])
     assert ids(Store(spark, str(copy)).read(EVENTS)) == [2, 3, 4, 5]
     assert len(list(copy.rglob("*.parquet"))) == 4
+
+
+def test_a_failed_parallel_write_fails_the_job_and_leaves_the_options_alone(spark, store):
+    options = spark.conf.getAll
+    with pytest.raises(Exception, match="on purpose"), store.in_parallel():
+        store.append(EVENTS, events(spark, (4, at())))
+        store.append(Table("other", "id bigint"), spark.range(1).selectExpr("raise_error('on purpose') AS id"))
+    assert spark.conf.getAll == options
