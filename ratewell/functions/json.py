@@ -10,7 +10,8 @@ kind of value. Functions that mention an argument twice should be given a column
 """
 
 _MARK = "~"
-_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+# The closing quote is optional, or a string that was cut off would be scanned again from each escaped quote.
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 _TOKENS = "map<string,string>"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 # What a token's first character says about it; any other begins a number.

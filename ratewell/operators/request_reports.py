@@ -34,18 +34,19 @@ def with_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def request_rate_history(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:
     """Every request with each of its rates, newest first; a request without rates appears once."""
-    rows = with_rates(requests, responses).select(
+    rows = with_rates(requests, responses)
+    if ordered:
+        # The ids let the sort cut even one hot time and code into several ranges.
+        by_time_and_code = F.desc_nulls_first("request_time"), F.asc_nulls_last("currency_code")
+        rows = rows.orderBy(*by_time_and_code, F.desc("request_id"), "response_id")
+    return rows.select(
         "request_id", "request_time", "request_type", "status", "currency_code", "rate", "rate_timestamp"
     )
-    if not ordered:
-        return rows
-    return rows.orderBy(F.desc_nulls_first("request_time"), F.asc_nulls_last("currency_code"))
 
 
 def request_rate_history_brief(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:
     """:func:`request_rate_history` without the request's type and the rate's time."""
-    rows = request_rate_history(requests, responses, ordered=False).drop("request_type", "rate_timestamp")
-    return _by_recency(rows) if ordered else rows
+    return request_rate_history(requests, responses, ordered).drop("request_type", "rate_timestamp")
 
 
 def request_summary(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:

@@ -120,13 +120,14 @@ class SlicedSequence:
         """Add aggregates over each row and all before it, or all after it if they run backward."""
         summaries = self.summaries(**{f"_{name}": each.summarise(each.value) for name, each in columns.items()})
         windows = {backward: self._running_windows(backward) for backward in {c.backward for c in columns.values()}}
-        carried, results = {}, {}
+        carried, own, merged = {}, {}, {}
         for name, each in columns.items():
             own_rows, *other_slices = windows[each.backward]
             summary = F.col(f"_{name}")
             carried[f"_{name}"] = reduce(each.merge, [each.aggregate(summary).over(w) for w in other_slices])
-            results[name] = each.merge(summary, each.aggregate(each.value).over(own_rows))
-        return self.joined(summaries.withColumns(carried)).withColumns(results).drop(SLICE, *carried)
+            own[name] = each.aggregate(each.value).over(own_rows)
+            merged[name] = each.merge(summary, F.col(name))
+        return self.joined(summaries.withColumns(carried)).withColumns(own).withColumns(merged).drop(SLICE, *carried)
 
     def runs(self, value: str, *columns: str) -> DataFrame:
         """One row per longest run of consecutive rows with an equal, non-null ``value``.
@@ -180,9 +181,7 @@ class SlicedSequence:
             )
         )
 
-    def _with_neighbour(
-        self, name: str, columns: tuple[str, ...], shift: Callable, edge: Callable
-    ) -> DataFrame:
+    def _with_neighbour(self, name: str, columns: tuple[str, ...], shift: Callable, edge: Callable) -> DataFrame:
         row = F.struct(*self.order, *columns)
         edges = self.summaries(_edge=edge(row))
         rows = self.joined(edges.withColumn("_edge", shift("_edge").over(self.across_slices())))

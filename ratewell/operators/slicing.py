@@ -60,4 +60,6 @@ def with_slice_number(rows: DataFrame, cuts: list[tuple], columns: list[tuple[st
             pivot = f"get(CAST(split('{','.join(map(str, values))}', ',') AS array<{kind}>), {SLICE})"
             reached = f"({pivot} < `{name}` OR {pivot} = `{name}` AND {reached})"
         rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE} + if({reached}, 1, 0)"))
-    return rows
+    # Spark traces a join key back through projections by inlining them, at a cost that would multiply with
+    # every level. A generator ends that trail.
+    return rows.withColumn(SLICE, F.expr(f"explode(array({SLICE}))"))

@@ -9,7 +9,8 @@ class Folder:
     """A folder on any Hadoop file system; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._make_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,9 +21,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries."""
-        if not self._fs.exists(self._path):
+        entries = self._fs.listStatus(self._path) if self._fs.exists(self._path) else []
+        if not len(entries):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # The listing crosses from the JVM as one text; entry by entry, a large folder would take minutes.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return sorted(f",{listing}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._make_path(self._path, name))

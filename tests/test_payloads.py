@@ -62,6 +62,11 @@ def test_rates_round_half_away_from_zero_and_fail_as_a_batch(spark):
     ]
 
 
+def test_a_long_string_that_was_cut_off_is_read_in_one_pass(spark):
+    verdicts = payloads.classify_polls(decoded(spark, ['{"note":"' + '\\"' * 500_000]))
+    assert rows_of(verdicts) == [(1, False, "Request error: invalid JSON")]
+
+
 def test_targets_are_a_parameter(spark):
     rates = payloads.extract_rates(decoded(spark, [rates_body(EUR=None, CNY=7, CHF=True)], ["CHF", "CNY"]))
     assert rows_of(rates) == [(1, "CHF", 1, 1.0), (1, "CNY", 2, 7.0)]

@@ -69,6 +69,13 @@ def test_slice_numbers_count_the_cuts_passed(spark, cut_count):
     assert all(number == min(max(n // 3 + 1, 0), cut_count) for n, number in rows_of(sliced))
 
 
+def test_thousands_of_slices_are_planned_and_run_like_a_few(spark, monkeypatch):
+    monkeypatch.setattr("ratewell.operators.slicing._SLICES_PER_PARTITION", 1000)
+    sequence = SlicedSequence.of(spark.range(30_000).selectExpr("id div 7 AS time", "id"), ["time", "id"])
+    assert sequence.rows.select(SLICE).distinct().count() > 4096
+    assert sequence.with_previous().where("previous.id = id - 1").count() == 29_999
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(6).sample(range(1000), 300)
     chains = nodes[:200], nodes[200:298], nodes[298:]
