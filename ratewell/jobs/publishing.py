@@ -47,13 +47,14 @@ def publish_reports(
 ) -> DataFrame:
     """Write the ten standard reports from one state of the source; return their row counts."""
     requests, responses = scan(spark, source, stable=True)
+    latest = checkpoint(rate_reports.latest_rates(requests, responses))
     reports = {
         "request_rate_history": request_reports.request_rate_history(requests, responses, ordered=False),
         "request_summary": request_reports.request_summary(requests, responses, ordered=False),
-        "latest_rates": rate_reports.latest_rates(requests, responses),
+        "latest_rates": latest,
         "daily_rate_trends": rate_reports.daily_rate_trends(requests, responses),
         "daily_success_rate": request_reports.daily_success_rate(requests),
-        "rate_comparison": rate_reports.rate_comparison(requests, responses),
+        "rate_comparison": rate_reports.comparison_of(latest),
         "hourly_distribution": request_reports.hourly_distribution(requests),
         "currency_volatility": rate_reports.currency_volatility(requests, responses),
         "recent_activity": request_reports.recent_activity(requests, as_of),

@@ -32,8 +32,8 @@ def predict_request_failure(requests: DataFrame, test_from: date) -> DataFrame:
     outcomes = settled_requests(requests).withColumn("slot", slot_number(F.col("timestamp"), POLL_INTERVAL))
     slots = checkpoint(_slot_history(outcomes))
     probability = _fit(slots.where(F.col("start") < split))
-    later = slots.where(F.col("start") >= split)
-    scored = later.select("slot", probability.cast("double").alias("failure_probability")).dropna()
+    later = slots.where((F.col("start") >= split) & probability.isNotNull())
+    scored = later.select("slot", probability.cast("double").alias("failure_probability"))
     return (
         outcomes.where(F.col("timestamp") >= split)
         .join(broadcast_if_small(scored), "slot")
@@ -62,6 +62,7 @@ def _slot_history(outcomes: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame) -> Column:
     """The fitted probability as an expression over :func:`_slot_history`; null without training rows."""
+    # At most 24 rows.
     hourly = training.groupBy(F.hour("start")).agg(F.sum("tries"), F.sum("errors")).collect()
     if not hourly:
         return F.lit(None)

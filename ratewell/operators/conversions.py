@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewell.functions.times import DAY, interval, micros_between
@@ -47,7 +47,7 @@ def daily_cross_rates(requests: DataFrame, responses: DataFrame, targets: Sequen
         F.col("rate").cast("array<double>"), F.posexplode("timestamp").alias("origin", "quoted_at")
     ).where(F.col("quoted_at").isNotNull())
 
-    def statistics(at: int):
+    def statistics(at: int) -> Column:
         cross = F.col("rate")[at] / F.col("rate")[F.col("origin")]
         return F.struct(
             F.lit(targets[at]).alias("to_code"),

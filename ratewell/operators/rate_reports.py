@@ -38,17 +38,15 @@ def rate_comparison(requests: DataFrame, responses: DataFrame) -> DataFrame:
     It skips the first currency rather than each currency's newest rate, so it compares every other latest
     rate with itself. :func:`rate_change` makes the real comparison.
     """
+    return comparison_of(latest_rates(requests, responses))
+
+
+def comparison_of(latest: DataFrame) -> DataFrame:
+    """:func:`rate_comparison` from latest rates that are at hand already."""
     rate = F.col("rate")
-    return (
-        latest_rates(requests, responses)
-        .offset(1)
-        .select(
-            "currency_code",
-            rate.alias("current_rate"),
-            rate.alias("previous_rate"),
-            percent_change(rate, rate).alias("percentage_change"),
-        )
-    )
+    change = percent_change(rate, rate).alias("percentage_change")
+    others = latest.orderBy("currency_code").offset(1)
+    return others.select("currency_code", rate.alias("current_rate"), rate.alias("previous_rate"), change)
 
 
 def rate_change(requests: DataFrame, responses: DataFrame) -> DataFrame:

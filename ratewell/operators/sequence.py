@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewell.operators.slicing import SLICE, isolate_ties, sample_cuts, with_slice_number
+from ratewell.session import shuffle_partitions
 from ratewell.sources.scratch import checkpoint
 
 
@@ -84,7 +85,10 @@ class SlicedSequence:
         # on both, the branches stay equal and share one shuffle.
         for key in keys:
             sliced = sliced.where(f"`{key}` IS NOT NULL")
-        return cls(sliced.repartition(*keys, SLICE), keys, order, tie_break)
+        # Windows cost more per byte than Spark assumes when it merges partitions, so full ones stay apart.
+        partitions = shuffle_partitions(rows.sparkSession)
+        fixed_count = [partitions] if len(cuts) >= partitions else []
+        return cls(sliced.repartition(*fixed_count, *keys, SLICE), keys, order, tie_break)
 
     def within_slice(self, backward: bool = False) -> WindowSpec:
         """The window over the rows of one slice."""

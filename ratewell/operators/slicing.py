@@ -10,6 +10,8 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewell.session import shuffle_partitions
+
 SLICE = "slice"
 MAX_SLICES = 2**16
 # Session option: slices are not made smaller than this many rows.
@@ -23,11 +25,11 @@ _LOWEST_BIGINT = -(2**63)
 
 def sample_cuts(positions: DataFrame) -> list[tuple]:
     """Evenly spaced rows of a sorted sample, whose size follows the slice count and not the data."""
-    conf = positions.sparkSession.conf
+    spark = positions.sparkSession
     row_count = positions.count()
     slices = min(
-        math.ceil(row_count / int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))),
-        _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
+        math.ceil(row_count / int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))),
+        _SLICES_PER_PARTITION * shuffle_partitions(spark),
         MAX_SLICES,
     )
     if slices <= 1:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewell.functions import json
-from ratewell.sources.text import read_lines
+from ratewell.sources.text import number_lines, with_origin
 
 # Times are read as text, because Spark's own parser would also accept zones and bare dates.
 _WRITTEN_TYPES = {
@@ -20,12 +20,22 @@ _WRITTEN_TYPES = {
 }
 POLL_COLUMNS = tuple(_WRITTEN_TYPES)
 _TIMES = ("requested_at", "completed_at")
+_NOT_BLANK = "trim(line) != ''"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`decode_captures` of every file in a folder; ``file_id`` is the file's path."""
-    return decode_captures(read_lines(spark, folder))
+    """The captures of every file in a folder; ``file_id`` is the file's path."""
+    return captures_of_files(with_origin(spark.read.text(folder)))
+
+
+def captures_of_files(text: DataFrame) -> DataFrame:
+    """:func:`decode_captures` for lines that are not numbered yet. Only invalid ones keep their raw ``line``.
+
+    Decoding comes before the checkpoint that numbering takes, so reading the result again parses nothing.
+    """
+    decoded = _decode(text).withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    return number_lines(decoded).where(f"valid OR {_NOT_BLANK}")
 
 
 def decode_captures(lines: DataFrame) -> DataFrame:
@@ -34,21 +44,7 @@ def decode_captures(lines: DataFrame) -> DataFrame:
     A line is valid if it is one JSON object whose fields have the declared types and that has a poll id and
     both times. The poll's columns are null otherwise.
     """
-    fields = ", ".join(f"{name} {kind}" for name, kind in _WRITTEN_TYPES.items())
-    # Filters cannot be pushed through a generator, so each line is parsed once whatever follows.
-    parsed = F.explode(F.array(F.expr(json.parse_object("line", fields)))).alias("capture")
-    capture = F.col("capture")
-    typed = capture
-    for name in _TIMES:
-        typed = typed.withField(name, _zoneless_time(capture[name]))
-    valid = capture["poll_id"].isNotNull() & capture[_TIMES[0]].isNotNull() & capture[_TIMES[1]].isNotNull()
-    return (
-        lines.where(F.trim("line") != "")
-        .select("*", parsed)
-        .withColumn("capture", typed)
-        .withColumn("capture", F.when(valid, capture))
-        .select(*lines.columns, capture.isNotNull().alias("valid"), *[f"capture.{c}" for c in POLL_COLUMNS])
-    )
+    return _decode(lines.where(_NOT_BLANK))
 
 
 def valid_polls(captures: DataFrame) -> DataFrame:
@@ -61,5 +57,20 @@ def invalid_lines(captures: DataFrame) -> DataFrame:
     return captures.where(~F.col("valid")).withColumn("reject_reason", reason)
 
 
+def _decode(lines: DataFrame) -> DataFrame:
+    fields = ", ".join(f"{name} {kind}" for name, kind in _WRITTEN_TYPES.items())
+    capture = typed = F.col("capture")
+    for name in _TIMES:
+        typed = typed.withField(name, _zoneless_time(capture[name]))
+    valid = F.expr(" AND ".join(f"capture.{name} IS NOT NULL" for name in ("poll_id", *_TIMES)))
+    return (
+        # Filters cannot be pushed through a generator, so each line is parsed once whatever follows.
+        lines.withColumn("capture", F.expr(f"explode(array({json.parse_object('line', fields)}))"))
+        .withColumn("capture", typed)
+        .withColumn("capture", F.when(valid, capture))
+        .select(*lines.columns, capture.isNotNull().alias("valid"), *[f"capture.{name}" for name in POLL_COLUMNS])
+    )
+
+
 def _zoneless_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))

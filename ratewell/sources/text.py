@@ -19,7 +19,7 @@ def with_origin(text: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the unshuffled rows of :func:`with_origin` within their files.
+    """Number the unshuffled rows of :func:`with_origin` within their files, keeping any further columns.
 
     A large file is read in many splits. Each is numbered where it is read, then shifted by the line counts
     of the splits before it. The checkpoint fixes the reading order that both steps rely on.
@@ -29,7 +29,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split_start"))
-    shifts = splits.withColumn("shift", last_line_no - F.col("last_serial"))
-    return read.join(shifts, ["file_id", "split_start"]).selectExpr(
-        "file_id", "serial + shift AS line_no", "line"
+    shifts = splits.select("file_id", "split_start", (last_line_no - F.col("last_serial")).alias("shift"))
+    # Spark drops this outer join from plans that do not use the line numbers.
+    return read.join(shifts, ["file_id", "split_start"], "left").selectExpr(
+        "file_id", "serial + shift AS line_no", "* EXCEPT (file_id, split_start, serial, shift)"
     )

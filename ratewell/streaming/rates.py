@@ -79,6 +79,7 @@ def _revise_jumps(store: Store, batch: DataFrame, requests: DataFrame, threshold
     arrived = checkpoint(quotes(requests_for(batch, requests), batch).withColumn("hour", hour))
     hours = checkpoint(_updated_hours(store.read(HOUR_EDGES), arrived))
     revised = hours.where("touched OR follows_touched")
+    # One row per calendar day.
     first_hour_by_day = dict(revised.groupBy(F.to_date("first.timestamp")).agg(F.min("hour")).collect())
     if not first_hour_by_day:
         return

@@ -15,11 +15,11 @@ from ratewell.jobs.ingest import add_captures, add_polls, with_outcomes
 from ratewell.operators.history import good_rates
 from ratewell.operators.rate_reports import newest_per_currency
 from ratewell.settings import POLL_INTERVAL, TARGETS
-from ratewell.sources.captures import decode_captures
+from ratewell.sources.captures import captures_of_files
 from ratewell.sources.rate_store import REQUESTS, RESPONSES, TABLES, stored_history
 from ratewell.sources.store import Store, Table
 from ratewell.sources.tables import spread
-from ratewell.sources.text import number_lines, with_origin
+from ratewell.sources.text import with_origin
 from ratewell.streaming.collection import NEWEST_REQUESTS, STATUS_COUNTS, merge_status_counts
 from ratewell.streaming.runner import BatchStep, start_stream
 
@@ -49,7 +49,7 @@ def start_folder_service(
     """Run the service on JSON-lines files as they land in a folder. Broken lines go to quarantine."""
 
     def add(store: Store, batch: DataFrame) -> None:
-        add_captures(store, decode_captures(number_lines(batch)), targets)
+        add_captures(store, captures_of_files(batch), targets)
 
     lines = with_origin(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(captures_folder))
     return _start(lines, add, path, "folder_service", interval)
