@@ -1,6 +1,7 @@
 """The words that the toxicity grammar knows: a small built-in vocabulary, and insults learned from labels."""
 
 from collections.abc import Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +26,27 @@ VOCABULARY = {
 }
 
 # A learned entry is a whole word or, marked with a star, a stem that stands for every longer word beginning with it.
-STEM_LENGTHS = (4, 5, 6)
+MIN_STEM, MAX_STEM = 4, 12
 MAX_LEARNED = 50_000
 
 _USES = "word string, texts long, toxic long, contexts long"
-_MIN_PRECISION = 0.9
+_OPENING_BITS = 18
 _MIN_CONTEXTS = 4
 # Standard deviations by which an entry's share of toxic uses must clear the midpoint between chance and certainty.
 _CONFIDENCE = 2.5
 
 
 def learn_insults(labelled: DataFrame) -> dict[str, float]:
-    """The words and stems that nearly always come with ``toxic`` = 1, with the share of their uses that do.
+    """The words and stems that mostly come with ``toxic`` = 1, with the share of their uses that do.
 
-    A word counts once per text. It must follow several different words, so that the vocabulary of one toxic text
-    with many copies is not taken for insults. The ``MAX_LEARNED`` best attested entries are returned.
+    A word counts once per text. Its toxic uses must follow several different words, so that the vocabulary of one
+    text with many near copies is not taken for insults. The ``MAX_LEARNED`` best attested entries are returned.
     """
     totals = [F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.bit_or("contexts").alias("contexts")]
     by_slice = labelled.select("text", "toxic").mapInArrow(_word_uses, _USES)
     uses = materialize(by_slice.groupBy("word").agg(*totals))
     chance = uses.agg(F.try_divide(F.sum("toxic"), F.sum("texts"))).first()[0] or 0.0
-    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM_LENGTHS]
+    stems = [F.expr(f"if(length(word) > {n}, left(word, {n}) || '*', NULL)") for n in range(MIN_STEM, MAX_STEM + 1)]
     midpoint = (1 + chance) / 2
     margin = _CONFIDENCE * F.sqrt(midpoint * (1 - midpoint) / F.col("texts"))
     learned = (
@@ -53,45 +54,44 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
         .groupBy("entry")
         .agg(*totals)
         .withColumn("share", F.col("toxic") / F.col("texts"))
-        .where((F.col("share") >= _MIN_PRECISION) & (F.col("share") > midpoint + margin))
-        .where(F.bit_count("contexts") >= _MIN_CONTEXTS)
+        .where((F.col("share") > midpoint + margin) & (F.bit_count("contexts") >= _MIN_CONTEXTS))
     )
     return dict(learned.orderBy(F.desc("toxic"), "entry").limit(MAX_LEARNED).select("entry", "share").collect())
 
 
 class Lexicon:
-    """Looks up words by their hashes: the whole word first, and then ever shorter stems."""
+    """Looks up the whole word first, and then ever shorter stems."""
 
     def __init__(self, insults: Mapping[str, float]):
-        entries = {entry: (Kind.INSULT, strength) for entry, strength in insults.items()}
-        entries |= {word: (kind, 1.0) for kind, words in VOCABULARY.items() for word in words.split()}
-        words = Words(list(entries))
-        if (words.counts != 1).any():
-            raise ValueError("Each entry of a lexicon is a single word or stem.")
-        hashes = words.hashes()
-        hashes = np.where([entry.endswith("*") for entry in entries], ~hashes, hashes)
-        order = np.argsort(hashes)
-        self._hashes = hashes[order]
-        self._kinds, self._strengths = (np.array(column)[order] for column in zip(*entries.values()))
-        # Nearly all words are unknown, which the leading bits of their hashes show without a search.
-        self._leads = np.zeros(2**20, bool)
-        self._leads[hashes >> 44] = True
+        self._entries = {entry.lower(): (Kind.INSULT, strength) for entry, strength in insults.items()}
+        self._entries |= {word: (kind, 1.0) for kind, words in VOCABULARY.items() for word in words.split()}
+        words = Words(list(self._entries))
+        if (words.counts != 1).any() or any(len(entry) <= MIN_STEM for entry in insults if entry.endswith("*")):
+            raise ValueError(f"Each entry of a lexicon is one word, or a stem of at least {MIN_STEM} characters.")
+        # Nearly all words are unknown, which the hash of their first characters shows without a lookup.
+        self._known_openings = np.zeros(2**_OPENING_BITS, bool)
+        self._known_openings[_openings(words)] = True
 
     def classify(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The kind and the strength of each word."""
-        stem_ends = [np.minimum(words.starts + length, words.ends - 1) for length in STEM_LENGTHS]
-        *stems, whole = span_hashes(words.folded, words.starts, np.stack([*stem_ends, words.ends]))
-        kinds, strengths = np.zeros(len(whole), int), np.ones(len(whole))
-        for hashes in (*np.invert(stems), whole):
-            maybe = np.flatnonzero(self._leads[(hashes >> 44).view(np.int64)])
-            entries = np.searchsorted(self._hashes, hashes[maybe]) % len(self._hashes)
-            known = self._hashes[entries] == hashes[maybe]
-            kinds[maybe[known]], strengths[maybe[known]] = self._kinds[entries[known]], self._strengths[entries[known]]
+        kinds, strengths = np.zeros(len(words.starts), int), np.ones(len(words.starts))
+        maybe = np.flatnonzero(self._known_openings[_openings(words)])
+        if len(maybe):
+            kinds[maybe], strengths[maybe] = zip(*map(cache(self._look_up), words.spelled(maybe)))
         return kinds, strengths
 
+    def _look_up(self, word: str) -> tuple[Kind, float]:
+        stems = (f"{word[:length]}*" for length in range(min(len(word) - 1, MAX_STEM), MIN_STEM - 1, -1))
+        return next(filter(None, map(self._entries.get, (word, *stems))), (Kind.WORD, 1.0))
+
+
+def _openings(words: Words) -> np.ndarray:
+    hashes = span_hashes(words.folded, words.starts, np.minimum(words.starts + MIN_STEM, words.ends))
+    return (hashes >> 64 - _OPENING_BITS).view(np.int64)
+
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and word: its texts, the toxic ones among them, and one of 64 bits for each word that it follows."""
+    """Per slice and word: its texts, the toxic ones among them, and one of 64 bits for each word it follows there."""
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
             words = Words(texts)
@@ -102,13 +102,12 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             firsts = run_starts(hashes[uses])
             before = np.where(uses == words.firsts[words.owners[uses]], 0, hashes[uses - 1])
-            spelled = words.folded.tobytes().decode("utf-32-le")
-            bounds = zip(words.starts[uses[firsts]].tolist(), words.ends[uses[firsts]].tolist())
+            toxic = batch["toxic"][rows].to_numpy().astype(np.int64)[words.owners[uses]]
             yield pa.record_batch(
                 {
-                    "word": [spelled[start:end] for start, end in bounds],
+                    "word": words.spelled(uses[firsts]),
                     "texts": np.diff(firsts, append=len(uses)),
-                    "toxic": np.add.reduceat(batch["toxic"][rows].to_numpy()[words.owners[uses]], firsts, dtype=int),
-                    "contexts": np.bitwise_or.reduceat(1 << (before >> 58), firsts).view(np.int64),
+                    "toxic": np.add.reduceat(toxic, firsts),
+                    "contexts": np.bitwise_or.reduceat(toxic << (before >> 58).view(np.int64), firsts),
                 }
             )

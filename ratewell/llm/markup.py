@@ -21,6 +21,7 @@ _DESCRIBING_TAG = re.compile(rf"<(meta|{'|'.join(_LINK_ATTRIBUTES)}){_NAME_ENDS}
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
 _BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(_BLOCKS.split())}){_NAME_ENDS}{_REST}", re.IGNORECASE)
 _TAG = re.compile(rf"<[a-zA-Z/!?]{_REST}")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,}+;?")
 
 
 class Page(NamedTuple):
@@ -36,7 +37,7 @@ def read_page(html: str) -> Page:
     metas, links = [], []
     for name, rest, label in _DESCRIBING_TAG.findall(html):
         name = name.lower()
-        attributes = {key.lower(): unescape(a or b or c) for key, a, b, c in reversed(_ATTRIBUTE.findall(rest))}
+        attributes = {key.lower(): _unescaped(a or b or c) for key, a, b, c in reversed(_ATTRIBUTE.findall(rest))}
         if name == "meta":
             metas.append(attributes)
         elif url := attributes.get(_LINK_ATTRIBUTES.get(name)):
@@ -48,4 +49,9 @@ def read_page(html: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    return " ".join(unescape(text).split())
+    return " ".join(_unescaped(text).split())
+
+
+def _unescaped(text: str) -> str:
+    """A reference of thousands of digits names no character, but would make ``unescape`` raise."""
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

@@ -20,8 +20,9 @@ from ratewell.llm.words import Words, per_text
 from ratewell.sources.scratch import broadcast_if_small
 from ratewell.sources.tables import spread
 
-# Log odds without a match, per unit of the worst clause, and per unit of the root of clause scores in 100 words.
-DEFAULT_COEFFICIENTS = (-4.0, 2.5, 1.5)
+# The log odds without a match, and what each unit adds: of the worst clause, of the second worst, and of the root of
+# the clause scores in 100 words. The second clause tells a pattern from one use of an ambiguous word.
+DEFAULT_COEFFICIENTS = (-4.0, 2.5, 1.0, 1.5)
 
 _CLAUSE_ENDS = [ord(mark) for mark in ".!?;\n…。！？"]
 _QUOTES = [ord(mark) for mark in '"“”„«»']
@@ -34,14 +35,15 @@ class ToxicityModel:
     """``insults`` maps further words, and stems that end in a star, to their strength from 0 to 1."""
 
     insults: Mapping[str, float] = field(default_factory=dict)
-    coefficients: tuple[float, float, float] = DEFAULT_COEFFICIENTS
+    coefficients: tuple[float, ...] = DEFAULT_COEFFICIENTS
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> ToxicityModel:
     """Fit a model to the texts of at most ``max_labels`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other labels and nulls teach nothing, and a document labelled
-    both ways is toxic. That bound limits what is broadcast and the few numbers per document that are collected.
+    both ways is toxic. Copies of a text count once. The bound limits what is broadcast and the few numbers per
+    document that are collected.
     """
     chosen = (
         labels.select("doc_id", F.col("toxic").cast("int"))
@@ -51,11 +53,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labels)
     )
-    labelled = docs.select("doc_id", F.col("text").cast("string")).join(broadcast_if_small(materialize(chosen)), "doc_id")
-    labelled = spread(one_per_id(materialize(labelled)))
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    labelled = one_per_id(materialize(texts.join(broadcast_if_small(materialize(chosen)), "doc_id")))
+    labelled = spread(materialize(labelled.select("text", "toxic").distinct()))
     insults = learn_insults(labelled)
     matched = labelled.select("toxic", _matched_clauses(F.col("text"), insults).alias("matched"))
-    sample = np.array(sorted(matched.select("toxic", *_features(F.col("matched"))).collect())).reshape(-1, 4)
+    examples = matched.select("toxic", *_features(F.col("matched")))
+    sample = np.array(sorted(examples.collect())).reshape(-1, len(examples.columns))
     return ToxicityModel(insults, _fit_logistic(sample[:, 1:], sample[:, 0]))
 
 
@@ -72,13 +76,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 
 def _features(matched: Column) -> list[Column]:
-    """A constant, the worst clause, and how densely a text is filled with matches; a short one counts as 50 words."""
+    """What the coefficients multiply. For the density of matches, a short text counts as 50 words."""
     scores = matched["clauses"]["score"]
     density = 100 * F.aggregate(scores, F.lit(0.0), lambda a, b: a + b) / F.greatest(matched["n_words"], F.lit(50))
-    return [F.lit(1.0), F.coalesce(F.array_max(scores), F.lit(0.0)), F.sqrt(density)]
+    worst = [F.zeroifnull(F.get(F.sort_array(scores, asc=False), place)) for place in (0, 1)]
+    return [F.lit(1.0), *worst, F.sqrt(density)]
 
 
-def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """The likeliest coefficients under a standard normal prior around the defaults; a match never lowers a score.
 
     Each step minimises a quadratic upper bound of the loss in one coefficient, so the descent always converges.
@@ -89,7 +94,7 @@ def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float
     toxic = np.bincount(rows, toxic, len(features))
     while step > 1e-7:
         before = coefficients.copy()
-        for index, lowest in enumerate((-np.inf, 0.0, 0.0)):
+        for index, lowest in enumerate((-np.inf, 0.0, 0.0, 0.0)):
             errors = counts / (1 + np.exp(-features @ coefficients)) - toxic
             slope = features[:, index] @ errors + coefficients[index] - DEFAULT_COEFFICIENTS[index]
             coefficients[index] = max(lowest, coefficients[index] - slope / curvatures[index])

@@ -115,7 +115,7 @@ def decoded_text(response: Message) -> str:
         raise ValueError("undecodable body")
     named = _CHARSET.search(response.by_name.get("content-type", "").encode()) or _CHARSET.search(body, 0, 1024)
     try:
-        return body.decode(named[1].decode() if named else "utf-8", "replace").removeprefix("﻿")
+        return body.decode(named[1].decode() if named else "utf-8", "replace").removeprefix("\N{BYTE ORDER MARK}")
     except (LookupError, UnicodeError):
         return body.decode(errors="replace")
 

@@ -19,7 +19,7 @@ def weighted_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.nd
     lowest, samples = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
     step = max(1, _DRAWS_AT_ONCE // count)
     for start in range(0, len(keys), step):
-        some = keys[start : start + step]
+        some = mix(keys[start : start + step])
         uniform = _uniform(some, salts)
         # ``r`` and ``c`` follow the Gamma(2, 1) law. ``level`` is the weight's step on a random geometric ladder.
         r, c, beta = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
@@ -33,8 +33,7 @@ def weighted_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.nd
 
 
 def _uniform(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """A number strictly between 0 and 1 for each salt and key. The multipliers are those of MurmurHash3's finish."""
-    keys = mix(keys)
+    """A number strictly between 0 and 1 for each salt and mixed key. The multipliers are MurmurHash3's."""
     bits = keys.astype(np.uint32) ^ salts
     bits *= 0x85EBCA6B
     bits ^= bits >> 15

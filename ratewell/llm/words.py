@@ -44,6 +44,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.folded, self.starts, self.ends)
 
+    def spelled(self, chosen: np.ndarray) -> list[str]:
+        """The folded form of some words."""
+        folded = self.folded.tobytes().decode("utf-32-le")
+        return [folded[start:end] for start, end in zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())]
+
     def room(self) -> np.ndarray:
         """For each word, how many words its text has from there on."""
         return self.firsts[self.owners + 1] - np.arange(len(self.owners))
@@ -63,7 +68,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:end]``, in constant time per span. ``ends`` may have several rows."""
+    """A 64-bit hash of each ``values[start:end]``, in constant time per span."""
     powers = np.cumprod(np.full(len(values) + 1, _BASE, np.uint64))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * powers[:-1], out=sums[1:])
