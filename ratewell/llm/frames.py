@@ -18,6 +18,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to a ``summary`` with one row per ``key``, in a way that spreads a dominant key over many tasks.
+
+    Spark splits a skewed join only if it shuffles both sides for it, not if one comes straight from an aggregate.
+    """
+    return rows.join(materialize(summary), key)
+
+
 def packed(docs: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns beside ``row``, a struct that keeps the caller's column names out of the way."""
     return docs.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewell.llm.frames import materialize, one_per_id, without_ids
+from ratewell.llm.frames import materialize, one_per_id, with_summary, without_ids
 from ratewell.llm.shingle_weights import KEY, WEIGHT, shingle_vectors
 from ratewell.llm.weighted_minhash import weighted_samples
 from ratewell.llm.words import mix
@@ -51,7 +51,8 @@ def near_duplicate_classes(
     digest = F.when(F.col("private") == 0, F.unhex(F.sha2(F.concat("keys", "weights"), 256)))
     vectors = materialize(vectors.withColumn("digest", digest))
     originals = vectors.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = materialize(vectors.join(originals, "digest").select("doc_id", "original").where("doc_id != original"))
+    copies = with_summary(vectors, originals, "digest").select("doc_id", "original")
+    copies = materialize(copies.where("doc_id != original"))
     members = _bucket_members(_banded(without_ids(vectors, copies), bands, band_samples), threshold)
 
     def components(rows: DataFrame) -> DataFrame:
@@ -102,10 +103,11 @@ def _bucket_members(banded: DataFrame, threshold: float) -> DataFrame:
     and its own weight plus the hub's private weight bounds any union from below.
     """
     members = banded.withColumn("bucket", F.explode("buckets"))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct("private", "doc_id", "size")).alias("hub"), F.count("*"))
+    hub = F.min(F.struct("private", "doc_id", "size")).alias("hub")
+    hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("members")).where("members > 1")
     hopeful = F.col("shared") >= threshold * (F.col("shared") + F.col("private") + F.col("hub.private"))
     return materialize(
-        members.join(hubs.where("`count(1)` > 1"), "bucket")
+        with_summary(members, hubs, "bucket")
         .where(hopeful & (F.col("doc_id") != F.col("hub.doc_id")))
         .select("bucket", "doc_id", "size", "hub")
     )
@@ -126,7 +128,7 @@ def _outsiders_against_members(members: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "class_id"))["class_id"].alias("largest"), F.count("*").alias("classes"))
         .where("classes > 1")
     )
-    return members.join(unsettled, "bucket").selectExpr(
+    return with_summary(members, unsettled, "bucket").selectExpr(
         "bucket AS group", "doc_id", "size", "class_id != largest AS is_probe", "class_id"
     )
 
@@ -146,7 +148,7 @@ def _verified_links(rows: DataFrame, vectors: DataFrame, threshold: float, tile_
         transform(sequence(0, across - 1), i -> named_struct('i', i, 'j', own_j)),
         filter(transform(sequence(0, down - 1), j -> named_struct('i', own_i, 'j', j)), tile -> is_probe))"""
     return (
-        rows.join(strips, "group")
+        with_summary(rows, strips, "group")
         .selectExpr("*", "pmod(xxhash64(doc_id), across) AS own_i", "pmod(xxhash64(doc_id), down) AS own_j")
         .selectExpr("*", f"inline({tiles})")
         .selectExpr("group", "i", "j", "doc_id", "class_id", "is_probe AND i = own_i AS is_probe")
