@@ -17,6 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = checkpoint(pairs.select(both_ways))
     labels = links.groupBy("node").agg(F.min(F.least("node", "other")).alias("label"))
     while True:
+        # Coming from a checkpoint and not an aggregate, the join can be split where one label dominates.
+        labels = checkpoint(labels)
         ahead = labels.selectExpr("node AS label", "label AS further")
         labels = checkpoint(labels.join(ahead, "label").selectExpr("node", "further AS label"))
         offers = checkpoint(
