@@ -1,7 +1,9 @@
 """Decimal arithmetic on rates. Every rounding happens once, half away from zero."""
 
 from decimal import Decimal
+from math import isqrt
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,30 @@ def exact_mean(total: Column, count: Column, result_type: str) -> Column:
     return ((total - remainder) / count).cast(result_type)
 
 
+def exact_deviation(rate: Column) -> Column:
+    """Aggregate: the sample standard deviation of rates to 6 places; null for fewer than two.
+
+    Spark adds up whole units, their squares in three parts because those outgrow 38 digits. One row per group
+    then crosses to Python, whose integers have room for the root.
+    """
+
+    def rounded(count: int, total: int, wholes: int, mixed: int, fractions: int) -> Decimal | None:
+        if count < 2:
+            return None
+        squares = wholes * UNITS_PER_ONE**2 + 2 * mixed * UNITS_PER_ONE + fractions
+        # Ties lie at whole units, so the root may be cut off there.
+        return Decimal((isqrt((count * squares - total**2) // (count * (count - 1))) + 50) // 100).scaleb(-6)
+
+    @F.arrow_udf("decimal(15,6)")
+    def from_sums(sums: pa.Array) -> pa.Array:
+        return pa.array([rounded(*(int(each or 0) for each in row)) for row in sums.to_pylist()], pa.decimal128(15, 6))
+
+    units = to_units(rate)
+    whole, fraction = F.call_function("div", units, F.lit(UNITS_PER_ONE)), units % UNITS_PER_ONE
+    terms = [units, whole * whole, whole * fraction, fraction * fraction]
+    return from_sums(F.array(F.count(rate), *[F.sum(term.cast("decimal(20,0)")) for term in terms]))
+
+
 def percent_of(part: Column, whole: Column) -> Column:
     """One count as a percentage of another, to 2 places; null if ``whole`` is zero."""
     return F.try_divide(part.cast("decimal(16,0)") * 100, whole.cast("decimal(16,0)")).cast("decimal(5,2)")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewell.functions.numbers import to_units
+from ratewell.functions.numbers import from_units, to_units
 from ratewell.functions.times import micros_between
 from ratewell.operators.history import is_error, quotes
 
@@ -12,14 +12,19 @@ _QUANTILE_ACCURACY = 1000
 # 2^14 registers give a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
 _MESSAGE_BUCKETS = 4096
+# The sketch keeps doubles. Counted from here, the units of every positive rate are below 2^53 and so stay exact.
+_MIDDLE_UNITS = 5 * 10**15
 
 
 def approx_rate_quantiles(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each currency's quotes per month."""
+    fractions = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return (
         quotes(requests, responses)
+        .withColumn("from_middle", to_units(F.col("rate")) - _MIDDLE_UNITS)
         .groupBy("currency_code", _month())
-        .agg(F.count("*").alias("quote_count"), *_quantiles("rate", p05=0.05, p50=0.5, p95=0.95))
+        .agg(F.count("*").alias("quote_count"), *_quantiles("from_middle", **fractions))
+        .withColumns({name: from_units(F.col(name) + _MIDDLE_UNITS) for name in fractions})
     )
 
 

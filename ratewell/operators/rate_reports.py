@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewell.functions.numbers import exact_mean, percent_change, rate_total, relative_change
+from ratewell.functions.numbers import exact_deviation, exact_mean, percent_change, rate_total, relative_change
 from ratewell.operators.history import good_rates, newest_first, own_date
 from ratewell.schemas import RATE
 from ratewell.settings import SUCCESS
@@ -107,7 +107,7 @@ def currency_volatility(requests: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("data_points"),
             exact_mean(rate_total(F.col("rate")), F.count("*"), six_places).alias("average_rate"),
-            F.stddev_samp("rate").cast(six_places).alias("rate_volatility"),
+            exact_deviation(F.col("rate")).alias("rate_volatility"),
             F.min("rate").cast(six_places).alias("min_rate"),
             F.max("rate").cast(six_places).alias("max_rate"),
         )

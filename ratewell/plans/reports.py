@@ -13,6 +13,7 @@ from ratewell.plans.common import (
     mean_rate_sql,
     percent_change_sql,
     percent_sql,
+    units_sql,
 )
 from ratewell.sources.tables import read_history, read_table
 
@@ -88,12 +89,24 @@ def currency_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_reports.currency_volatility(*read_history(spark, data_dir))
 
 
+# A double finds the nearest tie of the deviation's rounding, and integers decide on which side of it that lies.
 CURRENCY_VOLATILITY_SQL = f"""
-WITH {GOOD_RATES_CTE}
-SELECT currency_code, count(*) AS data_points, {mean_rate_sql(15, 6)} AS average_rate,
-       stddev_samp(rate)::DECIMAL(15,6) AS rate_volatility,
-       min(rate)::DECIMAL(15,6) AS min_rate, max(rate)::DECIMAL(15,6) AS max_rate
-FROM good_rates GROUP BY 1
+WITH {GOOD_RATES_CTE},
+centred AS (
+    SELECT *, {units_sql("rate")} - avg({units_sql("rate")}) OVER (PARTITION BY currency_code)::HUGEINT AS away
+    FROM good_rates
+),
+totals AS (
+    SELECT currency_code, count(*) AS n, {mean_rate_sql(15, 6)} AS average_rate,
+           sum(away * away) - (sum(away) * sum(away) + n - 1) // n AS squares,
+           floor(stddev_samp(away) / 100)::HUGEINT * 100 + 50 AS tie,
+           min(rate)::DECIMAL(15,6) AS min_rate, max(rate)::DECIMAL(15,6) AS max_rate
+    FROM centred GROUP BY 1
+)
+SELECT currency_code, n AS data_points, average_rate,
+       ((tie // 100 + (squares >= tie * tie * (n - 1))::INT)::DECIMAL(15,0) * 0.000001)::DECIMAL(15,6)
+       AS rate_volatility, min_rate, max_rate
+FROM totals
 """
 
 

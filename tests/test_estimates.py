@@ -3,10 +3,12 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
+from ratewell.operators.estimates import approx_rate_quantiles
 from ratewell.plans import estimates
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import at, request, response, rows_of, table
 
 
 def assert_near_quantiles(estimated, fractions, values):
@@ -57,3 +59,11 @@ def test_distinct_quotes(spark, data_dir):
         exact = len(set(groups[code, month]))
         assert count == len(groups[code, month])
         assert abs(estimate - exact) <= max(2, 0.05 * exact)
+
+
+def test_quantiles_are_stored_values_even_where_doubles_cannot_tell_those_apart(spark):
+    groups = {"EUR": ["90000000.00000001", "90000000.00000002"], "GBP": ["0.00000001", "99999999.99999999"]}
+    responses = [response(0, 1, code, rate, at()) for code, (low, high) in groups.items() for rate in (low, high, high)]
+    found = approx_rate_quantiles(table(spark, "requests", [request(1, at())]), table(spark, "responses", responses))
+    expected = {code: tuple(map(Decimal, (low, high, high))) for code, (low, high) in groups.items()}
+    assert {row[0]: row[3:] for row in rows_of(found)} == expected

@@ -148,3 +148,13 @@ def test_means_of_huge_groups_are_rounded_once(spark):
     means = frame.select(exact_mean(F.col("total"), F.lit(count), "decimal(20,12)"))
     with localcontext(prec=60, rounding=ROUND_HALF_UP):
         assert rows_of(means) == [((total / count).quantize(D("1e-12")),) for total in totals]
+
+
+def test_a_deviation_at_a_rounding_tie_goes_up(spark):
+    lows = ["1.3", "0.7", "-2.5", "151.2", "99999999.999998"]
+    steps = {"0.0000005": D("0.000001"), "0.00000049": 0}
+    groups = {f"{low}+{step}": [D(low) + n * D(step) for n in range(3)] for low in lows for step in steps}
+    responses = [response(0, 1, code, str(rate), at()) for code, rates in groups.items() for rate in rates]
+    history = table(spark, "requests", [request(1, at())]), table(spark, "responses", responses)
+    found = dict(rows_of(rate_reports.currency_volatility(*history)["currency_code", "rate_volatility"]))
+    assert found == {f"{low}+{step}": rounded for low in lows for step, rounded in steps.items()}
