@@ -7,7 +7,8 @@ The predicted log return is a weighted sum of three signals, all known before th
 * ``rebound``: the way back to the last day's mean level, if that day closed on a bad tick.
 
 Weights are shared by all currencies, separately for weekends and working days, and minimise the absolute
-error of the training period.
+error of the training period. They are then shrunk towards "no change" as far as the last quarter of that
+period advises for weights that were fitted without it.
 """
 
 from datetime import date
@@ -26,14 +27,14 @@ _CANDIDATE_WEIGHTS = {
 _DRIFT_RETURNS = 30
 _MIN_MOVES = 5
 _BAD_TICK = 0.05
-# How much worse than "no change" a currency's forecasts may get in total.
-_ALLOWED_EXCESS = 0.09
+_SHRINK_FACTORS = [0.0, 0.25, 0.5, 0.75, 1.0]
+_WEIGHTS = [f"{signal}_weight" for signal in _CANDIDATE_WEIGHTS]
 
 
 def forecast_daily_close(requests: DataFrame, responses: DataFrame, test_from: date) -> DataFrame:
     """Fit on the closes before ``test_from``, and forecast each later close from the days before it."""
     signals = checkpoint(_signals(quotes(requests, responses)))
-    weights = fit_weights(signals.where(F.col("date") < test_from))
+    weights = _shrunk_weights(signals.where(F.col("date") < test_from))
     tested = (
         signals.where(F.col("date") >= test_from)
         .join(weights, "weekend", "left")
@@ -44,22 +45,35 @@ def forecast_daily_close(requests: DataFrame, responses: DataFrame, test_from: d
         "date",
         "previous_close",
         F.col("close").alias("actual_close"),
-        (F.col("previous_close") * F.exp(_within_budget())).alias("forecast_close"),
+        (F.col("previous_close") * F.exp("predicted")).alias("forecast_close"),
     )
 
 
 def fit_weights(signals: DataFrame) -> DataFrame:
-    """Per kind of day, the candidate weights with the least absolute error; ties go to the smallest."""
-    names = [f"{signal}_weight" for signal in _CANDIDATE_WEIGHTS]
-    for name, candidates in zip(names, _CANDIDATE_WEIGHTS.values()):
+    """Per kind of day, the candidate weights with the least absolute error."""
+    for name, candidates in zip(_WEIGHTS, _CANDIDATE_WEIGHTS.values()):
         signals = signals.withColumn(name, F.explode(F.lit(candidates)))
+    return _least_error(signals, _WEIGHTS)
+
+
+def _shrunk_weights(training: DataFrame) -> DataFrame:
+    shrunk = {name: F.col(name) * F.col("factor") for name in _WEIGHTS}
+    first, last = training.agg(F.min("date"), F.max("date")).first()
+    is_late = F.col("date") >= F.lit(last and last - (last - first) // 4)
+    trials = training.where(is_late).join(fit_weights(training.where(~is_late)), "weekend")
+    trials = trials.withColumn("factor", F.explode(F.lit(_SHRINK_FACTORS))).withColumns(shrunk)
+    return fit_weights(training).join(_least_error(trials, ["factor"]), "weekend").withColumns(shrunk)
+
+
+def _least_error(trials: DataFrame, choices: list[str]) -> DataFrame:
+    """Per kind of day, the values of ``choices`` that predict best; ties go to the smallest."""
     error = F.round(F.avg(F.abs(F.col("log_return") - _predicted_return())), 12)
     return (
-        signals.groupBy("weekend", *names)
+        trials.groupBy("weekend", *choices)
         .agg(error.alias("error"))
         .groupBy("weekend")
-        .agg(F.min(F.struct("error", sum(map(F.abs, names)).alias("size"), *names)).alias("best"))
-        .select("weekend", *[f"best.{name}" for name in names])
+        .agg(F.min(F.struct("error", sum(map(F.abs, choices)).alias("size"), *choices)).alias("best"))
+        .select("weekend", *[f"best.{name}" for name in choices])
     )
 
 
@@ -84,21 +98,3 @@ def _signals(history: DataFrame) -> DataFrame:
 
 def _predicted_return() -> Column:
     return sum(F.col(signal) * F.col(f"{signal}_weight") for signal in _CANDIDATE_WEIGHTS)
-
-
-def _within_budget() -> Column:
-    """The predicted return, limited to what the currency's earlier forecasts have left of its error budget.
-
-    A prediction can add at most its own size to the error, so the budget holds even if the market changes.
-    """
-
-    def limited(predicted: Column, budget: Column) -> Column:
-        return F.greatest(-budget, F.least(budget, predicted))
-
-    def settle(budget: Column, day: Column) -> Column:
-        error = F.abs(day["log_return"] - limited(day["predicted"], budget))
-        return budget + (1 + _ALLOWED_EXCESS) * F.abs(day["log_return"]) - error
-
-    before = Window.partitionBy("currency_code").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = F.collect_list(F.struct("log_return", "predicted")).over(before)
-    return limited(F.col("predicted"), F.aggregate(earlier, F.lit(0.0), settle))

@@ -13,7 +13,7 @@ from ratewell.operators.history import daily_returns
 _MAX_PERSISTENCE = 0.99
 # Pseudo-counts of staying in and of leaving a regime; they keep single loud days from becoming regimes.
 _PRIOR_MOVES = np.array([[20.0, 1.0], [1.0, 20.0]])
-_MAX_FITTING_STEPS = 500
+_MIN_GAIN = 1e-9
 _MIN_VARIANCE = 1e-4
 
 
@@ -91,32 +91,37 @@ def _label_regimes(days: pd.DataFrame) -> pd.DataFrame:
 
 
 def _turbulent_probability(levels: np.ndarray) -> np.ndarray:
-    """Baum-Welch for two Gaussian states of equal variance; NaN is a day without evidence."""
+    """Baum-Welch for two Gaussian states of equal variance; NaN is a day without evidence.
+
+    No step lowers the log posterior, and that is bounded, so the fit always runs until its gains have died away.
+    """
     seen = ~np.isnan(levels)
     if len(np.unique(levels[seen].round(9))) < 2:
         return np.zeros(len(levels))
     observed = levels[seen, None]
     means, variance = observed.mean() + observed.std() * np.array([-1, 1]), observed.var()
-    moves = _PRIOR_MOVES
-    for _ in range(_MAX_FITTING_STEPS):
-        misfit = np.nan_to_num((levels[:, None] - means) ** 2 / (2 * max(variance, _MIN_VARIANCE)))
-        evidence = np.exp(misfit.min(axis=1, keepdims=True) - misfit)
-        belief, counted = _forward_backward(evidence, moves / moves.sum(axis=1, keepdims=True))
-        previous, means = means, (belief[seen] * observed).sum(axis=0) / belief[seen].sum(axis=0)
+    moves, posterior, gain = _PRIOR_MOVES, -np.inf, np.inf
+    while gain > _MIN_GAIN:
+        variance, transitions = max(variance, _MIN_VARIANCE), moves / moves.sum(axis=1, keepdims=True)
+        misfit = np.nan_to_num((levels[:, None] - means) ** 2 / variance + np.log(variance)) / 2
+        least = misfit.min(axis=1, keepdims=True)
+        belief, counted, likelihood = _forward_backward(np.exp(least - misfit), transitions)
+        before, posterior = posterior, likelihood - least.sum() + (_PRIOR_MOVES * np.log(transitions)).sum()
+        gain, means = posterior - before, (belief[seen] * observed).sum(axis=0) / belief[seen].sum(axis=0)
         variance, moves = (belief[seen] * (observed - means) ** 2).sum() / seen.sum(), counted + _PRIOR_MOVES
-        if np.allclose(means, previous, rtol=0, atol=1e-7):
-            break
     return belief[:, means.argmax()]
 
 
-def _forward_backward(evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each state per day, and the expected number of each transition."""
-    forward, backward = evidence.copy(), np.ones_like(evidence)
+def _forward_backward(evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The probability of each state per day, the expected number of each transition, and the log likelihood."""
+    forward, backward, likelihood = evidence.copy(), np.ones_like(evidence), 0.0
     for day in range(1, len(evidence)):
         forward[day] *= forward[day - 1] @ transitions
+        likelihood += np.log(forward[day].sum())
         forward[day] /= forward[day].sum()
         backward[-day - 1] = transitions @ (evidence[-day] * backward[-day])
         backward[-day - 1] /= backward[-day - 1].sum()
     belief = forward * backward
     steps = forward[:-1, :, None] * transitions * (evidence * backward)[1:, None, :]
-    return belief / belief.sum(axis=1, keepdims=True), (steps / steps.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    counted = (steps / steps.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    return belief / belief.sum(axis=1, keepdims=True), counted, likelihood

@@ -154,6 +154,18 @@ def test_forecasts_cover_the_test_period_and_hold_up(spark, data_dir):
     assert forecast_error_ratio(rows) <= 1.1
 
 
+def test_a_bad_model_does_not_hold_up(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(forecast, "_predicted_return", lambda: F.lit(0.05))
+    assert forecast_error_ratio(rows_of(plans.forecast_daily_close(spark, sample_dir))) > 1.1
+
+
+def test_a_slow_regime_fit_runs_until_it_has_settled(monkeypatch):
+    levels, steps, one_pass = np.random.default_rng(0).normal(size=60), [], volatility._forward_backward
+    monkeypatch.setattr(volatility, "_forward_backward", lambda *given: steps.append(one_pass(*given)) or steps[-1])
+    volatility._turbulent_probability(levels)
+    assert len(steps) > 10 and np.allclose(steps[-1][0], steps[-2][0], atol=1e-4)
+
+
 @pytest.mark.parametrize(("later_step", "worst_ratio"), [(0.01, 0.3), (-0.01, 1.1)], ids=["lasts", "turns"])
 def test_forecasts_learn_a_trend_and_survive_its_end(spark, later_step, worst_ratio):
     rates = {day: math.exp(day * (0.01 if day < 0 else later_step)) for day in range(-40, 30)}
