@@ -5,13 +5,14 @@ first alert in a slice of the history, whatever anchor comes in, is a new high o
 *record*), and from there on the incoming anchor no longer matters:
 
 1. Every slice works out, for each record that could be its first alert, the anchor and count it would end with.
-2. Those few rows are chained per currency, which gives each slice its true incoming anchor.
-3. Every slice is replayed from that anchor.
+2. Each such anchor finds the next slice that moves it, and there the record that does. That gives a *hop*.
+3. Doubling the hops finds those on the way from the first quote, in a logarithmic number of joins.
+4. The slices on that way are replayed from their true incoming anchors.
 
-All steps read their rows one Arrow batch at a time and compare whole units, so they are exact.
+A creeping rate makes every quote a record, so no step gathers a currency's records. All compare whole units.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from decimal import Decimal
 from fractions import Fraction
 from functools import partial
@@ -25,10 +26,14 @@ from pyspark.sql import functions as F
 from ratewell.functions.numbers import from_units, to_units
 from ratewell.operators.history import quote_sequence
 from ratewell.operators.slicing import SLICE
+from ratewell.session import shuffle_partitions
+from ratewell.sources.scratch import checkpoint
 
 Batches = Iterable[pa.RecordBatch]
 _KEYS = ("currency_code", SLICE)
-_KEY_FIELDS = f"currency_code string, {SLICE} bigint"
+# A hop leads from the anchor with which one slice ends to the anchor with which a later one does.
+_FROM, _TO = ("currency_code", "from_slice", "from_anchor"), (*_KEYS, "anchor")
+_FROM_FIELDS = "currency_code string, from_slice bigint, from_anchor bigint"
 
 
 def rate_move_alerts(
@@ -41,22 +46,9 @@ def rate_move_alerts(
     share = Fraction(threshold)
     if not 0 < share < 1 or share.denominator > 10**9:
         raise ValueError("The threshold must lie between 0 and 1 and have at most 9 decimal places.")
-    history = quote_sequence(requests, responses)
-
-    def in_order(rows: DataFrame) -> DataFrame:
-        # The repartition is free while rows still lie by slice, and restores that if a skewed join split them.
-        ordered = rows.repartition(*_KEYS).sortWithinPartitions(*_KEYS, *history.order)
-        return ordered.withColumn("units", to_units(F.col("rate"))).drop("rate")
-
-    records = in_order(history.rows).mapInArrow(
-        partial(_outcomes_of_records, share), f"{_KEY_FIELDS}, place bigint, units bigint, anchor bigint, alerts bigint"
-    )
-    entries = (
-        records.repartition("currency_code")
-        .sortWithinPartitions(*_KEYS, "place")
-        .mapInArrow(partial(_chain_slices, share), f"{_KEY_FIELDS}, anchor bigint, alerts bigint")
-    )
-    alerts = in_order(history.joined(entries.withColumn(SLICE, F.col(SLICE).cast("int")))).mapInArrow(
+    rows = checkpoint(quote_sequence(requests, responses).rows.withColumn("units", to_units(F.col("rate"))).drop("rate"))
+    entries = _hops_taken(_hops(rows, share)).selectExpr(*_KEYS, "from_anchor AS anchor", "alerts")
+    alerts = _in_order(rows.join(entries, list(_KEYS))).mapInArrow(
         partial(_replay, share),
         "currency_code string, id bigint, timestamp timestamp_ntz, units bigint, anchor bigint, alert_no bigint",
     )
@@ -70,6 +62,68 @@ def rate_move_alerts(
     )
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_KEYS).sortWithinPartitions(*_KEYS, "timestamp", "id")
+
+
+def _hops(rows: DataFrame, share: Fraction) -> DataFrame:
+    """Every possible hop, with the ``alerts`` raised on it.
+
+    A currency starts in slice -1 with an anchor of zero, which its first quote is sure to move.
+    """
+    fields = f"currency_code string, {SLICE} bigint, place bigint, units bigint, anchor bigint, alerts bigint"
+    records = checkpoint(_in_order(rows).mapInArrow(partial(_outcomes_of_records, share), fields))
+    ranges = checkpoint(rows.groupBy(*_KEYS).agg(F.min("units").alias("low"), F.max("units").alias("high")))
+    anchors = records.select(*_TO).union(ranges.selectExpr("currency_code", "-1L", "0L")).distinct().toDF(*_FROM)
+    moved = _search(anchors, ranges, ["currency_code"], partial(_next_moving_slice, share), f"{SLICE} bigint")
+    outcome = f"{SLICE} bigint, anchor bigint, alerts bigint"
+    return _search(moved, records, list(_KEYS), partial(_first_moving_record, share), outcome)
+
+
+def _search(anchors: DataFrame, table: DataFrame, keys: list[str], find: Callable, found: str) -> DataFrame:
+    """Let ``find`` look up anchors in the rows of ``table`` that have their ``keys``.
+
+    Where anchors outnumber those rows, they are dealt out to several tasks, each of which gets a copy of the rows.
+    """
+    sides = anchors.selectExpr(*keys, "true AS asks").union(table.selectExpr(*keys, "false"))
+    wanted = "ceil(count_if(asks) / count_if(NOT asks))"
+    tasks = sides.groupBy(keys).agg(F.expr(f"least({wanted}, {shuffle_partitions(table.sparkSession)}) AS tasks"))
+    dealt = anchors.join(tasks, keys).selectExpr("*", "pmod(xxhash64(from_slice, from_anchor), tasks) AS task")
+    copied = table.join(tasks.where("tasks > 0"), keys).selectExpr("*", "explode(sequence(0, tasks - 1)) AS task")
+    both = dealt.groupBy(*keys, "task").cogroup(copied.toDF(*copied.columns).groupBy(*keys, "task"))
+    return checkpoint(both.applyInArrow(lambda some, rows: find(some, rows), f"{_FROM_FIELDS}, {found}"))
+
+
+def _next_moving_slice(share: Fraction, anchors: pa.Table, ranges: pa.Table) -> pa.Table:
+    numbers, lows, highs = (ranges.sort_by(SLICE)[name].to_numpy().astype(np.int64) for name in (SLICE, "low", "high"))
+    later = np.searchsorted(numbers, anchors["from_slice"].to_numpy(), side="right")
+    at = _Extremes(lows, highs, share).first_move(anchors["from_anchor"].to_numpy(), later)
+    return anchors.select(_FROM).filter(at < len(numbers)).append_column(SLICE, pa.array(numbers[at[at < len(numbers)]]))
+
+
+def _first_moving_record(share: Fraction, anchors: pa.Table, records: pa.Table) -> pa.Table:
+    records, anchor = records.sort_by("place"), anchors["from_anchor"].to_numpy()
+    rises = np.searchsorted(np.maximum.accumulate(records["units"].to_numpy()), anchor + _reach(anchor, share))
+    falls = np.searchsorted(np.maximum.accumulate(-records["units"].to_numpy()), _reach(anchor, share) - anchor)
+    first = records.take(np.minimum(rises, falls)).select([SLICE, "anchor", "alerts"])
+    return pa.table([*anchors.select(_FROM).columns, *first.columns], [*_FROM, *first.column_names])
+
+
+def _hops_taken(hops: DataFrame) -> DataFrame:
+    """The hops on the way from each currency's start, with the number of the last alert before each."""
+    # The first quote counts as alert number 0.
+    taken = hops.where("from_slice = -1").selectExpr(
+        *_FROM, f"from_slice AS {SLICE}", "from_anchor AS anchor", "-1L AS alerts", "true AS is_taken"
+    )
+    leaps = hops.withColumn("is_taken", F.lit(False))
+    while not leaps.isEmpty():
+        onward = leaps.drop("is_taken").toDF(*_TO, "next_slice", "next_anchor", "more")
+        further = taken.union(leaps).join(onward, list(_TO))
+        ways = checkpoint(taken.union(further.selectExpr(*_FROM, "next_slice", "next_anchor", "alerts + more", "is_taken")))
+        taken, leaps = ways.where("is_taken"), ways.where("NOT is_taken")
+    return hops.drop("alerts").join(taken.select(*_TO, "alerts").toDF(*_FROM, "alerts"), list(_FROM))
+
+
 def _outcomes_of_records(share: Fraction, batches: Batches) -> Iterator[pa.RecordBatch]:
     for (code, number), pieces in _slices(batches):
         records = anchors = alerts = np.empty(0, np.int64)
@@ -91,20 +145,6 @@ def _outcomes_of_records(share: Fraction, batches: Batches) -> Iterator[pa.Recor
         yield pa.record_batch(columns, names=[*_KEYS, "place", "units", "anchor", "alerts"])
 
 
-def _chain_slices(share: Fraction, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for code, slices in groupby(_slices(batches), key=lambda each: each[0][0]):
-        # Any quote moves an anchor of zero, so the first one becomes the anchor as alert number 0.
-        anchor, alerts, entries = 0, -1, []
-        for (_, number), pieces in slices:
-            entries.append({"currency_code": code, SLICE: number, "anchor": anchor, "alerts": alerts})
-            for piece in pieces:
-                moves = np.flatnonzero(np.abs(piece["units"].to_numpy() - anchor) >= _reach(anchor, share))
-                if len(moves):
-                    anchor, alerts = piece["anchor"][moves[0]].as_py(), alerts + piece["alerts"][moves[0]].as_py()
-                    break
-        yield pa.RecordBatch.from_pylist(entries)
-
-
 def _replay(share: Fraction, batches: Batches) -> Iterator[pa.RecordBatch]:
     for _, pieces in _slices(batches):
         anchor = alerts = None
@@ -123,17 +163,15 @@ def _replay(share: Fraction, batches: Batches) -> Iterator[pa.RecordBatch]:
             anchor, alerts = anchors[-1], alerts + len(raised)
 
 
-class _Stretch:
-    """Consecutive rates, indexed by the extremes of every run of 1, 2, 4, ... of them."""
+class _Extremes:
+    """Consecutive ranges of rates, indexed by the extremes of every run of 1, 2, 4, ... of them."""
 
-    def __init__(self, piece: pa.RecordBatch, share: Fraction):
-        self.rates, self._share = piece["units"].to_numpy(), share
-        self._levels = [(1, self.rates, self.rates)]
-        while 2 * self._levels[-1][0] <= len(self.rates):
+    def __init__(self, lows: np.ndarray, highs: np.ndarray, share: Fraction):
+        self._share, self._levels = share, [(1, lows, highs)]
+        while self._levels[-1][0] < len(self._levels[-1][1]):
             width, lows, highs = self._levels[-1]
             wider = np.minimum(lows[:-width], lows[width:]), np.maximum(highs[:-width], highs[width:])
             self._levels.append((2 * width, *wider))
-        self._following = self.first_move(self.rates, np.arange(1, len(self.rates) + 1))
 
     def first_move(self, anchors: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
         """For each anchor, the first position from ``start`` that raises an alert; the length if none does."""
@@ -144,6 +182,15 @@ class _Stretch:
             at += width * (calm & (at < len(lows)))
         return at
 
+
+class _Stretch(_Extremes):
+    """Consecutive quotes of one slice."""
+
+    def __init__(self, piece: pa.RecordBatch, share: Fraction):
+        self.rates = piece["units"].to_numpy()
+        super().__init__(self.rates, self.rates, share)
+        self._following = self.first_move(self.rates, np.arange(1, len(self.rates) + 1))
+
     def outcomes(self) -> tuple[np.ndarray, np.ndarray]:
         """The last alert's rate and the number of alerts if the first is at each position, or past the end."""
         end = len(self.rates)

@@ -82,6 +82,22 @@ def test_alerts_follow_drifts_across_slices(spark, tmp_path, steps, threshold):
     assert_same_rows(rows_of(result), replayed_alerts(data_dir, Decimal(threshold)))
 
 
+def test_a_creeping_rate_is_not_gathered_in_one_task(spark, tmp_path, monkeypatch):
+    rates = [1 + Decimal(n).scaleb(-5) for n in range(3000)] + [2]
+    data_dir, search = history_of(tmp_path, rates), alerts._search
+
+    def watched(anchors, table, keys, find, found):
+        def bounded(some, rows):
+            if len(some) + len(rows) > 3000 / 4:
+                raise RuntimeError("One task got a quarter of the quotes.")
+            return find(some, rows)
+
+        return search(anchors, table, keys, bounded, found)
+
+    monkeypatch.setattr(alerts, "_search", watched)
+    assert_same_rows(rows_of(plans.rate_move_alerts(spark, data_dir)), replayed_alerts(data_dir))
+
+
 def test_a_move_of_exactly_one_percent_alerts(spark, tmp_path):
     data_dir = history_of(tmp_path, ["100", "100.99999999", "101", "100", "99.99"])
     raised = plans.rate_move_alerts(spark, data_dir).select("alert_no", "rate", "anchor_rate")
