@@ -7,13 +7,15 @@ first value, keeps partial results, prefers the first of two equal keys, and can
 For the last of these, :func:`members` puts a mark at the start of every string before parsing. The result
 is a map whose values are *tokens*: the mark and the content for a string, and the JSON text for any other
 kind of value. Functions that mention an argument twice should be given a column name.
+
+The parser also rejects valid texts beyond its size limits; :mod:`ratewell.functions.large_json` reads those.
 """
 
 _MARK = "~"
 # The closing quote is optional, or a string that was cut off would be scanned again from each escaped quote.
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 _TOKENS = "map<string,string>"
-_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+_OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'corrupt', 'maxStringLen', '{2**31 - 1}')"
 # What a token's first character says about it; any other begins a number.
 _KIND_BY_INITIAL = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 _SEAL = "whole-document"
@@ -21,27 +23,36 @@ _SEAL = "whole-document"
 
 def parse_object(text: str, fields: str) -> str:
     """A struct of the declared ``fields``; null unless the text is one JSON object that fits them."""
-    return f"get({_parse_sealed(text, f'struct<{fields}, seal string>', '.seal')}, 1)"
+    return _unless_bare_inf(text, f"get({_parse_sealed(text, f'struct<{fields}, seal string>', '.seal')}, 1)")
 
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value of any kind."""
-    return f"isnotnull({_parse_sealed(text, 'string', '')})"
+    return f"isnotnull({_unless_bare_inf(text, _parse_sealed(text, 'string', ''))})"
 
 
 def members(text: str) -> str:
     """The members of a JSON object as a map of tokens; null if the text is anything else."""
-    marked = f"""regexp_replace({text}, r'"{_REST_OF_STRING}', '"{_MARK}$1')"""
-    return f"get({_parse_sealed(marked, _TOKENS, '.seal')}, 1)"
+    return _unless_bare_inf(text, f"get({_parse_sealed(marked(text), _TOKENS, '.seal')}, 1)")
+
+
+def marked(text: str) -> str:
+    """The text with the mark at the start of every string."""
+    return f"""regexp_replace({text}, r'"{_REST_OF_STRING}', '"{_MARK}$1')"""
 
 
 def nested_members(token: str) -> str:
     """The members of a token; null if it is no object."""
-    return f"CASE WHEN startswith({token}, '{{') THEN from_json({token}, '{_TOKENS}') END"
+    return f"CASE WHEN startswith({token}, '{{') THEN from_json({token}, '{_TOKENS}', {_OPTIONS}) END"
+
+
+def string_token(name: str) -> str:
+    """The token of a constant string, such as a member's name, as a Python value."""
+    return f"{_MARK}{name}"
 
 
 def key(name: str) -> str:
-    """The token of a constant string, such as a member's name."""
+    """The same as SQL."""
     return f"'{_MARK}{name}'"
 
 
@@ -69,6 +80,13 @@ def text_of(token: str) -> str:
     return f"if(startswith({token}, '{_MARK}'), substr({token}, 2), {unmarked})"
 
 
+def _unless_bare_inf(text: str, parsed: str) -> str:
+    """Null if the text has ``+INF``, ``-INF`` or ``+Infinity`` outside its strings, which the parser would accept."""
+    mentioned = f"contains({text}, 'INF') OR contains({text}, '+Infinity')"
+    bare = f"""regexp_replace({text}, r'"{_REST_OF_STRING}', '') RLIKE 'INF|[+]Infinity'"""
+    return f"CASE WHEN NOT (({mentioned}) AND {bare}) THEN {parsed} END"
+
+
 def _parse_sealed(text: str, data_type: str, seal_path: str) -> str:
     """Parse the array ``[seal, text, seal]``; null unless exactly those three items come back.
 

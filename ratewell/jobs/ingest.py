@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratewell.functions.numbers import storable_rate
 from ratewell.operators import payloads
 from ratewell.operators.rate_reports import latest_rates
-from ratewell.operators.request_reports import status_counts, with_rates
+from ratewell.operators.request_reports import status_counts
 from ratewell.operators.sequence import numbered
 from ratewell.settings import TARGETS
 from ratewell.sources.captures import invalid_lines, read_captures, valid_polls
@@ -71,8 +71,12 @@ def add_captures(store: Store, captures: DataFrame, targets: Sequence[str] = TAR
 
 def quarantine_lines(store: Store, captures: DataFrame) -> None:
     """Keep the position, raw text and fault of each invalid capture line, once."""
-    invalid = conform(invalid_lines(captures), REFUSED_LINES.schema)
-    store.append(REFUSED_LINES, invalid.join(store.read(REFUSED_LINES), invalid.columns, "left_anti"))
+    invalid = checkpoint(conform(invalid_lines(captures), REFUSED_LINES.schema))
+    extent = invalid.agg(F.collect_set(F.expr(REFUSED_LINES.period)), F.min("file_id"), F.max("file_id"))
+    buckets, lowest, highest = extent.first()
+    if buckets:
+        known = store.read(REFUSED_LINES, buckets).where(F.col("file_id").between(lowest, highest))
+        store.append(REFUSED_LINES, invalid.join(known, invalid.columns, "left_anti"))
 
 
 def add_polls(store: Store, polls: DataFrame, targets: Sequence[str] = TARGETS) -> None:
@@ -82,14 +86,17 @@ def add_polls(store: Store, polls: DataFrame, targets: Sequence[str] = TARGETS)
     fit the store goes to quarantine as a whole, but keeps its success row.
     """
     decoded = checkpoint(payloads.decode_polls(polls.where(payloads.ADMITTED), targets).drop("missing"))
-    fresh = checkpoint(numbered(decoded.join(_ledger_for(store, decoded), "poll_id", "left_anti"), "poll_id"))
-    if fresh.isEmpty():
-        return
+    unseen = decoded
+    if store.periods(INGESTED_POLLS):
+        unseen = decoded.join(_ledger_for(store, decoded), "poll_id", "left_anti")
     last_request, last_rate = store.highest_id(REQUESTS), store.highest_id(RESPONSES)
-    fresh = fresh.withColumn("request_id", payloads.outcome_id("serial", last_request))
-    rates = payloads.rate_rows(fresh, "request_id", width=len(targets), serial="serial", after_id=last_rate)
+    fresh = checkpoint(numbered(unseen, "poll_id", like=decoded))
+    fresh = fresh.withColumn("request_id", payloads.outcome_id(last_request))
+    rates = payloads.rate_rows(fresh, "request_id", width=len(targets), after_id=last_rate)
 
-    store.append(REQUESTS, payloads.request_log(fresh, serial="serial", after_id=last_request))
+    store.append(REQUESTS, payloads.request_log(fresh, after_id=last_request))
+    if store.highest_id(REQUESTS) == last_request:
+        return
     with store.in_parallel():
         store.append(RESPONSES, rates.where(~F.col("batch_refused")))
         store.append(REFUSED_SNAPSHOTS, payloads.refused_rates(fresh, "request_id"))
@@ -123,12 +130,21 @@ def backfill_targets(polls: DataFrame, store_path: str, new_targets: Sequence[st
     return store
 
 
+def poll_origins(ledger: DataFrame) -> DataFrame:
+    """``poll_id`` and ``request_id`` of both audit rows of each poll in the ledger."""
+    both_ids = F.array(F.col("request_id") - 1, F.col("request_id"))
+    return ledger.select("poll_id", F.explode(both_ids).alias("request_id"))
+
+
 def ingested_rows(store: Store) -> DataFrame:
-    """Each request that came from a poll, with each of its rates; one without rates appears once."""
+    """Each request that came from a poll, with each of its rates; one without rates appears once.
+
+    A poll has only a few rates, so a plain outer join does, and each table is read once.
+    """
     requests, responses = stored_history(store)
-    both_ids = F.array(F.col("request_id") - 1, F.col("request_id"))
-    origins = store.read(INGESTED_POLLS).select("poll_id", F.explode(both_ids).alias("request_id"))
-    return origins.join(with_rates(requests, responses), "request_id").select(
+    parents = requests.withColumnsRenamed({"id": "request_id", "timestamp": "request_time"})
+    polled = poll_origins(store.read(INGESTED_POLLS)).join(parents, "request_id")
+    return polled.join(responses.withColumnRenamed("timestamp", "rate_timestamp"), "request_id", "left").select(
         "poll_id",
         "status",
         "currency_code",

@@ -125,15 +125,18 @@ def _settle(store: Store, judged: DataFrame, accepted: DataFrame, table: Table,
     """Publish the accepted and the refused rows together.
 
     A rerun refuses every row, since the accepted ids are taken by then. Offers are therefore remembered by
-    a fingerprint, and only a row's first offer can reach the quarantine.
+    a fingerprint, and only a row's first offer can reach the quarantine. A repeat has its original's time, so only
+    the days of the refused rows are looked up.
     """
     # Hashing skips nulls, so the rows are hashed as JSON, where every value keeps its column's name.
     offer = F.to_json(F.struct(*[name for name in judged.columns if name != "reject_reason"]))
     offers = judged.withColumns({"table_name": F.lit(table.name), "fingerprint": F.xxhash64(offer)})
-    seen, is_refused = store.read(SEEN_OFFERS), F.col("reject_reason").isNotNull()
-    refused = offers.where(is_refused)
-    repeats = seen.join(broadcast_if_small(refused.select(*seen.columns)), seen.columns, "left_semi")
-    newly_refused = refused.join(repeats, seen.columns, "left_anti")
+    identity, is_refused = ["table_name", "row_id", "fingerprint"], F.col("reject_reason").isNotNull()
+    newly_refused = offers.where(is_refused)
+    if store.periods(SEEN_OFFERS):
+        seen = store.read(SEEN_OFFERS, SEEN_OFFERS.periods_of(newly_refused)).where(F.col("table_name") == table.name)
+        repeats = seen.join(broadcast_if_small(newly_refused.select(identity)), identity, "left_semi")
+        newly_refused = newly_refused.join(repeats, identity, "left_anti")
     with store.in_parallel():
         store.append(table, accepted)
         store.append(quarantine, newly_refused)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewell.functions import json
-from ratewell.operators.payloads import ANSWERED, RATES_FIELD, reports_success
+from ratewell.operators.payloads import ANSWERED, reports_success, with_members
 
 
 def payload_schema_drift(polls: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def payload_schema_drift(polls: DataFrame) -> DataFrame:
     initial = f"left({json.member('members', 'name')}, 1)"
     fields = f"transform(array_distinct(map_keys(members)), name -> struct(name AS name, {initial} AS initial))"
     return (
-        _count_shapes(polls.withColumn("members", F.expr(json.members("body"))), fields=fields)
+        _count_shapes(with_members(polls), fields=fields)
         .select("*", F.inline_outer("fields"))
         .dropna(subset="name")
         .groupBy(F.expr(json.text_of("name")).alias("field_name"), F.expr(json.kind("initial")).alias("json_type"))
@@ -26,13 +26,8 @@ def payload_schema_drift(polls: DataFrame) -> DataFrame:
 
 def payload_currency_catalog(polls: DataFrame, currencies: DataFrame) -> DataFrame:
     """Every code that successful payloads offered or that the catalogue lists, and how they compare."""
-    offered = f"CASE WHEN {reports_success('members')} THEN {json.member('members', json.key(RATES_FIELD))} END"
-    offers = (
-        polls.where(ANSWERED)
-        .withColumn("members", F.expr(json.members("body")))
-        .withColumn("offered", F.expr(offered))
-        .withColumn("offers", F.expr(json.nested_members("offered")))
-    )
+    if_successful = F.expr(f"CASE WHEN {reports_success('members')} THEN offers END")
+    offers = with_members(polls.where(ANSWERED)).withColumn("offers", if_successful)
     # Looking up a code's last value is costly, so only codes with any odd value are looked up.
     suspects = f"map_keys(map_filter(offers, (code, token) -> NOT {json.is_number('token')}))"
     shapes = _count_shapes(

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewell.functions import json
+from ratewell.functions.large_json import reread_members
 from ratewell.functions.numbers import storable_rate
+from ratewell.operators.sequence import numbered
 from ratewell.settings import ERROR, MAX_CODE_LENGTH, PENDING, REQUEST_TYPE, SUCCESS, TARGETS
+from ratewell.sources.scratch import checkpoint
 
 # The provider's payload fields.
 RESULT_FIELD = "result"
@@ -56,6 +59,26 @@ def reports_success(members: str) -> str:
     return f"{json.member(members, json.key(RESULT_FIELD))} <=> {json.key('success')}"
 
 
+def with_members(polls: DataFrame, wanted: str = "true") -> DataFrame:
+    """Where the SQL condition ``wanted`` holds, take the body apart, whatever its size.
+
+    Adds ``is_json``, the ``members`` of an object, ``offered``, the token of its rates, and their members, ``offers``.
+    """
+    rejected = f"CASE WHEN ({wanted}) AND isnull(members) THEN {json.marked('body')} END"
+    steps = {
+        "members": F.expr(f"CASE WHEN {wanted} THEN {json.members('body')} END"),
+        "reread": reread_members(F.expr(rejected), json.string_token(RATES_FIELD)),
+        "is_json": F.expr(f"isnotnull(members) OR coalesce(reread.is_json, {json.is_json('body')})"),
+    }
+    for name, column in steps.items():
+        polls = polls.withColumn(name, column)
+    return (
+        polls.withColumn("members", F.coalesce("members", "reread.members"))
+        .withColumn("offered", F.expr(json.member("members", json.key(RATES_FIELD))))
+        .withColumn("offers", F.expr(f"coalesce(reread.nested, {json.nested_members('offered')})"))
+    )
+
+
 def decode_polls(polls: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """One row per distinct poll, without its body.
 
@@ -105,10 +128,15 @@ def missing_currencies(decoded: DataFrame) -> DataFrame:
     return decoded.select("poll_id", F.explode("missing").alias("currency_code"))
 
 
-def request_log(decoded: DataFrame, serial: str = "poll_id", after_id: int = 0) -> DataFrame:
-    """Two audit rows per admitted fetch: pending when it began, and its outcome when it ended.
+def numbered_polls(decoded: DataFrame) -> DataFrame:
+    """The admitted polls with ``serial``, their rank by ``poll_id``. Ids made from it fit whatever that id is."""
+    return numbered(checkpoint(decoded.where("admitted")), "poll_id")
 
-    The poll whose ``serial`` column is n takes the n-th pair of ids after ``after_id``.
+
+def request_log(polls: DataFrame, after_id: int = 0) -> DataFrame:
+    """Two audit rows for each of the :func:`numbered_polls`: pending when it began, and its outcome when it ended.
+
+    The poll whose ``serial`` is n takes the n-th pair of ids after ``after_id``.
     """
 
     def audit_row(status: Column, row_id: Column, time: str, message: Column) -> Column:
@@ -120,45 +148,43 @@ def request_log(decoded: DataFrame, serial: str = "poll_id", after_id: int = 0)
             message.alias("error_message"),
         )
 
-    outcome = outcome_id(serial, after_id)
+    outcome = outcome_id(after_id)
     rows = F.array(
         audit_row(F.lit(PENDING), outcome - 1, "requested_at", F.lit(None)),
         audit_row(
             F.when(_succeeded(), SUCCESS).otherwise(ERROR), outcome, "completed_at", F.col("error_message")
         ),
     )
-    return decoded.where("admitted").select("poll_id", F.inline(rows))
+    return polls.select("poll_id", F.inline(rows))
 
 
-def outcome_id(serial: str, after_id: int) -> Column:
+def outcome_id(after_id: int) -> Column:
     """The id that :func:`request_log` gives to a poll's outcome; its pending row has the id before."""
-    return F.col(serial) * 2 + after_id
+    return F.col("serial") * 2 + after_id
 
 
-def rate_rows(
-    decoded: DataFrame, *extra: str, width: int = len(TARGETS), serial: str = "poll_id", after_id: int = 0
-) -> DataFrame:
-    """The 8-place rates of each admitted, successful fetch, followed by the poll's ``extra`` columns.
+def rounded_rates(decoded: DataFrame) -> DataFrame:
+    """Each admitted, successful fetch with the ``pos``, ``currency_code``, ``rate`` and ``timestamp`` of each rate.
 
-    A rate that the store cannot hold is null and marks all rows of its poll as ``batch_refused``. The poll
-    whose ``serial`` column is n takes its ids from the n-th block of ``width`` ids after ``after_id``.
+    Rates have 8 places. One that the store cannot hold is null and marks all rows of its poll as ``batch_refused``.
     """
     return (
         decoded.where(F.col("admitted") & _succeeded())
         .withColumn("batch_refused", _has_unstorable_rate())
         .select("*", F.inline("rates"))
-        .select(
-            "poll_id",
-            "currency_code",
-            ((F.col(serial) - 1) * width + F.col("pos") + after_id).alias("id"),
-            storable_rate(F.col("rate")).alias("rate"),
-            F.col("completed_at").alias("timestamp"),
-            "batch_refused",
-            *extra,
-        )
+        .withColumns({"rate": storable_rate(F.col("rate")), "timestamp": F.col("completed_at")})
     )
 
 
+def rate_rows(polls: DataFrame, *extra: str, width: int = len(TARGETS), after_id: int = 0) -> DataFrame:
+    """The :func:`rounded_rates` of the :func:`numbered_polls`, with ids and the poll's ``extra`` columns.
+
+    The poll whose ``serial`` is n takes its ids from the n-th block of ``width`` ids after ``after_id``.
+    """
+    row_id = ((F.col("serial") - 1) * width + F.col("pos") + after_id).alias("id")
+    return rounded_rates(polls).select("poll_id", "currency_code", row_id, "rate", "timestamp", "batch_refused", *extra)
+
+
 def refused_rates(decoded: DataFrame, *extra: str) -> DataFrame:
     """The rows of :func:`extract_rates` whose batch the store refuses, each with a ``reject_reason``."""
     reason = F.when(storable_rate(F.col("rate")).isNull(), "rate_out_of_range").otherwise("batch_rejected")
@@ -192,12 +218,10 @@ def _read_targets(polls: DataFrame, targets: Sequence[str]) -> DataFrame:
     all_plain = rf"array_join({usual_texts}, ',', '') RLIKE r'\A{_FINITE}(?:,{_FINITE}){{{len(targets) - 1}}}\z'"
     written = "array({})".format(", ".join(json.member("offers", json.key(code)) for code in targets))
     unconvertible = "zip_with(written, numbers, (token, number) -> isnotnull(token) AND isnull(number))"
+    polls = polls.withColumn("usual", F.expr(f"CASE WHEN {ANSWERED} THEN {usual} END"))
+    polls = polls.withColumn("complete", F.expr(f"(usual.{RESULT_FIELD} = 'success' AND {all_plain}) IS TRUE"))
+    polls = with_members(polls, f"{ANSWERED} AND NOT complete")
     steps = {
-        "usual": f"CASE WHEN {ANSWERED} THEN {usual} END",
-        "complete": f"(usual.{RESULT_FIELD} = 'success' AND {all_plain}) IS TRUE",
-        "members": f"CASE WHEN {ANSWERED} AND NOT complete THEN {json.members('body')} END",
-        "offered": json.member("members", json.key(RATES_FIELD)),
-        "offers": json.nested_members("offered"),
         "written": written,
         "numbers": f"""if(complete, CAST({usual_texts} AS array<double>),
             transform(written, token -> {_to_rate("token")}))""",
@@ -235,7 +259,7 @@ def _payload_error(target_count: int) -> Column:
     return _first_match(
         {
             "complete": "NULL",
-            "isnull(members)": f"if({json.is_json('body')}, {_fill(NOT_AN_OBJECT)}, {_fill(NOT_JSON)})",
+            "isnull(members)": f"if(is_json, {_fill(NOT_AN_OBJECT)}, {_fill(NOT_JSON)})",
             "isnull(checked)": _fill(PROVIDER_ERROR, f"coalesce({cause}, '{ABSENT_ERROR_TYPE}')"),
             f"checked < {target_count}": _fill(INVALID_RATE),
             "isnull(array_max(numbers))": _fill(NO_TARGETS),

@@ -202,9 +202,9 @@ class SlicedSequence:
         return [self.within_slice(backward).rangeBetween(Window.unboundedPreceding, 0), passed, rest_of_tie]
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """Add ``serial``, which counts all rows from 1 in the given order."""
-    return SlicedSequence.of(rows, order).with_running(serial=running_sum(F.lit(1)))
+def numbered(rows: DataFrame, *order: str, like: DataFrame | None = None) -> DataFrame:
+    """Add ``serial``, which counts all rows from 1 in the given order. See :meth:`SlicedSequence.of` for ``like``."""
+    return SlicedSequence.of(rows, order, like=like).with_running(serial=running_sum(F.lit(1)))
 
 
 def _directed(columns: Iterable[str], backward: bool) -> list[Column | str]:

@@ -7,7 +7,7 @@ from ratewell.operators import payload_profile, payloads
 from ratewell.plans.common import TARGETS_CTE, storable_sql
 from ratewell.sources.captures import decode_captures
 from ratewell.sources.rate_store import open_for_writing
-from ratewell.sources.scratch import scratch_folder
+from ratewell.sources.scratch import checkpoint, scratch_folder
 from ratewell.sources.tables import read_for_parsing, read_table
 
 
@@ -92,7 +92,7 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed capture lines as typed polls; broken lines are flagged and kept in quarantine."""
-    captures = decode_captures(read_for_parsing(spark, data_dir, "landed_lines"))
+    captures = checkpoint(decode_captures(read_for_parsing(spark, data_dir, "landed_lines")))
     store = open_for_writing(spark, scratch_folder(spark, "store"))
     quarantine_lines(store, captures)
     store.publish()
@@ -103,7 +103,7 @@ READ_POLLS_SQL = rf"""
 WITH lines AS (SELECT *, {_object_sql("line")} AS document FROM landed_lines WHERE trim(line, ' ') <> ''),
 members AS (
     SELECT *, if(kind IN ('BIGINT', 'UBIGINT'), try_cast(text AS BIGINT), NULL) AS number,
-           if(regexp_full_match(text, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?'),
+           if(regexp_full_match(text, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?'),
               try_cast(text AS TIMESTAMP), NULL) AS moment
     FROM ({_members_sql("lines", "file_id, line_no", "document")}) WHERE kind <> 'NULL'
 ),
@@ -173,25 +173,28 @@ WHERE coalesce(kind, 'OBJECT') IN ('OBJECT', 'ARRAY', 'VARCHAR') AND NOT EXISTS
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending row and the outcome row of each admitted fetch."""
-    return payloads.request_log(_decoded(spark, data_dir))
+    return payloads.request_log(payloads.numbered_polls(_decoded(spark, data_dir)))
 
 
+_SERIALS_SQL = "(SELECT poll_id, row_number() OVER (ORDER BY poll_id) AS serial FROM verdicts WHERE admitted)"
+
 REQUEST_LOG_SQL = f"""
 WITH {DECODED_CTE}
-SELECT poll_id, status, 2 * (poll_id - 1) + step AS id, timestamp, 'currency_rates' AS request_type,
+SELECT poll_id, status, 2 * (serial - 1) + step AS id, timestamp, 'currency_rates' AS request_type,
        error_message
-FROM audit_rows
+FROM audit_rows JOIN {_SERIALS_SQL} USING (poll_id)
 """
 
 
 def rate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8-place rates of each admitted, successful fetch, marking batches that the store would refuse."""
-    return payloads.rate_rows(_decoded(spark, data_dir))
+    return payloads.rate_rows(payloads.numbered_polls(_decoded(spark, data_dir)))
 
 
 RATE_ROWS_SQL = f"""
 WITH {DECODED_CTE}
-SELECT poll_id, currency_code, 6 * (poll_id - 1) + pos AS id, rate, timestamp, batch_refused FROM rounded
+SELECT poll_id, currency_code, 6 * (serial - 1) + pos AS id, rate, timestamp, batch_refused
+FROM rounded JOIN {_SERIALS_SQL} USING (poll_id)
 """
 
 

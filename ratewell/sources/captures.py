@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewell.functions import json
+from ratewell.functions.large_json import reduced_object
 from ratewell.sources.text import number_lines, with_origin
 
 # Times are read as text, because Spark's own parser would also accept zones and bare dates.
@@ -21,7 +22,7 @@ _WRITTEN_TYPES = {
 POLL_COLUMNS = tuple(_WRITTEN_TYPES)
 _TIMES = ("requested_at", "completed_at")
 _NOT_BLANK = "trim(line) != ''"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?\z"
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,19 +31,18 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def captures_of_files(text: DataFrame) -> DataFrame:
-    """:func:`decode_captures` for lines that are not numbered yet. Only invalid ones keep their raw ``line``.
+    """:func:`decode_captures` for lines that are not numbered yet.
 
     Decoding comes before the checkpoint that numbering takes, so reading the result again parses nothing.
     """
-    decoded = _decode(text).withColumn("line", F.when(~F.col("valid"), F.col("line")))
-    return number_lines(decoded).where(f"valid OR {_NOT_BLANK}")
+    return number_lines(_decode(text)).where(f"valid OR {_NOT_BLANK}")
 
 
 def decode_captures(lines: DataFrame) -> DataFrame:
     """Add ``valid`` and the columns of a poll to each ``line`` that is not blank.
 
     A line is valid if it is one JSON object whose fields have the declared types and that has a poll id and
-    both times. The poll's columns are null otherwise.
+    both times. The poll's columns are null otherwise, and only then is the raw ``line`` kept.
     """
     return _decode(lines.where(_NOT_BLANK))
 
@@ -53,7 +53,8 @@ def valid_polls(captures: DataFrame) -> DataFrame:
 
 def invalid_lines(captures: DataFrame) -> DataFrame:
     """The captures that are not valid, with ``not_json`` or ``not_a_poll`` as their ``reject_reason``."""
-    reason = F.when(F.expr(json.is_json("line")), "not_a_poll").otherwise("not_json")
+    is_json = F.expr(json.is_json("line")) | reduced_object(F.col("line"), {}).isNotNull()
+    reason = F.when(is_json, "not_a_poll").otherwise("not_json")
     return captures.where(~F.col("valid")).withColumn("reject_reason", reason)
 
 
@@ -66,9 +67,12 @@ def _decode(lines: DataFrame) -> DataFrame:
     return (
         # Filters cannot be pushed through a generator, so each line is parsed once whatever follows.
         lines.withColumn("capture", F.expr(f"explode(array({json.parse_object('line', fields)}))"))
+        .withColumn("reduced", reduced_object(F.when(capture.isNull(), F.col("line")), _WRITTEN_TYPES))
+        .withColumn("capture", F.expr(f"coalesce(capture, {json.parse_object('reduced', fields)})"))
         .withColumn("capture", typed)
         .withColumn("capture", F.when(valid, capture))
         .select(*lines.columns, capture.isNotNull().alias("valid"), *[f"capture.{name}" for name in POLL_COLUMNS])
+        .withColumn("line", F.when(~F.col("valid"), F.col("line")))
     )
 
 

@@ -37,7 +37,11 @@ class Folder:
             stream.close()
 
     def write_new(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
+        """Make a file appear whole or not at all; raise ``FileExistsError`` if the name is taken.
+
+        Looking and renaming are two steps. HDFS refuses to rename onto a file, but on local disks and object
+        stores two simultaneous calls can both succeed.
+        """
         target, draft = (self._make_path(self._path, each) for each in (name, f"_draft-{uuid4().hex}"))
         stream = self._fs.create(draft, False)
         try:

@@ -8,7 +8,8 @@ from ratewell.sources.store import Store, Table
 BY_DAY = "to_date(timestamp)"
 
 REQUESTS = Table("requests", schemas.REQUESTS, BY_DAY, sort_by=("id",), id_column="id")
-RESPONSES = Table("responses", schemas.RESPONSES, BY_DAY, sort_by=("currency_code", "id"), id_column="id")
+# In this order, a lookup of a request's rates skips nearly all row groups and pages.
+RESPONSES = Table("responses", schemas.RESPONSES, BY_DAY, sort_by=("request_id", "id"), id_column="id")
 
 # Ledgers of what has been loaded, by which repeats and reruns are recognised.
 INGESTED_POLLS = Table(
@@ -17,10 +18,20 @@ INGESTED_POLLS = Table(
     "trunc(to_date(requested_at), 'month')",
     sort_by=("poll_id",),
 )
-SEEN_OFFERS = Table("seen_offers", "table_name string, row_id bigint, fingerprint bigint")
+SEEN_OFFERS = Table(
+    "seen_offers",
+    "table_name string, row_id bigint, fingerprint bigint, timestamp timestamp_ntz",
+    BY_DAY,
+    sort_by=("table_name", "row_id"),
+)
 
 # Quarantine: what the store refused, and why.
-REFUSED_LINES = Table("refused_lines", "file_id string, line_no bigint, line string, reject_reason string")
+REFUSED_LINES = Table(
+    "refused_lines",
+    "file_id string, line_no bigint, line string, reject_reason string",
+    "pmod(xxhash64(file_id), 64)",
+    sort_by=("file_id", "line_no"),
+)
 REFUSED_SNAPSHOTS = Table(
     "refused_snapshots",
     "poll_id bigint, request_id bigint, currency_code string, rate double, reject_reason string",
@@ -43,6 +54,10 @@ def stored_history(store: Store) -> tuple[DataFrame, DataFrame]:
 
 
 def register_views(store: Store) -> None:
-    """Make this version of the store's tables available to ``spark.sql`` under their names."""
+    """Make this version of the store's tables available to ``spark.sql`` under their names.
+
+    Tables that are filed by day get a further column ``day``; a query that filters on it reads only those days.
+    """
     for table in TABLES:
-        store.read(table).createOrReplaceTempView(table.name)
+        rows = store.read_with_period(table, "day") if table.period == BY_DAY else store.read(table)
+        rows.createOrReplaceTempView(table.name)

@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,5 +38,5 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratewell-"))
+    context.setCheckpointDir(Folder(spark, Path(tempfile.gettempdir()).as_uri()).make_temporary("ratewell"))
     return context.getCheckpointDir()

@@ -14,7 +14,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from ratewell.session import run_together, session_options
 from ratewell.sources.files import Folder
 
-Period = date | None
+Period = date | int | None
 _UNDATED = "undated"
 
 
@@ -36,6 +36,7 @@ class Table:
     name: str
     schema: str
     # SQL for the date under which a row is filed, so that a day or month can be read or rewritten alone.
+    # A table without a useful date may give one of a fixed number of hash buckets instead.
     period: str | None = None
     # The row order within files, which lets readers skip row groups.
     sort_by: tuple[str, ...] = ()
@@ -68,8 +69,9 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 class Store:
     """The tables under ``path`` as of the newest version at the time of opening.
 
-    The object sees its own writes at once; others see them after :meth:`publish`. If two writers start from
-    the same version, the second to publish fails and has to run again.
+    The object sees its own writes at once; others see them after :meth:`publish`. A store is meant to have one
+    writer at a time. If two start from the same version, the second to publish fails and has to run again; but only
+    HDFS makes that certain if both publish at the same moment.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -92,6 +94,10 @@ class Store:
             self._folders.setdefault(table.name, [])
         return self
 
+    def holds(self, table: Table) -> bool:
+        """Whether the store has a table of this name and schema."""
+        return self._schemas.get(table.name) == table.schema
+
     def periods(self, table: Table) -> set[Period]:
         """The periods that hold rows."""
         return {_period_of(folder) for folder in self._folders_of(table)}
@@ -110,6 +116,14 @@ class Store:
         """The table, or some of its periods; the folders of other periods are not even listed."""
         return self._load(table, self.paths(table, periods))
 
+    def read_with_period(self, table: Table, column: str) -> DataFrame:
+        """A table that is filed by date, with that date as ``column``. Spark prunes files by filters on it."""
+        # The folders of one period lie below several writes, which Spark would take for different tables.
+        options = {**table.options, "basePath": f"{self.path}/{table.name}", "ignoreInvalidPartitionPaths": "true"}
+        paths = self.paths(table)
+        partitioned = replace(table, schema=f"{table.schema}, period string", options=options if paths else {})
+        return self._load(partitioned, paths).selectExpr("* EXCEPT (period)", f"try_cast(period AS date) AS `{column}`")
+
     def read_unpublished(self, table: Table) -> DataFrame:
         """The rows written to the table since the store was opened or last published."""
         prefix = f"{self.path}/{table.name}/{self.version + 1:010d}-"
@@ -263,4 +277,6 @@ def _version_file(version: int) -> str:
 
 def _period_of(folder: str) -> Period:
     text = folder.partition("/period=")[2]
-    return None if text in ("", _UNDATED) else date.fromisoformat(text)
+    if text in ("", _UNDATED):
+        return None
+    return int(text) if text.isdigit() else date.fromisoformat(text)

@@ -43,7 +43,7 @@ def start_latest_rates(
 
     def step(store: Store, batch: DataFrame) -> None:
         stored = store.read(LATEST_RATES)
-        arrived = payloads.rate_rows(payloads.decode_polls(spread(batch), targets)).where(~F.col("batch_refused"))
+        arrived = payloads.rounded_rates(payloads.decode_polls(spread(batch), targets)).where("NOT batch_refused")
         newest = (
             stored.unionByName(arrived.select(*stored.columns))
             .groupBy("currency_code")

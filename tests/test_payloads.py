@@ -7,9 +7,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from ratewell.operators import payloads
+from ratewell.functions import large_json
+from ratewell.jobs.ingest import ingest
+from ratewell.operators import payload_profile, payloads
 from ratewell.settings import TARGETS
-from tests.support import assert_same_rows, poll, rates_body, rows_of, table
+from ratewell.sources.captures import decode_captures, invalid_lines
+from ratewell.sources.rate_store import RESPONSES
+from tests.support import assert_same_rows, at, capture_line, poll, rates_body, rows_of, table
 
 OUTCOMES = [
     ({"failure_kind": "no_api_key"}, "API key is not configured"),
@@ -25,6 +29,11 @@ OUTCOMES = [
     ({"http_status": 204, "http_reason": "No Content"}, "HTTP 204: No Content"),
     ({"http_status": None, "http_reason": None}, "HTTP : "),
     ({"body": rates_body(EUR=1) + "!"}, "Request error: invalid JSON"),
+    *[({"body": rates_body(EUR=1, GBP=7).replace("7", bare)}, payloads.NOT_JSON) for bare in ("+INF", "+Infinity")],
+    ({"body": rates_body(**dict.fromkeys(TARGETS, 1), CHF=7).replace("7", "-INF")}, "Request error: invalid JSON"),
+    ({"body": rates_body(INF=1, EUR="+INF")}, None),
+    ({"body": "[" * 5000 + "]" * 5000}, "Unexpected error: payload is not an object"),
+    ({"body": "[" * 5000 + "]" * 4999}, "Request error: invalid JSON"),
     ({"body": "[1]"}, "Unexpected error: payload is not an object"),
     ({"body": '{"result":"error","error-type":"quota"}'}, "API Error: quota"),
     ({"body": '{"result":"error","error-type":null}'}, "API Error: None"),
@@ -52,8 +61,8 @@ def test_missing_targets_are_reported_up_to_the_first_bad_one(spark):
 
 def test_rates_round_half_away_from_zero_and_fail_as_a_batch(spark):
     bodies = [rates_body(EUR=0.876543215, GBP=-0.123456785, JPY=4e-9), rates_body(EUR=1, GBP=99999999.999999996)]
-    rows = payloads.rate_rows(decoded(spark, bodies)).orderBy("id").select("rate", "batch_refused")
-    assert rows_of(rows) == [
+    rows = payloads.rate_rows(payloads.numbered_polls(decoded(spark, bodies))).orderBy("id")
+    assert rows_of(rows.select("rate", "batch_refused")) == [
         (Decimal("0.87654322"), False),
         (Decimal("-0.12345679"), False),
         (0, False),
@@ -67,6 +76,55 @@ def test_a_long_string_that_was_cut_off_is_read_in_one_pass(spark):
     assert rows_of(verdicts) == [(1, False, "Request error: invalid JSON")]
 
 
+# Members that are valid JSON but beyond a limit of the JVM's parser, with their types.
+OVERSIZED = [
+    ("long", "9" * 5000, "number"),
+    ("k" * 60_000, "null", "null"),
+    ("deep", "[" * 5000 + "]" * 5000, "array"),
+    ("text", '"' + "x" * 21_000_000 + '"', "string"),
+]
+
+
+@pytest.mark.parametrize(("name", "value", "kind"), OVERSIZED, ids=["number", "key", "nesting", "string"])
+def test_oversized_members_cost_no_rates(spark, path, name, value, kind):
+    member = f'"{name}": {value}'
+    body = f'{{{member}, "result": "success", "conversion_rates": {{"EUR": 1, {member}, "EUR": " 0.5"}}}}'
+    polls = table(spark, "polls", [poll(1, body=body)])
+    assert rows_of(payloads.extract_rates(payloads.decode_polls(polls))) == [(1, "EUR", 1, 0.5)]
+    assert rows_of(ingest(polls, path).read(RESPONSES).select("rate")) == [(Decimal("0.5"),)]
+    fields = {row[:2] for row in rows_of(payload_profile.payload_schema_drift(polls))}
+    assert fields == {(name, kind), ("result", "string"), ("conversion_rates", "object")}
+    codes = payload_profile.payload_currency_catalog(polls, table(spark, "currencies", []))
+    assert {row[:3] for row in rows_of(codes)} == {("EUR", 1, 1), (name, 1, kind != "number")}
+
+    lines = [f"{{{member}, {capture_line(1, body=body)[1:]}", f"{{{member}}}", f"{{{member}"]
+    captures = decode_captures(table(spark, "landed_lines", [(1, *each) for each in enumerate(lines)]))
+    assert [row[4:] == poll(1, body=body) for row in rows_of(captures.where("valid"))] == [True]
+    assert rows_of(invalid_lines(captures)["line_no", "reject_reason"]) == [(1, "not_a_poll"), (2, "not_json")]
+
+
+def test_ordinary_bodies_are_read_in_the_jvm_alone(spark, monkeypatch):
+    monkeypatch.setattr(large_json, "split_members", lambda text: 1 / 0)
+    bodies = [rates_body(EUR=1, note="x" * 5000), rates_body(EUR=None, note="x" * 5000), "cut off"]
+    assert [ok for _, ok, _ in sorted(rows_of(payloads.classify_polls(decoded(spark, bodies))))] == [True, False, False]
+    with pytest.raises(Exception, match="division by zero"):
+        decoded(spark, ["[" * 5000]).collect()
+
+
+def test_ids_fit_at_both_ends_of_the_poll_ids(spark):
+    extremes = [-(2**63), 1_704_067_200_000_000_000, 2**62, 2**63 - 1]
+    polls = payloads.numbered_polls(payloads.decode_polls(table(spark, "polls", map(poll, extremes))))
+    assert sorted(rows_of(payloads.request_log(polls)["id", "poll_id"])) == list(enumerate(sorted(extremes * 2), 1))
+    rate_ids = [1, 2, 7, 8, 13, 14, 19, 20]
+    assert sorted(rows_of(payloads.rate_rows(polls)["id", "poll_id"])) == list(zip(rate_ids, sorted(extremes * 2)))
+
+
+def test_capture_times_need_no_seconds_but_a_time_of_day(spark):
+    times = ["2024-01-01T10:00", "2024-01-01", "2024-01-01T10:00Z"]
+    lines = table(spark, "landed_lines", [(1, n, capture_line(1, requested_at=time)) for n, time in enumerate(times)])
+    assert rows_of(decode_captures(lines).select("requested_at")) == [(at(hours=10),), (None,), (None,)]
+
+
 def test_targets_are_a_parameter(spark):
     rates = payloads.extract_rates(decoded(spark, [rates_body(EUR=None, CNY=7, CHF=True)], ["CHF", "CNY"]))
     assert rows_of(rates) == [(1, "CHF", 1, 1.0), (1, "CNY", 2, 7.0)]
@@ -134,3 +192,16 @@ def test_decoding_agrees_with_python(spark, batch):
         else:
             assert message is None, body
             assert_same_rows([(each["currency_code"], each["rate"]) for each in rates], expected.items())
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@given(bodies() | VALUES.map(json.dumps))
+def test_the_second_reading_agrees_with_python(body):
+    is_json, members = large_json.split_members(body)
+    try:
+        expected = json.loads(body)
+    except ValueError:
+        assert (is_json, members) == (False, None)
+    else:
+        found = members and {name: json.loads(text) for name, text in members.items()}
+        assert is_json and repr(found) == repr(expected if isinstance(expected, dict) else None)
