@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratewell.functions.times import instant, now
 from ratewell.jobs.loading import stored_rows, without_stored_ids
+from ratewell.operators.lookup import having_ids
 from ratewell.sources.files import Folder
 from ratewell.sources.rate_store import REQUESTS, RESPONSES, TABLES, open_for_writing, stored_history
 from ratewell.sources.scratch import broadcast_if_small, checkpoint
@@ -24,10 +25,10 @@ def cascade_delete(request_ids: DataFrame, store_path: str) -> Store:
     """Remove the requests named in the column ``request_id``, with their rates of whatever day."""
     store = Store(request_ids.sparkSession, store_path)
     requests, responses = stored_history(store)
-    listed = request_ids.selectExpr("request_id AS id").distinct()
-    doomed = checkpoint(requests.select("id", "timestamp").join(listed, "id", "left_semi"))
+    listed = checkpoint(request_ids.selectExpr("bigint(request_id)").distinct())
+    doomed = checkpoint(having_ids(requests.select("id", "timestamp"), "id", listed))
     parents = broadcast_if_small(doomed.selectExpr("id AS request_id"))
-    rate_days = RESPONSES.periods_of(responses.join(parents, "request_id", "left_semi"))
+    rate_days = RESPONSES.periods_of(having_ids(responses, "request_id", doomed.select("id")))
     with store.in_parallel():
         _remove(store, RESPONSES, parents, rate_days)
         _remove(store, REQUESTS, parents.toDF("id"), REQUESTS.periods_of(doomed))
@@ -101,9 +102,9 @@ def compact_rates(spark: SparkSession, store_path: str) -> Store:
 
 
 def merge_small_writes(spark: SparkSession, store_path: str, tables: Iterable[Table] = TABLES) -> Store:
-    """Rewrite each period that is spread over several appends as one. No row changes."""
+    """Rewrite each period that is spread over several appends as one, in those ``tables`` that the store has."""
     store = Store(spark, store_path)
-    for table in tables:
+    for table in filter(store.holds, tables):
         scattered = store.scattered_periods(table)
         if scattered:
             store.replace(table, store.read(table, scattered), scattered)

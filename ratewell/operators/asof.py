@@ -26,7 +26,8 @@ def with_quotes_as_of(
     sides and not with their product, and any number of rows may share a time.
     """
     times = rows.selectExpr(f"`{time}` AS timestamp", "true AS asked", "0L AS id").dropna()
-    known = quotes(requests, responses.where(F.col("currency_code").isin(*codes)))
+    responses = responses.where(F.col("currency_code").isin(*codes))
+    known = quotes(requests, responses)
     timeline = SlicedSequence.of(
         known.withColumn("asked", F.lit(False)).unionByName(times.distinct(), allowMissingColumns=True),
         order=["timestamp", "asked", "id"],

@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from ratewell.functions.numbers import percent_of, rate_text
 from ratewell.functions.times import instant, interval
 from ratewell.operators.history import is_error, is_success, newest_first, own_date
+from ratewell.operators.lookup import having_ids
 from ratewell.settings import HISTORY_LENGTH, PENDING
+from ratewell.sources.scratch import checkpoint
 
 # The look-back periods of the activity report, by label.
 ACTIVITY_PERIODS = {"Last 24 hours": timedelta(hours=24), "Last 7 days": timedelta(days=7)}
 
+_REQUEST_NAMES = {"id": "request_id", "timestamp": "request_time"}
+_RATE_NAMES = {"id": "response_id", "timestamp": "rate_timestamp"}
+
 
 def with_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """All columns of each request and each of its responses; a request without any appears once.
@@ -27,9 +32,12 @@ def with_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
     Spark can split a request with very many rates over several tasks in an inner join, but not in an outer
     one. So the requests without rates are added separately.
     """
-    parents, rates = _join_sides(requests, responses)
-    childless = parents.join(rates.select("request_id").distinct(), "request_id", "left_anti")
-    return parents.join(rates, "request_id").unionByName(childless, allowMissingColumns=True)
+    # Both joins share one shuffle of the requests if neither has a filter or a renaming that the other lacks.
+    parents, rates = requests.where("id IS NOT NULL"), responses.withColumnsRenamed(_RATE_NAMES)
+    is_parent = F.col("id") == F.col("request_id")
+    childless = parents.join(rates.select("request_id").distinct(), is_parent, "left_anti")
+    rows = parents.join(rates, is_parent).drop("request_id").unionByName(childless, allowMissingColumns=True)
+    return rows.withColumnsRenamed(_REQUEST_NAMES)
 
 
 def request_rate_history(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:
@@ -79,9 +87,8 @@ def recent_request_history(
     requests: DataFrame, responses: DataFrame, limit: int = HISTORY_LENGTH
 ) -> DataFrame:
     """The newest audit rows with their errors and rates."""
-    newest = newest_requests(requests, limit)
-    # A semi join can broadcast the few ids, whereas an outer join alone would shuffle every rate.
-    their_rates = responses.join(newest.selectExpr("id AS request_id"), "request_id", "left_semi")
+    newest = checkpoint(newest_requests(requests, limit))
+    their_rates = having_ids(responses, "request_id", newest.select("id"))
     by_request = _by_request(newest, their_rates, "request_type", "status", "error_message")
     return _by_recency(by_request.agg(*_rate_listing()))
 
@@ -143,19 +150,12 @@ def recent_activity(
     )
 
 
-def _join_sides(requests: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        requests.withColumnsRenamed({"id": "request_id", "timestamp": "request_time"}),
-        responses.withColumnsRenamed({"id": "response_id", "timestamp": "rate_timestamp"}),
-    )
-
-
 def _by_request(requests: DataFrame, responses: DataFrame, *columns: str) -> GroupedData:
     """Each request's responses as a group.
 
     Joining first keeps rates without a request out of every list, and a merge join leaves the rows grouped.
     """
-    parents, rates = _join_sides(requests, responses)
+    parents, rates = requests.withColumnsRenamed(_REQUEST_NAMES), responses.withColumnsRenamed(_RATE_NAMES)
     return parents.join(rates.hint("merge"), "request_id", "left").groupBy("request_id", "request_time", *columns)
 
 

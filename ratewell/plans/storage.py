@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewell.jobs import derived, loading, maintenance
+from ratewell.functions.times import DAY
+from ratewell.jobs import derived, loading, lookups, maintenance
 from ratewell.operators.history import good_rates
 from ratewell.operators.integrity import flag_matches
 from ratewell.plans.common import (
@@ -21,7 +22,7 @@ from ratewell.sources.scratch import scratch_folder
 from ratewell.sources.store import Store
 from ratewell.sources.tables import read_history, read_staged, read_table
 
-_APPENDS_CTE = f"""all_requests AS (
+APPENDS_CTE = f"""all_requests AS (
     SELECT *, false AS appended FROM requests
     UNION ALL
     SELECT * EXCLUDE (row_id), true FROM staged_requests
@@ -78,7 +79,7 @@ def append_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_matches(Store(spark, path).read(REQUESTS), accepted.select("id"), "appended")
 
 
-APPEND_REQUESTS_SQL = f"WITH {_APPENDS_CTE} FROM all_requests"
+APPEND_REQUESTS_SQL = f"WITH {APPENDS_CTE} FROM all_requests"
 
 
 def append_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def append_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_matches(Store(spark, path).read(RESPONSES), accepted.select("id"), "appended")
 
 
-APPEND_RATES_SQL = f"WITH {_APPENDS_CTE} FROM all_rates"
+APPEND_RATES_SQL = f"WITH {APPENDS_CTE} FROM all_rates"
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +107,30 @@ FROM stored_rows WHERE NOT EXISTS (FROM deleted WHERE gone = if(table_name = 're
 """
 
 
+def lookup_time_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The stored rows of the 24 hours before the reporting time, read from their days' files alone."""
+    return lookups.rows_between(Store(spark, _filled_store(spark, data_dir)), as_of - DAY, as_of)
+
+
+LOOKUP_TIME_RANGE_SQL = f"""
+WITH {STORED_ROWS_CTE} FROM stored_rows WHERE timestamp >= {AS_OF_SQL} - INTERVAL 1 DAY AND timestamp < {AS_OF_SQL}
+"""
+
+
+def lookup_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests listed for deletion, each with its stored rates."""
+    request_ids = read_table(spark, data_dir, "request_deletes")
+    return lookups.requests_with_rates(Store(spark, _filled_store(spark, data_dir)), request_ids)
+
+
+LOOKUP_REQUEST_RATES_SQL = """
+SELECT request_id, child.id AS response_id, parent.id IS NOT NULL AS found, parent.timestamp AS request_time,
+       request_type, status, error_message, currency_code, rate, child.timestamp AS rate_timestamp
+FROM (SELECT DISTINCT request_id FROM request_deletes WHERE request_id IS NOT NULL) listed
+LEFT JOIN responses child USING (request_id) LEFT JOIN requests parent ON parent.id = listed.request_id
+"""
+
+
 def expire_old_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Kept and archived rows per table and day after expiring requests older than 90 days."""
     store_path, archive_path = _filled_store(spark, data_dir), scratch_folder(spark, "archive")
@@ -145,7 +170,7 @@ def upsert_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_LATEST_RATES_SQL = f"""
-WITH {_APPENDS_CTE}
+WITH {APPENDS_CTE}
 SELECT currency_code, id AS response_id, rate, timestamp,
        CASE WHEN bool_and(appended) OVER (PARTITION BY currency_code) THEN 'inserted'
             WHEN appended THEN 'updated' ELSE 'unchanged' END AS action
@@ -161,7 +186,7 @@ def refresh_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_DAILY_TRENDS_SQL = f"""
-WITH {_APPENDS_CTE}
+WITH {APPENDS_CTE}
 SELECT currency_code, timestamp::DATE AS date, {mean_rate_sql(20, 12)} AS avg_rate,
        min(rate) AS min_rate, max(rate) AS max_rate, count(*) AS sample_count,
        CASE WHEN bool_and(appended) THEN 'inserted' WHEN bool_or(appended) THEN 'updated'

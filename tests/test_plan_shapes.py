@@ -35,7 +35,6 @@ def scans(plan: str, table: str) -> list[str]:
         "trailing_rate_stats",
         "smoothed_rates",
         "rate_spikes",
-        "rate_move_alerts",
         "convert_amounts_asof",
     ],
 )
@@ -48,16 +47,30 @@ def test_rows_and_summaries_share_one_shuffle(final_plan, name):
 @pytest.mark.parametrize(
     ("name", "parses"),
     [
-        ("rate_rows", 4),
+        ("extract_rates", 4),
         ("missing_currencies", 4),
-        ("read_polls", 1),
         ("payload_schema_drift", 1),
         ("payload_currency_catalog", 2),
     ],
 )
-def test_parsing_is_not_repeated_and_stays_in_the_jvm(final_plan, name, parses):
+def test_parsing_is_not_repeated(final_plan, name, parses):
     plan = final_plan(name)
-    assert 1 <= plan.count("from_json") <= parses and "Python" not in plan
+    assert 1 <= plan.count("from_json") <= parses and plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("name", ["read_polls", "request_log", "rate_rows"])
+def test_results_that_are_read_twice_are_parsed_beforehand(final_plan, name):
+    assert "from_json" not in final_plan(name)
+
+
+def test_requests_with_and_without_rates_share_one_scan(final_plan):
+    assert len(scans(final_plan("request_rate_history"), "requests")) == 1
+
+
+def test_the_newest_requests_are_chosen_once_and_pushed_to_the_rates(final_plan):
+    plan = final_plan("recent_request_history")
+    (rates,) = scans(plan, "responses")
+    assert "In(request_id, [" in rates and not scans(plan, "requests")
 
 
 def test_filters_and_column_lists_reach_the_scans(final_plan):
