@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from ratewell.jobs import derived, ingest, loading, maintenance, publishing
+from ratewell.jobs import derived, ingest, loading, maintenance, publishing, sync
 from ratewell.sources.external import StoreSource
 from ratewell.sources.rate_store import (
     REFUSED_LINES,
@@ -15,6 +15,7 @@ from ratewell.sources.rate_store import (
     REFUSED_SNAPSHOTS,
     REQUESTS,
     RESPONSES,
+    SEEN_OFFERS,
     TABLES,
     stored_history,
 )
@@ -133,6 +134,56 @@ def test_offered_rates_stand_or_fall_by_batch(spark, filled):
     assert column(rows_of(loading.append_rates(staged, filled))) == [16]
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """How many files of each table the latest read of it has listed."""
+    counts, read = {}, Store.read
+
+    def counting(store, table, periods=None):
+        rows = read(store, table, periods)
+        counts[table.name] = len(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "read", counting)
+    return counts
+
+
+def test_a_repeated_offer_reads_only_its_day_of_the_ledger(spark, path, files_read):
+    staged = table(spark, "staged_requests", [(day, *request(day, at(days=day))) for day in range(9)])
+    loading.append_requests(staged, path)
+    assert_rerun_changes_nothing(spark, path, lambda: loading.append_requests(staged.where("id = 4"), path))
+    assert files_read[SEEN_OFFERS.name] == 1 and len(Store(spark, path).paths(SEEN_OFFERS)) == 9
+
+
+def test_a_repeated_file_reads_only_its_part_of_the_quarantine(spark, path, tmp_path, files_read):
+    (tmp_path / "captures").mkdir()
+    for number in range(12):
+        (tmp_path / "captures" / f"{number}.jsonl").write_text("broken on purpose")
+    ingest.ingest_folder(spark, f"{tmp_path}/captures", path)
+    assert_rerun_changes_nothing(spark, path, lambda: ingest.ingest_folder(spark, f"{tmp_path}/captures/3.jsonl", path))
+    assert files_read[REFUSED_LINES.name] == 1 < len(Store(spark, path).paths(REFUSED_LINES))
+
+
+def test_a_sync_applies_and_logs_each_change_once(spark, filled, tmp_path):
+    copy = str(tmp_path / "copy")
+    before = sync.sync_copy(spark, StoreSource(filled), copy)
+    maintenance.cascade_delete(table(spark, "request_deletes", [(30, None), (40, None)]), filled)
+    late = [request(1, at(days=-100)), request(40, None, "error")]
+    loading.load_history(spark, filled, requests=table(spark, "requests", late))
+    with stopping_at("publish"):
+        sync.sync_copy(spark, StoreSource(filled), copy)
+    after = sync.sync_copy(spark, StoreSource(filled), copy)
+    assert_rerun_changes_nothing(spark, copy, lambda: sync.sync_copy(spark, StoreSource(filled), copy))
+
+    assert stored(spark, copy, REQUESTS, RESPONSES) == stored(spark, filled, REQUESTS, RESPONSES)
+    changes = sync.rows_with_actions(after, after.version).where("action != 'unchanged'")
+    assert sorted(rows_of(changes["action", "table_name", "id"])) == [
+        *[("deleted", "requests", 30), ("deleted", "requests", 40), ("deleted", "responses", 3)],
+        *[("inserted", "requests", 1), ("inserted", "requests", 40)],
+    ]
+    assert len(set(before.current_paths()) - set(after.current_paths())) == 3
+
+
 def test_offers_without_ids_or_times_get_them_from_the_store(spark, filled):
     staged = table(spark, "staged_requests", [(7, *request(None, None)), (2, *request(None, None, "pending"))])
     accepted = sorted(rows_of(loading.append_requests(staged.drop("id", "timestamp"), filled)))
