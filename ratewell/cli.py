@@ -10,20 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewell import plans, schemas
 from ratewell.functions.times import now
-from ratewell.jobs import ingest, loading, maintenance, publishing
+from ratewell.jobs import derived, ingest, loading, lookups, maintenance, publishing, sync
 from ratewell.session import build_session
 from ratewell.settings import POLL_INTERVAL, TARGETS
 from ratewell.sources.captures import read_captures, valid_polls
 from ratewell.sources.external import Source, scan, source_from
-from ratewell.sources.rate_store import register_views
+from ratewell.sources.rate_store import TABLES, register_views
 from ratewell.sources.store import Store
 from ratewell.sources.tables import read_staged
 from ratewell.sources.text import read_lines
-from ratewell.streaming import service
+from ratewell.streaming import delivery, rates, service
 
 # Database credentials come from the environment, so that they appear in no command line.
 _JDBC_VARIABLES = {"user": "RATEWELL_DB_USER", "password": "RATEWELL_DB_PASSWORD"}
 _SHOWN_ROWS = 100
+# Every table that jobs and streams append to.
+_GROWING_TABLES = (
+    *TABLES,
+    derived.COUNTED_RATES,
+    sync.CHANGE_LOG,
+    rates.SEEN_QUOTES,
+    rates.QUOTED_WEEKS,
+    delivery.DELIVERIES,
+    delivery.AWAITING,
+)
 
 
 def init(spark: SparkSession, store: str) -> None:
@@ -84,7 +94,22 @@ def append(spark: SparkSession, staged: str, store: str) -> None:
 
 def delete(spark: SparkSession, request_ids: str, store: str) -> None:
     """Remove the listed requests with their rates."""
-    maintenance.cascade_delete(spark.read.schema(schemas.BY_TABLE["request_deletes"]).parquet(request_ids), store)
+    maintenance.cascade_delete(_listed_requests(spark, request_ids), store)
+
+
+def lookup(spark: SparkSession, request_ids: str, store: str) -> DataFrame:
+    """Show the listed requests with their rates."""
+    return lookups.requests_with_rates(Store(spark, store), _listed_requests(spark, request_ids))
+
+
+def between(spark: SparkSession, store: str, start: datetime, end: datetime) -> DataFrame:
+    """Show the audit rows and rates of a period."""
+    return lookups.rows_between(Store(spark, store), start, end)
+
+
+def mirror(spark: SparkSession, source: Source, store: str) -> None:
+    """Bring a store in step with a source, logging the rows inserted and deleted."""
+    sync.sync_copy(spark, source, store)
 
 
 def expire(spark: SparkSession, store: str, archive: str, as_of: datetime | None, days: int) -> None:
@@ -93,10 +118,10 @@ def expire(spark: SparkSession, store: str, archive: str, as_of: datetime | None
 
 
 def compact(spark: SparkSession, store: str, drop_copies: bool) -> None:
-    """Merge the files of many small appends."""
+    """Merge the files of many small appends, in a rate store or the folder of a stream."""
     if drop_copies:
         maintenance.compact_rates(spark, store)
-    maintenance.merge_small_writes(spark, store)
+    maintenance.merge_small_writes(spark, store, _GROWING_TABLES)
 
 
 def unused(spark: SparkSession, store: str) -> None:
@@ -167,6 +192,9 @@ _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "backfill": backfill,
     "append": append,
     "delete": delete,
+    "lookup": lookup,
+    "between": between,
+    "sync": mirror,
     "expire": expire,
     "compact": compact,
     "unused": unused,
@@ -198,6 +226,8 @@ def _parser() -> argparse.ArgumentParser:
         "captures": {"help": "folder of capture files"},
         "staged": {"help": "folder with staged_requests.parquet and staged_rates.parquet"},
         "request_ids": {"help": "Parquet table with a column request_id"},
+        "start": {"type": datetime.fromisoformat, "help": "the first instant of the period"},
+        "end": {"type": datetime.fromisoformat, "help": "the first instant after the period"},
         "archive": {"help": "folder of the archive"},
         "output": {"help": "folder to publish to"},
         "log_folder": {"help": "folder of log files"},
@@ -229,6 +259,10 @@ def _source(setting: str) -> Source:
     return source_from(setting, {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ})
 
 
+def _listed_requests(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.BY_TABLE["request_deletes"]).parquet(path)
+
+
 def _polls(spark: SparkSession, captures: str, parquet: bool) -> DataFrame:
     if parquet:
         return spark.read.schema(schemas.POLLS).parquet(captures)

@@ -8,14 +8,14 @@ from ratewell.jobs import publishing
 from ratewell.plans import reports
 from ratewell.plans.common import AS_OF, STORED_ROWS_CTE
 from ratewell.settings import TARGETS
-from ratewell.sources.external import FolderSource
+from ratewell.sources.external import source_at
 from ratewell.sources.scratch import scratch_folder
 from ratewell.sources.tables import read_history
 
 
 def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row, copied in bulk to an export folder."""
-    return publishing.export_tables(spark, FolderSource(data_dir), scratch_folder(spark, "export"))
+    return publishing.export_tables(spark, source_at(spark, data_dir), scratch_folder(spark, "export"))
 
 
 SCAN_TABLES_SQL = f"WITH {STORED_ROWS_CTE} FROM stored_rows"
@@ -23,7 +23,7 @@ SCAN_TABLES_SQL = f"WITH {STORED_ROWS_CTE} FROM stored_rows"
 
 def publish_reports(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The row counts of the ten standard reports, each written as a table."""
-    return publishing.publish_reports(spark, FolderSource(data_dir), scratch_folder(spark, "reports"), as_of)
+    return publishing.publish_reports(spark, source_at(spark, data_dir), scratch_folder(spark, "reports"), as_of)
 
 
 PUBLISH_REPORTS_SQL = " UNION ALL ".join(

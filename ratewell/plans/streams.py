@@ -87,7 +87,7 @@ WHERE abs(rate - previous_rate)::DECIMAL(24,8) * 100 > previous_rate
 def stream_rate_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each success with the rates written within one poll interval of it, matched across two streams."""
     inputs = (_as_stream(spark, data_dir, table) for table in ("requests", "responses"))
-    return _caught_up(delivery.start_rate_delivery, *inputs).read(delivery.DELIVERIES)
+    return delivery.read_deliveries(_caught_up(delivery.start_rate_delivery, *inputs))
 
 
 STREAM_RATE_DELIVERY_SQL = """

@@ -91,6 +91,11 @@ def source_from(setting: str, jdbc_properties: Mapping[str, str] | None = None)
     return StoreSource(rest) if kind == "store" else FolderSource(setting)
 
 
+def source_at(spark: SparkSession, path: str) -> Source:
+    """The store at a path if there is one, and otherwise the plain folder."""
+    return StoreSource(path) if Store(spark, path).version else FolderSource(path)
+
+
 def scan(spark: SparkSession, source: Source, stable: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(requests, responses)`` with their declared types. A source that cannot be read raises.
 

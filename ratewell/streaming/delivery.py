@@ -19,12 +19,16 @@ from ratewell.sources.scratch import checkpoint
 from ratewell.sources.store import Store, Table
 from ratewell.streaming.runner import start_stream
 
-# Matches are final and only appended. Unmatched requests are filed by week, to be rewritten on their own.
+# Matches are final and only appended. Unmatched requests are few, and rewritten a week at a time.
 DELIVERIES = Table(
     "deliveries",
     f"request_id bigint, response_id bigint, request_time timestamp_ntz, currency_code string, rate {RATE}, "
     "delay_micros bigint",
-    "CASE WHEN response_id IS NULL THEN trunc(to_date(request_time), 'week') END",
+    "to_date(request_time)",
+    sort_by=("request_id",),
+)
+UNDELIVERED = Table(
+    "undelivered", "request_id bigint, request_time timestamp_ntz", "trunc(to_date(request_time), 'week')"
 )
 # What a later arrival can still match: every success (without response_id), and rates without their request.
 AWAITING = Table(
@@ -41,7 +45,7 @@ def start_rate_delivery(
     deadline: timedelta = POLL_INTERVAL,
     interval: timedelta | None = POLL_INTERVAL,
 ) -> StreamingQuery:
-    """Keep the table ``deliveries``: each dated success with its rates stamped within ``deadline``, or alone."""
+    """Keep ``deliveries``, each dated success with its rates stamped within ``deadline``, and ``undelivered``."""
     arrivals = (
         successes(requests)
         .withColumnRenamed("request_time", "timestamp")
@@ -49,7 +53,12 @@ def start_rate_delivery(
         .dropna(subset=["request_id", "timestamp"])
     )
     step = partial(_record_arrivals, deadline=deadline)
-    return start_stream(arrivals, step, path, "deliveries", [DELIVERIES, AWAITING], interval)
+    return start_stream(arrivals, step, path, "deliveries", [DELIVERIES, UNDELIVERED, AWAITING], interval)
+
+
+def read_deliveries(store: Store) -> DataFrame:
+    """Each success with each of its timely rates, or alone if it has none."""
+    return store.read(DELIVERIES).unionByName(store.read(UNDELIVERED), allowMissingColumns=True)
 
 
 def _record_arrivals(store: Store, batch: DataFrame, deadline: timedelta) -> None:
@@ -71,11 +80,12 @@ def _record_arrivals(store: Store, batch: DataFrame, deadline: timedelta) -> Non
     matches = rates.where(on_time).withColumn("delay_micros", times.micros_between(F.col("request_time"), time))
     weeks = set(map(times.week_of, days))
     unmatched = (
-        store.read(DELIVERIES, weeks)
-        .unionByName(parents.where("new_parent"), allowMissingColumns=True)
+        store.read(UNDELIVERED, weeks)
+        .unionByName(parents.where("new_parent").drop("new_parent"))
         .join(matches.select("request_id").distinct(), "request_id", "left_anti")
     )
     early_rates = rates.where(F.col("request_time").isNull()).select(*batch.columns)
     with store.in_parallel():
-        store.replace(DELIVERIES, matches.unionByName(unmatched, allowMissingColumns=True), weeks)
+        store.append(DELIVERIES, matches)
+        store.replace(UNDELIVERED, unmatched, weeks)
         store.append(AWAITING, batch.where(is_request).unionByName(early_rates))

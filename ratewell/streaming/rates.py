@@ -25,7 +25,13 @@ _POINT_FIELDS = f"timestamp timestamp_ntz, id bigint, rate {RATE}"
 
 DAILY_TRENDS = Table("daily_trends", TOTALS_SCHEMA, "trunc(date, 'month')")
 SEEN_QUOTES = Table("seen_quotes", f"{_HOUR_FIELDS}, {_POINT_FIELDS}", "to_date(timestamp)", sort_by=("hour",))
-HOUR_EDGES = Table("hour_edges", f"{_HOUR_FIELDS}, first struct<{_POINT_FIELDS}>, last struct<{_POINT_FIELDS}>")
+HOUR_EDGES = Table(
+    "hour_edges",
+    f"{_HOUR_FIELDS}, first struct<{_POINT_FIELDS}>, last struct<{_POINT_FIELDS}>",
+    "trunc(to_date(first.timestamp), 'week')",
+)
+# One row for each week in which a currency has quotes.
+QUOTED_WEEKS = Table("quoted_weeks", "currency_code string, week date")
 JUMPS = Table(
     "jumps",
     f"{_HOUR_FIELDS}, {_POINT_FIELDS}, previous_rate {RATE}, opens_hour boolean",
@@ -60,11 +66,12 @@ def start_rate_jumps(
     """Keep the table ``jumps``: quotes that differ from their predecessor by more than ``threshold`` of it.
 
     A late quote changes its successor's verdict as well as its own. So a batch judges anew each hour of a
-    currency that it adds to, and the first quote of the next hour with quotes. A small table of every hour's
-    first and last quote supplies those neighbours, however distant they are.
+    currency that it adds to, and the first quote of the next hour with quotes. A table of every hour's first
+    and last quote supplies those neighbours. Of that, a batch rewrites only its own weeks, and reads besides
+    only the currency's nearest weeks with quotes, however distant they are.
     """
     step = partial(_revise_jumps, requests=requests, threshold=threshold)
-    return start_stream(responses, step, path, "jumps", [SEEN_QUOTES, HOUR_EDGES, JUMPS], interval)
+    return start_stream(responses, step, path, "jumps", [SEEN_QUOTES, HOUR_EDGES, QUOTED_WEEKS, JUMPS], interval)
 
 
 def read_jumps(store: Store) -> DataFrame:
@@ -77,12 +84,16 @@ def read_jumps(store: Store) -> DataFrame:
 def _revise_jumps(store: Store, batch: DataFrame, requests: DataFrame, threshold: Decimal) -> None:
     hour = slot_number(F.col("timestamp"), HOUR)
     arrived = checkpoint(quotes(requests_for(batch, requests), batch).withColumn("hour", hour))
-    hours = checkpoint(_updated_hours(store.read(HOUR_EDGES), arrived))
+    arrival_weeks = _arrival_weeks(store.read(QUOTED_WEEKS), arrived)
+    touched_weeks, weeks_before, weeks_after, any_new = arrival_weeks.agg(
+        *map(F.collect_set, ["week", "before", "after"]), F.bool_or("is_new")
+    ).first()
+    if not touched_weeks:
+        return
+    hours = checkpoint(_updated_hours(store.read(HOUR_EDGES, touched_weeks + weeks_before + weeks_after), arrived))
     revised = hours.where("touched OR follows_touched")
     # One row per calendar day.
     first_hour_by_day = dict(revised.groupBy(F.to_date("first.timestamp")).agg(F.min("hour")).collect())
-    if not first_hour_by_day:
-        return
 
     earlier = store.read(SEEN_QUOTES, first_hour_by_day).where(F.col("hour") >= min(first_hour_by_day.values()))
     judged = _with_predecessors(earlier.unionByName(arrived), revised)
@@ -95,8 +106,23 @@ def _revise_jumps(store: Store, batch: DataFrame, requests: DataFrame, threshold
     )
     with store.in_parallel():
         store.replace(JUMPS, standing.select(*jumps.columns).unionByName(jumps), weeks)
-        store.replace(HOUR_EDGES, hours)
+        store.replace(HOUR_EDGES, hours.where(F.expr(HOUR_EDGES.period).isin(touched_weeks)), touched_weeks)
         store.append(SEEN_QUOTES, arrived)
+        if any_new:
+            store.append(QUOTED_WEEKS, arrival_weeks.where("is_new"))
+
+
+def _arrival_weeks(quoted: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each currency's weeks in a batch: whether it ``is_new``, and the weeks with quotes ``before`` and ``after``."""
+    by_week = Window.partitionBy("currency_code").orderBy("week")
+    return (
+        quoted.withColumn("touched", F.lit(False))
+        .union(arrived.selectExpr("currency_code", JUMPS.period, "true"))
+        .groupBy("currency_code", "week")
+        .agg(F.bool_or("touched").alias("touched"), F.bool_and("touched").alias("is_new"))
+        .withColumns({"before": F.lag("week").over(by_week), "after": F.lead("week").over(by_week)})
+        .where("touched")
+    )
 
 
 def _updated_hours(edges: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -1,29 +1,32 @@
 """The whole collection service as one stream: each cycle ingests what has landed and updates the statistics.
 
 The statistics follow from each cycle's own rows. They are rebuilt from the whole store only at the first
-cycle and after another job has changed the store.
+cycle and after another job has changed the store. Stored ids follow the order in which captures arrive, so rows
+of equal time are ranked by their polls' ids; the statistics are then those of ingesting all polls at once.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewell import schemas
-from ratewell.jobs.ingest import add_captures, add_polls, with_outcomes
+from ratewell.jobs.ingest import add_captures, add_polls, poll_origins, with_outcomes
 from ratewell.operators.history import good_rates
-from ratewell.operators.rate_reports import newest_per_currency
-from ratewell.settings import POLL_INTERVAL, TARGETS
+from ratewell.operators.request_reports import status_counts
+from ratewell.settings import HISTORY_LENGTH, POLL_INTERVAL, TARGETS
 from ratewell.sources.captures import captures_of_files
-from ratewell.sources.rate_store import REQUESTS, RESPONSES, TABLES, stored_history
+from ratewell.sources.rate_store import INGESTED_POLLS, REQUESTS, RESPONSES, TABLES
 from ratewell.sources.store import Store, Table
 from ratewell.sources.tables import spread
 from ratewell.sources.text import with_origin
-from ratewell.streaming.collection import NEWEST_REQUESTS, STATUS_COUNTS, merge_status_counts
+from ratewell.streaming.collection import NEWEST_REQUESTS, STATUS_COUNTS
 from ratewell.streaming.runner import BatchStep, start_stream
 
-NEWEST_RATES = Table("newest_rates", schemas.RESPONSES)
+NEWEST_RATES = Table("newest_rates", f"{schemas.RESPONSES}, poll_id bigint")
+NEWEST_AUDIT_ROWS = Table("newest_audit_rows", f"{NEWEST_REQUESTS.schema}, poll_id bigint")
 _STATISTICS_VERSION = "statistics_version"
 
 
@@ -65,17 +68,23 @@ def _start(rows: DataFrame, add: BatchStep, path: str, name: str, interval: time
         add(store, batch)
         _update_statistics(store)
 
-    return start_stream(rows, cycle, path, name, [*TABLES, NEWEST_RATES, NEWEST_REQUESTS, STATUS_COUNTS], interval)
+    return start_stream(rows, cycle, path, name, [*TABLES, NEWEST_RATES, NEWEST_AUDIT_ROWS, STATUS_COUNTS], interval)
 
 
 def _update_statistics(store: Store) -> None:
-    if store.marks.get(_STATISTICS_VERSION) == store.version:
-        requests = store.read_unpublished(REQUESTS)
-        rates = store.read(NEWEST_RATES).unionByName(store.read_unpublished(RESPONSES))
-    else:
-        store.clear(NEWEST_REQUESTS)
-        requests, responses = stored_history(store)
-        rates = good_rates(requests, responses)
-    merge_status_counts(store, requests)
-    store.replace(NEWEST_RATES, newest_per_currency(rates))
+    read = store.read_unpublished
+    if store.marks.get(_STATISTICS_VERSION) != store.version:
+        read = store.read
+        store.clear(NEWEST_RATES)
+        store.clear(NEWEST_AUDIT_ROWS)
+    requests, origins = read(REQUESTS), poll_origins(read(INGESTED_POLLS))
+    audit_rows = requests.select("id", "timestamp", "status").join(origins.toDF("poll_id", "id"), "id", "left")
+    rates = good_rates(requests, read(RESPONSES)).join(origins, "request_id", "left")
+    newest_first = F.desc_nulls_first("timestamp"), F.desc_nulls_last("poll_id"), F.desc("id")
+    recency = F.row_number().over(Window.partitionBy("currency_code").orderBy(*newest_first))
+    rates, audit_rows = store.read(NEWEST_RATES).unionByName(rates), store.read(NEWEST_AUDIT_ROWS).union(audit_rows)
+    with store.in_parallel():
+        store.replace(NEWEST_RATES, rates.withColumn("recency", recency).where("recency = 1"))
+        store.replace(NEWEST_AUDIT_ROWS, audit_rows.orderBy(*newest_first).limit(HISTORY_LENGTH))
+    store.replace(STATUS_COUNTS, status_counts(store.read(NEWEST_AUDIT_ROWS)))
     store.marks[_STATISTICS_VERSION] = store.version + 1

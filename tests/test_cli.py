@@ -34,12 +34,16 @@ def test_collect_report_and_maintain(spark, run, path, tmp_path):
     run("compact", path, "--drop-copies")
     assert "|CHF|0.88000000|" in run("stats", path)
     assert "|latest_rates|2|" in run("publish", f"store:{path}", tmp_path / "reports")
+    assert "|latest_rates|2|" in run("query", "publish_reports", path) and "|CHF|" in run("query", "scan_tables", path)
+    run("sync", f"store:{path}", tmp_path / "copy")
+    assert run("between", tmp_path / "copy", "2024-07-19", "2024-07-20").count("|EUR|") == 1
     assert "/snapshots/" in run("snapshots", f"store:{path}", tmp_path / "csv")
     assert len(run("export", f"store:{path}", tmp_path / "export").split()) == 2
 
     run("expire", path, tmp_path / "archive", "--as-of", "2024-07-20")
     assert "|responses|2024-01-01|2|" in run("load", f"store:{tmp_path}/archive", tmp_path / "restored")
     table(spark, "request_deletes", [(4, None)]).write.parquet(str(tmp_path / "ids"))
+    assert "|EUR|0.99000000|" in run("lookup", tmp_path / "ids", path)
     run("delete", tmp_path / "ids", path)
     assert "/responses/" in run("unused", path) and "/responses/" not in run("locate", path)
 

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratewell import schemas
+from ratewell.cli import main
 from ratewell.jobs import ingest, loading, maintenance
 from ratewell.plans import streams as plans
 from ratewell.plans.ingestion import INGEST_SQL
-from ratewell.sources.rate_store import REFUSED_SNAPSHOTS, REQUESTS
+from ratewell.sources.rate_store import INGESTED_POLLS, REFUSED_SNAPSHOTS, REQUESTS
 from ratewell.sources.store import Store
 from ratewell.sources.tables import read_history, read_table
 from ratewell.streaming import collection, delivery, errors, rates, service
@@ -24,6 +25,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    poll,
+    rates_body,
     request,
     response,
     rows_of,
@@ -112,7 +115,7 @@ def test_error_bursts(run_with_mishaps, landing, awkward_dir):
 
 def test_rate_delivery(run_with_mishaps, landing, awkward_dir):
     store = run_with_mishaps(delivery.start_rate_delivery, landing.stream("requests"), landing.stream("responses"))
-    assert_matches_sql(store.read(delivery.DELIVERIES), plans.STREAM_RATE_DELIVERY_SQL, awkward_dir)
+    assert_matches_sql(delivery.read_deliveries(store), plans.STREAM_RATE_DELIVERY_SQL, awkward_dir)
 
 
 def test_daily_trends(spark, run_with_mishaps, landing, awkward_dir):
@@ -139,6 +142,40 @@ def test_a_late_quote_takes_over_the_jump_of_a_distant_successor(spark, path, la
     assert jumps_after((4, "2", at(days=20))) == [3, 4]
 
 
+def rewritten(before: Store, after: Store) -> set[tuple[str, str]]:
+    """The tables and periods whose folders differ between two versions."""
+    changed = set(before.current_paths()) ^ set(after.current_paths())
+    return {(each.removeprefix(after.path).split("/")[1], each.partition("period=")[2]) for each in changed}
+
+
+def test_one_new_quote_touches_only_its_own_periods_which_compact_merges(spark, path, landing):
+    inputs = table(spark, "requests", [request(1, at())]), landing.stream("responses")
+    versions = []
+    for days in (range(0, 70, 7), [28.5]):
+        landing.land("responses", *[response(int(2 * day), 1, "EUR", str(1 + day), at(days=day)) for day in days])
+        rates.start_rate_jumps(*inputs, path, interval=None).awaitTermination()
+        versions.append(Store(spark, path))
+    assert rewritten(*versions) == {
+        *[(name, "2024-01-29") for name in ("seen_quotes", "hour_edges", "jumps")],
+        ("jumps", "2024-02-05"),
+    }
+    main(["compact", path])
+    assert rewritten(versions[1], Store(spark, path)) == {("seen_quotes", "2024-01-29")}
+
+
+def test_one_new_rate_touches_only_its_own_deliveries_which_compact_merges(spark, path, landing):
+    inputs, days = (landing.stream("requests"), landing.stream("responses")), range(0, 70, 7)
+    landing.land("requests", *[request(day + alone, at(days=day)) for day in days for alone in (0, 1)])
+    versions = []
+    for ids in (days, [29]):
+        landing.land("responses", *[response(n, n, "EUR", "1", at(1, days=n // 7 * 7)) for n in ids])
+        delivery.start_rate_delivery(*inputs, path, deadline=timedelta(minutes=1), interval=None).awaitTermination()
+        versions.append(Store(spark, path))
+    assert rewritten(*versions) == {("deliveries", "2024-01-29"), ("undelivered", "2024-01-29")}
+    main(["compact", path])
+    assert len(Store(spark, path).paths(delivery.DELIVERIES)) == len(days)
+
+
 def test_a_late_error_unites_bursts_across_a_month_end(spark, path, landing):
     requests = landing.stream("requests")
 
@@ -151,22 +188,37 @@ def test_a_late_error_unites_bursts_across_a_month_end(spark, path, landing):
     assert bursts_after(1) == [(at(-14), at(16), 3)]
 
 
-def assert_statistics_are_current(store):
-    scanned = ingest.store_statistics(store).drop("request_rows", "response_rows")
-    assert_same_rows(rows_of(service.read_statistics(store)), rows_of(scanned))
+def assert_same_statistics(service_store, batch_store):
+    scanned = ingest.store_statistics(batch_store).drop("request_rows", "response_rows")
+    assert_same_rows(rows_of(service.read_statistics(service_store)), rows_of(scanned))
 
 
-def test_service_statistics_follow_the_store(spark, path, run_with_mishaps, landing, awkward_dir):
+def test_service_statistics_are_those_of_one_batch(spark, path, run_with_mishaps, landing, awkward_dir):
     requests, responses = read_history(spark, awkward_dir)
-    loading.load_history(spark, path, requests.where("id < 150"), responses.where("request_id < 150"))
+    for folder in (path, f"{path}-batch"):
+        loading.load_history(spark, folder, requests.where("id < 150"), responses.where("request_id < 150"))
     polls = landing.stream("polls")
     store = run_with_mishaps(service.start_service, polls)
-    assert_statistics_are_current(store)
+    batch = ingest.ingest(read_table(spark, awkward_dir, "polls"), f"{path}-batch")
+    assert_same_statistics(store, batch)
 
-    maintenance.cascade_delete(store.read(service.NEWEST_RATES), store.path)
+    newest_polls = store.read(service.NEWEST_RATES).select("poll_id")
+    for each in (store, batch):
+        maintenance.cascade_delete(each.read(INGESTED_POLLS).join(newest_polls, "poll_id"), each.path)
     landing.land("polls", *read_table(spark, awkward_dir, "polls").take(1))
     service.start_service(polls, store.path, interval=None).awaitTermination()
-    assert_statistics_are_current(Store(spark, store.path))
+    assert_same_statistics(Store(spark, store.path), Store(spark, batch.path))
+    assert rows_of(service.read_statistics(Store(spark, store.path))) != rows_of(service.read_statistics(store))
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_service_statistics_break_ties_by_poll_id(spark, path, landing, direction):
+    polls, failures = landing.stream("polls"), [poll(n, requested_at=at(), http_status=500) for n in range(3, 52)]
+    low, high = (poll(n, requested_at=at(), body=rates_body(EUR=n)) for n in (1, 2))
+    for arrival in [[low], [high, *failures]][::direction]:
+        landing.land("polls", *arrival)
+        service.start_service(polls, path, interval=None).awaitTermination()
+    assert rows_of(service.read_statistics(Store(spark, path))) == [("EUR", 2, at(), 1, 49)]
 
 
 def test_a_timed_stream_runs_its_first_batch_at_once(spark, path, landing):
