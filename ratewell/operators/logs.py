@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewell.functions.numbers import percent_of
 from ratewell.functions.times import SECOND, slot_number
 from ratewell.operators.history import successes
 from ratewell.operators.sequence import SlicedSequence, nearest, running_sum
@@ -57,16 +58,8 @@ def probe_outages(log_lines: DataFrame, requests: DataFrame, grace: timedelta =
     ``stored_successes`` counts what all collectors stored from the run's start until ``grace`` after its
     last failure. It is the difference of two running counts, so no outage is paired with single requests.
     """
-    failed = F.col("message").startswith(PROBE_FAILED)
-    mentions = log_lines.where(F.col("line").contains(PROBE_FAILED) | F.col("line").contains(PROBE_PASSED))
-    probes = (
-        _with_header_fields(mentions)
-        .where(F.col("logged_at").isNotNull() & (failed | F.col("message").startswith(PROBE_PASSED)))
-        .select("file_id", "line_no", "logged_at", failed.alias("failed"))
-        .distinct()
-    )
     outages = checkpoint(
-        _file_sequence(probes, log_lines)
+        _file_sequence(_probes(log_lines), log_lines)
         .runs("failed", "logged_at")
         .where("failed")
         .selectExpr(
@@ -93,6 +86,55 @@ def probe_outages(log_lines: DataFrame, requests: DataFrame, grace: timedelta =
     )
 
 
+def collector_reliability(log_lines: DataFrame) -> DataFrame:
+    """Per log file with a record: its errors, its failed probes, and the share of time the provider was in reach.
+
+    A probe's verdict holds until the file's next probe, and for no time if that is stamped earlier or none follows.
+    """
+    records = (
+        _with_header_fields(log_lines)
+        .where(F.col("logged_at").isNotNull())
+        .select("file_id", "line_no", F.col("level").isin(*ERROR_LEVELS).alias("is_error"))
+        .distinct()
+        .groupBy("file_id")
+        .agg(F.count("*").alias("record_count"), F.count_if("is_error").alias("error_records"))
+    )
+    probes = checkpoint(_probes(log_lines))
+    in_order, failed = _file_sequence(probes, probes), F.col("failed")
+    held = F.greatest((F.col("next.logged_at") - F.col("logged_at")).cast("bigint"), F.lit(0))
+    verdicts = (
+        in_order.with_next("logged_at")
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("probe_count"),
+            F.count_if(failed).alias("failed_probes"),
+            F.sum(F.when(~failed, held)).alias("up_seconds"),
+            F.sum(F.when(failed, held)).alias("down_seconds"),
+        )
+    )
+    runs = in_order.runs("failed").where(failed).groupBy("file_id").agg(F.max("length").alias("longest_failed_run"))
+    up, down = F.col("up_seconds"), F.col("down_seconds")
+    return (
+        records.join(verdicts, "file_id", "left")
+        .join(runs, "file_id", "left")
+        .select(*records.columns, "probe_count", "failed_probes", "longest_failed_run", up, down)
+        .fillna(0)
+        .withColumn("uptime_percent", percent_of(up, up + down))
+    )
+
+
+def _probes(log_lines: DataFrame) -> DataFrame:
+    """``file_id``, ``line_no``, ``logged_at`` and ``failed`` of each health probe."""
+    failed = F.col("message").startswith(PROBE_FAILED)
+    mentions = log_lines.where(F.col("line").contains(PROBE_FAILED) | F.col("line").contains(PROBE_PASSED))
+    return (
+        _with_header_fields(mentions)
+        .where(F.col("logged_at").isNotNull() & (failed | F.col("message").startswith(PROBE_PASSED)))
+        .select("file_id", "line_no", "logged_at", failed.alias("failed"))
+        .distinct()
+    )
+
+
 def _successes_before(seconds: DataFrame, requests: DataFrame) -> DataFrame:
     """``second`` and ``earlier``, the number of successes stamped before it, for at least these seconds."""
     counted_from = slot_number(F.col("request_time"), SECOND) + 1

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewell.jobs.publishing import publish_service_log
 from ratewell.models import templates
 from ratewell.operators import logs
+from ratewell.plans.common import percent_sql
 from ratewell.sources.scratch import scratch_folder
 from ratewell.sources.tables import read_table
 
@@ -63,6 +64,34 @@ GROUP BY ALL
 """
 
 
+def collector_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each collector run's errors, failed probes and share of time in which it could reach the provider."""
+    return logs.collector_reliability(read_table(spark, data_dir, "log_lines"))
+
+
+COLLECTOR_RELIABILITY_SQL = f"""
+WITH {_LINES_CTE},
+records AS (FROM lines WHERE logged_at IS NOT NULL),
+probes AS (
+    SELECT file_id, line_no, text ^@ 'API health check failed' AS failed,
+           greatest(date_diff('second', logged_at, lead(logged_at) OVER in_file), 0) AS held,
+           count(*) FILTER (text ^@ 'API health check passed') OVER in_file AS outage
+    FROM records WHERE regexp_matches(text, '^API health check (passed|failed)')
+    WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no)
+),
+totals AS (
+    SELECT file_id, count(*) AS record_count, count(*) FILTER (level IN ('ERROR', 'CRITICAL')) AS error_records,
+           count(failed) AS probe_count, count(*) FILTER (failed) AS failed_probes,
+           coalesce(max(run), 0) AS longest_failed_run, coalesce(sum(held) FILTER (NOT failed), 0)::BIGINT AS up_seconds,
+           coalesce(sum(held) FILTER (failed), 0)::BIGINT AS down_seconds
+    FROM records LEFT JOIN (SELECT *, count(*) FILTER (failed) OVER (PARTITION BY file_id, outage) AS run FROM probes)
+        USING (file_id, line_no)
+    GROUP BY file_id
+)
+SELECT *, {percent_sql("up_seconds", "up_seconds + down_seconds")} AS uptime_percent FROM totals
+"""
+
+
 def log_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message patterns behind the log records, with new and rare ones first."""
     records = logs.log_records(logs.assign_lines(read_table(spark, data_dir, "log_lines")))
