@@ -32,7 +32,7 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float, block_bytes:
     """The vectors of the documents that have at least ``min_shared`` of their weight on shingles found elsewhere too.
 
     A shingle that a text has ``tf`` times and that ``df`` of all ``n`` documents have weighs
-    ``tf * (1 + ln((1 + n) / (1 + df)))``. ``keys`` and ``weights`` are the packed, sorted shingles that other
+    ``(1 + ln(tf)) * (1 + ln((1 + n) / (1 + df)))``. ``keys`` and ``weights`` are the packed, sorted shingles that other
     documents have too, and ``shared`` is their weight. The rest can match nothing, so only their total, ``private``,
     is kept. ``docs`` has a unique ``doc_id`` and a non-null ``text``.
     """
@@ -54,7 +54,7 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float, block_bytes:
         matchable = np.repeat(highs - np.cumsum(highs - lows), highs - lows) + np.arange((highs - lows).sum())
         df = np.ones(len(keys))
         df[matchable] = np.repeat(frequencies, highs - lows)
-        weights = (tf * (1 + np.log((1 + count) / (1 + df)))).astype(WEIGHT)
+        weights = ((1 + np.log(tf)) * (1 + np.log((1 + count) / (1 + df)))).astype(WEIGHT)
         shared, private = (np.bincount(owners[part], weights[part], len(block)) * 1.0 for part in (df > 1, df == 1))
         wanted = shared >= min_shared * (shared + private)
         kept = matchable[wanted[owners[matchable]]]

@@ -27,7 +27,8 @@ from tests.support import rows_of
 def plain_vectors(texts):
     counts = [Counter(tuple(w[at : at + 5]) for at in range(max(1, len(w) - 4))) for w in map(words_of, texts)]
     df = Counter(shingle for own in counts for shingle in own)
-    return [{each: tf * (1 + math.log((1 + len(texts)) / (1 + df[each]))) for each, tf in c.items()} for c in counts]
+    idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + holders)) for shingle, holders in df.items()}
+    return [{shingle: (1 + math.log(tf)) * idf[shingle] for shingle, tf in own.items()} for own in counts]
 
 
 def plain_classes(texts):
@@ -97,8 +98,8 @@ def test_a_large_group_is_linked_without_listing_its_pairs(spark, monkeypatch):
         return components(links)
 
     monkeypatch.setattr(near_duplicates, "connected_components", counting)
-    assert classes_of(near_duplicates.near_duplicate_classes(documents(spark, texts))) == [0] * 2000 + [*range(2000, 4000)]
-    assert sum(link_counts) < 5000
+    found = classes_of(near_duplicates.near_duplicate_classes(documents(spark, texts)))
+    assert found == [0] * 2000 + [*range(2000, 4000)] and sum(link_counts) < 5000
 
 
 def test_odd_rows(spark):
