@@ -1,29 +1,44 @@
 """Derivatives of web archives: for each response, a metadata record and a plain-text conversion record.
 
 Records are rows from the reading of archives to the writing of derivatives, and nothing is shuffled on the way.
+Fields, digests, ids and the new records are built-in expressions; only the bodies of responses cross to Python.
 """
 
 import gzip
 import io
-import json
-import uuid
+import re
 import zlib
 from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from ratewell.llm import warc_format
-from ratewell.llm.markup import read_page
-from ratewell.llm.warc_format import Message
+from ratewell.llm.frames import packed, unpacked
+from ratewell.llm.http_body import read_body
+from ratewell.llm.warc_format import (
+    RECORD_END,
+    digest,
+    digest_holds,
+    field,
+    fields,
+    format_record,
+    head_length,
+    head_text,
+    record_id,
+)
 
-_TEXTS = "record_type record_id refers_to concurrent_to target_uri source_payload_digest block_digest record problem"
-_DERIVED = pa.schema([*((name, pa.string()) for name in _TEXTS.split()), ("source_intact", pa.bool_())])
 _RECORDS_AT_ONCE = 128
+_CONTENT_LENGTH = re.compile(rb"\ncontent-length:\s*+(\d{1,18})\s", re.IGNORECASE)
+# The fields of a response record that are kept as columns.
+_SOURCE_FIELDS = {
+    "refers_to": "WARC-Record-ID",
+    "target_uri": "WARC-Target-URI",
+    "date": "WARC-Date",
+    "declared_block": "WARC-Block-Digest",
+    "declared_payload": "WARC-Payload-Digest",
+}
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -32,17 +47,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A file is one task. If its compression breaks off, the records before that are followed by one that is null.
     """
 
-    def records(content: bytes) -> Iterator[bytes | None]:
-        stream = io.BytesIO(content)
-        try:
-            yield from warc_format.split_records(gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
-            yield None
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for some in batched(enumerate(records(content.as_py())), _RECORDS_AT_ONCE):
+                for some in batched(enumerate(_split_records(content.as_py())), _RECORDS_AT_ONCE):
                     positions, found = zip(*some)
                     columns = [[name] * len(some), positions, pa.array(found, pa.binary())]
                     yield pa.record_batch(columns, ["path", "position", "record"])
@@ -59,114 +67,122 @@ def derive_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ``WARC-Refers-To``, and the metadata names the conversion in ``WARC-Concurrent-To``. Their ids and dates follow
     from the response's, so deriving again gives the same bytes, and a repeated response gives repeated rows.
 
-    A row has the input columns named in ``carry``, then ``record_type``, ``record_id``, ``refers_to``,
-    ``concurrent_to``, ``target_uri``, ``source_payload_digest``, its own ``block_digest``, the whole ``record``,
-    ``problem`` and ``source_intact``, whether the response's declared digests hold (null if it declares none).
+    A row has the input columns named in ``carry``, unless they clash with its own: ``record_type``, ``record_id``,
+    ``refers_to``, ``concurrent_to``, ``target_uri``, ``source_payload_digest``, its own ``block_digest``,
+    ``source_intact`` (whether the response's digests hold; null without any), the whole ``record`` and ``problem``.
 
     Other kinds of record give nothing. A response that is not text, or whose body cannot be decoded, gives only its
     metadata, with the reason in ``problem``; an empty page gives an empty conversion. A null, broken or cut-off
     record gives one row that has nothing but the ``problem``.
     """
-    if clashing := {name.lower() for name in carry} & set(_DERIVED.names):
-        raise ValueError(f"These columns cannot be carried, as the result has its own: {sorted(clashing)}")
-
-    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _RECORDS_AT_ONCE):
-                some = batch.slice(start, _RECORDS_AT_ONCE)
-                made = [_derivatives(record) for record in some["record"].to_pylist()]
-                origins = pa.array([origin for origin, rows in enumerate(made) for _ in rows], pa.int32())
-                derived = pa.RecordBatch.from_pylist([row for rows in made for row in rows], _DERIVED)
-                carried = [column.take(origins) for column in some.columns[:-1]]
-                yield pa.record_batch([*carried, *derived.columns], [*carry, *_DERIVED.names])
-
-    rows = records.select(*carry, F.col("record").cast("binary"))
-    return rows.mapInArrow(derive, StructType([*rows.schema[:-1], *from_arrow_schema(_DERIVED)]))
+    sources = _source_records(packed(records, data=F.col("record").cast("binary")))
+    made = _with_content(sources).withColumn("conversion_id", F.when(F.isnotnull("content.text"), _id("conversion")))
+    made = made.select("*", F.inline_outer(F.when(F.isnull("flaw"), _derived_blocks())))
+    head = {
+        "WARC-Type": "record_type",
+        "WARC-Record-ID": "record_id",
+        "WARC-Date": "date",
+        "WARC-Target-URI": "target_uri",
+        "WARC-Refers-To": "refers_to",
+        "WARC-Concurrent-To": "concurrent_to",
+        "WARC-Source-Block-Digest": "declared_block",
+        "WARC-Source-Payload-Digest": "source_payload_digest",
+        "WARC-Block-Digest": "block_digest",
+        "Content-Type": "content_type",
+    }
+    record = format_record({name: F.col(column) for name, column in head.items()}, F.col("new_block"))
+    made = made.withColumn("block_digest", digest(F.col("new_block"))).withColumn("record", record)
+    described = "record_type record_id refers_to concurrent_to target_uri source_payload_digest block_digest".split()
+    outputs = {name: F.when(F.isnull("flaw"), F.col(name)) for name in (*described, "source_intact", "record")}
+    outputs["problem"] = F.coalesce("flaw", "content.problem")
+    return unpacked(made, **outputs).select(*[name for name in carry if name.lower() not in outputs], *outputs)
 
 
 def write_derivatives(derived: DataFrame, path: str) -> None:
     """Write a new folder of gzipped WARC files, below ``record_type=metadata`` and ``record_type=conversion``."""
-    ending = warc_format.RECORD_END.decode()
-    unended = F.expr(f"left(record, length(record) - {len(ending)})")
-    rows = derived.where("record IS NOT NULL").select("record_type", unended.alias("value"))
-    rows.write.partitionBy("record_type").text(path, compression="gzip", lineSep=ending)
+    unended = F.expr(f"left(record, length(record) - {len(RECORD_END)})")
+    rows = derived.where("record_type IS NOT NULL").select("record_type", unended.alias("value"))
+    rows.write.partitionBy("record_type").text(path, compression="gzip", lineSep=RECORD_END)
+
+
+def _source_records(rows: DataFrame) -> DataFrame:
+    """The responses with their ``head``, main fields and ``block``, and the records that have a ``flaw``."""
+    data, head, start, length = map(F.col, ("data", "head", "block_start", "block_length"))
+    rows = rows.withColumn("block_start", head_length(data))
+    # Filters cannot be pushed through a generator, so the head is found once whatever follows.
+    rows = rows.withColumn("head", F.explode(F.array(head_text(data, start))))
+    rows = rows.withColumns({column: field(head, name) for column, name in _SOURCE_FIELDS.items()})
+    rows = rows.withColumn("block_length", field(head, "Content-Length").try_cast("int"))
+    is_record = head.startswith("WARC/") & F.isnotnull("refers_to")
+    is_whole = F.coalesce(length.between(0, F.octet_length(data) - start), F.lit(False))
+    flaw = F.when(~is_record, "not a WARC record").when(~is_whole, "block shorter than its Content-Length")
+    rows = rows.withColumns({"flaw": flaw, "block": data.substr(start + 1, length)})
+    return rows.where((field(head, "WARC-Type") == "response") | F.isnotnull("flaw"))
+
+
+def _with_content(sources: DataFrame) -> DataFrame:
+    """Add the ``http`` head, the body's ``content`` and the digests. A block that is not HTTP is all body."""
+    block, http, body = map(F.col, ("block", "http", "body"))
+    rows = sources.withColumn("body_start", F.when(block.substr(1, 5) == b"HTTP/", head_length(block)).otherwise(0))
+    start = F.col("body_start")
+    rows = rows.withColumns({"http": head_text(block, start), "body": block.substr(start + 1, F.col("block_length"))})
+    content_type = field(F.when(start > 0, http).otherwise(F.col("head")), "Content-Type")
+    codings = field(http, "Transfer-Encoding"), field(http, "Content-Encoding")
+    rows = rows.withColumn("content", read_body(body, content_type, *codings))
+    # Crawlers differ in whether the payload digest is of the body as sent or without its chunking.
+    declared, unchunked = F.col("declared_payload"), F.col("content.unchunked")
+    payload_holds = F.greatest(digest_holds(declared, body), digest_holds(declared, unchunked))
+    return rows.withColumns(
+        {
+            "source_intact": F.least(payload_holds, digest_holds(F.col("declared_block"), block)),
+            "source_payload_digest": F.coalesce(declared, digest(F.coalesce(unchunked, body))),
+        }
+    )
 
 
-def _derivatives(data: bytes | None) -> list[dict]:
-    try:
-        source = warc_format.parse_record(data or b"")
-    except ValueError as error:
-        return [{"problem": str(error)}]
-    if source.by_name.get("warc-type") != "response":
-        return []
-    is_http = source.body.startswith(b"HTTP/")
-    response = warc_format.parse_message(source.body) if is_http else source._replace(first_line="", fields=[])
-    text, about_page, problem = _content(response)
-    payload_digest = source.by_name.get("warc-payload-digest") or warc_format.digest(warc_format.entity_body(response))
-    intact = _digests_hold(source, response)
-    metadata = {
-        "warc_fields": source.fields,
-        "http_status_line": response.first_line,
-        "http_fields": response.fields,
-        "payload_digest": payload_digest,
-        "digests_hold": intact,
-        **about_page,
-    }
-    blocks = {"metadata": ("application/json", json.dumps(metadata, ensure_ascii=False))}
-    if text is not None:
-        blocks["conversion"] = "text/plain; charset=utf-8", text
-    shared = {"source_payload_digest": payload_digest, "source_intact": intact, "problem": problem}
-    return [row | shared for row in _linked_records(source, payload_digest, blocks)]
-
-
-def _content(response: Message) -> tuple[str | None, dict, str | None]:
-    """A response's plain text and what else its page tells, or else why it has no text."""
-    media_type = response.by_name.get("content-type", "text/html").partition(";")[0].strip().lower()
-    if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
-        return None, {}, "not text"
+def _derived_blocks() -> Column:
+    """An array of what sets the metadata record and the conversion record, if there is text, apart."""
+
+    def struct(**columns: Column) -> Column:
+        return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+    def derived(kind: str, own_id: Column, sibling: Column, content_type: str, block: Column) -> Column:
+        kinds = {"record_type": F.lit(kind), "content_type": F.lit(content_type)}
+        return F.when(own_id.isNotNull(), struct(**kinds, record_id=own_id, concurrent_to=sibling, new_block=block))
+
+    metadata = struct(
+        warc_fields=fields(F.col("head")),
+        http_status_line=F.regexp_extract("http", r"[^\r\n]*", 0),
+        http_fields=fields(F.col("http")),
+        payload_digest=F.col("source_payload_digest"),
+        digests_hold=F.col("source_intact"),
+        **{name: F.col("content")[name] for name in ("title", "metas", "links")},
+    )
+    conversion_id, text = F.col("conversion_id"), F.col("content.text")
+    return F.array_compact(
+        F.array(
+            derived("metadata", _id("metadata"), conversion_id, "application/json", F.to_json(metadata)),
+            derived("conversion", conversion_id, F.lit(None).cast("string"), "text/plain; charset=utf-8", text),
+        )
+    )
+
+
+def _id(kind: str) -> Column:
+    return record_id(F.concat("refers_to", F.lit(f"#{kind}")))
+
+
+def _split_records(content: bytes) -> Iterator[bytes | None]:
+    """What lies between records is skipped, and a cut-off last one is kept."""
+    stream = gzip.open(io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
     try:
-        text = warc_format.decoded_text(response)
-    except ValueError as error:
-        return None, {}, str(error)
-    if media_type == "text/plain":
-        return text, {}, None
-    about_page = read_page(text)._asdict()
-    return about_page.pop("text"), about_page, None
-
-
-def _digests_hold(source: Message, response: Message) -> bool | None:
-    """Crawlers differ in whether the payload digest is of the body as sent or without its chunking."""
-    declared = source.by_name.get("warc-payload-digest")
-    payload = warc_format.digest_holds(declared, response.body)
-    payload = payload or warc_format.digest_holds(declared, warc_format.entity_body(response))
-    block = warc_format.digest_holds(source.by_name.get("warc-block-digest"), source.body)
-    return min((verdict for verdict in (payload, block) if verdict is not None), default=None)
-
-
-def _linked_records(source: Message, payload_digest: str, blocks: dict[str, tuple[str, str]]) -> Iterator[dict]:
-    source_id, uri, date = map(source.by_name.get, ("warc-record-id", "warc-target-uri", "warc-date"))
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>" for kind in blocks}
-    for kind, (content_type, content) in blocks.items():
-        block = content.encode(errors="replace")
-        sibling, block_digest = ids.get("conversion") if kind == "metadata" else None, warc_format.digest(block)
-        fields = {
-            "WARC-Type": kind,
-            "WARC-Record-ID": ids[kind],
-            "WARC-Date": date,
-            "WARC-Target-URI": uri,
-            "WARC-Refers-To": source_id,
-            "WARC-Concurrent-To": sibling,
-            "WARC-Source-Block-Digest": source.by_name.get("warc-block-digest"),
-            "WARC-Source-Payload-Digest": payload_digest,
-            "WARC-Block-Digest": block_digest,
-            "Content-Type": content_type,
-        }
-        yield {
-            "record_type": kind,
-            "record_id": ids[kind],
-            "refers_to": source_id,
-            "concurrent_to": sibling,
-            "target_uri": uri,
-            "block_digest": block_digest,
-            "record": warc_format.format_record(fields.items(), block),
-        }
+        for first_line in (line for line in stream if line.startswith(b"WARC/")):
+            parts = [first_line]
+            while parts[-1].strip():
+                parts.append(stream.readline())
+            left = int(length[1]) if (length := _CONTENT_LENGTH.search(b"".join(parts))) else 0
+            while part := stream.read(min(left, 2**20)):
+                left -= len(part)
+                parts.append(part)
+            yield b"".join(parts) + (b"" if left else RECORD_END.encode())
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield None

@@ -1,125 +1,79 @@
-"""The bytes of WARC records (ISO 28500) and of the HTTP responses inside them."""
-
-import base64
-import hashlib
-import re
-import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO, NamedTuple
-
-RECORD_END = b"\r\n\r\n"
-# A compressed body that would unpack to more than this is reported as undecodable, not held in memory.
-MAX_UNPACKED_BYTES = 2**28
-
-_BLANK_LINE = re.compile(rb"\n\r?\n")
-_CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]++)[^\n]*+\n")
-_CHARSET = re.compile(rb"""charset\s*+=\s*+["']?([\w-]++)""", re.IGNORECASE)
-_LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
-
-
-class Message(NamedTuple):
-    """A first line, named fields and a body: the shape of WARC records and HTTP responses alike."""
-
-    first_line: str
-    fields: list[tuple[str, str]]
-    # The first value of each field, by its name in lower case.
-    by_name: dict[str, str]
-    body: bytes
-
-
-def parse_message(data: bytes) -> Message:
-    head, *body = _BLANK_LINE.split(data, maxsplit=1)
-    first_line, *lines = head.decode(errors="backslashreplace").split("\n")
-    fields = []
-    for line in lines:
-        if line[:1] in (" ", "\t") and fields:
-            fields[-1] = fields[-1][0], f"{fields[-1][1]} {line.strip()}"
-        elif ":" in line:
-            name, value = line.split(":", 1)
-            fields.append((name.strip(), value.strip()))
-    return Message(first_line.strip(), fields, {name.lower(): value for name, value in fields[::-1]}, b"".join(body))
-
-
-def parse_record(data: bytes) -> Message:
-    """One record, whose body is its block; ``ValueError`` if it is none, lacks its id or is cut short."""
-    record = parse_message(data)
-    if not record.first_line.startswith("WARC/") or not record.by_name.get("warc-record-id"):
-        raise ValueError("not a WARC record")
-    length = _content_length(record)
-    if length is None or length > len(record.body):
-        raise ValueError("block shorter than its Content-Length")
-    return record._replace(body=record.body[:length])
-
-
-def split_records(stream: BinaryIO) -> Iterator[bytes]:
-    """The records of an unpacked archive. What lies between records is skipped, and a cut-off last one is kept."""
-    for line in stream:
-        if line.startswith(b"WARC/"):
-            head = [line]
-            while head[-1].strip():
-                head.append(stream.readline())
-            left, block = _content_length(parse_message(b"".join(head))) or 0, []
-            while part := stream.read(min(left, 2**20)):
-                left -= len(part)
-                block.append(part)
-            yield b"".join([*head, *block, b"" if left else RECORD_END])
-
-
-def format_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
-    """A record with those ``fields`` that have a value, followed by its length."""
-    lines = [f"{name}: {value}" for name, value in fields if value is not None]
-    lines = [line if line.isprintable() else line.translate(_LINE_BREAKS) for line in lines]
-    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
-    return b"".join([head.encode(), RECORD_END, block, RECORD_END])
-
-
-def digest(data: bytes) -> str:
-    return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
-
-
-def digest_holds(declared: str | None, data: bytes) -> bool | None:
-    """Whether a digest in base 16 or 32 is that of ``data``; ``None`` if there is none, or of an unknown algorithm."""
-    algorithm, _, value = (declared or "").lower().replace("-", "").partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return None
-    actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
-
-
-def entity_body(response: Message) -> bytes:
-    """The body without its chunked transfer coding. Some crawlers have undone that already and kept the field."""
-    if "chunked" not in response.by_name.get("transfer-encoding", "").lower() or not _CHUNK_HEAD.match(response.body):
-        return response.body
-    chunks, at = [], 0
-    while (head := _CHUNK_HEAD.match(response.body, at)) and (size := int(head[1], 16)):
-        at = min(head.end() + size, len(response.body))
-        chunks.append(response.body[head.end() : at])
-    return b"".join(chunks)
-
-
-def decoded_text(response: Message) -> str:
-    """The body as text, in the character set of its header or else its own opening, or else UTF-8.
-
-    Raises ``ValueError`` if its content coding is unknown or broken.
-    """
-    body, coding = entity_body(response), response.by_name.get("content-encoding", "").lower()
-    if coding in ("gzip", "x-gzip", "deflate"):
-        unpacker = zlib.decompressobj(32 + zlib.MAX_WBITS)
-        try:
-            body = unpacker.decompress(body, MAX_UNPACKED_BYTES)
-        except zlib.error as error:
-            raise ValueError("undecodable body") from error
-        if not unpacker.eof:
-            raise ValueError("undecodable body")
-    elif coding not in ("", "identity"):
-        raise ValueError("undecodable body")
-    named = _CHARSET.search(response.by_name.get("content-type", "").encode()) or _CHARSET.search(body, 0, 1024)
-    try:
-        return body.decode(named[1].decode() if named else "utf-8", "replace").removeprefix("\N{BYTE ORDER MARK}")
-    except (LookupError, UnicodeError):
-        return body.decode(errors="replace")
-
-
-def _content_length(record: Message) -> int | None:
-    length = record.by_name.get("content-length", "")
-    return int(length) if length.isdecimal() and len(length) < 19 else None
+"""Expressions that take WARC records (ISO 28500) apart and put them together.
+
+A record and the HTTP response inside it have one shape: a *head* of a first line and named fields, a blank line,
+and a body. Functions that mention an argument twice should be given a plain column.
+"""
+
+import uuid
+from collections.abc import Mapping
+from string import ascii_uppercase, digits
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+RECORD_END = "\r\n\r\n"
+
+_FIELD = r"(?md)\n({})[ \t]*+:[ \t]*+(.*[^\s])?"
+_ALGORITHMS = {
+    "md5": F.md5,
+    "sha1": F.sha1,
+    "sha256": lambda data: F.sha2(data, 256),
+    "sha512": lambda data: F.sha2(data, 512),
+}
+
+
+def head_length(message: Column) -> Column:
+    """The bytes of a binary message up to the end of its first blank line; more than all if it has none."""
+    raw = message.cast("string")
+    return F.least(*[F.octet_length(F.substring_index(raw, blank, 1)) + len(blank) for blank in ("\n\r\n", "\n\n")])
+
+
+def head_text(message: Column, length: Column) -> Column:
+    """The head as valid text in which every field is one line."""
+    return F.regexp_replace(F.make_valid_utf8(message.substr(F.lit(1), length).cast("string")), r"\r?\n[ \t]+", " ")
+
+
+def field(head: Column, name: str) -> Column:
+    """The first value of a field, whatever the case of its name; null if it is absent or empty."""
+    return F.nullif(F.regexp_extract(head, _FIELD.format(f"(?i:{name})"), 2), F.lit(""))
+
+
+def fields(head: Column) -> Column:
+    """All fields in their order, each as an array of name and value."""
+    names, values = (F.regexp_extract_all(head, F.lit(_FIELD.format(r"[^:\s]++")), group) for group in (1, 2))
+    return F.zip_with(names, values, lambda name, value: F.array(name, value))
+
+
+def digest(data: Column) -> Column:
+    return F.concat(F.lit("sha1:"), _base32(F.sha1(data)))
+
+
+def digest_holds(declared: Column, data: Column) -> Column:
+    """Whether a digest in base 16 or 32 is that of ``data``; null if there is none, or of an unknown algorithm."""
+    algorithm = F.replace(F.lower(F.substring_index(declared, ":", 1)), F.lit("-"))
+    value = F.upper(F.replace(F.substring_index(declared, ":", -1), F.lit("=")))
+    actual = F.coalesce(*[F.when(algorithm == name, hashed(data)) for name, hashed in _ALGORITHMS.items()])
+    return F.transform(F.array(actual), lambda base16: (value == F.upper(base16)) | (value == _base32(base16)))[0]
+
+
+def record_id(name: Column) -> Column:
+    """The id that is the name-based UUID, version 5, of a text."""
+    hashed = F.sha1(F.concat(F.lit(uuid.NAMESPACE_URL.bytes), name.cast("binary")))
+    variant = F.translate(hashed.substr(17, 1), "0123456789abcdef", "89ab" * 4)
+    groups = "(.)(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
+    return F.regexp_replace(F.concat(variant, hashed), groups, "<urn:uuid:$2-$3-5$4-$1$5-$6>")
+
+
+def format_record(named: Mapping[str, Column], block: Column) -> Column:
+    """A record of a text ``block``, with those of the ``named`` fields that have a value."""
+    named = {**named, "Content-Length": F.octet_length(block).cast("string")}
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), each) for name, each in named.items()])
+    return F.concat(head, F.lit(RECORD_END), block, F.lit(RECORD_END))
+
+
+def _base32(base16: Column) -> Column:
+    """Every ten digits of base 16 are eight of base 32. The result is not padded."""
+    groups = F.regexp_extract_all(base16, F.lit(".{1,10}"), 0)
+    converted = F.array_join(F.transform(groups, lambda ten: F.lpad(F.conv(F.rpad(ten, 10, "0"), 16, 32), 8, "0")), "")
+    letters = F.translate(converted, digits + ascii_uppercase[:22], ascii_uppercase + digits[2:8])
+    return F.left(letters, F.ceil(F.length(base16) * 4 / 5))

@@ -5,10 +5,11 @@ import gzip
 import hashlib
 import json
 import time
+import uuid
 
 import pytest
 
-from ratewell.llm import warc, warc_format
+from ratewell.llm import warc
 from ratewell.llm.markup import read_page
 from tests.llm.support import frame, with_clashes
 from tests.support import rows_of
@@ -37,22 +38,29 @@ def derived(spark, records):
     return warc.derive_records(rows, carry=["number"]).orderBy("number", "record_type").collect()
 
 
+def fields_of(record):
+    return [line.split(": ", 1) for line in record.partition("\r\n\r\n")[0].split("\r\n")[1:]]
+
+
 def block_of(row):
-    return warc_format.parse_record(row.record.encode()).body.decode()
+    block = row.record.partition("\r\n\r\n")[2].removesuffix("\r\n\r\n")
+    assert len(block.encode()) == int(dict(fields_of(row.record))["Content-Length"])
+    return block
 
 
 def test_records_are_linked_and_keep_the_source_headers_and_digests(spark):
     source = response(7, PAGE.encode(), "Content-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b;\r\n folded")
     conversion, metadata = derived(spark, [source])
     for row in (conversion, metadata):
-        record = warc_format.parse_record(row.record.encode())
-        assert record.by_name["warc-refers-to"] == row.refers_to == "<urn:test:7>" and row.source_intact
-        assert record.by_name["warc-record-id"] == row.record_id and record.by_name["warc-type"] == row.record_type
-        assert record.by_name["warc-block-digest"] == row.block_digest == sha1(record.body)
-        assert record.by_name["warc-source-payload-digest"] == row.source_payload_digest == sha1(PAGE.encode())
+        named = dict(fields_of(row.record))
+        assert named["WARC-Refers-To"] == row.refers_to == "<urn:test:7>" and row.source_intact
+        assert named["WARC-Record-ID"] == row.record_id and named["WARC-Type"] == row.record_type
+        assert named["WARC-Block-Digest"] == row.block_digest == sha1(block_of(row).encode())
+        assert named["WARC-Source-Payload-Digest"] == row.source_payload_digest == sha1(PAGE.encode())
     assert metadata.concurrent_to == conversion.record_id != metadata.record_id and block_of(conversion) == TEXT
+    assert conversion.record_id == f"<{uuid.uuid5(uuid.NAMESPACE_URL, '<urn:test:7>#conversion').urn}>"
     described = json.loads(block_of(metadata))
-    assert described["warc_fields"] == list(map(list, warc_format.parse_record(source).fields))
+    assert described["warc_fields"] == fields_of(source.decode())
     assert described["http_fields"][1:] == [["Set-Cookie", "a"], ["Set-Cookie", "b; folded"]]
     assert described["title"] == "Café" and described["metas"] == [{"name": "a", "content": "1 > 0"}]
     assert described["links"] == [
@@ -74,6 +82,18 @@ def test_codings_and_character_sets(spark):
     assert [block_of(row) for row in derived(spark, records) if row.record_type == "conversion"] == [TEXT] * 5
 
 
+def test_digests_of_other_algorithms_and_bases(spark):
+    source, sha256 = response(1, b"text"), hashlib.sha256(b"text").digest()
+    declared = {
+        f"SHA-256:{base64.b32encode(sha256).decode()}": True,
+        f"sha256:{sha256.hex()}": True,
+        f"md5:{sha256.hex()[:32]}": False,
+    }
+    rows = derived(spark, [source.replace(sha1(b"text").encode(), each.encode()) for each in [*declared, ""]])
+    verdicts = [(row.source_payload_digest, row.source_intact) for row in rows[::2]]
+    assert verdicts == [*declared.items(), (sha1(b"text"), True)]
+
+
 def test_odd_records(spark):
     good = response(1, b"<p>" + b"word " * 10**6 + b"end")
     cases = [
@@ -105,7 +125,7 @@ def test_round_trip_through_files(spark, tmp_path):
     assert sorted(rows_of(written)) == sorted(rows_of(made.select("record").dropna())) and written.count() == 600
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a x='", "<!--", "<script>", "<p ", "<title>", "&#9", "<script></script "])
+@pytest.mark.parametrize("piece", "<|<a |<a x='|<!--|<script>|<p |<title>|&#9|<script></script ".split("|"))
 def test_broken_markup_is_read_in_linear_time(piece):
     started = time.process_time()
     read_page(piece * 100_000 + "9" * 5000)
