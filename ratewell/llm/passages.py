@@ -105,8 +105,8 @@ def _chained(pairs: DataFrame, min_span: int, margin: int) -> DataFrame:
             if rows:
                 yield pa.record_batch(list(zip(*rows)), ["doc_id", "source_id", "chains", "pieces", "source_pieces"])
 
-    kind = "doc_id long, source_id long, chains array<array<array<long>>>, pieces array<long>, source_pieces array<long>"
-    return pairs.mapInArrow(chain, kind)
+    found = "chains array<array<array<long>>>, pieces array<long>, source_pieces array<long>"
+    return pairs.mapInArrow(chain, f"doc_id long, source_id long, {found}")
 
 
 def _pieces(texts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +97,7 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _seed_rows(
-    words: Words, ids: np.ndarray, seeds: np.ndarray, starts: np.ndarray, length: np.ndarray | int, is_whole: bool = False
+    words: Words, ids: np.ndarray, seeds: np.ndarray, starts: np.ndarray, length: ArrayLike, is_whole: bool = False
 ) -> pa.RecordBatch:
     owners = words.owners[starts]
     at, lengths = (starts - words.firsts[owners]).astype(np.int32), np.full(len(starts), length, np.int32)

@@ -61,8 +61,10 @@ def test_agrees_with_a_plain_search(spark, automaton_characters):
 
 
 def test_questions_and_answers_are_located_in_the_original(spark):
-    items = frame(spark, "item_id string, question string, answer string", [("q1", "What is six times 7?", "Forty two")])
-    docs = with_clashes(documents(spark, ["😀 so:  WHAT is six -- times 7 ?! Surely forty-two.", "forty twofold", None]))
+    item = "q1", "What is six times 7?", "Forty two"
+    items = frame(spark, "item_id string, question string, answer string", [item])
+    texts = ["😀 so:  WHAT is six -- times 7 ?! Surely forty-two.", "forty twofold", None]
+    docs = with_clashes(documents(spark, texts))
     options = {"fields": ["question", "answer"]}
     found = decontamination.find_benchmark_overlap(docs, items, **options).orderBy("doc_id").collect()
     quoted = [[row.text[span.start_char : span.end_char] for span in row.spans] for row in found]

@@ -29,8 +29,8 @@ def test_layout_copyright_lines_and_spelling_do_not_matter(spark):
 
 
 def test_another_wording_is_another_licence(spark):
-    texts = [MIT.replace("free of charge", "for a fee"), f"{MIT} Use it for good.", "Not released under the MIT License."]
-    assert verdicts(spark, texts) == [(None, [])] * 3
+    texts = [MIT.replace("free of charge", "for a fee"), f"{MIT} Use it for good."]
+    assert verdicts(spark, [*texts, "Not released under the MIT License."]) == [(None, [])] * 3
 
 
 def test_notices_are_found_inside_long_documents(spark):
@@ -56,7 +56,8 @@ def test_query_finds_the_notices_of_the_sample(spark, sample_dir):
 
 
 def test_a_catalogue_with_ties_and_nulls(spark):
-    rows = [("B", "Do as you like."), ("A", "do as you like"), ("A", "DO AS YOU LIKE"), (None, "x"), ("C", None), ("D", "")]
+    rows = [("B", "Do as you like."), ("A", "do as you like"), ("A", "DO AS YOU LIKE")]
+    rows += [(None, "x"), ("C", None), ("D", "")]
     known = with_clashes(frame(spark, "license string, text string", rows))
     assert verdicts(spark, ["Do, as you like!", "x", ""], known) == [("A", ["A", "B"]), (None, []), (None, [])]
 

@@ -92,13 +92,15 @@ def test_query_on_the_sample(spark, sample_dir):
 
 def test_passages_made_of_common_lines_and_of_one_word_are_covered(spark):
     rng, lines = random.Random(5), [prose(length, length) for length in range(9, 50, 4)]
-    texts = lines + [".\n".join(rng.choices(lines, k=4)) for _ in range(150)] + ["la " * 70, "la " * 3000, "a b " * 99] * 2
+    texts = lines + [".\n".join(rng.choices(lines, k=4)) for _ in range(150)]
+    texts += ["la " * 70, "la " * 3000, "a b " * 99] * 2
     assert_sound_and_complete(passages.repeated_passages(documents(spark, texts)), dict(enumerate(texts)))
 
 
 def test_an_edited_passage_is_one_passage_and_49_words_are_none(spark):
     original = invented_words(160, "passage")
-    fuzzy = [*original[:30], "changed", *original[31:70], *original[72:110], "added", *original[110:150], "x", *original[151:]]
+    fuzzy = [*original[:30], "changed", *original[31:70], *original[72:110]]
+    fuzzy += ["added", *original[110:150], "x", *original[151:]]
     parts = [original, fuzzy, original[20:69], original[20:70]]
     texts = [f"{prose(300, n)} {' '.join(part).upper()}! {prose(300, -n - 1)}" for n, part in enumerate(parts)]
     found = passages.repeated_passages(documents(spark, texts))
@@ -117,7 +119,8 @@ def test_cutting_with_odd_rows(spark):
     same = [(1, None), (2, ""), (3, "short"), (4, "short"), (-(2**63), f"{long} {passage}"), (None, passage)]
     docs = [*same, (5, f"😀 Before: {passage}. After"), (2**63 - 1, passage), (2**63 - 1, passage)]
     result = passages.cut_repeated_passages(with_clashes(frame(spark, DOCUMENTS, docs)))
-    assert_rows_kept(result, with_clashes(frame(spark, DOCUMENTS, [*same, (5, "😀 Before: . After"), (2**63 - 1, "")])))
+    expected = [*same, (5, "😀 Before: . After"), (2**63 - 1, "")]
+    assert_rows_kept(result, with_clashes(frame(spark, DOCUMENTS, expected)))
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]], ids=str)

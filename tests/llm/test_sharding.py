@@ -27,7 +27,7 @@ def test_query_places_every_document(spark, sample_dir):
 def test_the_matrix_has_its_margins_and_follows_the_hypergeometric_law(spark):
     parts, size, shard_sizes = 2048, 20, [20_000, 0, 8_960, 12_000]
     sizes = spark.range(parts).selectExpr("id AS part", f"{size}L AS count")
-    matrix = np.array([counts for _, counts in sorted(rows_of(sharding.communication_matrix(sizes, 11, shard_sizes, 5)))])
+    matrix = np.array([counts for _, counts in rows_of(sharding.communication_matrix(sizes, 11, shard_sizes, 5))])
     assert (matrix.sum(1) == size).all() and matrix.sum(0).tolist() == shard_sizes
     for marked, column in zip(shard_sizes, matrix.T):
         for k, seen in enumerate(np.bincount(column, minlength=size + 1)):
@@ -74,4 +74,5 @@ def test_hardly_any_rows(spark, count):
 def test_written_shards_are_in_slot_order(spark, path):
     sharding.write_shards(sharding.shuffle_into_shards(spark.range(50).toDF("doc_id"), 2), path, rows_per_file=10)
     files = sorted(Path(path, "shard=1").glob("piece=*/*.parquet"))
-    assert [pq.read_table(file)["slot"].to_pylist() for file in files] == [[*range(25)][n : n + 10] for n in (0, 10, 20)]
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in files]
+    assert slots == [[*range(10)], [*range(10, 20)], [*range(20, 25)]]

@@ -1,6 +1,6 @@
 """Toxicity. The insults and threats here are made up for the test and aimed at nobody."""
 
-import pytest
+from pathlib import Path
 
 from ratewell.llm import queries, toxicity
 from tests.llm.support import DOCUMENTS, assert_rows_kept, documents, frame, invented_words, prose, with_clashes
@@ -46,7 +46,7 @@ def test_insults_and_their_stems_are_learned_but_not_the_words_of_a_copied_text(
 
 
 def test_held_out_accuracy(spark, sample_dir):
-    larger = sample_dir.removesuffix("0.01") + "0.1"
+    larger = str(Path(sample_dir).with_name("sf0.1"))
     judged = queries.toxicity_scores(spark, larger).join(queries.read_corpus_table(spark, larger, "labels"), "doc_id")
     pairs = rows_of(judged.where("held_out")["toxic", "predicted"])
     caught, missed, false_alarms = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
