@@ -46,7 +46,8 @@ def rate_move_alerts(
     share = Fraction(threshold)
     if not 0 < share < 1 or share.denominator > 10**9:
         raise ValueError("The threshold must lie between 0 and 1 and have at most 9 decimal places.")
-    rows = checkpoint(quote_sequence(requests, responses).rows.withColumn("units", to_units(F.col("rate"))).drop("rate"))
+    history = quote_sequence(requests, responses)
+    rows = checkpoint(history.rows.withColumn("units", to_units(F.col("rate"))).drop("rate"))
     entries = _hops_taken(_hops(rows, share)).selectExpr(*_KEYS, "from_anchor AS anchor", "alerts")
     alerts = _in_order(rows.join(entries, list(_KEYS))).mapInArrow(
         partial(_replay, share),
@@ -91,14 +92,15 @@ def _search(anchors: DataFrame, table: DataFrame, keys: list[str], find: Callabl
     dealt = anchors.join(tasks, keys).selectExpr("*", "pmod(xxhash64(from_slice, from_anchor), tasks) AS task")
     copied = table.join(tasks.where("tasks > 0"), keys).selectExpr("*", "explode(sequence(0, tasks - 1)) AS task")
     both = dealt.groupBy(*keys, "task").cogroup(copied.toDF(*copied.columns).groupBy(*keys, "task"))
-    return checkpoint(both.applyInArrow(lambda some, rows: find(some, rows), f"{_FROM_FIELDS}, {found}"))
+    return checkpoint(both.applyInArrow(find, f"{_FROM_FIELDS}, {found}"))
 
 
 def _next_moving_slice(share: Fraction, anchors: pa.Table, ranges: pa.Table) -> pa.Table:
     numbers, lows, highs = (ranges.sort_by(SLICE)[name].to_numpy().astype(np.int64) for name in (SLICE, "low", "high"))
     later = np.searchsorted(numbers, anchors["from_slice"].to_numpy(), side="right")
     at = _Extremes(lows, highs, share).first_move(anchors["from_anchor"].to_numpy(), later)
-    return anchors.select(_FROM).filter(at < len(numbers)).append_column(SLICE, pa.array(numbers[at[at < len(numbers)]]))
+    moves = at < len(numbers)
+    return anchors.select(_FROM).filter(moves).append_column(SLICE, pa.array(numbers[at[moves]]))
 
 
 def _first_moving_record(share: Fraction, anchors: pa.Table, records: pa.Table) -> pa.Table:
@@ -110,8 +112,10 @@ def _first_moving_record(share: Fraction, anchors: pa.Table, records: pa.Table)
 
 
 def _hops_taken(hops: DataFrame) -> DataFrame:
-    """The hops on the way from each currency's start, with the number of the last alert before each."""
-    # The first quote counts as alert number 0.
+    """The hops on the way from each currency's start, with the number of the last alert before each.
+
+    After n steps, ``leaps`` span 2^n hops and ``taken`` holds the first 2^n anchors. The first quote is alert 0.
+    """
     taken = hops.where("from_slice = -1").selectExpr(
         *_FROM, f"from_slice AS {SLICE}", "from_anchor AS anchor", "-1L AS alerts", "true AS is_taken"
     )
@@ -119,7 +123,8 @@ def _hops_taken(hops: DataFrame) -> DataFrame:
     while not leaps.isEmpty():
         onward = leaps.drop("is_taken").toDF(*_TO, "next_slice", "next_anchor", "more")
         further = taken.union(leaps).join(onward, list(_TO))
-        ways = checkpoint(taken.union(further.selectExpr(*_FROM, "next_slice", "next_anchor", "alerts + more", "is_taken")))
+        further = further.selectExpr(*_FROM, "next_slice", "next_anchor", "alerts + more", "is_taken")
+        ways = checkpoint(taken.union(further))
         taken, leaps = ways.where("is_taken"), ways.where("NOT is_taken")
     return hops.drop("alerts").join(taken.select(*_TO, "alerts").toDF(*_FROM, "alerts"), list(_FROM))
 

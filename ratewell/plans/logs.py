@@ -82,7 +82,8 @@ probes AS (
 totals AS (
     SELECT file_id, count(*) AS record_count, count(*) FILTER (level IN ('ERROR', 'CRITICAL')) AS error_records,
            count(failed) AS probe_count, count(*) FILTER (failed) AS failed_probes,
-           coalesce(max(run), 0) AS longest_failed_run, coalesce(sum(held) FILTER (NOT failed), 0)::BIGINT AS up_seconds,
+           coalesce(max(run), 0) AS longest_failed_run,
+           coalesce(sum(held) FILTER (NOT failed), 0)::BIGINT AS up_seconds,
            coalesce(sum(held) FILTER (failed), 0)::BIGINT AS down_seconds
     FROM records LEFT JOIN (SELECT *, count(*) FILTER (failed) OVER (PARTITION BY file_id, outage) AS run FROM probes)
         USING (file_id, line_no)
