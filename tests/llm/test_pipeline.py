@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from ratewell.llm import queries
+from ratewell.llm.__main__ import main
 from ratewell.llm.frames import materialize
 from tests.llm.support import DOCUMENTS, frame, prose, with_clashes
 from tests.support import rows_of
@@ -46,6 +47,11 @@ def test_an_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, tables(spark, tmp_path, []))) == []
 
 
+def test_a_query_from_the_command_line(spark, tmp_path, path):
+    main(["benchmark_contamination", tables(spark, tmp_path, [(1, LEAK), (2, "clean")]), path])
+    assert sorted(rows_of(spark.read.parquet(path)["doc_id", "contaminated"])) == [(1, True), (2, False)]
+
+
 @pytest.mark.parametrize("query", [queries.source_mix, queries.shard_assignment, queries.document_licenses])
 def test_mixing_sharding_and_licences_stay_in_the_jvm(spark, sample_dir, capsys, query):
     query(spark, sample_dir).explain()
