@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewell.llm.frames import materialize, merged_spans, packed, unpacked, without_spans
+from ratewell.llm.frames import materialize, packed, unpacked
+from ratewell.llm.spans import SPAN_FIELDS, SPANS, merged_spans, without_spans
 from ratewell.llm.words import Words, per_text
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_SPANS = "array<struct<start_word: int, end_word: int, start_char: int, end_char: int>>"
-_SPAN = pa.struct([(name, pa.int32()) for name in ("start_word", "end_word", "start_char", "end_char")])
+_SPAN = pa.struct([(name, pa.int32()) for name in SPAN_FIELDS])
 
 
 def find_benchmark_overlap(
@@ -49,7 +49,7 @@ def find_benchmark_overlap(
     windows = materialize(_windows(benchmark, fields, window_words))
     size = windows.agg(F.sum(F.length(F.concat_ws("", "window", "item")))).first()[0] or 1
     parts = math.ceil(size / automaton_characters)
-    rows = packed(docs, spans=F.array().cast(_SPANS), items=F.array().cast("array<string>"))
+    rows = packed(docs, spans=F.array().cast(SPANS), items=F.array().cast("array<string>"))
     for part in range(parts):
         found = _scan(F.col("row.text"), windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(parts)) == part))
         rows = (materialize(rows) if part else rows).withColumn("found", found)
@@ -105,7 +105,7 @@ def _scan(text: Column, windows: DataFrame) -> Column:
         automaton.add_word(window, (window.count(" ") - 1, tuple(holders - {None})))
     automaton.make_automaton()
     shared = windows.sparkSession.sparkContext.broadcast(automaton)
-    kind = f"n_words long, spans {_SPANS}, items array<string>"
+    kind = f"n_words long, spans {SPANS}, items array<string>"
     return per_text(lambda texts: _matches(texts, shared.value), kind, text)
 
 

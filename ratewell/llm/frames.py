@@ -70,25 +70,3 @@ def ranked_by_draw(rows: DataFrame, group: str, *tie_breaks: str) -> DataFrame:
         .withColumn("rank", F.col("before") + F.col("rank") - 1)
         .drop("slice", "before")
     )
-
-
-def without_spans(text: Column, spans: Column) -> Column:
-    """``text`` less its ``spans``: sorted, disjoint structs of ``start_char`` and an exclusive ``end_char``."""
-    starts = F.concat(F.array(F.lit(0)), spans["end_char"])
-    ends = F.concat(spans["start_char"], F.array(F.length(text)))
-    kept = F.zip_with(starts, ends, lambda start, end: text.substr(start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
-
-
-def merged_spans(spans: Column) -> Column:
-    """Sort structs ``(start_word, end_word, start_char, end_char)`` and join those that overlap or touch."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last["end_word"], span["end_word"]))
-        longer = longer.withField("end_char", F.greatest(last["end_char"], span["end_char"]))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start_word"] <= last["end_word"], joined).otherwise(F.array_append(merged, span))
-
-    none = F.array().cast("array<struct<start_word: int, end_word: int, start_char: int, end_char: int>>")
-    return F.aggregate(F.sort_array(spans), none, add)

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewell.llm.chaining import Match, align, collinear_chains, merged_matches
-from ratewell.llm.frames import materialize, merged_spans, one_per_id, packed, unpacked, without_ids, without_spans
+from ratewell.llm.frames import materialize, one_per_id, packed, unpacked, without_ids
 from ratewell.llm.seeds import full_length_seeds, minimizer_seeds, with_first_holder
+from ratewell.llm.spans import SPAN_FIELDS, merged_spans, without_spans
 from ratewell.llm.words import Words, text_slices
 from ratewell.sources.tables import spread
 
 _PIECE_WORDS = 128
-_SPAN = ("start_word", "end_word", "start_char", "end_char")
-_FOUND = ("doc_id", *_SPAN, "source_doc_id", *(f"source_{name}" for name in _SPAN), "edits")
+_FOUND = ("doc_id", *SPAN_FIELDS, "source_doc_id", *(f"source_{name}" for name in SPAN_FIELDS), "edits")
 _ROWS_AT_ONCE = 1024
 
 
@@ -80,7 +80,7 @@ def cut_repeated_passages(docs: DataFrame, **options: object) -> DataFrame:
     """
     identified = one_per_id(docs)
     passages = repeated_passages(identified, **options)
-    spans = passages.groupBy("doc_id").agg(merged_spans(F.collect_list(F.struct(*_SPAN))).alias("spans"))
+    spans = passages.groupBy("doc_id").agg(merged_spans(F.collect_list(F.struct(*SPAN_FIELDS))).alias("spans"))
     rows = packed(identified, doc_id=F.col("doc_id")).join(spans, "doc_id", "left")
     rest = without_spans(F.col("row.text"), F.col("spans"))
     return unpacked(rows.withColumn("row", F.col("row").withField("text", rest))).union(docs.where("doc_id IS NULL"))

@@ -99,10 +99,14 @@ items AS (SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words, least(len(word
 windows AS (
     SELECT item, width, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS stretch
     FROM items WHERE width > 0),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+ahead AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+        AS words
+    FROM placed),
 stretches AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS stretch
-    FROM docs, (SELECT DISTINCT width FROM windows)),
+    SELECT doc_id, place, words[1:width] AS stretch FROM ahead, (SELECT DISTINCT width FROM windows)
+    WHERE len(words) >= width),
 hit AS (SELECT doc_id, item, unnest(range(place, place + width)) AS word FROM stretches JOIN windows USING (stretch)),
 totals AS (
     SELECT doc_id, count(DISTINCT word) AS hits, count(DISTINCT item) AS items,

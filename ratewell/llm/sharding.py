@@ -27,6 +27,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, key: Sequence[str] = ("doc
     rows. Input columns named ``shard`` or ``slot`` are replaced.
 
     Rows are hashed into about the square root of their number of partitions, and no task sorts a whole shard.
+    Rows with equal keys meet in one partition, so choose a key that is nearly unique.
     """
     if shards < 1:
         raise ValueError("There is at least one shard.")

@@ -63,14 +63,14 @@ def test_agrees_with_a_plain_search(spark, automaton_characters):
 def test_questions_and_answers_are_located_in_the_original(spark):
     item = "q1", "What is six times 7?", "Forty two"
     items = frame(spark, "item_id string, question string, answer string", [item])
-    texts = ["😀 so:  WHAT is six -- times 7 ?! Surely forty-two.", "forty twofold", None]
+    texts = ["\ufeff😀 so:  WHAT is six -- times 7 ?! Surely forty-two.", "forty twofold", None]
     docs = with_clashes(documents(spark, texts))
     options = {"fields": ["question", "answer"]}
     found = decontamination.find_benchmark_overlap(docs, items, **options).orderBy("doc_id").collect()
     quoted = [[row.text[span.start_char : span.end_char] for span in row.spans] for row in found]
     assert quoted == [["WHAT is six -- times 7", "forty-two"], [], []]
     cut = decontamination.cut_benchmark_passages(docs, items, **options)
-    assert sorted(rows_of(cut["doc_id", "text"])) == [(0, "😀 so:   ?! Surely ."), (1, "forty twofold"), (2, None)]
+    assert sorted(rows_of(cut["doc_id", "text"])) == list(enumerate(["\ufeff😀 so:   ?! Surely .", *texts[1:]]))
     assert_rows_kept(cut, docs, "text")
 
 
@@ -86,6 +86,11 @@ def test_the_end_of_a_very_long_text_is_read(spark):
     assert rows_of(decontamination.find_benchmark_overlap(docs, items)["n_words", "n_hit"]) == [(300_002, 2)]
 
 
+def test_a_text_with_very_many_matches(spark):
+    docs, items = documents(spark, ["é the " * 200_000]), frame(spark, ITEMS, [(1, "the")])
+    assert decontamination.cut_benchmark_passages(docs, items).first().text == "é  " * 200_000
+
+
 def test_empty_tables(spark):
     assert rows_of(decontamination.find_benchmark_overlap(documents(spark, []), frame(spark, ITEMS, [(1, "a")]))) == []
     unmatched = decontamination.find_benchmark_overlap(documents(spark, ["a b"]), frame(spark, ITEMS, []))
