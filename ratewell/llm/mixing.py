@@ -8,6 +8,7 @@ period and joins all blocks to it. Only built-in functions are used.
 """
 
 from collections.abc import Mapping
+from numbers import Integral
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from ratewell.llm.frames import materialize, packed, ranked_by_draw, unpacked
 from ratewell.sources.scratch import broadcast_if_small
 
+_OTHERS = "others"
 # Folds over the slots of one period. ``picks`` lists the source of each slot, by its place in ``weights``.
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
@@ -34,30 +36,36 @@ aggregate(
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int] | DataFrame,
+    weights: Mapping[str | None, int],
+    others: int = 0,
     slots: int | None = None,
     block_rows: int = 1,
     seed: int = 0,
 ) -> DataFrame:
     """Place every row in a mix that holds each ``source`` in proportion to its whole-numbered weight.
 
-    ``weights`` maps sources to weights, or is a table of ``source`` and ``weight``. A source's rows are shuffled by
-    ``doc_id`` and ``seed`` and cut into blocks of ``block_rows``, of which the last may be short. The new columns
+    The sources that ``weights`` does not name count as one, of the weight ``others``. A source's rows are shuffled
+    by ``doc_id`` and ``seed`` and cut into blocks of ``block_rows``, of which the last may be short. The new columns
     are ``target_share``, ``block``, its ``release`` and ``deadline``, its ``slot`` in the mix, and ``in_mix``,
     whether that is one of the first ``slots``. By default the mix ends where the first source has no block left
     to send; in a longer one, such a source's slots stay empty. Input columns of these names are replaced.
 
     Every row comes back once, repeated ones too, and the text plays no part. Null is a source like any other. A
-    source without a positive weight has share 0, no slots and no part in the mix; a weight without rows is left
-    out. Equal deadlines go to the source that sorts first. Rows with equal or null ids follow each other.
+    source of weight 0 has no slots and no part in the mix; a weight without rows is left out. Equal deadlines go to
+    the source that sorts first. Rows with equal or null ids follow each other. An empty input gives no rows.
 
-    A large source is numbered by many tasks. The period costs its length times the number of sources, once.
+    A large source is numbered by many tasks. The period costs the sum of the weights times their number, once.
     """
-    if block_rows < 1:
-        raise ValueError("A block holds at least one row.")
-    rows = packed(docs, key=_key(F.col("source")), id=F.col("doc_id"), draw=F.xxhash64(F.lit(seed), "doc_id"))
+    if block_rows < 1 or not all(isinstance(each, Integral) and each >= 0 for each in (*weights.values(), others)):
+        raise ValueError("Weights are whole numbers from 0, and a block holds at least one row.")
+    # A key stands for a source in joins: it sorts like the source's name and is never null.
+    by_key = {"" if source is None else f"={source}": int(weight) for source, weight in weights.items()}
+    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    key = F.when(key.isin(list(by_key)), key).otherwise(_OTHERS)
+    rows = packed(docs, key=key, id=F.col("doc_id"), draw=F.xxhash64(F.lit(seed), "doc_id"))
+    weight = F.map_from_arrays(F.lit([*by_key, _OTHERS]), F.lit([*by_key.values(), others]))[F.col("key")].cast("long")
     sizes = rows.groupBy("key").agg(F.expr(f"(count(*) + {block_rows - 1}) DIV {block_rows}").alias("blocks"))
-    timetable = materialize(_timetable(_weight_table(docs, weights).join(sizes, "key")))
+    timetable = materialize(_timetable(sizes.withColumn("weight", weight).where("weight > 0")))
     if slots is None:
         first_missing = timetable.where("turn = blocks % weight").selectExpr("min(blocks DIV weight * period + offset)")
         slots = first_missing.first()[0] or 0
@@ -81,34 +89,24 @@ def mix_sources(
     )
 
 
-def balance_sources(docs: DataFrame, max_share: float = 0.2, slots_per_source: int = 100, seed: int = 0) -> DataFrame:
+def balance_sources(
+    docs: DataFrame, max_share: float = 0.2, named_sources: int = 200, slots_per_source: int = 100, seed: int = 0
+) -> DataFrame:
     """:func:`mix_sources` with weights that keep the sources' own proportions but hold back dominant ones.
 
-    A source aims to give all of its rows, but no more than ``max_share`` of the input, or the mean source's
-    share if that is larger. Whole weights, of about ``slots_per_source`` on average, come from rounding these aims
-    down. A source too small for the weight 1 gets it all the same, and leaves its later slots empty.
+    A source aims to give all of its rows, but no more than ``max_share`` of the input, or the mean source's share if
+    that is larger. The ``named_sources`` largest are scheduled one by one and all smaller ones as one, which bounds
+    the period. Whole weights, of about ``slots_per_source`` on average, come from rounding the aims down. A source
+    too small for the weight 1 gets it all the same, and leaves its later slots empty.
     """
     sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
     total, sources = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.greatest(F.count("*"), F.lit(1))).first()
-    aim = F.least("count", F.lit(max(int(max_share * total), -(-total // sources))))
-    periods = max(1, (sizes.agg(F.sum(aim)).first()[0] or 0) // (slots_per_source * sources))
-    weights = sizes.select("source", F.greatest(F.floor(aim / periods), F.lit(1)).alias("weight"))
-    return mix_sources(docs, weights, periods * (weights.agg(F.sum("weight")).first()[0] or 0), seed=seed)
-
-
-def _key(source: Column) -> Column:
-    """Stands for a source in joins: it sorts like the source's name and is never null."""
-    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
-
-
-def _weight_table(docs: DataFrame, weights: Mapping[str | None, int] | DataFrame) -> DataFrame:
-    if isinstance(weights, Mapping):
-        entries = F.arrays_zip(F.lit(list(weights)), F.lit(list(weights.values())))
-        entries = entries.cast("array<struct<source: string, weight: double>>")
-        weights = docs.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
-    whole = F.when(F.col("weight") % 1 != 0, F.raise_error("Weights are whole numbers.")).otherwise(F.col("weight"))
-    totals = weights.groupBy(_key(F.col("source")).alias("key")).agg(F.sum(whole.cast("long")).alias("weight"))
-    return totals.where("weight > 0")
+    largest = dict(sizes.orderBy(F.desc("count"), "source").take(named_sources))
+    limit, rest = max(int(max_share * total), -(-total // sources)), total - sum(largest.values())
+    aims = [*(min(count, limit) for count in largest.values()), rest]
+    periods = max(1, sum(aims) // (slots_per_source * max(1, len(largest))))
+    *weights, others = [aim and max(1, aim // periods) for aim in aims]
+    return mix_sources(docs, dict(zip(largest, weights)), others, periods * (sum(weights) + others), seed=seed)
 
 
 def _timetable(sources: DataFrame) -> DataFrame:

@@ -73,8 +73,15 @@ def test_balancing_holds_back_a_dominant_source_and_keeps_a_tiny_one(spark):
     assert dict(rows_of(mixed.where("in_mix").groupBy("source").count())) == sizes | {"hot": 800}
 
 
+def test_very_many_small_sources_share_one_weight(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS source")
+    mixed = mixing.balance_sources(docs, named_sources=1, slots_per_source=130).where("in_mix")
+    assert dict(rows_of(mixed.groupBy(mixed.source == "hot").count())) == {True: 12_000, False: 40_000}
+    assert rows_of(mixed.selectExpr("count(DISTINCT slot)", "max(slot)")) == [(52_000, 51_999)]
+
+
 def test_fractional_weights_are_refused(spark):
-    with pytest.raises(Exception, match="whole numbers"):
+    with pytest.raises(ValueError, match="whole numbers"):
         mixing.mix_sources(corpus(spark, {"a": 1}), {"a": 0.5})
 
 
