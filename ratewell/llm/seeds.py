@@ -9,7 +9,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewell.llm.frames import materialize
+from ratewell.llm.frames import materialize, with_summary
 from ratewell.llm.words import Words, span_hashes, text_slices
 
 _SEEDS = "seed long, doc_id long, at int, length int, is_whole boolean"
@@ -76,7 +76,7 @@ def with_first_holder(seeds: DataFrame) -> DataFrame:
         .where("first.doc_id < last_id")
         .selectExpr("seed", "first.doc_id AS source_id", "first.at AS source_at")
     )
-    return seeds.join(firsts, "seed").drop("seed")
+    return with_summary(seeds, firsts, "seed").drop("seed")
 
 
 def _kmers(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
