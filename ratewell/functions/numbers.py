@@ -52,8 +52,8 @@ def exact_mean(total: Column, count: Column, result_type: str) -> Column:
     return ((total - remainder) / count).cast(result_type)
 
 
-def exact_deviation(rate: Column) -> Column:
-    """Aggregate: the sample standard deviation of rates to 6 places; null for fewer than two.
+def exact_deviation(rate: Column, copies: Column) -> Column:
+    """Aggregate: the sample standard deviation of so many ``copies`` of each rate, to 6 places; null for one rate.
 
     Spark adds up whole units, their squares in three parts because those outgrow 38 digits. One row per group
     then crosses to Python, whose integers have room for the root.
@@ -72,8 +72,8 @@ def exact_deviation(rate: Column) -> Column:
 
     units = to_units(rate)
     whole, fraction = F.call_function("div", units, F.lit(UNITS_PER_ONE)), units % UNITS_PER_ONE
-    terms = [units, whole * whole, whole * fraction, fraction * fraction]
-    return from_sums(F.array(F.count(rate), *[F.sum(term.cast("decimal(20,0)")) for term in terms]))
+    terms = [F.lit(1), units, whole * whole, whole * fraction, fraction * fraction]
+    return from_sums(F.array(*[F.sum(term.cast("decimal(18,0)") * copies.cast("decimal(18,0)")) for term in terms]))
 
 
 def percent_of(part: Column, whole: Column) -> Column:

@@ -99,15 +99,20 @@ def daily_rate_trends(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def currency_volatility(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Currencies from most to least stable by the absolute standard deviation of their good rates."""
-    six_places = "decimal(15,6)"
+    """Currencies from most to least stable by the absolute standard deviation of their good rates.
+
+    Many collectors store the same rate. Counting those first leaves the wide decimals to the distinct rates.
+    """
+    six_places, rate, copies = "decimal(15,6)", F.col("rate"), F.col("count")
     return (
         good_rates(requests, responses)
+        .groupBy("currency_code", "rate")
+        .count()
         .groupBy("currency_code")
         .agg(
-            F.count("*").alias("data_points"),
-            exact_mean(rate_total(F.col("rate")), F.count("*"), six_places).alias("average_rate"),
-            exact_deviation(F.col("rate")).alias("rate_volatility"),
+            F.sum(copies).alias("data_points"),
+            exact_mean(F.sum(rate * copies.cast("decimal(14,0)")), F.sum(copies), six_places).alias("average_rate"),
+            exact_deviation(rate, copies).alias("rate_volatility"),
             F.min("rate").cast(six_places).alias("min_rate"),
             F.max("rate").cast(six_places).alias("max_rate"),
         )
