@@ -22,6 +22,8 @@ from ratewell.operators.graph import connected_components
 
 # Weights are kept in single precision; a similarity this close below the threshold counts as reaching it.
 _ROUNDING = 1e-7
+# A tile's work grows with the square of its rows, so even very short texts come only this many to a strip.
+_STRIP_ROWS = 128
 
 
 def near_duplicate_classes(
@@ -139,7 +141,7 @@ def _verified_links(rows: DataFrame, vectors: DataFrame, threshold: float, tile_
     A group's probes are hashed into strips of about ``tile_shingles``, and so are all of its rows. Each pair of
     strips is one tile, of which a task reports only enough links to connect what is connected.
     """
-    rows = materialize(rows)
+    rows = materialize(rows.withColumn("size", F.greatest("size", F.lit(tile_shingles // _STRIP_ROWS))))
     strips = rows.groupBy("group").agg(
         F.ceil(F.sum(F.when(F.col("is_probe"), F.col("size"))) / tile_shingles).alias("across"),
         F.ceil(F.sum("size") / tile_shingles).alias("down"),
