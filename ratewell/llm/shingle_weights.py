@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ratewell.llm.words import Words, run_starts, span_hashes, text_slices
@@ -37,7 +37,8 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float, block_bytes:
     is kept. ``docs`` has a unique ``doc_id`` and a non-null ``text``.
     """
     count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text") + 8), F.lit(0))).first()
-    blocks = max(shuffle_partitions(docs.sparkSession), math.ceil(size / block_bytes))
+    partitions = shuffle_partitions(docs.sparkSession)
+    blocks = partitions * max(1, math.ceil(size / block_bytes / partitions))
     buckets = min(max(_MIN_BUCKETS, math.ceil(size / block_bytes)), _MAX_BUCKETS)
 
     def count_in_block(block: pa.Table) -> pa.Table:
@@ -63,12 +64,15 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float, block_bytes:
         columns = [_binary(keys[kept], sizes), _binary(weights[kept], sizes), shared[wanted], private[wanted]]
         return pa.table([block["doc_id"].filter(wanted), *columns], ["doc_id", "keys", "weights", "shared", "private"])
 
-    def by_block() -> DataFrame:
-        return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Groups go to the partitions in turn. Hashing so few and large ones would fill those unevenly."""
+        return rows.repartitionById(partitions, number).groupBy(number)
 
-    counted = by_block().groupBy("block").applyInArrow(count_in_block, _PACKED)
-    answered = counted.groupBy("bucket").applyInArrow(_add_up, _PACKED)
-    return by_block().groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(weigh, _VECTORS)
+    def by_block() -> GroupedData:
+        return dealt(docs.selectExpr("doc_id", "text", f"int(pmod(xxhash64(doc_id), {blocks})) AS block"), "block")
+
+    answered = dealt(by_block().applyInArrow(count_in_block, _PACKED), "bucket").applyInArrow(_add_up, _PACKED)
+    return by_block().cogroup(dealt(answered, "block")).applyInArrow(weigh, _VECTORS)
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
