@@ -7,7 +7,6 @@ up and answers for the few shingles that occur in more than one document.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ KEY, WEIGHT = np.dtype("<u8"), np.dtype("<f4")
 # A shingle is known by its bucket and this many bytes of its hash. As buckets multiply with the corpus, about one
 # shingle in a million shares its key with another at every size.
 _KEY_BYTES = 5
+_KEY_BITS = 8 * _KEY_BYTES
 _MIN_BUCKETS, _MAX_BUCKETS = 64, 2**24 - 1
 _PACKED = "block int, bucket int, keys binary, counts array<long>"
 _VECTORS = "doc_id long, keys binary, weights binary, shared double, private double"
@@ -42,27 +42,22 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float, block_bytes:
     buckets = min(max(_MIN_BUCKETS, math.ceil(size / block_bytes)), _MAX_BUCKETS)
 
     def count_in_block(block: pa.Table) -> pa.Table:
-        keys, _, _ = _postings(block["text"], width, buckets)
-        firsts = run_starts(keys)
-        keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
-        bucket, sizes = np.unique(keys >> 8 * _KEY_BYTES, return_counts=True)
-        return _pack(np.full(len(sizes), block["block"][0].as_py()), bucket, sizes, keys, counts)
+        keys = np.concatenate([_postings(texts, width, buckets)[0] for _, texts in text_slices(block["text"])])
+        keys, counts = np.unique(keys, return_counts=True)
+        firsts = run_starts(keys >> _KEY_BITS)
+        own, sizes = np.full(len(firsts), block["block"][0].as_py()), np.diff(firsts, append=len(keys))
+        return _pack(own, keys[firsts] >> _KEY_BITS, sizes, keys, counts)
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, owners, tf = _postings(block["text"], width, buckets)
         repeated, frequencies, _ = _unpack(answers.sort_by("bucket"))
-        lows, highs = np.searchsorted(keys, repeated), np.searchsorted(keys, repeated, side="right")
-        matchable = np.repeat(highs - np.cumsum(highs - lows), highs - lows) + np.arange((highs - lows).sum())
-        df = np.ones(len(keys))
-        df[matchable] = np.repeat(frequencies, highs - lows)
-        weights = ((1 + np.log(tf)) * (1 + np.log((1 + count) / (1 + df)))).astype(WEIGHT)
-        shared, private = (np.bincount(owners[part], weights[part], len(block)) * 1.0 for part in (df > 1, df == 1))
-        wanted = shared >= min_shared * (shared + private)
-        kept = matchable[wanted[owners[matchable]]]
-        kept = kept[np.argsort(owners[kept], kind="stable")]
-        sizes = np.bincount(owners[kept], minlength=len(block))[wanted]
-        columns = [_binary(keys[kept], sizes), _binary(weights[kept], sizes), shared[wanted], private[wanted]]
-        return pa.table([block["doc_id"].filter(wanted), *columns], ["doc_id", "keys", "weights", "shared", "private"])
+        repeated, frequencies, vectors = np.append(repeated, ~np.uint64(0)), np.append(frequencies, 1), []
+        for rows, texts in text_slices(block["text"]):
+            keys, owners, tf = _postings(texts, width, buckets)
+            at = np.searchsorted(repeated, keys)
+            df = np.where(repeated[at] == keys, frequencies[at], 1)
+            weights = ((1 + np.log(tf)) * (1 + np.log((1 + count) / (1 + df)))).astype(WEIGHT)
+            vectors.append(_vectors(block["doc_id"][rows], keys, owners, weights, df > 1, min_shared))
+        return pa.concat_tables(vectors)
 
     def dealt(rows: DataFrame, number: str) -> GroupedData:
         """Groups go to the partitions in turn. Hashing so few and large ones would fill those unevenly."""
@@ -84,32 +79,38 @@ def _add_up(bucket: pa.Table) -> pa.Table:
     return _pack(blocks, buckets, sizes, keys[totals > 1], totals[totals > 1])
 
 
-def _postings(texts: pa.ChunkedArray, width: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, row and number of occurrences of each distinct shingle of each text, in the order of the keys."""
-    hashes, owners = map(np.concatenate, zip(*_shingles(texts, width)))
-    keys = hashes % (buckets << 8 * _KEY_BYTES)
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], owners[order]
-    firsts = run_starts(keys, owners)
-    return keys[firsts], owners[firsts], np.diff(firsts, append=len(keys))
+def _postings(texts: list[str], width: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, text and number of occurrences of each distinct shingle of each text, in the order of the keys.
 
-
-def _shingles(texts: pa.ChunkedArray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and rows. A text of too few words is one shingle, and so are the characters of one without words."""
-    for rows, some in text_slices(texts):
-        words = Words(some)
-        lengths = np.minimum(words.counts, width)[words.owners]
-        starts = np.flatnonzero(words.room() >= lengths)
-        yield span_hashes(words.hashes(), starts, starts + lengths[starts]), rows.start + words.owners[starts]
-        wordless = np.flatnonzero(words.counts == 0)
-        if len(wordless):
-            bounds = words.origins[wordless] - 1, words.origins[wordless + 1] - 1
-            yield span_hashes(words.codes.astype(np.uint32), *bounds), rows.start + wordless
+    A text of too few words is one shingle, and so are the characters of a text without words.
+    """
+    words = Words(texts)
+    lengths = np.minimum(words.counts, width)[words.owners]
+    starts = np.flatnonzero(words.room() >= lengths)
+    hashes, owners = span_hashes(words.hashes(), starts, starts + lengths[starts]), words.owners[starts]
+    if len(wordless := np.flatnonzero(words.counts == 0)):
+        whole = span_hashes(words.codes.astype(np.uint32), words.origins[wordless] - 1, words.origins[wordless + 1] - 1)
+        hashes, owners = np.append(hashes, whole), np.append(owners, wordless)
+    keys, key_numbers = np.unique(hashes % (buckets << _KEY_BITS), return_inverse=True)
+    postings, occurrences = np.unique(key_numbers * len(texts) + owners, return_counts=True)
+    return keys[postings // len(texts)], postings % len(texts), occurrences
+
+
+def _vectors(
+    ids: pa.Array, keys: np.ndarray, owners: np.ndarray, weights: np.ndarray, is_shared: np.ndarray, min_shared: float
+) -> pa.Table:
+    shared, private = (np.bincount(owners, weights * part, len(ids)) for part in (is_shared, ~is_shared))
+    wanted = shared >= min_shared * (shared + private)
+    kept = np.flatnonzero(is_shared & wanted[owners])
+    kept = kept[np.argsort(owners[kept], kind="stable")]
+    sizes = np.bincount(owners[kept], minlength=len(ids))[wanted]
+    columns = [_binary(keys[kept], sizes), _binary(weights[kept], sizes), shared[wanted], private[wanted]]
+    return pa.table([ids.filter(wanted), *columns], ["doc_id", "keys", "weights", "shared", "private"])
 
 
 def _pack(blocks: np.ndarray, buckets: np.ndarray, sizes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     """A row per entry of ``sizes``, holding that many of the consecutive ``keys`` and ``counts``."""
-    low_bytes = keys.astype(KEY).view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
+    low_bytes = keys.astype(KEY, copy=False).view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].ravel()
     counts = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), counts)
     columns = [blocks.astype(np.int32), buckets.astype(np.int32), _binary(low_bytes, sizes * _KEY_BYTES), counts]
     return pa.table(columns, ["block", "bucket", "keys", "counts"])
@@ -120,7 +121,7 @@ def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = np.repeat(np.arange(len(packed)), pc.list_value_length(packed["counts"]).to_numpy())
     low_bytes = np.zeros((len(rows), 8), np.uint8)
     low_bytes[:, :_KEY_BYTES] = np.frombuffer(b"".join(packed["keys"].to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
-    keys = low_bytes.view(KEY).ravel() | packed["bucket"].to_numpy().astype(KEY)[rows] << 8 * _KEY_BYTES
+    keys = low_bytes.view(KEY).ravel() | packed["bucket"].to_numpy().astype(KEY)[rows] << _KEY_BITS
     return keys, pc.list_flatten(packed["counts"]).to_numpy(), rows
 
 
