@@ -1,9 +1,7 @@
 """Decimal arithmetic on rates. Every rounding happens once, half away from zero."""
 
 from decimal import Decimal
-from math import isqrt
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,25 +53,29 @@ def exact_mean(total: Column, count: Column, result_type: str) -> Column:
 def exact_deviation(rate: Column, copies: Column) -> Column:
     """Aggregate: the sample standard deviation of so many ``copies`` of each rate, to 6 places; null for one rate.
 
-    Spark adds up whole units, their squares in three parts because those outgrow 38 digits. One row per group
-    then crosses to Python, whose integers have room for the root.
+    No root is taken. A binary search finds the last rounding boundary whose square the variance reaches, comparing
+    whole units. Sums of their squares outgrow 38 digits, so they are kept in three parts.
     """
 
-    def rounded(count: int, total: int, wholes: int, mixed: int, fractions: int) -> Decimal | None:
-        if count < 2:
-            return None
-        squares = wholes * UNITS_PER_ONE**2 + 2 * mixed * UNITS_PER_ONE + fractions
-        # Ties lie at whole units, so the root may be cut off there.
-        return Decimal((isqrt((count * squares - total**2) // (count * (count - 1))) + 50) // 100).scaleb(-6)
+    def rounded(sums: Column) -> Column:
+        count, total, *squares = (sums[place] for place in range(5))
+        mean, rest = _quotient(total, count), total % count
+        # ``total**2 / count``, rounded up, exceeds ``count * mean**2`` by this much.
+        correction = 2 * mean * rest + _quotient(rest * rest + count - 1, count)
 
-    @F.arrow_udf("decimal(15,6)")
-    def from_sums(sums: pa.Array) -> pa.Array:
-        return pa.array([rounded(*(int(each or 0) for each in row)) for row in sums.to_pylist()], pa.decimal128(15, 6))
+        def advance(millionths: Column, step: Column) -> Column:
+            boundary = 100 * (millionths + step) - 50
+            parts = zip(squares, _square_parts(mean), _square_parts(boundary))
+            high, middle, low = (own - count * of_mean - (count - 1) * wanted for own, of_mean, wanted in parts)
+            return millionths + F.when(high + _carry(middle + _carry(low - correction)) >= 0, step).otherwise(0)
 
-    units = to_units(rate)
-    whole, fraction = F.call_function("div", units, F.lit(UNITS_PER_ONE)), units % UNITS_PER_ONE
-    terms = [F.lit(1), units, whole * whole, whole * fraction, fraction * fraction]
-    return from_sums(F.array(*[F.sum(term.cast("decimal(18,0)") * copies.cast("decimal(18,0)")) for term in terms]))
+        steps = F.expr("transform(sequence(47, 0), bit -> shiftleft(1L, bit))")
+        found = F.aggregate(steps, F.lit(0).cast("bigint"), advance)
+        return F.when(count > 1, (found.cast("decimal(15,0)") / 10**6).cast("decimal(15,6)"))
+
+    terms = [F.lit(1), to_units(rate), *_square_parts(to_units(rate))]
+    sums = F.array(*[F.sum(term.cast("decimal(18,0)") * copies.cast("decimal(18,0)")) for term in terms])
+    return F.transform(F.array(sums), rounded)[0]
 
 
 def percent_of(part: Column, whole: Column) -> Column:
@@ -89,3 +91,18 @@ def relative_change(current: Column, previous: Column) -> Column:
 def percent_change(current: Column, previous: Column) -> Column:
     """The change between two rates in percent, to 4 places; null if ``previous`` is zero."""
     return (F.round(relative_change(current, previous), 6) * 100).cast("decimal(24,4)")
+
+
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
+
+
+def _square_parts(units: Column) -> list[Column]:
+    """What a square holds of ``UNITS_PER_ONE`` squared, of ``UNITS_PER_ONE`` and of 1, before any carry."""
+    whole, fraction = _quotient(units, F.lit(UNITS_PER_ONE)), units % UNITS_PER_ONE
+    return [whole * whole, 2 * whole * fraction, fraction * fraction]
+
+
+def _carry(part: Column) -> Column:
+    """``part / UNITS_PER_ONE``, rounded down."""
+    return ((part - F.pmod(part, UNITS_PER_ONE)) / UNITS_PER_ONE).cast("decimal(38,0)")

@@ -1,12 +1,13 @@
 """The standard reports on a history small enough to check by hand, including their row order."""
 
+import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratewell.functions.numbers import exact_mean
+from ratewell.functions.numbers import exact_deviation, exact_mean
 from ratewell.operators import rate_reports, request_reports
 from ratewell.session import session_options
 from tests.support import at, request, response, rows_of, table
@@ -158,3 +159,26 @@ def test_a_deviation_at_a_rounding_tie_goes_up(spark):
     history = table(spark, "requests", [request(1, at())]), table(spark, "responses", responses)
     found = dict(rows_of(rate_reports.currency_volatility(*history)["currency_code", "rate_volatility"]))
     assert found == {f"{low}+{step}": rounded for low in lows for step, rounded in steps.items()}
+
+
+def test_deviations_are_exact_at_any_size_without_leaving_the_jvm(spark):
+    rng, largest = random.Random(4), 10**16 - 1
+    groups = [[(-largest, 1), (largest, 1)], [(largest, 10**13)], [(largest, 10**13), (-largest, 10**13)]]
+    for _ in range(100):
+        widest, most = 10 ** rng.randint(1, 16) - 1, 10 ** rng.randint(0, 13)
+        groups.append([(rng.randint(-widest, widest), rng.randint(1, most)) for _ in range(3)])
+        # With as many rates a step above one as a step below it, the deviation is that step: here, a rounding tie.
+        middle, step = rng.randint(-widest, widest) // 2, rng.randint(0, widest // 400) * 100 + 50
+        groups += [[(middle - step, most), (middle, between), (middle + step, most)] for between in (1, 2)]
+
+    def plain(group):
+        count, total, squares = (sum(units**power * copies for units, copies in group) for power in range(3))
+        with localcontext(prec=100):
+            root = (D(count * squares - total**2) / (count * (count - 1))).sqrt()
+            return root.scaleb(-8).quantize(D("1e-6"), ROUND_HALF_UP)
+
+    rows = [(number, D(units).scaleb(-8), copies) for number, group in enumerate(groups) for units, copies in group]
+    rates = spark.createDataFrame(rows, "number int, rate decimal(16,8), copies long")
+    found = rates.groupBy("number").agg(exact_deviation(F.col("rate"), F.col("copies")))
+    assert dict(rows_of(found)) == dict(enumerate(map(plain, groups)))
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
