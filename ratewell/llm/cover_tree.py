@@ -7,7 +7,7 @@ NO_SCORE = np.iinfo(np.int64).min
 # Each level covers its points with balls this many times smaller than the level above.
 _BASE = 1.3
 # Rounding in the bounds is far below this share of their size, so no pair is pruned by accident.
-_SLACK = 1e-9
+SLACK = 1e-9
 
 
 class CoverTree:
@@ -33,7 +33,7 @@ class CoverTree:
             details.append((radius, len(spans), len(balls)))
             ends = (start + np.cumsum([len(ball) for ball in balls])).tolist()
             spans.extend(zip([start, *ends], ends))
-        self.ids, self.vectors, self.points = ids[order], vectors[order], points[order]
+        self.order, self.ids, self.vectors, self.points = order, ids[order], vectors[order], points[order]
         self.start, self.end = np.array(spans).T
         self.radius, self.first_child, self.child_count = map(np.array, zip(*details))
         self.norm = np.linalg.norm(self.points, axis=1)[self.start]
@@ -49,21 +49,26 @@ class DualTreeSearch:
 
     Both trees are descended together, a set of nodes on each side at a time. A pair of nodes is dropped when even
     the best inner product that their balls allow is below the worst k-th score of the queries in the one.
+
+    ``floors`` are k-th scores that the queries, in the order they were given, have reached elsewhere. They prune from
+    the start, and places below them stay at ``NO_SCORE``.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | int = NO_SCORE):
         self.queries, self.data = queries, data
+        self.floors = np.broadcast_to(floors, len(queries.ids))[queries.order]
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros_like(self.scores)
         self.pairs_scored = 0
         root = np.zeros(1, int)
         self._visit(queries.children(root), data.children(root))
+        self.scores[self.scores < self.floors[:, None]] = NO_SCORE
 
     def _visit(self, groups: np.ndarray, nodes: np.ndarray) -> None:
         queries, data = self.queries, self.data
         centres = queries.points[queries.start[groups]] @ data.points[data.start[nodes]].T
         widest = np.outer(queries.norm[groups] + queries.radius[groups], data.norm[nodes] + data.radius[nodes])
-        bounds = centres + widest * (1 + _SLACK) - np.outer(queries.norm[groups], data.norm[nodes])
+        bounds = centres + widest * (1 + SLACK) - np.outer(queries.norm[groups], data.norm[nodes])
 
         leaves = data.is_leaf[nodes]
         hopeful = bounds[:, leaves] >= self._worst_kth(groups)[:, None]
@@ -83,7 +88,7 @@ class DualTreeSearch:
 
     def _worst_kth(self, groups: np.ndarray) -> np.ndarray:
         edges = np.column_stack([self.queries.start[groups], self.queries.end[groups]]).ravel()
-        return np.minimum.reduceat(np.append(self.scores[:, -1], NO_SCORE), edges)[::2]
+        return np.minimum.reduceat(np.append(np.maximum(self.scores[:, -1], self.floors), NO_SCORE), edges)[::2]
 
     def _score(self, groups: np.ndarray, nodes: np.ndarray) -> None:
         queries, data = self.queries, self.data

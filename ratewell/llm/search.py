@@ -1,6 +1,11 @@
-"""Exact top-k inner-product search. Spark pairs up blocks of queries and data, and cover trees search each pair."""
+"""Exact top-k inner-product search by dual cover trees, of which Spark walks the top level and tasks the rest.
 
-import math
+1. The data is covered with balls, and each ball is cut into blocks.
+2. Each query searches one block of its most promising ball. Its k-th score there is a *floor* for its final one.
+3. Each query goes to the other blocks of the balls whose radius allows that floor; no other pair is shuffled.
+
+Wherever queries meet a block, a task builds a cover tree over either side and descends both together.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewell.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from ratewell.llm.frames import materialize
+from ratewell.llm.vector_cover import VectorCover, as_matrix
 
 _BUCKET_SIZE = 128
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -28,43 +36,66 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, block_rows:
     A row takes no part if its id or vector is null, if it holds a null, or if its product with itself overflows
     a bigint. A shorter vector counts as padded with zeros. Rows that share an id count once, with the greatest vector.
 
-    A task holds about ``block_rows`` queries and as many candidates. Blocks follow ids, so equal vectors spread out.
+    A task holds about ``block_rows`` queries and as many candidates, however many vectors are equal. An empty input
+    gives no rows.
+    """
+    if k < 1 or block_rows < 1:
+        raise ValueError("k is at least 1, and a block holds at least one row.")
+    cover, vector, floor = VectorCover(_usable(data), block_rows), F.col("vector"), F.col("floor")
+    asked = materialize(_usable(queries).withColumn("favourite", cover.most_promising(vector)))
+    opening = asked.selectExpr("*", "favourite AS ball", "array(0) AS blocks").withColumn("floor", F.lit(NO_SCORE))
+    found = materialize(_search(opening, cover.rows.where("block = 0"), k, block_rows))
+
+    kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth)
+    asked = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce(floor, F.lit(NO_SCORE)))
+    first, last = (F.col("ball") == F.col("favourite")).cast("int"), cover.blocks(F.col("ball")) - 1
+    remaining = (
+        materialize(asked.withColumn("balls", cover.within_reach(vector, floor)))
+        .withColumn("ball", F.explode("balls"))
+        .where(first <= last)
+        .withColumn("blocks", F.sequence(first, last))
+    )
+    found = found.union(_search(remaining, cover.rows, k, block_rows))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return (
+        rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+        .where(f"vec_id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < {2.0**63}")
+        .groupBy("vec_id")
+        .agg(F.max("vector").alias("vector"))
+    )
+
+
+def _search(visits: DataFrame, data: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """For each query's visit to some ``blocks`` of a ``ball``, the ``k`` best of each block that reach its ``floor``.
+
+    A ball's visitors are hashed into strips of about ``block_rows``, and each strip meets each block in one task.
     """
-    if k < 1:
-        raise ValueError("k is at least 1.")
-    query_blocks, data_blocks = (max(1, math.ceil(rows.count() / block_rows)) for rows in (queries, data))
-    asked = _tiled(queries, "query_block", query_blocks, "data_block", data_blocks)
-    offered = _tiled(data, "data_block", data_blocks, "query_block", query_blocks)
 
     def search(some_queries: pa.Table, some_data: pa.Table) -> pa.Table:
         if not len(some_queries) or not len(some_data):
             return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
         width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (some_queries, some_data))
-        found = DualTreeSearch(_tree(some_queries, width), _tree(some_data, width), k)
+        found = DualTreeSearch(_tree(some_queries, width), _tree(some_data, width), k, some_queries["floor"].to_numpy())
         filled = found.scores != NO_SCORE
         query_ids = np.repeat(found.queries.ids, filled.sum(1))
         return pa.table({"query_id": query_ids, "vec_id": found.ids[filled], "score": found.scores[filled]})
 
-    tiles = asked.groupBy("query_block", "data_block").cogroup(offered.groupBy("query_block", "data_block"))
-    best = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """The usable rows in their ``own`` block, once for each block of the ``other`` side."""
-    return (
-        rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        .where(f"vec_id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < {2.0**63}")
-        .groupBy("vec_id")
-        .agg(F.max("vector").alias("vector"))
-        .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+    # One row per ball, and the cover bounds their number.
+    strips = F.broadcast(visits.groupBy("ball").agg(F.ceil(F.count("*") / block_rows).alias("strips")))
+    asked = visits.join(strips, "ball").selectExpr(
+        "ball", "explode(blocks) AS block", "pmod(xxhash64(vec_id), strips) AS strip", "vec_id", "vector", "floor"
+    )
+    offered = data.join(strips, "ball").selectExpr(
+        "ball", "block", "explode(sequence(0, strips - 1)) AS strip", "vec_id", "vector"
     )
+    tile = ["ball", "block", "strip"]
+    return asked.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(search, _FOUND)
 
 
 def _tree(rows: pa.Table, width: int) -> CoverTree:
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    vectors = np.zeros((len(rows), width), np.int64)
-    vectors[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-    return CoverTree(rows["vec_id"].to_numpy(), vectors, _BUCKET_SIZE)
+    return CoverTree(rows["vec_id"].to_numpy(), as_matrix(rows["vector"], width), _BUCKET_SIZE)

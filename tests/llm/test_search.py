@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewell.llm import queries, search
-from ratewell.llm.cover_tree import CoverTree, DualTreeSearch
+from ratewell.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from ratewell.llm.vector_cover import VectorCover
 from tests.llm.support import assert_matches_corpus_sql, frame, with_clashes
 from tests.support import rows_of
 
@@ -55,11 +56,42 @@ def test_blocks_give_the_exact_result(spark, base, spread):
     assert sorted(rows_of(result)) == list(plain_search(rows[::2], rows, 5))
 
 
-def test_odd_rows(spark):
+def test_floors_prune_from_the_start_and_keep_ties():
+    ids, vectors = np.arange(2000), clustered(2000, 4, 50, 5)
+    trees = CoverTree(ids[::10], vectors[::10], 4), CoverTree(ids, vectors, 4)
+    scores = np.where(ids[::10, None] == ids, NO_SCORE, vectors[::10] @ vectors.T)
+    plain, floored = DualTreeSearch(*trees, 20), DualTreeSearch(*trees, 20, scores.max(1))
+    assert (floored.scores == np.where(plain.scores == plain.scores[:, :1], plain.scores, NO_SCORE)).all()
+    assert (floored.ids[:, 0] == plain.ids[:, 0]).all() and floored.pairs_scored < plain.pairs_scored / 2
+
+
+def test_queries_travel_to_few_balls_and_miss_nothing(spark):
+    rows = list(enumerate(clustered(2000, 16, 40, 6).tolist()))
+    data, expected = frame(spark, VECTORS, rows), list(plain_search(rows[::20], rows, 3))
+    assert sorted(rows_of(search.top_inner_products(data.where("vec_id % 20 = 0"), data, 3, block_rows=50))) == expected
+
+    cover = VectorCover(data, block_rows=50)
+    floors = [(rows[query_id][1], score) for query_id, rank, _, score in expected if rank == 3]
+    asked = frame(spark, "vector array<long>, floor long", floors)
+    visits = asked.select(F.explode(cover.within_reach(asked.vector, asked.floor)).alias("ball"))
+    assert visits.join(cover.rows, "ball").count() < len(floors) * len(rows) / 10
+
+
+def test_a_ball_of_equal_vectors_is_cut_into_blocks(spark):
+    rows = [(n, vector if n % 3 else [900] * 4) for n, vector in enumerate(clustered(600, 4, 9, 7).tolist())]
+    data = frame(spark, VECTORS, rows)
+    assert max(size for *_, size in rows_of(VectorCover(data, 40).rows.groupBy("ball", "block").count())) < 60
+    result = search.top_inner_products(data.where("vec_id % 2 = 0"), data, 5, block_rows=40)
+    assert sorted(rows_of(result)) == list(plain_search(rows[::2], rows, 5))
+
+
+@pytest.mark.parametrize("block_rows", [1, 4096])
+def test_odd_rows(spark, block_rows):
     usable = [(1, [2, 1]), (2, [3]), (3, []), (4, [-1] * 50_000)]
     unusable = [(1, [2, 1]), (2, [1, 9]), (None, [1]), (5, None), (6, [1, None]), (7, [2**40])]
     rows = with_clashes(frame(spark, VECTORS, usable + unusable))
-    assert sorted(rows_of(search.top_inner_products(rows, rows, 5))) == list(plain_search(usable, usable, 5))
+    result = search.top_inner_products(rows, rows, 5, block_rows)
+    assert sorted(rows_of(result)) == list(plain_search(usable, usable, 5))
 
 
 def test_quantizing_rounds_down_and_marks_what_is_no_number(spark):
