@@ -1,5 +1,6 @@
 """What the body of an HTTP response says, once its codings are undone."""
 
+import codecs
 import re
 import zlib
 from contextlib import suppress
@@ -14,6 +15,11 @@ from ratewell.llm.markup import read_page
 # A compressed body that would unpack to more than this is reported as undecodable, not held in memory.
 MAX_UNPACKED_BYTES = 2**28
 
+# The codings that compress. A body in one of the last three, which zlib cannot read, is undecodable.
+_COMPRESSIONS = ("gzip", "x-gzip", "deflate", "br", "compress", "zstd")
+# Character sets, and the wider ones that pages mean when they name them.
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "shift_jis": "cp932", "euc_kr": "cp949"}
+
 _BODIES_AT_ONCE = 128
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]++)[^\n]*+\n")
 _CHARSET = re.compile(rb"""charset\s*+=\s*+["']?([\w-]++)""", re.IGNORECASE)
@@ -44,7 +50,7 @@ def _read(body: bytes, content_type: str, transfer_coding: str, content_coding:
     if media_type not in ("", "text/html", "application/xhtml+xml", "text/plain"):
         return content | {"problem": "not text"}
     try:
-        text = _decoded(_unpacked(content.get("unchunked", body), content_coding), content_type)
+        text = _decoded(_unpacked(content.get("unchunked", body), f"{content_coding},{transfer_coding}"), content_type)
     except (ValueError, zlib.error):
         return content | {"problem": "undecodable body"}
     return content | ({"text": text} if media_type == "text/plain" else read_page(text)._asdict())
@@ -58,20 +64,31 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(chunks)
 
 
-def _unpacked(body: bytes, coding: str) -> bytes:
-    if coding in ("", "identity"):
-        return body
-    unpacker = zlib.decompressobj(32 + zlib.MAX_WBITS)
-    body = unpacker.decompress(body, MAX_UNPACKED_BYTES)
-    if not unpacker.eof:
-        raise ValueError("The body is cut off or too large.")
+def _unpacked(body: bytes, codings: str) -> bytes:
+    """Undo the compressions in a list of codings, the last one first. Other names are passed over."""
+    for coding in reversed(re.findall(r"[\w-]+", codings)):
+        if body and coding in _COMPRESSIONS:
+            # Many servers send "deflate" without the zlib header that it should have.
+            is_bare = coding == "deflate" and not _has_header(body)
+            unpacker = zlib.decompressobj(-zlib.MAX_WBITS if is_bare else 32 + zlib.MAX_WBITS)
+            body = unpacker.decompress(body, MAX_UNPACKED_BYTES)
+            if not unpacker.eof:
+                raise ValueError("The body is cut off or too large.")
     return body
 
 
+def _has_header(packed: bytes) -> bool:
+    """Whether compressed data opens as gzip or zlib does."""
+    return packed[:2] == b"\x1f\x8b" or packed[0] % 16 == zlib.DEFLATED and int.from_bytes(packed[:2]) % 31 == 0
+
+
 def _decoded(body: bytes, content_type: str) -> str:
-    """In the character set that the header names, or else the body's own opening, or else UTF-8."""
+    """In the character set of a byte order mark, or else that named by the header or the body's opening, or UTF-8."""
     named = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, 1024)
-    if named and named[1] != b"utf-8":
+    if body.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return body.decode("utf-16", "replace")
+    if named and named[1] != b"utf-8" and not body.startswith(codecs.BOM_UTF8):
         with suppress(LookupError, UnicodeError):
-            body = body.decode(named[1].decode(), "replace").encode(errors="replace")
+            charset = codecs.lookup(named[1].decode()).name
+            body = body.decode(_SUPERSETS.get(charset, charset), "replace").encode(errors="replace")
     return body.decode("utf-8-sig", "replace")

@@ -6,6 +6,7 @@ import hashlib
 import json
 import time
 import uuid
+import zlib
 
 import pytest
 
@@ -82,6 +83,26 @@ def test_codings_and_character_sets(spark):
     assert [block_of(row) for row in derived(spark, records) if row.record_type == "conversion"] == [TEXT] * 5
 
 
+def test_bodies_as_careless_servers_send_them(spark):
+    text = "“Café” for 2 €"
+    body = text.encode()
+    sent = [
+        (zlib.compress(body), "Content-Encoding: deflate"),
+        (zlib.compress(body, wbits=-zlib.MAX_WBITS), "Content-Encoding: deflate"),
+        (gzip.compress(zlib.compress(body)), "Content-Encoding: deflate, x-gzip"),
+        (gzip.compress(body), "Transfer-Encoding: gzip"),
+        (body, "Content-Encoding: UTF-8"),
+        (text.encode("cp1252"), "Content-Type: text/html; charset=ISO-8859-1"),
+        (text.encode("utf-8-sig"), "Content-Type: text/html; charset=ISO-8859-1"),
+        (text.encode("utf-16"), "Content-Type: text/html"),
+        (b"", "Content-Encoding: gzip"),
+        (body, "Content-Encoding: br"),
+    ]
+    *rows, unreadable = derived(spark, [response(number, *each) for number, each in enumerate(sent)])
+    assert [block_of(row) for row in rows if row.record_type == "conversion"] == [*[text] * 8, ""]
+    assert unreadable.problem == "undecodable body"
+
+
 def test_digests_of_other_algorithms_and_bases(spark):
     source, sha256 = response(1, b"text"), hashlib.sha256(b"text").digest()
     declared = {
