@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share. All of them run in the JVM."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewell.session import session_options, shuffle_partitions
@@ -54,19 +54,39 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
-def ranked_by_draw(rows: DataFrame, group: str, *tie_breaks: str) -> DataFrame:
-    """Add ``rank``, which counts the rows of each non-null ``group`` from 0 in the order of ``draw``, a 64-bit hash.
+def ranked_by_draw(rows: DataFrame, group: str, *tie_breaks: str, size: Column | int = 1) -> DataFrame:
+    """Add ``rank``, the total ``size`` of the earlier rows of each non-null ``group``, by ``draw``, a 64-bit hash.
 
     No task sorts a whole group: the draw's leading bits cut it into even slices, which are numbered apart and
     offset by the sizes of the slices before them. The number of slices does not affect the result.
     """
+
+    def total_before(amount: Column, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
+
     bits = (2 * shuffle_partitions(rows.sparkSession)).bit_length()
-    rows = rows.withColumn("slice", F.shiftright("draw", 64 - bits))
-    so_far = F.sum("count").over(Window.partitionBy(group).orderBy("slice"))
-    offsets = rows.groupBy(group, "slice").count().select(group, "slice", (so_far - F.col("count")).alias("before"))
+    rows, size = rows.withColumn("slice", F.shiftright("draw", 64 - bits)), F.lit(size)
+    before = total_before(F.col("total"), Window.partitionBy(group).orderBy("slice")).alias("before")
+    offsets = rows.groupBy(group, "slice").agg(F.sum(size).alias("total")).select(group, "slice", before)
     return (
-        rows.withColumn("rank", F.row_number().over(Window.partitionBy(group, "slice").orderBy("draw", *tie_breaks)))
+        rows.withColumn("rank", total_before(size, Window.partitionBy(group, "slice").orderBy("draw", *tie_breaks)))
         .join(offsets, [group, "slice"])
-        .withColumn("rank", F.col("before") + F.col("rank") - 1)
+        .withColumn("rank", F.col("before") + F.col("rank"))
         .drop("slice", "before")
     )
+
+
+def with_distinct_draws(rows: DataFrame) -> DataFrame:
+    """Give the rows that share a ``draw``, a 64-bit hash, one each, which scatters them over tasks and places.
+
+    Only those rows are moved. They are numbered in no particular order, but the set of new draws is always the same.
+    """
+    shared = materialize(rows.groupBy("draw").count().where("count > 1").select("draw"))
+    if shared.isEmpty():
+        return rows
+    shared = broadcast_if_small(shared)
+    copies = rows.join(shared, "draw", "left_semi").withColumnRenamed("draw", "shared")
+    # Written down, the arbitrary order holds for a task that runs again.
+    copies = materialize(copies.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    redrawn = ranked_by_draw(copies, "shared").withColumn("draw", F.xxhash64("shared", "rank")).drop("shared", "rank")
+    return rows.join(shared, "draw", "left_anti").unionByName(materialize(redrawn))

@@ -13,7 +13,7 @@ from numbers import Integral
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewell.llm.frames import materialize, packed, ranked_by_draw, unpacked
+from ratewell.llm.frames import materialize, packed, ranked_by_draw, unpacked, with_distinct_draws
 from ratewell.sources.scratch import broadcast_if_small
 
 _OTHERS = "others"
@@ -39,40 +39,46 @@ def mix_sources(
     weights: Mapping[str | None, int],
     others: int = 0,
     slots: int | None = None,
-    block_rows: int = 1,
+    block_size: int = 1,
     seed: int = 0,
+    size: Column | int = 1,
 ) -> DataFrame:
     """Place every row in a mix that holds each ``source`` in proportion to its whole-numbered weight.
 
     The sources that ``weights`` does not name count as one, of the weight ``others``. A source's rows are shuffled
-    by ``doc_id`` and ``seed`` and cut into blocks of ``block_rows``, of which the last may be short. The new columns
+    by ``doc_id`` and ``seed`` and cut into blocks of ``block_size``, of which the last may be short. The new columns
     are ``target_share``, ``block``, its ``release`` and ``deadline``, its ``slot`` in the mix, and ``in_mix``,
     whether that is one of the first ``slots``. By default the mix ends where the first source has no block left
     to send; in a longer one, such a source's slots stay empty. Input columns of these names are replaced.
 
+    Blocks and weights count rows, unless ``size`` gives each row's length, say in tokens or bytes. A row belongs
+    whole to the block in which it begins, and counts as 1 if its size is null or less than that.
+
     Every row comes back once, repeated ones too, and the text plays no part. Null is a source like any other. A
     source of weight 0 has no slots and no part in the mix; a weight without rows is left out. Equal deadlines go to
-    the source that sorts first. Rows with equal or null ids follow each other. An empty input gives no rows.
+    the source that sorts first. Rows with equal or null ids are shuffled like any others, and are taken to be
+    interchangeable within a source. An empty input gives no rows.
 
     A large source is numbered by many tasks. The period costs the sum of the weights times their number, once.
     """
-    if block_rows < 1 or not all(isinstance(each, Integral) and each >= 0 for each in (*weights.values(), others)):
-        raise ValueError("Weights are whole numbers from 0, and a block holds at least one row.")
+    if block_size < 1 or not all(isinstance(each, Integral) and each >= 0 for each in (*weights.values(), others)):
+        raise ValueError("Weights are whole numbers from 0, and the size of a block is at least 1.")
     # A key stands for a source in joins: it sorts like the source's name and is never null.
     by_key = {"" if source is None else f"={source}": int(weight) for source, weight in weights.items()}
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     key = F.when(key.isin(list(by_key)), key).otherwise(_OTHERS)
-    rows = packed(docs, key=key, id=F.col("doc_id"), draw=F.xxhash64(F.lit(seed), "doc_id"))
+    size, draw = F.greatest(F.lit(size).cast("long"), F.lit(1)), F.xxhash64(F.lit(seed), key, "doc_id")
+    rows = with_distinct_draws(packed(docs, key=key, id=F.col("doc_id"), size=size, draw=draw))
     weight = F.map_from_arrays(F.lit([*by_key, _OTHERS]), F.lit([*by_key.values(), others]))[F.col("key")].cast("long")
-    sizes = rows.groupBy("key").agg(F.expr(f"(count(*) + {block_rows - 1}) DIV {block_rows}").alias("blocks"))
+    sizes = rows.groupBy("key").agg(F.expr(f"(sum(size) + {block_size - 1}) DIV {block_size}").alias("blocks"))
     timetable = materialize(_timetable(sizes.withColumn("weight", weight).where("weight > 0")))
     if slots is None:
         first_missing = timetable.where("turn = blocks % weight").selectExpr("min(blocks DIV weight * period + offset)")
         slots = first_missing.first()[0] or 0
     sources = broadcast_if_small(timetable.where("turn = 0").select("key", "weight", "period"))
     placed = (
-        ranked_by_draw(rows, "key", "id")
-        .withColumn("block", F.expr(f"rank DIV {block_rows}"))
+        ranked_by_draw(rows, "key", "id", size=F.col("size"))
+        .withColumn("block", F.expr(f"rank DIV {block_size}"))
         .join(sources, "key", "left")
         .withColumn("turn", F.col("block") % F.col("weight"))
         .join(broadcast_if_small(timetable.select("key", "turn", "offset")), ["key", "turn"], "left")

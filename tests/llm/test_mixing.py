@@ -35,7 +35,7 @@ def plain_schedule(weights, blocks):
     ids=["uneven", "one heavy among many"],
 )
 def test_earliest_deadline_first_stays_within_one_block(spark, weights, block_rows):
-    mixed = mixing.mix_sources(corpus(spark, dict.fromkeys(weights, 200)), weights, block_rows=block_rows)
+    mixed = mixing.mix_sources(corpus(spark, dict.fromkeys(weights, 200)), weights, block_size=block_rows)
     slots = sorted(set(rows_of(mixed.where("in_mix")["slot", "source", "block", "release", "deadline"])))
     assert slots == list(plain_schedule(weights, dict.fromkeys(weights, math.ceil(200 / block_rows))))
     sent, period = Counter(), sum(weights.values())
@@ -54,6 +54,25 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
     assert first == again != other
 
 
+def test_weights_can_count_the_length_of_rows(spark):
+    rows = [(n, "long", 40 + n % 21) for n in range(200)] + [(n, "short", [None, 0, 4, 9][n % 4]) for n in range(4000)]
+    docs = frame(spark, "doc_id long, source string, tokens int", rows)
+    mixed = mixing.mix_sources(docs, {"long": 3, "short": 1}, block_size=200, size=docs.tokens).where("in_mix")
+    sent = Counter()
+    for _, source, tokens in sorted(rows_of(mixed.selectExpr("slot", "source", "greatest(tokens, 1)"))):
+        sent[source] += tokens
+        assert abs(sent["long"] - 0.75 * sent.total()) < 200 + 60
+    assert sent["long"] == sum(tokens for _, _, tokens in rows[:200])
+
+
+def test_repeated_rows_are_scattered_over_the_mix(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "'a' AS source")
+    mixed = rows_of(mixing.mix_sources(docs, {"a": 1})["slot", "doc_id"])
+    assert sorted(slot for slot, _ in mixed) == list(range(3000))
+    per_tenth = Counter(slot // 300 for slot, doc_id in mixed if doc_id == 0)
+    assert len(per_tenth) == 10 and max(per_tenth.values()) < 140
+
+
 def test_odd_rows(spark):
     rows = [(1, "x" * 10**6, None, "a"), (2, "", None, "a"), (2, "", None, "a"), (None, None, None, None)]
     docs = with_clashes(frame(spark, DOCUMENTS, [*rows, (3, "", None, ""), (4, "", None, "unwanted")]))
