@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewell.llm.frames import materialize, packed, ranked_by_draw, unpacked, with_distinct_draws
+from ratewell.llm.frames import materialize, packed, ranked_by_draw, unpacked
 from ratewell.session import shuffle_partitions
 
 _LEVELS_PER_STAGE = 5
@@ -26,15 +26,19 @@ def shuffle_into_shards(docs: DataFrame, shards: int, key: Sequence[str] = ("doc
     rows with equal or null keys are taken to be interchangeable and get different places. An empty input gives no
     rows. Input columns named ``shard`` or ``slot`` are replaced.
 
-    Rows are hashed into about the square root of their number of partitions, however many of them share a key, and
-    no task sorts a whole shard.
+    Rows are hashed into about the square root of their number of partitions, and no task sorts a whole shard.
+    Rows with equal keys meet in one partition, so choose a key that is nearly unique.
     """
     if shards < 1:
         raise ValueError("There is at least one shard.")
     total = docs.count()
     levels = total.bit_length() // 2
-    rows = with_distinct_draws(packed(docs, key=F.struct(*key), draw=F.xxhash64(F.lit("send"), F.lit(seed), *key)))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(2**levels)))
+    rows = packed(
+        docs,
+        key=F.struct(*key),
+        part=F.pmod(F.xxhash64(F.lit("partition"), F.lit(seed), *key), F.lit(2**levels)),
+        draw=F.xxhash64(F.lit("send"), F.lit(seed), *key),
+    )
     shard_sizes = [total // shards + (shard < total % shards) for shard in range(shards)]
     matrix = communication_matrix(rows.groupBy("part").count(), levels, shard_sizes, seed)
     running_totals = "aggregate(counts, array(0L), (cuts, n) -> array_append(cuts, element_at(cuts, -1) + n)) AS cuts"

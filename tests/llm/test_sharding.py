@@ -57,20 +57,6 @@ def test_the_shuffle_is_uniform_and_follows_the_seed_alone(spark):
     assert all(8 < sum((n - 6000 / 36) ** 2 / (6000 / 36) for n in table.values()) < 55 for table in tables)
 
 
-def test_a_key_of_a_third_of_the_rows_crowds_no_partition(spark, monkeypatch):
-    draw_matrix, part_sizes = sharding.communication_matrix, []
-
-    def watched(sizes, *arguments):
-        part_sizes.extend(count for _, count in rows_of(sizes))
-        return draw_matrix(sizes, *arguments)
-
-    monkeypatch.setattr(sharding, "communication_matrix", watched)
-    docs = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS doc_id")
-    first, again = (rows_of(sharding.shuffle_into_shards(rows, 7)) for rows in (docs, docs.repartition(3)))
-    assert_exact_and_gapless([(shard, slot) for _, shard, slot in first], 7)
-    assert Counter(first) == Counter(again) and max(part_sizes) < 2 * np.mean(part_sizes)
-
-
 @pytest.mark.parametrize("shards", [1, 4, 50])
 def test_odd_rows(spark, shards):
     rows = [(None, None, None, None)] * 3 + [(1, "", None, None)] * 5 + [(-(2**63), "x" * 10**6, "en", "web")]
