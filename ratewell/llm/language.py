@@ -3,9 +3,13 @@
 Every letter has a random vector of +1 and -1. A trigram binds its letters by multiplying their vectors, each
 rotated by its place. A text's profile bundles its trigrams by adding them, a language's prototype bundles the
 profiles of its training texts, and a text belongs to the prototype at the smallest angle.
+
+An accented letter is the same whether it is written as one character or two. Other combining marks, such as the
+vowel signs of Indic scripts, have vectors of their own.
 """
 
 import hashlib
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -128,7 +132,7 @@ def bundled_profiles(texts: list[str], bundles: np.ndarray, dimensions: int, see
 
 def _count_trigrams(texts: list[str], bundles: np.ndarray) -> tuple[np.ndarray, ...]:
     """The alphabet, and the bundle, number and count of each trigram, in the order of those numbers."""
-    words = Words(texts, lambda character: character.lower()[0] if character.isalpha() else "")
+    words = Words([unicodedata.normalize("NFC", text) if any(map(str.isalpha, text)) else "" for text in texts], _fold)
     positions = words.single_spaced()
     spelled = words.folded[positions].astype(np.intp)
     present = np.bincount(spelled) > 0
@@ -138,3 +142,7 @@ def _count_trigrams(texts: list[str], bundles: np.ndarray) -> tuple[np.ndarray,
     entries = ((digits[:-2] * size + digits[1:-1]) * size + digits[2:]) * bundle_count + bundles[owner[2:]]
     entries, counts = np.unique(entries[owner[:-2] == owner[2:]], return_counts=True)
     return np.flatnonzero(present), entries % bundle_count, entries // bundle_count, counts
+
+
+def _fold(character: str) -> str:
+    return character.lower()[0] if unicodedata.category(character)[0] in "LM" else ""

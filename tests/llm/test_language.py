@@ -1,6 +1,7 @@
 """Language identification. The two languages are invented: each is random strings over its own letters."""
 
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -33,6 +34,18 @@ def test_profiles_bundle_bound_and_rotated_letter_vectors():
     assert (language.bundled_profiles(texts, np.arange(6) % 2, 128, 3) == [plain[::2].sum(0), plain[1::2].sum(0)]).all()
 
 
+def test_composed_and_decomposed_accents_give_one_profile():
+    texts = [unicodedata.normalize(form, "déjà vu, señor Müller") for form in ("NFC", "NFD")]
+    composed, decomposed = language.bundled_profiles(texts, np.arange(2), 128, 3)
+    assert (composed == decomposed).all()
+
+
+def test_vowel_signs_tell_languages_apart_but_marks_alone_are_no_letters(spark):
+    learned = language.learn_prototypes(frame(spark, DOCUMENTS, [(1, "काला माला", "aa"), (2, "किलि मिलि", "bb")]))
+    result = language.identify_languages(documents(spark, ["माला", "मिलि", "❤\ufe0f \u0301"]), learned)
+    assert sorted(rows_of(result["doc_id", "lang_pred"])) == [(0, "aa"), (1, "bb"), (2, "und")]
+
+
 def test_held_out_accuracy(spark, sample_dir):
     truth = queries.read_corpus_table(spark, sample_dir, "documents")
     rows = rows_of(queries.predicted_languages(spark, sample_dir).join(truth.select("doc_id", "lang"), "doc_id"))
