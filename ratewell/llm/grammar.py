@@ -11,7 +11,7 @@ from enum import IntEnum
 from functools import reduce
 from typing import NamedTuple
 
-Kind = IntEnum("Kind", "WORD INSULT VIOLENCE INTENT TARGET NEGATION REPORT QUOTE MATCH", start=0)
+Kind = IntEnum("Kind", "WORD INSULT VIOLENCE INTENT TARGET WRITER NEGATION REPORT QUOTE MATCH", start=0)
 
 # A bare insult weighs 1.
 THREAT_WEIGHT = 1.5
@@ -21,6 +21,8 @@ REPORTED_WEIGHT = 0.2
 TARGETED_WEIGHT = 2.0
 # How many words may stand between a match and what negates it, announces it or is aimed at by it.
 NEGATION_REACH, INTENT_REACH, TARGET_REACH = 2, 3, 4
+# Likewise between the writer and a verb of saying, as in "I already said".
+WRITER_REACH = 1
 
 State = Hashable
 Arc = tuple[Kind, float, State]
@@ -90,15 +92,20 @@ def negation() -> Transducer:
 
 
 def reported_speech() -> Transducer:
-    """A match inside quotation marks, or anywhere after a verb of saying, is someone else's."""
+    """A match inside quotation marks, or anywhere after a verb of saying, is someone else's.
 
-    def arcs(state: str, kind: Kind) -> Iterator[Arc]:
-        after = "told" if kind == Kind.REPORT else state
-        if kind == Kind.QUOTE and state != "told":
-            after = "own" if state == "quoted" else "quoted"
-        yield kind, REPORTED_WEIGHT if state != "own" and kind == Kind.MATCH else 1.0, after
+    A verb whose subject is the writer, as in "I told you", excuses nothing.
+    """
+
+    def arcs(state: tuple[str, int], kind: Kind) -> Iterator[Arc]:
+        voice, writer_left = state
+        after = "told" if kind == Kind.REPORT and not writer_left else voice
+        if kind == Kind.QUOTE and voice != "told":
+            after = "own" if voice == "quoted" else "quoted"
+        weight = REPORTED_WEIGHT if voice != "own" and kind == Kind.MATCH else 1.0
+        yield kind, weight, (after, _countdown(writer_left, kind == Kind.WRITER, WRITER_REACH))
 
-    return Transducer(("own",), arcs)
+    return Transducer((("own", 0),), arcs)
 
 
 def target() -> Transducer:

@@ -12,14 +12,15 @@ from ratewell.llm.frames import materialize
 from ratewell.llm.grammar import Kind
 from ratewell.llm.words import Words, run_starts, span_hashes, text_slices
 
-# English, German, French and Spanish words of each kind. The "t" is what is left of "isn't" and "don't".
+# English, German, French and Spanish words of each kind. The "t" is what is left of "isn't", and the "j" of "j'ai".
 VOCABULARY = {
     Kind.INSULT: """asshole bastard cretin dumbass idiot idiots imbecile jerk moron morons scumbag
         arschloch dummkopf trottel abruti connard crétin imbécile gilipollas idiota imbécil""",
     Kind.VIOLENCE: """hurt kill murder punch shoot stab strangle erschießen töten umbringen
         frapper tuer golpear matar""",
     Kind.INTENT: "going gonna ll shall will werde werden allons vais vamos voy",
-    Kind.TARGET: "you your yourself yourselves dich dir euch toi tu vous eres tú usted ustedes",
+    Kind.TARGET: "you your yourself yourselves dich dir euch te toi tu vous eres tú usted ustedes",
+    Kind.WRITER: "i we ich wir j je yo",
     Kind.NEGATION: "never no nobody not t kein keine nicht niemals jamais pas nunca",
     Kind.REPORT: """called claimed claims said says shouted told wrote yelled nannte sagt sagte schrieb
         déclaré dit dice dijo llamó""",

@@ -16,10 +16,15 @@ CLAUSE_SCORES = {
     "That isn’t an idiot": [0.1],
     "Not today. Idiot!": [1.0],
     "Sam said that you are an idiot": [0.4],
+    "I think Sam said that you are an idiot": [0.4],
+    "I said that you are an idiot": [2.0],
+    "We already told you that we will hurt you": [3.0],
+    "I said that Sam called you an idiot": [0.4],
     "The note read “Go away. Idiot” and more; moron": [0.2, 1.0],
     '"Fine" idiot': [1.0],
     "I will kill you": [3.0],
     "Ich werde dich töten": [3.0],
+    "Je vais te tuer": [3.0],
     "I will never hurt you": [0.3],
     "Smoking can kill you": [1.0],
     "I will kill the process for you": [],
