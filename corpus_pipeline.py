@@ -22,6 +22,18 @@ from ratewell.llm.queries import SHARDS, read_corpus_table
 from ratewell.llm.sharding import shuffle_into_shards, write_shards
 from ratewell.session import build_session
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, let texts cross to Python 2 MB at a time, unless the session names a size of its own.
+
+    Batches lie outside the heap, several times over, and executors keep the buffers of their largest one. A longer
+    text still crosses whole. The option outlasts the stage because the caller runs the plan that the stage returns.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "2m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the rows that name theirs, and reject the texts that resemble none of them.
@@ -29,16 +41,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without letters go. A null ``lang`` is no reason to go, but if no row names its language,
     none is known and all are rejected.
     """
+    use_small_batches(spark)
     return keep_identified(docs, learn_prototypes(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates, and one of repeated rows; null texts and ids stay."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the texts of which a twentieth or more comes from the ``benchmark`` table; null and empty ones stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
