@@ -9,6 +9,7 @@ import corpus_pipeline
 from ratewell.llm import queries
 from ratewell.llm.__main__ import main
 from ratewell.llm.frames import materialize
+from ratewell.session import session_options
 from tests.llm.support import DOCUMENTS, frame, prose, with_clashes
 from tests.support import rows_of
 
@@ -43,6 +44,19 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert sorted(rows_of(result["shard", "slot"])) == [(shard, slot) for shard in range(24) for slot in range(3)]
 
 
+def test_a_text_longer_than_a_batch_is_read_to_its_end(spark, tmp_path):
+    folder = tables(spark, tmp_path, [(1, f"{'x' * 3_000_000} {LEAK}"), (2, "x" * 3_000_000), (3, "clean")])
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, queries.read_corpus_table(spark, folder, "documents"), folder)
+    assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == "2m"
+    assert sorted(rows_of(kept.selectExpr("doc_id", "length(text)"))) == [(2, 3_000_000), (3, 5)]
+
+
+def test_a_batch_size_of_the_session_is_kept(spark):
+    with session_options(spark, {corpus_pipeline.BATCH_BYTES: "16m"}):
+        corpus_pipeline.use_small_batches(spark)
+        assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == "16m"
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, tables(spark, tmp_path, []))) == []
 
