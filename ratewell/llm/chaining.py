@@ -1,6 +1,7 @@
 """Collinear chaining of exact matches between two word sequences, and the alignment of a chain."""
 
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -122,6 +123,45 @@ def align(text: list[int], source: list[int], chain: Sequence[Match], penalty: f
     yield _extended(text, source, piece, penalty)
 
 
+def align_between(
+    text: list[int], source: list[int], ends: Sequence[Match], penalty: float, min_words: int
+) -> Iterator[Alignment]:
+    """Align all that lies between two matches and extend it, if at most ``1 / (1 + penalty)`` of it is edits.
+
+    An alignment short of ``min_words`` may spend the edits that it has to spare on reaching further equal words.
+    """
+
+    def affordable(words: int) -> int:
+        return int(words / (1 + penalty) + 1e-9)
+
+    def reached(at: int, source_at: int, step: int, spare: int) -> Iterator[tuple[int, int, int]]:
+        for edits, front in zip(range(spare + 1), _wavefronts(text, source, at, source_at, step)):
+            for diagonal, taken in front.items():
+                if text[at + step * (taken - 1)] == source[source_at + step * (taken + diagonal - 1)]:
+                    yield taken, taken + diagonal, edits
+
+    first, last = ends
+    end, source_end = last.at + last.length, last.source_at + last.length
+    edits = _distance(text[first.at : end], source[first.source_at : source_end], affordable(end - first.at))
+    if edits is None:
+        return
+    piece = Alignment(first.at, end, first.source_at, source_end, edits)
+    while (longer := _extended(text, source, piece, penalty)) != piece:
+        piece = longer
+    if piece.end - piece.start < min_words:
+        spare = affordable(2 * min_words) - piece.edits
+        lefts = reached(piece.start - 1, piece.source_start - 1, -1, spare)
+        rights = reached(piece.end, piece.source_end, 1, spare)
+        options = [
+            _widened(piece, left, right)
+            for left, right in product(lefts, rights)
+            if (words := piece.end - piece.start + left[0] + right[0]) >= min_words
+            and piece.edits + left[2] + right[2] <= affordable(words)
+        ]
+        piece = max(options, key=lambda each: each.end - each.start - (1 + penalty) * each.edits, default=piece)
+    yield piece
+
+
 def _extended(text: list[int], source: list[int], piece: Alignment, penalty: float) -> Alignment:
     def best_extension(at: int, source_at: int, step: int) -> tuple[int, int, int]:
         best, best_score = (0, 0, 0), 0.0
@@ -135,7 +175,11 @@ def _extended(text: list[int], source: list[int], piece: Alignment, penalty: flo
         return best
 
     left = best_extension(piece.start - 1, piece.source_start - 1, -1)
-    right = best_extension(piece.end, piece.source_end, 1)
+    return _widened(piece, left, best_extension(piece.end, piece.source_end, 1))
+
+
+def _widened(piece: Alignment, left: tuple[int, int, int], right: tuple[int, int, int]) -> Alignment:
+    """Add to each end so many words of the text, words of the source, and edits."""
     return Alignment(
         piece.start - left[0],
         piece.end + right[0],

@@ -5,9 +5,12 @@
    k-mer of the full passage length is therefore joined as well, so that no verbatim repeat can be missed.
 3. The matches between a document and one source are chained in order, with a cost for gaps.
 4. Each chain is aligned word by word. Only the pieces of the two texts around it travel to that task.
+5. That settles copies and most light edits cheaply. What it leaves uncovered is searched again without sampling:
+   every k-mer of five words is a seed, and any two of them reach all earlier documents that hold both.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -16,16 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewell.llm.chaining import Match, align, collinear_chains, merged_matches
+from ratewell.llm.chaining import Alignment, Match, align, align_between, collinear_chains, merged_matches
 from ratewell.llm.frames import materialize, one_per_id, packed, unpacked, without_ids
 from ratewell.llm.seeds import full_length_seeds, minimizer_seeds, with_first_holder
 from ratewell.llm.spans import SPAN_FIELDS, merged_spans, without_spans
+from ratewell.llm.stretches import END_WORDS, similar_stretches
 from ratewell.llm.words import Words, text_slices
+from ratewell.sources.scratch import MAX_BROADCAST_ROWS, broadcast_if_small
 from ratewell.sources.tables import spread
 
 _PIECE_WORDS = 128
 _FOUND = ("doc_id", *SPAN_FIELDS, "source_doc_id", *(f"source_{name}" for name in SPAN_FIELDS), "edits")
 _ROWS_AT_ONCE = 1024
+_Aligner = Callable[[list[int], list[int], list[Match]], Iterator[Alignment]]
 
 
 def repeated_passages(
@@ -38,8 +44,9 @@ def repeated_passages(
     equal; and ``identity``, one less the edits per word, which is at least ``min_identity``. Case and punctuation do
     not count. A passage inside a longer one of the same document is left out.
 
-    Every verbatim repeat is covered. An edited one is found if it keeps two sampled seeds of ``seed_words`` words,
-    of which about two in every ``window`` words are taken; a smaller window finds more heavily edited passages.
+    Every verbatim repeat is covered. An edited one is found, whichever other documents hold parts of it, if it has
+    an edited stretch of ``min_identity`` and 0.6 to 2 times ``min_words`` that begins and ends with five unedited
+    words. ``seed_words`` and ``window`` set the sampling of the first, cheap search and do not affect that promise.
 
     Null, empty and short texts have no passages, and repeats within one document are not reported. Rows that share
     an id count once, with the greatest text; rows without an id are left out; other columns are ignored.
@@ -60,9 +67,9 @@ def repeated_passages(
     suspects = materialize(texts.join(sharing.where("is_suspect"), "doc_id"))
     # The copy of a whole text needs no seed but that one.
     full_length = with_first_holder(full_length_seeds(suspects.where("NOT is_copy"), seed_words, window, min_words))
-    partial = without_ids(sampled.where("NOT is_whole"), suspects.where("is_copy"))
+    parts = without_ids(sampled.where("NOT is_whole"), suspects.where("is_copy"))
     pairs = (
-        partial.unionByName(sampled.where("is_whole"))
+        parts.unionByName(sampled.where("is_whole"))
         .unionByName(full_length)
         .where("source_id < doc_id")
         .groupBy("doc_id", "source_id")
@@ -70,7 +77,11 @@ def repeated_passages(
         .where("wide")
     )
     chains = materialize(_chained(pairs, min_span, min_words))
-    return _outermost(_aligned(chains, _pieces(suspects), min_words, min_identity))
+    aligner = partial(align, penalty=min_identity / (1 - min_identity))
+    found = materialize(_aligned(chains, _pieces(suspects), min_words, aligner))
+    # A copy is covered already, and offers nothing that its original does not.
+    originals = without_ids(spread(texts), suspects.where("is_copy"))
+    return _outermost(_with_remaining_passages(found, originals, min_words, min_identity))
 
 
 def cut_repeated_passages(docs: DataFrame, **options: object) -> DataFrame:
@@ -86,6 +97,45 @@ def cut_repeated_passages(docs: DataFrame, **options: object) -> DataFrame:
     return unpacked(rows.withColumn("row", F.col("row").withField("text", rest))).union(docs.where("doc_id IS NULL"))
 
 
+def _with_remaining_passages(found: DataFrame, texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
+    """Add the passages around all similar stretches of which those ``found`` leave an end uncovered."""
+    aligner = partial(align_between, penalty=min_identity / (1 - min_identity), min_words=min_words)
+    waiting = materialize(
+        similar_stretches(_with_covered(texts, found), min_words, min_identity)
+        .groupBy("doc_id", "source_id")
+        .agg(F.sort_array(F.collect_list(F.struct("length", "at", "source_length", "source_at")), False).alias("open"))
+    )
+    return found.union(_aligned_stretches(waiting, texts, min_words, aligner))
+
+
+def _with_covered(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``covered``, the first and the end word of each passage ``found`` in the row's document."""
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.array("start_word", "end_word")).alias("covered"))
+    return rows.join(spans.hint("broadcast") if found.count() <= MAX_BROADCAST_ROWS else spans, "doc_id", "left")
+
+
+def _aligned_stretches(pairs: DataFrame, texts: DataFrame, min_words: int, aligner: _Aligner) -> DataFrame:
+    """The passages around each pair's ``open`` stretches, which are taken as chains of their two ends."""
+
+    def around(at: str, length: str) -> str:
+        first, last = f"greatest(0, s.{at} - {2 * min_words})", f"(s.{at} + s.{length} + {2 * min_words})"
+        pieces = f"sequence({first} DIV {_PIECE_WORDS}, {last} DIV {_PIECE_WORDS})"
+        return f"array_distinct(flatten(transform(open, s -> {pieces})))"
+
+    chains = pairs.selectExpr(
+        "doc_id",
+        "source_id",
+        f"""transform(open, s -> array(
+            array(s.at, s.source_at, {END_WORDS}),
+            array(s.at + s.length - {END_WORDS}, s.source_at + s.source_length - {END_WORDS}, {END_WORDS})
+        )) AS chains""",
+        f"{around('at', 'length')} AS pieces",
+        f"{around('source_at', 'source_length')} AS source_pieces",
+    )
+    ids = materialize(pairs.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct())
+    return materialize(_aligned(chains, _pieces(texts.join(broadcast_if_small(ids), "doc_id")), min_words, aligner))
+
+
 def _chained(pairs: DataFrame, min_span: int, margin: int) -> DataFrame:
     """The long ``chains`` of each pair, and the numbers of the pieces of both texts within ``margin`` words of them."""
 
@@ -143,9 +193,7 @@ class _Excerpt:
         return self.first_word + start, self.first_word + end, self._starts[start], self._ends[end - 1]
 
 
-def _aligned(chains: DataFrame, pieces: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    penalty = min_identity / (1 - min_identity)
-
+def _aligned(chains: DataFrame, pieces: DataFrame, min_words: int, aligner: _Aligner) -> DataFrame:
     def passages(doc_id: int, source_id: int, rows: list[dict]) -> Iterator[tuple]:
         text = _Excerpt([row for row in rows if row["owner"] == doc_id], filler=0)
         source = _Excerpt([row for row in rows if row["owner"] == source_id], filler=1)
@@ -154,7 +202,7 @@ def _aligned(chains: DataFrame, pieces: DataFrame, min_words: int, min_identity:
             chain = [Match(at - text.first_word, other - source.first_word, length) for at, other, length in chain]
             if all(covered[at : at + length].all() for at, _, length in chain):
                 continue
-            for start, end, *in_source, edits in align(text.words, source.words, chain, penalty):
+            for start, end, *in_source, edits in aligner(text.words, source.words, chain):
                 if end - start >= min_words:
                     covered[start:end] = True
                     yield doc_id, *text.span(start, end), source_id, *source.span(*in_source), edits

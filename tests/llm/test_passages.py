@@ -108,6 +108,28 @@ def test_an_edited_passage_is_one_passage_and_49_words_are_none(spark):
     assert sorted(rows_of(spans)) == [(1, 300, 459, 0, 300, 460, 5), (3, 300, 350, 0, 320, 370, 0)]
 
 
+def replaced(words, places):
+    return [f"changed{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def embedded(parts):
+    return [f"{prose(100, f'before{n}')} {' '.join(part)} {prose(100, f'after{n}')}" for n, part in enumerate(parts)]
+
+
+def test_edits_all_along_a_passage_do_not_hide_it(spark):
+    edits = [(60, range(step, 59, step)) for step in (6, 7, 8, 10, 15)]
+    edits += [(50, [2, 25, 47]), (60, range(24, 36)), (600, range(5, 595, 6))]
+    parts = []
+    for n, (length, places) in enumerate(edits * 5):
+        parts += [original := invented_words(length, n), replaced(original, places)]
+    texts = embedded(parts)
+    found = passages.repeated_passages(documents(spark, texts))
+    assert_sound_and_complete(found, dict(enumerate(texts)))
+    spans = sorted(rows_of(found.selectExpr("doc_id", "source_doc_id", "end_word - start_word")))
+    assert [span[:2] for span in spans] == [(n + 1, n) for n in range(0, len(parts), 2)]
+    assert all(length >= len(parts[doc_id]) - 5 for doc_id, _, length in spans)
+
+
 def test_a_passage_of_many_documents_gives_one_row_for_each(spark):
     texts = [f"{prose(10, n)} {prose(60, 'common')} {prose(10, -n - 1)}" for n in range(1500)]
     found = passages.repeated_passages(documents(spark, texts))["doc_id", "source_doc_id", "start_word", "end_word"]
