@@ -1,5 +1,6 @@
 """Collinear chaining of exact matches between two word sequences, and the alignment of a chain."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -33,6 +34,13 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int
 
+    def holds(self, chain: Sequence[Match]) -> bool:
+        """Whether the chain lies within both ranges."""
+        return all(
+            self.start <= at <= self.end - length and self.source_start <= source_at <= self.source_end - length
+            for at, source_at, length in (chain[0], chain[-1])
+        )
+
 
 class FenwickMaximum:
     """The greatest value put at or before a position, in logarithmic time for both."""
@@ -141,11 +149,15 @@ def align_between(
                     yield taken, taken + diagonal, edits
 
     first, last = ends
-    end, source_end = last.at + last.length, last.source_at + last.length
-    edits = _distance(text[first.at : end], source[first.source_at : source_end], affordable(end - first.at))
-    if edits is None:
+    before = min(_run(text, source, first.at - 1, first.source_at - 1, -1), first.length)
+    after = min(_run(text, source, last.at, last.source_at, 1), 2 * last.length)
+    piece = Alignment(first.at - before, last.at + after, first.source_at - before, last.source_at + after, 0)
+    own, other = text[piece.start : piece.end], source[piece.source_start : piece.source_end]
+    limit = affordable(len(own))
+    # Counting the words that the source lacks rules out most pairs at little cost.
+    if (Counter(own) - Counter(other)).total() > limit or (edits := _distance(own, other, limit)) is None:
         return
-    piece = Alignment(first.at, end, first.source_at, source_end, edits)
+    piece = piece._replace(edits=edits)
     while (longer := _extended(text, source, piece, penalty)) != piece:
         piece = longer
     if piece.end - piece.start < min_words:

@@ -31,6 +31,7 @@ from ratewell.sources.tables import spread
 _PIECE_WORDS = 128
 _FOUND = ("doc_id", *SPAN_FIELDS, "source_doc_id", *(f"source_{name}" for name in SPAN_FIELDS), "edits")
 _ROWS_AT_ONCE = 1024
+_FIRST_SOURCES = 16
 _Aligner = Callable[[list[int], list[int], list[Match]], Iterator[Alignment]]
 
 
@@ -98,14 +99,29 @@ def cut_repeated_passages(docs: DataFrame, **options: object) -> DataFrame:
 
 
 def _with_remaining_passages(found: DataFrame, texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    """Add the passages around all similar stretches of which those ``found`` leave an end uncovered."""
+    """Add the passages around all similar stretches of which those ``found`` leave an end uncovered.
+
+    A document tries its likeliest sources first, and more in each turn, until its stretches are covered or all have
+    been tried. So a passage of very many holders is aligned with few of them.
+    """
     aligner = partial(align_between, penalty=min_identity / (1 - min_identity), min_words=min_words)
     waiting = materialize(
         similar_stretches(_with_covered(texts, found), min_words, min_identity)
         .groupBy("doc_id", "source_id")
         .agg(F.sort_array(F.collect_list(F.struct("length", "at", "source_length", "source_at")), False).alias("open"))
     )
-    return found.union(_aligned_stretches(waiting, texts, min_words, aligner))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc(F.size("open")), "source_id"))
+    still_open = f"""filter(open, s -> covered IS NULL OR NOT forall(
+        array(s.at, s.at + s.length - {END_WORDS}),
+        seed -> exists(covered, span -> span[0] <= seed AND seed + {END_WORDS} <= span[1])))"""
+    sources = _FIRST_SOURCES
+    while not waiting.isEmpty():
+        ranked = materialize(waiting.withColumn("place", place))
+        more = _aligned_stretches(ranked.where(F.col("place") <= sources), texts, min_words, aligner)
+        rest = _with_covered(ranked.where(F.col("place") > sources), more).withColumn("open", F.expr(still_open))
+        waiting = materialize(rest.where("size(open) > 0").select("doc_id", "source_id", "open"))
+        found, sources = found.union(more), sources**2
+    return found
 
 
 def _with_covered(rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -197,13 +213,18 @@ def _aligned(chains: DataFrame, pieces: DataFrame, min_words: int, aligner: _Ali
     def passages(doc_id: int, source_id: int, rows: list[dict]) -> Iterator[tuple]:
         text = _Excerpt([row for row in rows if row["owner"] == doc_id], filler=0)
         source = _Excerpt([row for row in rows if row["owner"] == source_id], filler=1)
-        covered = np.zeros(len(text.words), bool)
+        covered, too_short = np.zeros(len(text.words), bool), set()
         for chain in next(row["chains"] for row in rows if row["chains"]):
             chain = [Match(at - text.first_word, other - source.first_word, length) for at, other, length in chain]
             if all(covered[at : at + length].all() for at, _, length in chain):
                 continue
-            for start, end, *in_source, edits in aligner(text.words, source.words, chain):
-                if end - start >= min_words:
+            if any(piece.holds(chain) for piece in too_short):
+                continue
+            for piece in aligner(text.words, source.words, chain):
+                start, end, *in_source, edits = piece
+                if end - start < min_words:
+                    too_short.add(piece)
+                else:
                     covered[start:end] = True
                     yield doc_id, *text.span(start, end), source_id, *source.span(*in_source), edits
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratewell.llm.frames import materialize
 from ratewell.llm.words import Words, mix, run_starts, span_hashes, text_slices
+from ratewell.sources.scratch import broadcast_if_small
 
 END_WORDS = 5
 _BUCKET_BYTES = 2**21
@@ -36,12 +37,13 @@ def similar_stretches(texts: DataFrame, min_words: int, min_identity: float) ->
     shortest, longest, rate = max(3 * min_words // 5, END_WORDS + 1), 2 * min_words, 1 - min_identity + 1e-9
     lengths = range(max(shortest - int(rate * shortest), END_WORDS), longest + int(rate * longest) + 1)
     ends = _shared_seeds(texts, longest).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-    stretches = materialize(_stretches(texts.select("doc_id", "text").join(ends, "doc_id"), lengths))
-    is_open = F.col("is_open") & F.col("length").between(shortest, longest)
+    marked = texts.select("doc_id", "text").join(ends, "doc_id")
+    stretches = materialize(_stretches(marked, lengths, min_words + int(rate * min_words)))
+    is_open = F.expr(f"is_open AND length + slack >= {shortest} AND length <= {longest}")
 
     # Equal wordings are compared once, however many documents hold them.
     wordings = materialize(
-        stretches.groupBy("ends", "wording", "length", *_MASKS).agg(
+        stretches.groupBy("ends", "wording", "length", "slack", *_MASKS).agg(
             F.min("doc_id").alias("first_id"), F.max(F.when(is_open, F.col("doc_id"))).alias("last_open_id")
         )
     )
@@ -51,15 +53,25 @@ def similar_stretches(texts: DataFrame, min_words: int, min_identity: float) ->
         F.expr(" + ".join(f"bit_count(own.{mask} & ~other.{mask})" for mask in _MASKS)),
         F.expr(" + ".join(f"bit_count(other.{mask} & ~own.{mask})" for mask in _MASKS)),
     )
+    # Short runs of the same few words differ in length alone, which is no sign of an edited passage around them.
+    same_words = " AND ".join(f"own.{mask} = other.{mask}" for mask in _MASKS)
+    variety = " + ".join(f"bit_count(own.{mask})" for mask in _MASKS)
     alike = materialize(
         wordings.alias("own")
         .join(wordings.alias("other"), "ends")
         .where("other.first_id < own.last_open_id AND own.wording != other.wording")
-        .where(fewest_edits <= rate * F.col("own.length"))
+        .where(fewest_edits <= rate * F.expr("own.length + own.slack"))
+        .where(f"NOT (own.length < {min_words} AND {same_words} AND {variety} <= {END_WORDS})")
         .selectExpr("own.wording", "other.wording AS source_wording")
     )
-    sources = stretches.selectExpr(
-        "wording AS source_wording", "doc_id AS source_id", "at AS source_at", "length AS source_length"
+    alike = broadcast_if_small(alike)
+    # Of the holders that agree in the surrounding words too, the first stands for all.
+    sources = materialize(
+        stretches.withColumnRenamed("wording", "source_wording")
+        .join(alike, "source_wording", "left_semi")
+        .groupBy("source_wording", "setting")
+        .agg(F.expr("min(struct(doc_id AS source_id, at AS source_at, length AS source_length))").alias("first"))
+        .select("source_wording", "first.*")
     )
     return (
         materialize(stretches.where(is_open).select("wording", "doc_id", "at", "length").join(alike, "wording"))
@@ -131,8 +143,11 @@ def _bucketed_seeds(texts: DataFrame, reach: int, buckets: int, sweep: int) -> D
     return texts.mapInArrow(deal, "bucket long, seeds array<long>, ids array<long>, places array<int>")
 
 
-def _stretches(texts: DataFrame, lengths: range) -> DataFrame:
-    """The stretches between two of a text's ``marks``, with hashes of their ends and wording, and a bit per word."""
+def _stretches(texts: DataFrame, lengths: range, full_length: int) -> DataFrame:
+    """The stretches between two of a text's ``marks``, with hashes of their ends and wording, and a bit per word.
+
+    The ``setting`` is a hash of all words that a stretch can take in by growing to ``full_length``.
+    """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,30 +159,46 @@ def _stretches(texts: DataFrame, lengths: range) -> DataFrame:
                 seeds, owners = span_hashes(hashes, at, at + END_WORDS), words.owners[at]
                 low = np.searchsorted(at + END_WORDS, at + lengths[0])
                 high = np.searchsorted(at + END_WORDS, np.minimum(at + lengths[-1], words.firsts[owners + 1]), "right")
-                for first, last in _pairs(low, high, marks & 2 != 0):
+                # Inside a run of one word, a stretch ends a whole number of seeds from where it entered the run. It
+                # stands for those that are a few words longer, which are its slack.
+                runs = np.append(run_starts(hashes, words.owners), len(hashes))
+                run = np.searchsorted(runs, at, "right")
+                before, after = at - runs[run - 1], runs[run] - at - END_WORDS
+                may_start, may_end = ((after < 0) | (side % END_WORDS == 0) for side in (after, before))
+                slack = np.where(after < 0, 0, END_WORDS - 1).astype(np.int32)
+                for first, last in _pairs(low, np.where(may_start, high, low), may_end, marks & 2 != 0):
                     starts, ends = at[first], at[last] + END_WORDS
+                    margin, owner = np.maximum(full_length - (ends - starts), 0), owners[first]
+                    left = np.maximum(starts - margin, words.firsts[owner])
+                    right = np.minimum(ends + margin, words.firsts[owner + 1])
                     columns = {
                         "ends": (mix(seeds[first]) + seeds[last]).view(np.int64),
                         "wording": span_hashes(hashes, starts, ends).view(np.int64),
-                        "doc_id": batch["doc_id"][rows].to_numpy()[owners[first]],
-                        "at": (starts - words.firsts[owners[first]]).astype(np.int32),
+                        "setting": span_hashes(hashes, left, right).view(np.int64) + (starts - left) + (margin << 32),
+                        "doc_id": batch["doc_id"][rows].to_numpy()[owner],
+                        "at": (starts - words.firsts[owner]).astype(np.int32),
                         "length": (ends - starts).astype(np.int32),
+                        "slack": slack[first] + slack[last],
                         "is_open": (marks[first] | marks[last]) & 1 != 0,
                     }
-                    yield pa.record_batch(columns | dict(zip(_MASKS, _word_masks(hashes, starts, ends))))
+                    # A text that repeats itself offers each setting once.
+                    kept = columns["is_open"].copy()
+                    kept[np.unique(columns["setting"] + (owner << 48), return_index=True)[1]] = True
+                    masks = dict(zip(_MASKS, _word_masks(hashes, starts[kept], ends[kept])))
+                    yield pa.record_batch({name: column[kept] for name, column in columns.items()} | masks)
 
-    masks = ", ".join(f"{mask} long" for mask in _MASKS)
-    return texts.mapInArrow(pair, f"ends long, wording long, doc_id long, at int, length int, is_open boolean, {masks}")
+    found = "ends long, wording long, setting long, doc_id long, at int, length int, slack int, is_open boolean"
+    return texts.mapInArrow(pair, ", ".join([found, *(f"{mask} long" for mask in _MASKS)]))
 
 
-def _pairs(low: np.ndarray, high: np.ndarray, sought: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each index with all from its ``low`` to before its ``high``, if either is ``sought``, in bounded portions."""
+def _pairs(low: np.ndarray, high: np.ndarray, may_end: np.ndarray, sought: np.ndarray) -> Iterator[tuple]:
+    """In portions, each index with all that ``may_end`` from its ``low`` to its ``high``, if either is ``sought``."""
     for start in range(0, len(low), _SEEDS_AT_ONCE):
         some = np.arange(start, min(start + _SEEDS_AT_ONCE, len(low)))
         counts = np.maximum(high[some] - low[some], 0)
         first = np.repeat(some, counts)
         last = np.arange(len(first)) + np.repeat(low[some] + counts - np.cumsum(counts), counts)
-        if (kept := sought[first] | sought[last]).any():
+        if (kept := may_end[last] & (sought[first] | sought[last])).any():
             yield first[kept], last[kept]
 
 

@@ -130,6 +130,25 @@ def test_edits_all_along_a_passage_do_not_hide_it(spark):
     assert all(length >= len(parts[doc_id]) - 5 for doc_id, _, length in spans)
 
 
+def test_earlier_excerpts_do_not_hide_the_source_of_a_passage(spark):
+    parts = []
+    for n in range(10):
+        original = invented_words(80, n)
+        parts += [original[:45], original[35:], original, replaced(original, [40])]
+    found = passages.repeated_passages(documents(spark, embedded(parts)))
+    spans = found["doc_id", "source_doc_id", "start_word", "end_word", "edits"]
+    assert sorted(rows_of(spans)) == [(n + 3, n + 2, 100, 180, 1) for n in range(0, 40, 4)]
+
+
+def test_a_document_reaches_all_of_its_sources_behind_many_excerpts(spark):
+    originals = [invented_words(80, n) for n in range(20)]
+    excerpts = [part for original in originals for part in (original[:45], original[35:])] * 5
+    last = " ".join(embedded([*excerpts, *originals, *(replaced(each, [40]) for each in originals)])[220:])
+    found = passages.repeated_passages(documents(spark, [*embedded(excerpts + originals), last]))
+    spans = found["doc_id", "source_doc_id", "start_word", "end_word"]
+    assert sorted(rows_of(spans)) == [(220, 200 + n, 280 * n + 100, 280 * n + 180) for n in range(20)]
+
+
 def test_a_passage_of_many_documents_gives_one_row_for_each(spark):
     texts = [f"{prose(10, n)} {prose(60, 'common')} {prose(10, -n - 1)}" for n in range(1500)]
     found = passages.repeated_passages(documents(spark, texts))["doc_id", "source_doc_id", "start_word", "end_word"]
