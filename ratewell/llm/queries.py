@@ -43,13 +43,15 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     The size is the text's bytes and 8 for the id. The ``law`` of the shards is equal row counts, under which no
     ``grown_shard``, the shard if there were one more, is promised.
     """
-    docs = read_corpus_table(spark, data_dir, "documents").select(
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return shuffle_into_shards(docs, SHARDS).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8).alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(docs, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

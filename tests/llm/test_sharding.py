@@ -1,12 +1,14 @@
 """Sharding: exact sizes, the law of the matrix, and uniformity."""
 
 import math
+import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ratewell.llm import queries, sharding
 from tests.llm.support import DOCUMENTS, assert_rows_kept, documents, frame, with_clashes
@@ -24,6 +26,17 @@ def test_query_places_every_document(spark, sample_dir):
     assert sorted(rows_of(result["doc_id", "size"])) == sorted((n, len(text.encode()) + 8) for n, text in texts)
 
 
+def test_size_and_checksum_describe_the_sharded_texts(spark, tmp_path, monkeypatch):
+    def damaging(docs, shards):
+        # The damage is made up for the test.
+        return sharding.shuffle_into_shards(docs, shards).withColumn("text", F.substring("text", 1, 5))
+
+    monkeypatch.setattr(queries, "shuffle_into_shards", damaging)
+    documents(spark, ["whole text", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.shard_assignment(spark, str(tmp_path))["doc_id", "size", "text_crc32"]
+    assert sorted(rows_of(result)) == [(0, 13, zlib.crc32(b"whole")), (1, 8, None)]
+
+
 def test_the_matrix_has_its_margins_and_follows_the_hypergeometric_law(spark):
     parts, size, shard_sizes = 2048, 20, [20_000, 0, 8_960, 12_000]
     sizes = spark.range(parts).selectExpr("id AS part", f"{size}L AS count")
