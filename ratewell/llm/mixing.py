@@ -102,8 +102,8 @@ def balance_sources(
 
     A source aims to give all of its rows, but no more than ``max_share`` of the input, or the mean source's share if
     that is larger. The ``named_sources`` largest are scheduled one by one and all smaller ones as one, which bounds
-    the period. Whole weights, of about ``slots_per_source`` on average, come from rounding the aims down. A source
-    too small for the weight 1 gets it all the same, and leaves its later slots empty.
+    the period. Whole weights, of about ``slots_per_source`` on average, come from rounding the aims up. Each source
+    ends at its own aim and leaves its later slots empty, so one below the limit keeps all of its rows.
     """
     sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
     total, sources = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.greatest(F.count("*"), F.lit(1))).first()
@@ -111,8 +111,11 @@ def balance_sources(
     limit, rest = max(int(max_share * total), -(-total // sources)), total - sum(largest.values())
     aims = [*(min(count, limit) for count in largest.values()), rest]
     periods = max(1, sum(aims) // (slots_per_source * max(1, len(largest))))
-    *weights, others = [aim and max(1, aim // periods) for aim in aims]
-    return mix_sources(docs, dict(zip(largest, weights)), others, periods * (sum(weights) + others), seed=seed)
+    *weights, others = [-(-aim // periods) for aim in aims]
+    mixed = mix_sources(docs, dict(zip(largest, weights)), others, periods * (sum(weights) + others), seed=seed)
+    named = F.col("source").cast("string").isin([source for source in largest if source is not None])
+    named = F.when(F.col("source").isNull(), None in largest).otherwise(named)
+    return mixed.withColumn("in_mix", ~named | (F.col("block") < limit))
 
 
 def _timetable(sources: DataFrame) -> DataFrame:

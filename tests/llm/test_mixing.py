@@ -92,6 +92,15 @@ def test_balancing_holds_back_a_dominant_source_and_keeps_a_tiny_one(spark):
     assert dict(rows_of(mixed.where("in_mix").groupBy("source").count())) == sizes | {"hot": 800}
 
 
+def test_balancing_gives_each_source_exactly_its_aim(spark):
+    sizes = {"hot": 3300, "small": 85, None: 371} | dict.fromkeys("abcdefgh", 777)
+    mixed = mixing.balance_sources(corpus(spark, sizes)).where("in_mix")
+    rows = rows_of(mixed["source", "release", "slot", "deadline"])
+    assert Counter(row[0] for row in rows) == sizes | {"hot": sum(sizes.values()) // 5}
+    assert len({row[2] for row in rows}) == len(rows)
+    assert all(release <= slot < deadline for _, release, slot, deadline in rows)
+
+
 def test_very_many_small_sources_share_one_weight(spark):
     docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS source")
     mixed = mixing.balance_sources(docs, named_sources=1, slots_per_source=130).where("in_mix")
