@@ -63,29 +63,18 @@ def mix_sources(
     """
     if block_size < 1 or not all(isinstance(each, Integral) and each >= 0 for each in (*weights.values(), others)):
         raise ValueError("Weights are whole numbers from 0, and the size of a block is at least 1.")
-    # A key stands for a source in joins: it sorts like the source's name and is never null.
     by_key = {"" if source is None else f"={source}": int(weight) for source, weight in weights.items()}
-    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    key = F.when(key.isin(list(by_key)), key).otherwise(_OTHERS)
-    size, draw = F.greatest(F.lit(size).cast("long"), F.lit(1)), F.xxhash64(F.lit(seed), key, "doc_id")
-    rows = with_distinct_draws(packed(docs, key=key, id=F.col("doc_id"), size=size, draw=draw))
+    key = F.when(_source_key().isin(list(by_key)), _source_key()).otherwise(_OTHERS)
+    rows = _drawn(docs, key, F.greatest(F.lit(size).cast("long"), F.lit(1)), seed)
     weight = F.map_from_arrays(F.lit([*by_key, _OTHERS]), F.lit([*by_key.values(), others]))[F.col("key")].cast("long")
     sizes = rows.groupBy("key").agg(F.expr(f"(sum(size) + {block_size - 1}) DIV {block_size}").alias("blocks"))
     timetable = materialize(_timetable(sizes.withColumn("weight", weight).where("weight > 0")))
     if slots is None:
         first_missing = timetable.where("turn = blocks % weight").selectExpr("min(blocks DIV weight * period + offset)")
         slots = first_missing.first()[0] or 0
-    sources = broadcast_if_small(timetable.where("turn = 0").select("key", "weight", "period"))
-    placed = (
-        ranked_by_draw(rows, "key", "id", size=F.col("size"))
-        .withColumn("block", F.expr(f"rank DIV {block_size}"))
-        .join(sources, "key", "left")
-        .withColumn("turn", F.col("block") % F.col("weight"))
-        .join(broadcast_if_small(timetable.select("key", "turn", "offset")), ["key", "turn"], "left")
-        .withColumn("slot", F.expr("block DIV weight * period + offset"))
-    )
+    blocks = ranked_by_draw(rows, "key", "id", size=F.col("size")).withColumn("block", F.expr(f"rank DIV {block_size}"))
     return unpacked(
-        placed,
+        _with_slots(blocks, timetable),
         target_share=F.coalesce(F.col("weight") / F.col("period"), F.lit(0.0)),
         block=F.col("block"),
         release=F.expr("block * period DIV weight"),
@@ -101,21 +90,75 @@ def balance_sources(
     """:func:`mix_sources` with weights that keep the sources' own proportions but hold back dominant ones.
 
     A source aims to give all of its rows, but no more than ``max_share`` of the input, or the mean source's share if
-    that is larger. The ``named_sources`` largest are scheduled one by one and all smaller ones as one, which bounds
-    the period. Whole weights, of about ``slots_per_source`` on average, come from rounding the aims up. Each source
-    ends at its own aim and leaves its later slots empty, so one below the limit keeps all of its rows.
+    that is larger. Whole weights, of about ``slots_per_source`` on average, come from rounding the aims up. Each
+    source ends at its own aim and leaves its later slots empty, so one below the limit keeps all of its rows.
+
+    The ``named_sources`` largest have a weight each. To bound the period, all smaller ones divide one weight by their
+    aims and fill its slots in the order of their own deadlines. None of them misses a deadline, but one may be ahead
+    of its share, by less than one row plus its aim over their mean aim.
     """
-    sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
+    sizes = materialize(docs.groupBy(_source_key().alias("key")).count())
     total, sources = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.greatest(F.count("*"), F.lit(1))).first()
-    largest = dict(sizes.orderBy(F.desc("count"), "source").take(named_sources))
-    limit, rest = max(int(max_share * total), -(-total // sources)), total - sum(largest.values())
-    aims = [*(min(count, limit) for count in largest.values()), rest]
-    periods = max(1, sum(aims) // (slots_per_source * max(1, len(largest))))
-    *weights, others = [-(-aim // periods) for aim in aims]
-    mixed = mix_sources(docs, dict(zip(largest, weights)), others, periods * (sum(weights) + others), seed=seed)
-    named = F.col("source").cast("string").isin([source for source in largest if source is not None])
-    named = F.when(F.col("source").isNull(), None in largest).otherwise(named)
-    return mixed.withColumn("in_mix", ~named | (F.col("block") < limit))
+    largest = [key for key, _ in sizes.orderBy(F.desc("count"), "key").take(named_sources)]
+    limit, named = max(int(max_share * total), -(-total // sources)), F.col("key").isin(largest)
+    aims = sizes.select("key", F.least("count", F.lit(limit)).alias("aim"))
+    aimed, pooled = (each or 0 for each in aims.agg(F.sum("aim"), F.sum(F.when(~named, F.col("aim")))).first())
+    periods = max(1, aimed // (slots_per_source * max(1, len(largest))))
+    weights = aims.groupBy(F.when(named, F.col("key")).otherwise(_OTHERS).alias("key")).agg(
+        F.sum("aim").alias("blocks"), F.expr(f"(sum(aim) + {periods - 1}) DIV {periods}").alias("weight")
+    )
+    rows = ranked_by_draw(_drawn(docs, _source_key(), F.lit(1), seed), "key", "id")
+    # A source has ``part`` in ``whole`` of its key's weight.
+    queued = rows.where(named).selectExpr("row", "key", "rank", "rank AS block", "1L AS part", "1L AS whole")
+    if pooled:
+        others = _by_deadline(rows.where(~named).join(broadcast_if_small(aims), "key"))
+        queued = queued.union(others.selectExpr("row", f"'{_OTHERS}'", "rank", "block", "aim", f"{pooled}L"))
+    span, share = "CAST(period AS decimal(19)) * whole", "(weight * part)"
+    return unpacked(
+        _with_slots(queued, materialize(_timetable(weights))),
+        target_share=F.expr(f"{share} / (period * whole)"),
+        block=F.col("rank"),
+        release=F.expr(f"{span} * rank DIV {share}"),
+        deadline=F.expr(f"({span} * (rank + 1) + {share} - 1) DIV {share}"),
+        slot=F.col("slot"),
+        in_mix=F.col("rank") < limit,
+    )
+
+
+def _source_key() -> Column:
+    """A key stands for a source in joins: it sorts like the source's name and is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+
+
+def _drawn(docs: DataFrame, key: Column, size: Column, seed: int) -> DataFrame:
+    draw = F.xxhash64(F.lit(seed), key, "doc_id")
+    return with_distinct_draws(packed(docs, key=key, id=F.col("doc_id"), size=size, draw=draw))
+
+
+def _by_deadline(rows: DataFrame) -> DataFrame:
+    """Add ``block``, the row's place among all by the part of its source's ``aim`` that its ``rank`` completes.
+
+    Very many rows can be due together, so the distinct times are sorted first, and the rows of each are shuffled.
+    """
+    rows = rows.withColumn("due", F.expr("(rank + 1) / aim")).withColumnRenamed("rank", "own_rank")
+    # A draw that rises with the time makes the slices ranges of time.
+    times = rows.groupBy("due").count().selectExpr("*", "0 AS pool", "bigint((least(due, 1D) - 0.5D) * 1.8E19) AS draw")
+    times = materialize(ranked_by_draw(times, "pool", "due", size=F.col("count")).selectExpr("due", "rank AS earlier"))
+    return (
+        ranked_by_draw(rows, "due", "key")
+        .join(broadcast_if_small(times), "due")
+        .selectExpr("row", "aim", "own_rank AS rank", "earlier + rank AS block")
+    )
+
+
+def _with_slots(rows: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Add the ``slot`` of each row's ``block``, and the ``weight`` and ``period`` of its ``key``."""
+    return (
+        rows.join(broadcast_if_small(timetable.where("turn = 0").select("key", "weight", "period")), "key", "left")
+        .withColumn("turn", F.col("block") % F.col("weight"))
+        .join(broadcast_if_small(timetable.select("key", "turn", "offset")), ["key", "turn"], "left")
+        .withColumn("slot", F.expr("block DIV weight * period + offset"))
+    )
 
 
 def _timetable(sources: DataFrame) -> DataFrame:

@@ -108,6 +108,21 @@ def test_very_many_small_sources_share_one_weight(spark):
     assert rows_of(mixed.selectExpr("count(DISTINCT slot)", "max(slot)")) == [(52_000, 51_999)]
 
 
+def test_sources_that_share_a_weight_keep_their_own_shares_and_deadlines(spark):
+    sizes = {"large": 300} | {f"site{n}": 1 + n % 40 for n in range(80)}
+    total, sent = sum(sizes.values()), Counter()
+    mean_aim = (total - 300) / 80
+    mixed = mixing.balance_sources(corpus(spark, sizes), named_sources=1, slots_per_source=97).where("in_mix")
+    rows = sorted(rows_of(mixed["slot", "source", "target_share", "block", "release", "deadline"]))
+    assert [row[0] for row in rows] == list(range(total))
+    for slot, source, target_share, block, release, deadline in rows:
+        share = Fraction(sizes[source], total)
+        assert target_share == pytest.approx(float(share))
+        assert (block, release, deadline) == (sent[source], block // share, math.ceil((block + 1) / share))
+        sent[source] += 1
+        assert slot < deadline and sent[source] - share * (slot + 1) < 1 + sizes[source] / mean_aim
+
+
 def test_fractional_weights_are_refused(spark):
     with pytest.raises(ValueError, match="whole numbers"):
         mixing.mix_sources(corpus(spark, {"a": 1}), {"a": 0.5})
