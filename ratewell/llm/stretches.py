@@ -2,116 +2,209 @@
 
 Every k-mer is a seed here. One short seed is often shared by chance or as part of a common line, so its holders are
 too many to pair. Two seeds some way apart seldom are, and a stretch can be compared with all that have both.
+
+A text can have a hundred stretches to a word. They are never stored: they cross one shuffle in packed form, in as many
+sweeps as keep each about the size of the texts, and only the matches are written.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewell.llm.frames import materialize
 from ratewell.llm.words import Words, mix, run_starts, span_hashes, text_slices
+from ratewell.session import shuffle_partitions
 from ratewell.sources.scratch import broadcast_if_small
 
 END_WORDS = 5
 _BUCKET_BYTES = 2**21
-_SEEDS_AT_ONCE = 1024
+_PAIRS_AT_ONCE = 2**16
 # Seeds are shuffled in so many parts, one after the other, to save disk.
 _SWEEPS = 2
-_MASKS = [f"mask{number}" for number in range(4)]
+# A seed with more occurrences than this is common, and so is a stretch between two such seeds.
+_COMMON_ABOVE = 16
+# A trial takes one in so many common stretches, and compares each with so many of the earliest that have its ends.
+_TRIAL_STEP, _TRIAL_SOURCES = 8, 4
+# The stretches of one in so many texts tell how many buckets and sweeps all of them need.
+_SIZING_STEP = 32
+# So many low bits of the hash of two ends play no part in choosing its bucket.
+_INNER_BITS = 40
+_MASKS, _COUNTERS = 4, 32
+_STRETCH = np.dtype(
+    [(name, "<i8") for name in ("ends", "wording", "setting", "doc_id")]
+    + [("masks", "<u8", _MASKS), ("counts", "u1", _COUNTERS), ("at", "<i4"), ("length", "<i4"), ("slack", "i1")]
+    + [("is_open", "?"), ("on_trial", "?")]
+)
+_PARTNER = np.dtype([("ends", "<i8"), ("doc_id", "<i8"), ("mark", "<i8"), ("is_open", "?")])
 # Where a seed stands: deep inside known passages, inside but within a stretch of their edge, or not wholly inside.
 _DEEP, _NEAR, _OPEN = range(3)
 
 
-def similar_stretches(texts: DataFrame, min_words: int, min_identity: float) -> DataFrame:
-    """Each stretch with an end outside its text's ``covered`` spans, with all earlier ones that may be edits of it.
+def similar_stretches(
+    texts: DataFrame, seeds: DataFrame, text_bytes: int, min_words: int, min_identity: float, trial: bool
+) -> DataFrame:
+    """Each stretch between two :func:`shared_seeds`, one of them open, with all earlier ones that may be edits of it.
 
-    Gives ``doc_id``, ``at`` and ``length``, and ``source_id``, ``source_at`` and ``source_length``. A stretch has from
-    three fifths of ``min_words`` to twice as many words; a longer passage consists of several.
+    Gives one row per ``doc_id`` and ``source_id``. ``open`` has four numbers for each pair of stretches: length and
+    first word in the text, and the same in the source. A stretch has from three fifths of ``min_words`` to twice as
+    many words; a longer passage consists of several. A ``trial`` gives only a few of the pairs of common stretches.
     """
     shortest, longest, rate = max(3 * min_words // 5, END_WORDS + 1), 2 * min_words, 1 - min_identity + 1e-9
     lengths = range(max(shortest - int(rate * shortest), END_WORDS), longest + int(rate * longest) + 1)
-    ends = _shared_seeds(texts, longest).groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-    marked = texts.select("doc_id", "text").join(ends, "doc_id")
-    stretches = materialize(_stretches(marked, lengths, min_words + int(rate * min_words)))
-    is_open = F.expr(f"is_open AND length + slack >= {shortest} AND length <= {longest}")
-
-    # Equal wordings are compared once, however many documents hold them.
-    wordings = materialize(
-        stretches.groupBy("ends", "wording", "length", "slack", *_MASKS).agg(
-            F.min("doc_id").alias("first_id"), F.max(F.when(is_open, F.col("doc_id"))).alias("last_open_id")
-        )
-    )
-    # An edit changes the length by one word at most, and takes at most one bit from the masks of either side.
-    fewest_edits = F.greatest(
-        F.expr("abs(own.length - other.length)"),
-        F.expr(" + ".join(f"bit_count(own.{mask} & ~other.{mask})" for mask in _MASKS)),
-        F.expr(" + ".join(f"bit_count(other.{mask} & ~own.{mask})" for mask in _MASKS)),
-    )
-    # Short runs of the same few words differ in length alone, which is no sign of an edited passage around them.
-    same_words = " AND ".join(f"own.{mask} = other.{mask}" for mask in _MASKS)
-    variety = " + ".join(f"bit_count(own.{mask})" for mask in _MASKS)
-    alike = materialize(
-        wordings.alias("own")
-        .join(wordings.alias("other"), "ends")
-        .where("other.first_id < own.last_open_id AND own.wording != other.wording")
-        .where(fewest_edits <= rate * F.expr("own.length + own.slack"))
-        .where(f"NOT (own.length < {min_words} AND {same_words} AND {variety} <= {END_WORDS})")
-        .selectExpr("own.wording", "other.wording AS source_wording")
-    )
-    alike = broadcast_if_small(alike)
-    # Of the holders that agree in the surrounding words too, the first stands for all.
-    sources = materialize(
-        stretches.withColumnRenamed("wording", "source_wording")
-        .join(alike, "source_wording", "left_semi")
-        .groupBy("source_wording", "setting")
-        .agg(F.expr("min(struct(doc_id AS source_id, at AS source_at, length AS source_length))").alias("first"))
-        .select("source_wording", "first.*")
-    )
-    return (
-        materialize(stretches.where(is_open).select("wording", "doc_id", "at", "length").join(alike, "wording"))
-        .join(sources, "source_wording")
-        .where("source_id < doc_id")
-        .drop("wording", "source_wording")
-    )
+    seeds = seeds.withColumn("mark", F.expr("8L * at + 4 * int(is_common) + 2 * int(is_sought) + int(is_open)"))
+    marks = seeds.select("doc_id", "mark")
+    if trial:
+        marks = marks.where("mark & 4 != 0").union(_partnered_rare_marks(seeds, lengths, text_bytes))
+
+    def marked(is_taken: Column) -> DataFrame:
+        own = marks.where(is_taken).repartition("doc_id").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
+        wide = own.where(f"array_max(marks) DIV 8 - array_min(marks) DIV 8 >= {lengths[0] - END_WORDS}")
+        return texts.select("doc_id", "text").where(is_taken).join(wide, "doc_id")
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for some in _stretches(batches, lengths, min_words + int(rate * min_words), trial):
+            some["is_open"] &= (some["length"] + some["slack"] >= shortest) & (some["length"] <= longest)
+            yield some
+
+    def match(packed: bytes) -> Iterator[pa.RecordBatch]:
+        return _alike(_contested(np.frombuffer(packed, _STRETCH)), min_words, rate)
 
+    pairs = _matched_by_ends(marked, listed, match, "doc_id long, source_id long, open array<int>", text_bytes)
+    by_pair = pairs.repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
+    return by_pair.agg(F.flatten(F.collect_list("open")).alias("open"))
 
-def _shared_seeds(texts: DataFrame, reach: int) -> DataFrame:
+
+def shared_seeds(texts: DataFrame, text_bytes: int, reach: int) -> DataFrame:
     """All occurrences of the seeds that repeat an earlier document somewhere within ``reach`` of an uncovered word.
 
-    A ``mark`` is four times the position, plus 2 if the seed is an uncovered repeat anywhere, plus 1 if it is here.
+    Gives ``seed``, ``doc_id`` and ``at``; ``is_open`` for a repeat outside the text's ``covered`` spans; ``is_sought``
+    if the seed is open anywhere; and ``is_common``.
     """
-    buckets = _SWEEPS + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_BYTES
+    buckets = _SWEEPS + text_bytes // _BUCKET_BYTES
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def runs() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cuts = run_starts(batch["bucket"].to_numpy()).tolist()
-                yield from (batch[start:end] for start, end in zip(cuts, [*cuts[1:], len(batch)]))
-
-        for _, parts in groupby(runs(), lambda part: part["bucket"][0].as_py()):
-            bucket = pa.Table.from_batches(list(parts))
+        for bucket in _whole_buckets(batches):
             seeds, ids, places = (pc.list_flatten(bucket[name]).to_numpy() for name in ("seeds", "ids", "places"))
             order = np.argsort(seeds)
-            ids, places, firsts = ids[order], places[order], run_starts(seeds[order])
+            seeds, ids, places = seeds[order], ids[order], places[order]
+            firsts = run_starts(seeds)
             counts = np.diff(firsts, append=len(ids))
             states = np.where(ids > np.repeat(np.minimum.reduceat(ids, firsts), counts), places & 3, _DEEP)
             highest = np.repeat(np.maximum.reduceat(states, firsts), counts)
-            marks, kept = (places & ~3) + 2 * (highest == _OPEN) + (states == _OPEN), highest != _DEEP
-            yield pa.record_batch([ids[kept], marks[kept]], ["doc_id", "mark"])
+            columns = {"seed": seeds, "doc_id": ids, "at": places >> 2, "is_open": states == _OPEN}
+            columns |= {"is_sought": highest == _OPEN, "is_common": np.repeat(counts > _COMMON_ABOVE, counts)}
+            yield pa.record_batch(columns).filter(highest != _DEEP)
 
     def swept(sweep: int) -> DataFrame:
         seeds = _bucketed_seeds(texts, reach, buckets, sweep).repartition("bucket").sortWithinPartitions("bucket")
-        return materialize(seeds.mapInArrow(match, "doc_id long, mark long"))
+        flags = "is_open boolean, is_sought boolean, is_common boolean"
+        return materialize(seeds.mapInArrow(match, f"seed long, doc_id long, at int, {flags}"))
 
     return reduce(DataFrame.union, map(swept, range(_SWEEPS)))
 
 
+def without_covered_repeats(seeds: DataFrame) -> DataFrame:
+    """Bring the flags of :func:`shared_seeds` up to date with a column of newly ``covered`` spans."""
+    is_covered = f"exists(covered, span -> span[0] <= at AND at + {END_WORDS} <= span[1])"
+    seeds = seeds.withColumn("is_open", F.expr(f"is_open AND (covered IS NULL OR NOT {is_covered})"))
+    seeds = materialize(seeds.drop("covered", "is_sought"))
+    sought = materialize(seeds.where("is_open").selectExpr("seed", "true AS is_sought").distinct())
+    return seeds.join(broadcast_if_small(sought), "seed", "left").fillna({"is_sought": False})
+
+
+def _partnered_rare_marks(seeds: DataFrame, lengths: range, text_bytes: int) -> DataFrame:
+    """``doc_id`` and ``mark`` of the rare seeds at an end of a stretch whose two ends another document has too.
+
+    The larger a corpus, the more seeds it shares by chance. This drops nearly all of those without reading a text.
+    """
+
+    def by_document(is_taken: Column) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 + text_bytes // _BUCKET_BYTES)).alias("bucket")
+        rows = seeds.where(is_taken).select(bucket, "doc_id", "mark", "seed")
+        return rows.repartition("bucket").sortWithinPartitions("bucket")
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for bucket in _whole_buckets(batches):
+            ids, marks, hashes = (bucket[name].to_numpy() for name in ("doc_id", "mark", "seed"))
+            at = (np.unique(ids, return_inverse=True)[1] << 32) + (marks >> 3)
+            order = np.argsort(at)
+            ids, marks, hashes, at = ids[order], marks[order], hashes[order].view(np.uint64), at[order]
+            rare, nearest, farthest = np.flatnonzero(marks & 4 == 0), lengths[0] - END_WORDS, lengths[-1] - END_WORDS
+            for side, (low, high) in enumerate([(nearest, farthest), (-farthest, -nearest)]):
+                for own, other in _pairs(at.searchsorted(at[rare] + low), at.searchsorted(at[rare] + high, "right")):
+                    flags = marks[rare[own]] | marks[other]
+                    own, other, flags = (each[flags & 2 != 0] for each in (rare[own], other, flags))
+                    # The leading bits choose the bucket, so all partners of one seed meet and it is reported once.
+                    ends = hashes[own] ^ (mix(hashes[other] + side) >> _INNER_BITS)
+                    columns = [ends.view(np.int64), ids[own], marks[own], flags & 1 != 0]
+                    yield np.asarray(np.rec.fromarrays(columns, _PARTNER))
+
+    def match(packed: bytes) -> Iterator[pa.RecordBatch]:
+        partners = np.frombuffer(packed, _PARTNER)
+        partners = partners.take(np.argsort(partners["ends"]))
+        ids, firsts = partners["doc_id"], run_starts(partners["ends"])
+        counts = np.diff(firsts, append=len(ids))
+        repeats = partners["is_open"] & (ids > np.repeat(np.minimum.reduceat(ids, firsts), counts))
+        kept = np.repeat(np.logical_or.reduceat(repeats, firsts), counts)
+        marks = pa.table({"doc_id": ids[kept], "mark": partners["mark"][kept]})
+        yield from marks.group_by(marks.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return _matched_by_ends(by_document, listed, match, "doc_id long, mark long", text_bytes)
+
+
+def _matched_by_ends(
+    rows_of: Callable[[Column], DataFrame],
+    listed: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    match: Callable[[bytes], Iterator[pa.RecordBatch]],
+    schema: str,
+    text_bytes: int,
+) -> DataFrame:
+    """Deal the records ``listed`` from rows into buckets by their ``ends``, and ``match`` each bucket.
+
+    ``rows_of`` gives the rows of the documents that meet a condition.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"size": [sum(some.nbytes for some in listed(batches))]})
+
+    sizes = materialize(rows_of(F.xxhash64("doc_id") % _SIZING_STEP == 0).mapInArrow(measure, "size long"))
+    size = _SIZING_STEP * (sizes.agg(F.sum("size")).first()[0] or 0)
+    fewest_buckets = 4 * shuffle_partitions(sizes.sparkSession)
+    sweeps = 1 + size // max(2 * text_bytes, fewest_buckets * _BUCKET_BYTES)
+    buckets = sweeps * max(fewest_buckets, math.ceil(size / sweeps / (4 * _BUCKET_BYTES)))
+
+    def match_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _whole_buckets(batches):
+            yield from match(b"".join(bucket["records"].to_pylist()))
+
+    def swept(sweep: int) -> DataFrame:
+        dealt = rows_of(F.lit(True)).mapInArrow(
+            lambda batches: _dealt(listed(batches), range(sweep, buckets, sweeps)), "bucket long, records binary"
+        )
+        return materialize(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match_all, schema))
+
+    return reduce(DataFrame.union, map(swept, range(sweeps)))
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup rows that are sorted by ``bucket`` into one table for each."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = run_starts(batch["bucket"].to_numpy()).tolist()
+            yield from (batch[start:end] for start, end in zip(cuts, [*cuts[1:], len(batch)]))
+
+    for _, parts in groupby(runs(), lambda part: part["bucket"][0].as_py()):
+        yield pa.Table.from_batches(list(parts))
+
+
 def _bucketed_seeds(texts: DataFrame, reach: int, buckets: int, sweep: int) -> DataFrame:
     """The seeds of one sweep's buckets, in arrays, which cost far less to shuffle than a row for every word."""
 
@@ -143,69 +236,182 @@ def _bucketed_seeds(texts: DataFrame, reach: int, buckets: int, sweep: int) -> D
     return texts.mapInArrow(deal, "bucket long, seeds array<long>, ids array<long>, places array<int>")
 
 
-def _stretches(texts: DataFrame, lengths: range, full_length: int) -> DataFrame:
+def _stretches(
+    batches: Iterator[pa.RecordBatch], lengths: range, full_length: int, trial: bool
+) -> Iterator[np.ndarray]:
     """The stretches between two of a text's ``marks``, with hashes of their ends and wording, and a bit per word.
 
     The ``setting`` is a hash of all words that a stretch can take in by growing to ``full_length``.
     """
+    for batch in batches:
+        for rows, some in text_slices(batch["text"]):
+            words, marks = Words(some), batch["marks"][rows]
+            offsets = np.repeat(words.firsts[:-1], pc.list_value_length(marks).to_numpy())
+            marks = np.sort(8 * offsets + marks.flatten().to_numpy())
+            at, hashes = marks >> 3, words.hashes()
+            is_open, is_sought, is_common = (marks & flag != 0 for flag in (1, 2, 4))
+            seeds, owners = span_hashes(hashes, at, at + END_WORDS), words.owners[at]
+            low = np.searchsorted(at + END_WORDS, at + lengths[0])
+            high = np.searchsorted(at + END_WORDS, np.minimum(at + lengths[-1], words.firsts[owners + 1]), "right")
+            # Inside a run of one word, a stretch ends a whole number of seeds from where it entered the run. It
+            # stands for those that are a few words longer, which are its slack.
+            runs = np.append(run_starts(hashes, words.owners), len(hashes))
+            run = np.searchsorted(runs, at, "right")
+            before, after = at - runs[run - 1], runs[run] - at - END_WORDS
+            may_start, may_end = ((after < 0) | (side % END_WORDS == 0) for side in (after, before))
+            slack = np.where(after < 0, 0, END_WORDS - 1)
+            for first, last in _pairs(low, np.where(may_start, high, low)):
+                both_ends, on_trial = mix(mix(seeds[first]) + seeds[last]), is_common[first] & is_common[last] & trial
+                taken = may_end[last] & (is_sought[first] | is_sought[last])
+                taken &= ~on_trial | ((both_ends >> 32) % _TRIAL_STEP == 0)
+                first, last = first[taken], last[taken]
+                starts, ends = at[first], at[last] + END_WORDS
+                margin, owner = np.maximum(full_length - (ends - starts), 0), owners[first]
+                left = np.maximum(starts - margin, words.firsts[owner])
+                right = np.minimum(ends + margin, words.firsts[owner + 1])
+                spans = span_hashes(hashes, np.stack([starts, left]), np.stack([ends, right])).view(np.int64)
+                columns = {
+                    "ends": both_ends[taken].view(np.int64),
+                    "wording": spans[0],
+                    "setting": spans[1] + (starts - left) + (margin << 32),
+                    "doc_id": batch["doc_id"][rows].to_numpy()[owner],
+                    "at": starts - words.firsts[owner],
+                    "length": ends - starts,
+                    "slack": slack[first] + slack[last],
+                    "is_open": is_open[first] | is_open[last],
+                    "on_trial": on_trial[taken],
+                }
+                # A text that repeats itself offers each setting once.
+                kept = columns["is_open"].copy()
+                kept[np.unique(columns["setting"] + (owner << 48), return_index=True)[1]] = True
+                stretches = np.empty(kept.sum(), _STRETCH)
+                for name, column in columns.items():
+                    stretches[name] = column[kept]
+                stretches["masks"] = _word_masks(hashes, starts[kept], ends[kept])
+                if (in_run := stretches["slack"] > 0).any():
+                    stretches["counts"][in_run] = _word_counts(hashes, starts[kept][in_run], ends[kept][in_run])
+                yield stretches
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, some in text_slices(batch["text"]):
-                words, marks = Words(some), batch["marks"][rows]
-                offsets = np.repeat(words.firsts[:-1], pc.list_value_length(marks).to_numpy())
-                marks = np.sort(4 * offsets + marks.flatten().to_numpy())
-                at, hashes = marks >> 2, words.hashes()
-                seeds, owners = span_hashes(hashes, at, at + END_WORDS), words.owners[at]
-                low = np.searchsorted(at + END_WORDS, at + lengths[0])
-                high = np.searchsorted(at + END_WORDS, np.minimum(at + lengths[-1], words.firsts[owners + 1]), "right")
-                # Inside a run of one word, a stretch ends a whole number of seeds from where it entered the run. It
-                # stands for those that are a few words longer, which are its slack.
-                runs = np.append(run_starts(hashes, words.owners), len(hashes))
-                run = np.searchsorted(runs, at, "right")
-                before, after = at - runs[run - 1], runs[run] - at - END_WORDS
-                may_start, may_end = ((after < 0) | (side % END_WORDS == 0) for side in (after, before))
-                slack = np.where(after < 0, 0, END_WORDS - 1).astype(np.int32)
-                for first, last in _pairs(low, np.where(may_start, high, low), may_end, marks & 2 != 0):
-                    starts, ends = at[first], at[last] + END_WORDS
-                    margin, owner = np.maximum(full_length - (ends - starts), 0), owners[first]
-                    left = np.maximum(starts - margin, words.firsts[owner])
-                    right = np.minimum(ends + margin, words.firsts[owner + 1])
-                    columns = {
-                        "ends": (mix(seeds[first]) + seeds[last]).view(np.int64),
-                        "wording": span_hashes(hashes, starts, ends).view(np.int64),
-                        "setting": span_hashes(hashes, left, right).view(np.int64) + (starts - left) + (margin << 32),
-                        "doc_id": batch["doc_id"][rows].to_numpy()[owner],
-                        "at": (starts - words.firsts[owner]).astype(np.int32),
-                        "length": (ends - starts).astype(np.int32),
-                        "slack": slack[first] + slack[last],
-                        "is_open": (marks[first] | marks[last]) & 1 != 0,
-                    }
-                    # A text that repeats itself offers each setting once.
-                    kept = columns["is_open"].copy()
-                    kept[np.unique(columns["setting"] + (owner << 48), return_index=True)[1]] = True
-                    masks = dict(zip(_MASKS, _word_masks(hashes, starts[kept], ends[kept])))
-                    yield pa.record_batch({name: column[kept] for name, column in columns.items()} | masks)
-
-    found = "ends long, wording long, setting long, doc_id long, at int, length int, slack int, is_open boolean"
-    return texts.mapInArrow(pair, ", ".join([found, *(f"{mask} long" for mask in _MASKS)]))
-
-
-def _pairs(low: np.ndarray, high: np.ndarray, may_end: np.ndarray, sought: np.ndarray) -> Iterator[tuple]:
-    """In portions, each index with all that ``may_end`` from its ``low`` to its ``high``, if either is ``sought``."""
-    for start in range(0, len(low), _SEEDS_AT_ONCE):
-        some = np.arange(start, min(start + _SEEDS_AT_ONCE, len(low)))
-        counts = np.maximum(high[some] - low[some], 0)
-        first = np.repeat(some, counts)
-        last = np.arange(len(first)) + np.repeat(low[some] + counts - np.cumsum(counts), counts)
-        if (kept := may_end[last] & (sought[first] | sought[last])).any():
-            yield first[kept], last[kept]
-
-
-def _word_masks(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+
+def _dealt(portions: Iterable[np.ndarray], buckets: range) -> Iterator[pa.RecordBatch]:
+    """The records whose ``ends`` fall into one of ``buckets``, packed many to a row."""
+
+    def gathered() -> Iterator[np.ndarray]:
+        held = bytearray()
+        for some in portions:
+            held += some.compress((some["ends"] >> _INNER_BITS) % buckets.step == buckets.start).tobytes()
+            if len(held) >= 4 * _BUCKET_BYTES:
+                yield np.frombuffer(held, some.dtype)
+                held = bytearray()
+        if held:
+            yield np.frombuffer(held, some.dtype)
+
+    for records in gathered():
+        bucket = (records["ends"] >> _INNER_BITS) % buckets.stop
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets.stop)), kind="stable")
+        firsts = run_starts(bucket[order])
+        packed = [part.tobytes() for part in np.split(records.take(order), firsts[1:])]
+        dealt = pa.table({"bucket": bucket[order[firsts]], "records": packed})
+        yield from dealt.to_batches(1 + len(packed) // 8)
+
+
+def _contested(stretches: np.ndarray) -> np.ndarray:
+    """The stretches whose ends have several wordings and an open holder, by ends, wording, setting and place."""
+    order = np.argsort(stretches["ends"])
+    wordings, firsts = stretches["wording"][order], run_starts(stretches["ends"][order])
+    wanted = np.minimum.reduceat(wordings, firsts) < np.maximum.reduceat(wordings, firsts)
+    wanted &= np.logical_or.reduceat(stretches["is_open"][order], firsts)
+    kept = stretches.take(order[np.repeat(wanted, np.diff(firsts, append=len(order)))])
+    return kept.take(np.lexsort([kept[name] for name in ("at", "doc_id", "setting", "wording", "ends")]))
+
+
+def _alike(stretches: np.ndarray, min_words: int, rate: float) -> Iterator[pa.RecordBatch]:
+    """Pair the open among :func:`_contested` stretches with earlier ones. Equal wordings are compared once."""
+    ends, wordings, ids = (np.ascontiguousarray(stretches[name]) for name in ("ends", "wording", "doc_id"))
+    # Of the holders that agree in the surrounding words too, the first stands for all.
+    sources = run_starts(wordings, stretches["setting"])
+    by_age = sources[np.lexsort((ids[sources], ends[sources]))]
+    rank = np.arange(len(by_age)) - np.searchsorted(ends[by_age], ends[by_age])
+    sources = np.sort(by_age[(rank < _TRIAL_SOURCES) | ~stretches["on_trial"][by_age]])
+    opens = np.flatnonzero(stretches["is_open"])
+    own_bounds, other_bounds = (np.append(run_starts(wordings[each]), len(each)) for each in (opens, sources))
+    own, other = (
+        {name: stretches[name][firsts] for name in _STRETCH.names}
+        for firsts in (opens[own_bounds[:-1]], sources[other_bounds[:-1]])
+    )
+    last_id = np.maximum.reduceat(ids[opens], own_bounds[:-1])
+    first_id = np.minimum.reduceat(ids[sources], other_bounds[:-1])
+
+    for one, two in _pairs(*(np.searchsorted(other["ends"], own["ends"], side) for side in ("left", "right"))):
+        ordered = (first_id[two] < last_id[one]) & (own["wording"][one] != other["wording"][two])
+        one, two = _possible_edits(own, other, one[ordered], two[ordered], min_words, rate)
+        for pair, holder in _pairs(own_bounds[one], own_bounds[one + 1]):
+            for held, source in _pairs(other_bounds[two[pair]], other_bounds[two[pair] + 1]):
+                later, earlier = opens[holder[held]], sources[source]
+                if (kept := ids[earlier] < ids[later]).any():
+                    yield _by_documents(stretches, later[kept], earlier[kept])
+
+
+def _possible_edits(
+    own: dict, other: dict, one: np.ndarray, two: np.ndarray, min_words: int, rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of row ``one`` of ``own`` and row ``two`` of ``other`` that no bound on their edits rules out."""
+
+    def bits(masks: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(masks).T, np.int32(0))
+
+    # An edit changes the length by one word at most, and takes at most one bit from the masks of either side.
+    affordable = rate * (own["length"][one] + own["slack"][one])
+    kept = np.flatnonzero(abs(own["length"][one] - other["length"][two]) <= affordable)
+    one, two, affordable = one[kept], two[kept], affordable[kept]
+    masks, other_masks = own["masks"].take(one, 0), other["masks"].take(two, 0)
+    variety = bits(masks)
+    lost = np.maximum(variety, bits(other_masks)) - bits(masks & other_masks)
+    # Short runs of the same few words differ in length alone, which is no sign of an edited passage around them.
+    is_run = (own["length"][one] < min_words) & (lost == 0) & (variety <= END_WORDS)
+    kept = np.flatnonzero((lost <= affordable) & ~is_run)
+    one, two = one[kept], two[kept]
+
+    # A whole run sets one bit, so there the words are counted. An alignment may add a seed's length at either end.
+    length, other_length = own["length"][one], other["length"][two]
+    longer = np.maximum(length, other_length)
+    common = np.minimum(own["counts"].take(one, 0), other["counts"].take(two, 0)).sum(1, np.uint8)
+    is_counted = (own["slack"][one] > 0) & (longer < 256)
+    kept = ~is_counted | (longer - common <= rate * (length + 2 * END_WORDS))
+    return one[kept], two[kept]
+
+
+def _by_documents(stretches: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> pa.RecordBatch:
+    ids = stretches["doc_id"]
+    order = np.lexsort((ids[earlier], ids[later]))
+    later, earlier = later[order], earlier[order]
+    firsts = run_starts(ids[later], ids[earlier])
+    places = np.column_stack([stretches[name][side] for side in (later, earlier) for name in ("length", "at")])
+    lists = pa.ListArray.from_arrays(4 * np.append(firsts, len(order)).astype(np.int32), places.ravel())
+    return pa.record_batch({"doc_id": ids[later[firsts]], "source_id": ids[earlier[firsts]], "open": lists})
+
+
+def _pairs(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions of bounded size, each index with all numbers from its ``low`` up to its ``high``."""
+    indexes = np.flatnonzero(high > low)
+    sizes = (high - low)[indexes]
+    cuts = run_starts(np.cumsum(sizes) // _PAIRS_AT_ONCE).tolist()
+    for portion in map(slice, cuts, [*cuts[1:], len(indexes)]):
+        some, counts = indexes[portion], sizes[portion]
+        yield np.repeat(some, counts), np.arange(counts.sum()) + np.repeat(high[some] - np.cumsum(counts), counts)
+
+
+def _word_masks(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each span, 64-bit masks in one of which each of its words has set a bit."""
-    bits, homes = np.uint64(1) << (hashes & 63), (hashes >> 6) % len(_MASKS)
+    bits = np.zeros((_MASKS, len(hashes) + 1), np.uint64)
+    bits[(hashes >> 6) % _MASKS, np.arange(len(hashes))] = np.uint64(1) << (hashes & 63)
     bounds = np.column_stack([starts, ends]).ravel()
-    for number in range(len(_MASKS)):
-        own = np.append(np.where(homes == number, bits, 0).view(np.int64), 0)
-        yield np.bitwise_or.reduceat(own, bounds)[::2]
+    return np.column_stack([np.bitwise_or.reduceat(own, bounds)[::2] for own in bits])
+
+
+def _word_counts(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each span of under 256 words, one-byte counters to one of which each of its words has added."""
+    ones = np.zeros((len(hashes) + 1, _COUNTERS), np.uint8)
+    ones[np.arange(1, len(ones)), (hashes >> 8) % _COUNTERS] = 1
+    totals = np.cumsum(ones.view(np.uint64), 0)
+    return (totals[ends] - totals[starts]).view(np.uint8)

@@ -155,6 +155,25 @@ def test_a_passage_of_many_documents_gives_one_row_for_each(spark):
     assert sorted(rows_of(found)) == [(n, 0, 10, 70) for n in range(1, 1500)]
 
 
+def test_a_large_group_of_edited_copies_is_not_paired_up(spark, monkeypatch):
+    original, rng = invented_words(100, "original"), random.Random(3)
+    parts = [original]
+    for n in range(150):
+        places = range(rng.randrange(5, 12), 94, 7)
+        parts.append([f"changed{n}x{at}" if at in places else word for at, word in enumerate(original)])
+    pair_counts, similar = [], passages.similar_stretches
+
+    def counting(*args, **options):
+        pairs = similar(*args, **options)
+        pair_counts.append(pairs.select("doc_id", "source_id").distinct().count())
+        return pairs
+
+    monkeypatch.setattr(passages, "similar_stretches", counting)
+    found = passages.repeated_passages(documents(spark, embedded(parts)))
+    spans = found["doc_id", "start_word", "end_word"]
+    assert sorted(rows_of(spans)) == [(n, 100, 200) for n in range(1, 151)] and sum(pair_counts) < 3000
+
+
 def test_cutting_with_odd_rows(spark):
     passage, long = prose(80, "passage"), prose(150_000, 1)
     same = [(1, None), (2, ""), (3, "short"), (4, "short"), (-(2**63), f"{long} {passage}"), (None, passage)]
