@@ -1,4 +1,7 @@
-"""Near-duplicate classes by weighted MinHash: sample TF-IDF shingles, band the samples, verify exactly.
+"""Near-duplicate classes by weighted MinHash: sample weighted shingles, band the samples, verify exactly.
+
+Shingles are weighed in two ways. TF-IDF finds copies that differ in boilerplate, but the more copies a text has, the
+less its shingles weigh against an edit. Term frequency alone gives a pair the same similarity in any corpus.
 
 Documents that agree in a band share a bucket, and a bucket may hold a large part of the corpus, so its pairs are
 never listed. First every member is compared with the bucket's *hub*, which links most of them. Then only members
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewell.llm.frames import materialize, one_per_id, with_summary, without_ids
-from ratewell.llm.shingle_weights import KEY, WEIGHT, shingle_vectors
+from ratewell.llm.shingle_weights import KEY, WEIGHT, WEIGHTINGS, shingle_vectors
 from ratewell.llm.weighted_minhash import weighted_samples
 from ratewell.llm.words import mix
 from ratewell.operators.graph import connected_components
@@ -36,9 +39,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """``doc_id``, ``class_id`` and ``is_duplicate`` of every document; a class is named by its smallest id.
 
-    Two texts are linked if the weighted Jaccard similarity of their TF-IDF shingle vectors reaches ``threshold``,
-    and classes are the connected components. Case and punctuation do not count. With the default bands, a pair right
-    at the threshold shares no bucket once in 20,000 times, and one at 0.9 once in billions.
+    Two texts are linked if the weighted Jaccard similarity of their shingle vectors reaches ``threshold``, by TF-IDF or
+    by term frequency alone, and classes are the connected components. Case and punctuation do not count. With the
+    default bands, a pair right at the threshold shares no bucket once in 20,000 times, and one at 0.9 once in billions.
 
     A text of fewer words than a shingle is one shingle. Texts without words, such as empty ones, match only if they
     are identical, and a null text matches nothing. Rows that share an id count once, with the greatest text; rows
@@ -79,22 +82,27 @@ def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
 
 
 def _banded(vectors: DataFrame, bands: int, band_samples: int) -> DataFrame:
+    """The ``buckets`` of each vector under all weightings, with its ``size`` and totals."""
+    totals = [f"{prefix}{part}" for prefix in WEIGHTINGS for part in ("shared", "private")]
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.arange(bands * band_samples, dtype=np.uint64)
         for batch in batches:
             # The private shingles act as one feature that no other document has.
             own_keys = mix(batch["doc_id"].to_numpy().view(np.uint64))
-            buckets = np.empty((len(batch), bands), np.uint64)
-            for row, private in enumerate(batch["private"].to_pylist()):
+            privates = np.column_stack([batch[f"{prefix}private"].to_numpy() for prefix in WEIGHTINGS])
+            buckets = []
+            for row, private in enumerate(privates):
                 keys = np.append(np.frombuffer(batch["keys"][row].as_buffer(), KEY), own_keys[row])
-                weights = np.append(np.frombuffer(batch["weights"][row].as_buffer(), WEIGHT), private)
-                samples = weighted_samples(keys[weights > 0], weights[weights > 0], len(places))
-                buckets[row] = mix(samples + places).reshape(bands, band_samples).sum(1)
-            buckets = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * bands, buckets.view(np.int64).ravel())
+                shared = [np.frombuffer(batch[f"{prefix}weights"][row].as_buffer(), WEIGHT) for prefix in WEIGHTINGS]
+                weights = np.column_stack([shared, private])
+                samples = weighted_samples(keys[weights[0] > 0], weights.compress(weights[0] > 0, 1), len(places))
+                buckets.append(np.unique(mix(samples + places).reshape(-1, band_samples).sum(1)).view(np.int64))
+            buckets = pa.array(buckets, pa.list_(pa.int64()))
             sizes = pa.array(pc.binary_length(batch["keys"]).to_numpy() // KEY.itemsize, pa.int64())
-            yield batch.drop_columns(["keys", "weights"]).append_column("size", sizes).append_column("buckets", buckets)
+            yield batch.select(["doc_id", *totals]).append_column("size", sizes).append_column("buckets", buckets)
 
-    kind = "doc_id long, shared double, private double, size long, buckets array<long>"
+    kind = ", ".join(["doc_id long", *(f"{name} double" for name in totals), "size long, buckets array<long>"])
     return materialize(vectors.drop("digest").mapInArrow(sample, kind))
 
 
@@ -102,15 +110,19 @@ def _bucket_members(banded: DataFrame, threshold: float) -> DataFrame:
     """``bucket``, ``doc_id``, ``size`` and ``hub`` of the members, other than hubs, that could have a link there.
 
     The hub has the least private weight in its bucket. A member's shared weight bounds any intersection from above,
-    and its own weight plus the hub's private weight bounds any union from below.
+    and its own weight plus the bucket's least private weight bounds any union from below.
     """
     members = banded.withColumn("bucket", F.explode("buckets"))
     hub = F.min(F.struct("private", "doc_id", "size")).alias("hub")
-    hubs = members.groupBy("bucket").agg(hub, F.count("*").alias("members")).where("members > 1")
-    hopeful = F.col("shared") >= threshold * (F.col("shared") + F.col("private") + F.col("hub.private"))
+    least = [F.min(f"{prefix}private").alias(f"{prefix}least") for prefix in WEIGHTINGS]
+    hubs = members.groupBy("bucket").agg(hub, *least, F.count("*").alias("members")).where("members > 1")
+    hopeful = [
+        F.col(f"{prefix}shared") >= threshold * F.expr(f"{prefix}shared + {prefix}private + {prefix}least")
+        for prefix in WEIGHTINGS
+    ]
     return materialize(
         with_summary(members, hubs, "bucket")
-        .where(hopeful & (F.col("doc_id") != F.col("hub.doc_id")))
+        .where(F.greatest(*hopeful) & (F.col("doc_id") != F.col("hub.doc_id")))
         .select("bucket", "doc_id", "size", "hub")
     )
 
@@ -162,16 +174,17 @@ def _verified_links(rows: DataFrame, vectors: DataFrame, threshold: float, tile_
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     _, features = np.unique(np.frombuffer(b"".join(tile["keys"].to_pylist()), KEY), return_inverse=True)
-    weights = np.frombuffer(b"".join(tile["weights"].to_pylist()), WEIGHT).astype(float)
+    packed = [b"".join(tile[f"{prefix}weights"].to_pylist()) for prefix in WEIGHTINGS]
+    weights = np.array([np.frombuffer(each, WEIGHT) for each in packed], float)
     bounds = np.append(0, np.cumsum(pc.binary_length(tile["keys"]).to_numpy() // KEY.itemsize))
-    totals = tile["shared"].to_numpy() + tile["private"].to_numpy()
-    classes, probe_weights, links = tile["class_id"].to_numpy().copy(), np.zeros(len(features)), []
+    totals = np.array([pc.add(tile[f"{prefix}shared"], tile[f"{prefix}private"]).to_numpy() for prefix in WEIGHTINGS])
+    classes, probe_weights, links = tile["class_id"].to_numpy().copy(), np.zeros(weights.shape), []
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
         own = slice(bounds[probe], bounds[probe + 1])
-        probe_weights[features[own]] = weights[own]
-        common = np.add.reduceat(np.minimum(probe_weights[features], weights), bounds[:-1])
-        probe_weights[features[own]] = 0
-        similar = common >= threshold * (totals + totals[probe] - common)
+        probe_weights[:, features[own]] = weights[:, own]
+        common = np.add.reduceat(np.minimum(probe_weights.take(features, 1), weights), bounds[:-1], 1)
+        probe_weights[:, features[own]] = 0
+        similar = (common >= threshold * (totals + totals[:, [probe]] - common)).any(0)
         joined = np.unique(classes[similar & (classes != classes[probe])])
         links += [(classes[probe], other) for other in joined]
         classes[np.isin(classes, joined)] = classes[probe]

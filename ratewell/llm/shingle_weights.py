@@ -18,6 +18,8 @@ from ratewell.llm.words import Words, run_starts, span_hashes, text_slices
 from ratewell.session import shuffle_partitions
 
 KEY, WEIGHT = np.dtype("<u8"), np.dtype("<f4")
+# The prefixes of a vector's columns with and without the inverse document frequency.
+WEIGHTINGS = ("", "tf_")
 
 # A shingle is known by its bucket and this many bytes of its hash. As buckets multiply with the corpus, about one
 # shingle in a million shares its key with another at every size.
@@ -25,7 +27,9 @@ _KEY_BYTES = 5
 _KEY_BITS = 8 * _KEY_BYTES
 _MIN_BUCKETS, _MAX_BUCKETS = 64, 2**24 - 1
 _PACKED = "block int, bucket int, keys binary, counts array<long>"
-_VECTORS = "doc_id long, keys binary, weights binary, shared double, private double"
+_VECTORS = "doc_id long, keys binary, " + ", ".join(
+    f"{prefix}weights binary, {prefix}shared double, {prefix}private double" for prefix in WEIGHTINGS
+)
 
 
 def shingle_vectors(docs: DataFrame, width: int, min_shared: float, block_bytes: int = 2**23) -> DataFrame:
@@ -34,7 +38,8 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float, block_bytes:
     A shingle that a text has ``tf`` times and that ``df`` of all ``n`` documents have weighs
     ``(1 + ln(tf)) * (1 + ln((1 + n) / (1 + df)))``. ``keys`` and ``weights`` are the packed, sorted shingles that other
     documents have too, and ``shared`` is their weight. The rest can match nothing, so only their total, ``private``,
-    is kept. ``docs`` has a unique ``doc_id`` and a non-null ``text``.
+    is kept. ``tf_weights``, ``tf_shared`` and ``tf_private`` are the same for weights of ``1 + ln(tf)``; either
+    weighting may reach ``min_shared``. ``docs`` has a unique ``doc_id`` and a non-null ``text``.
     """
     count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text") + 8), F.lit(0))).first()
     partitions = shuffle_partitions(docs.sparkSession)
@@ -55,7 +60,7 @@ def shingle_vectors(docs: DataFrame, width: int, min_shared: float, block_bytes:
             keys, owners, tf = _postings(texts, width, buckets)
             at = np.searchsorted(repeated, keys)
             df = np.where(repeated[at] == keys, frequencies[at], 1)
-            weights = ((1 + np.log(tf)) * (1 + np.log((1 + count) / (1 + df)))).astype(WEIGHT)
+            weights = [((1 + np.log(tf)) * idf).astype(WEIGHT) for idf in (1 + np.log((1 + count) / (1 + df)), 1)]
             vectors.append(_vectors(block["doc_id"][rows], keys, owners, weights, df > 1, min_shared))
         return pa.concat_tables(vectors)
 
@@ -97,15 +102,23 @@ def _postings(texts: list[str], width: int, buckets: int) -> tuple[np.ndarray, n
 
 
 def _vectors(
-    ids: pa.Array, keys: np.ndarray, owners: np.ndarray, weights: np.ndarray, is_shared: np.ndarray, min_shared: float
+    ids: pa.Array,
+    keys: np.ndarray,
+    owners: np.ndarray,
+    weights: list[np.ndarray],
+    is_shared: np.ndarray,
+    min_shared: float,
 ) -> pa.Table:
-    shared, private = (np.bincount(owners, weights * part, len(ids)) for part in (is_shared, ~is_shared))
-    wanted = shared >= min_shared * (shared + private)
+    totals = [[np.bincount(owners, each * part, len(ids)) for part in (is_shared, ~is_shared)] for each in weights]
+    wanted = np.any([shared >= min_shared * (shared + private) for shared, private in totals], 0)
     kept = np.flatnonzero(is_shared & wanted[owners])
     kept = kept[np.argsort(owners[kept], kind="stable")]
     sizes = np.bincount(owners[kept], minlength=len(ids))[wanted]
-    columns = [_binary(keys[kept], sizes), _binary(weights[kept], sizes), shared[wanted], private[wanted]]
-    return pa.table([ids.filter(wanted), *columns], ["doc_id", "keys", "weights", "shared", "private"])
+    columns = {"doc_id": ids.filter(wanted), "keys": _binary(keys[kept], sizes)}
+    for prefix, each, (shared, private) in zip(WEIGHTINGS, weights, totals):
+        columns[f"{prefix}weights"] = _binary(each[kept], sizes)
+        columns |= {f"{prefix}shared": shared[wanted], f"{prefix}private": private[wanted]}
+    return pa.table(columns)
 
 
 def _pack(blocks: np.ndarray, buckets: np.ndarray, sizes: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:

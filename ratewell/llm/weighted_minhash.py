@@ -13,22 +13,25 @@ _UNIFORMS = 5
 
 
 def weighted_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """``count`` independent samples of a set of 64-bit ``keys`` with positive ``weights``, each as one 64-bit hash."""
+    """``count`` independent samples of a set of 64-bit ``keys`` with positive ``weights``, each as one 64-bit hash.
+
+    Several rows of ``weights`` give a row of samples each, from the same random numbers.
+    """
     salts = mix(np.arange(1, _UNIFORMS * count + 1, dtype=np.uint64)).astype(np.uint32).reshape(_UNIFORMS, count, 1)
-    log_weights, each = np.log(weights).astype(np.float32), np.arange(count)
-    lowest, samples = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
-    step = max(1, _DRAWS_AT_ONCE // count)
+    log_weights, shape = np.log(weights).astype(np.float32)[..., None, :], (*weights.shape[:-1], count)
+    lowest, samples = np.full(shape, np.inf, np.float32), np.zeros(shape, np.uint64)
+    each, step = np.indices(shape), max(1, _DRAWS_AT_ONCE // count)
     for start in range(0, len(keys), step):
         some = mix(keys[start : start + step])
         uniform = _uniform(some, salts)
         # ``r`` and ``c`` follow the Gamma(2, 1) law. ``level`` is the weight's step on a random geometric ladder.
         r, c, beta = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
-        level = np.floor(log_weights[start : start + step] / r + beta)
+        level = np.floor(log_weights[..., start : start + step] / r + beta)
         log_a = np.log(c) - r * (level - beta + 1)
-        winners = log_a.argmin(1)
-        better = log_a[each, winners] < lowest
-        lowest[better] = log_a[each, winners][better]
-        samples[better] = (some[winners] + level[each, winners].astype(np.int64).view(np.uint64))[better]
+        winners = log_a.argmin(-1)
+        better = (least := log_a[*each, winners]) < lowest
+        lowest[better] = least[better]
+        samples[better] = (some[winners] + level[*each, winners].astype(np.int64).view(np.uint64))[better]
     return mix(samples)
 
 

@@ -24,15 +24,15 @@ from tests.llm.support import (
 from tests.support import rows_of
 
 
-def plain_vectors(texts):
+def plain_vectors(texts, with_idf=True):
     counts = [Counter(tuple(w[at : at + 5]) for at in range(max(1, len(w) - 4))) for w in map(words_of, texts)]
     df = Counter(shingle for own in counts for shingle in own)
-    idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + holders)) for shingle, holders in df.items()}
+    idf = {shingle: 1 + with_idf * math.log((1 + len(texts)) / (1 + holders)) for shingle, holders in df.items()}
     return [{shingle: (1 + math.log(tf)) * idf[shingle] for shingle, tf in own.items()} for own in counts]
 
 
-def plain_classes(texts):
-    vectors, holders, classes = plain_vectors(texts), defaultdict(list), list(range(len(texts)))
+def plain_links(vectors):
+    holders = defaultdict(list)
     totals, common = [sum(vector.values()) for vector in vectors], Counter()
     for number, vector in enumerate(vectors):
         for shingle in vector:
@@ -40,10 +40,14 @@ def plain_classes(texts):
     for shingle, numbers in holders.items():
         for a, b in combinations(numbers, 2):
             common[a, b] += min(vectors[a][shingle], vectors[b][shingle])
-    for (a, b), both in common.items():
-        if both / (totals[a] + totals[b] - both) >= 0.8:
-            low, high = sorted((classes[a], classes[b]))
-            classes = [low if each == high else each for each in classes]
+    return {(a, b) for (a, b), both in common.items() if both / (totals[a] + totals[b] - both) >= 0.8}
+
+
+def plain_classes(texts):
+    classes = list(range(len(texts)))
+    for a, b in plain_links(plain_vectors(texts)) | plain_links(plain_vectors(texts, with_idf=False)):
+        low, high = sorted((classes[a], classes[b]))
+        classes = [low if each == high else each for each in classes]
     return classes
 
 
@@ -102,6 +106,14 @@ def test_a_large_group_is_linked_without_listing_its_pairs(spark, monkeypatch):
     assert found == [0] * 2000 + [*range(2000, 4000)] and sum(link_counts) < 5000
 
 
+def test_many_copies_of_a_text_do_not_hide_its_near_copies(spark):
+    original = invented_words(150, "original")
+    edited = [[f"changed{n}" if at in (40, 100) else word for at, word in enumerate(original)] for n in range(300)]
+    texts = [" ".join(words) for words in [original, *edited]] + [prose(150, n) for n in range(300)]
+    found = classes_of(near_duplicates.near_duplicate_classes(documents(spark, texts)))
+    assert found == [0] * 301 + [*range(301, 601)]
+
+
 def test_odd_rows(spark):
     long = prose(100_000, 1)
     kept = [(1, None), (2, None), (3, ""), (4, "?!"), (5, "--"), (6, "two words"), (7, "two"), (-(2**63), long)]
