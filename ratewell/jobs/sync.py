@@ -1,19 +1,20 @@
 """Keep a copy of the history in step with its source.
 
 Rows may arrive with any id and time and may be deleted, so no high-water mark can find the changes. Both sides are
-summed up per day instead, which shuffles one row for each day, and only days that differ are compared row by row.
+summed up per day instead, which shuffles one row for each day. Days that differ are summed up again per block of
+neighbouring ids, and only blocks that differ are compared row by row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewell import schemas
-from ratewell.jobs.loading import stored_rows
-from ratewell.operators.integrity import flag_matches, stacked
+from ratewell.operators.integrity import stacked
+from ratewell.operators.lookup import flag_ids
 from ratewell.sources.external import Source, scan
 from ratewell.sources.rate_store import REQUESTS, RESPONSES, open_for_writing
 from ratewell.sources.scratch import checkpoint
-from ratewell.sources.store import Period, Store, Table
+from ratewell.sources.store import Store, Table
 
 # ``version`` is the version of the copy that a change went into.
 CHANGE_LOG = Table(
@@ -22,6 +23,8 @@ CHANGE_LOG = Table(
     "action string, version bigint",
     sort_by=("version", "table_name", "id"),
 )
+# Ids that differ in no more than their lowest so many bits form a block.
+_BLOCK_BITS = 6
 
 
 def sync_copy(spark: SparkSession, source: Source, copy_path: str) -> Store:
@@ -37,7 +40,8 @@ def sync_copy(spark: SparkSession, source: Source, copy_path: str) -> Store:
         for table, changed in changes:
             inserted, deleted = (changed.where(F.col("action") == action) for action in ("inserted", "deleted"))
             days = table.periods_of(deleted)
-            kept = copy.read(table, days).join(deleted, "id", "left_anti")
+            held = flag_ids(copy.read(table, days), F.col("id"), deleted.select("id"), "is_deleted")
+            kept = held.where("NOT is_deleted").drop("is_deleted")
             copy.replace(table, kept.unionByName(inserted.drop("action")), days)
         logged = stacked(**{table.name: changed for table, changed in changes})
         copy.append(CHANGE_LOG, logged.withColumn("version", F.lit(copy.version + 1)))
@@ -48,16 +52,25 @@ def sync_copy(spark: SparkSession, source: Source, copy_path: str) -> Store:
 def rows_with_actions(copy: Store, version: int) -> DataFrame:
     """The copy's rows as ``inserted`` by the sync that made ``version`` or ``unchanged``, and those it ``deleted``."""
     log = copy.read(CHANGE_LOG).where(F.col("version") == version).drop("version")
-    held = flag_matches(stored_rows(copy), log.where("action = 'inserted'").select("table_name", "id"), "action")
-    held = held.withColumn("action", F.when(F.col("action"), "inserted").otherwise("unchanged"))
-    return held.unionByName(log.where("action = 'deleted'"))
+
+    def held(table: Table) -> DataFrame:
+        inserted = log.where((F.col("table_name") == table.name) & (F.col("action") == "inserted"))
+        rows = flag_ids(copy.read(table), F.col("id"), inserted.select("id"), "action")
+        return rows.withColumn("action", F.when(F.col("action"), "inserted").otherwise("unchanged"))
+
+    return stacked(requests=held(REQUESTS), responses=held(RESPONSES)).unionByName(log.where("action = 'deleted'"))
 
 
 def _changes(rows: DataFrame, copy: Store, table: Table) -> DataFrame:
-    days, day = _differing_days(rows, copy.read(table), table), F.expr(table.period)
+    day, block = F.expr(table.period), F.shiftright(F.coalesce("id", F.lit(0)), _BLOCK_BITS)
+    days = {row[0] for row in _differing(_signed(rows, copy.read(table)), day).collect()}
     wanted = rows.where(day.isin(days - {None}) | (day.isNull() & F.lit(None in days)))
+    both = _signed(wanted, copy.read(table, days))
     return (
-        _signed(wanted, copy.read(table, days))
+        flag_ids(both, block, _differing(both, block), "differs")
+        .where("differs")
+        # Equal rows lie on different sides, so adding up before the shuffle would only fill memory and spill.
+        .repartition(*rows.columns)
         .groupBy(rows.columns)
         .agg(F.sum("sign").alias("sign"))
         .where("sign != 0")
@@ -65,12 +78,14 @@ def _changes(rows: DataFrame, copy: Store, table: Table) -> DataFrame:
     )
 
 
-def _differing_days(wanted: DataFrame, held: DataFrame, table: Table) -> set[Period]:
+def _differing(signed: DataFrame, group: Column) -> DataFrame:
+    """The values of ``group`` under which the two sides hold different rows."""
+    columns, sign = signed.drop("sign").columns, F.col("sign")
     # Hashing skips nulls, so which columns are null is hashed too.
-    fingerprint = F.xxhash64(*wanted.columns, *map(F.isnull, wanted.columns))
-    differs = (F.sum("sign") != 0) | (F.bit_xor(fingerprint) != 0)
-    by_day = _signed(wanted, held).groupBy(F.expr(table.period)).agg(differs.alias("differs"))
-    return {day for day, _ in by_day.where("differs").collect()}
+    fingerprint = F.xxhash64(*columns, *map(F.isnull, columns))
+    # A row that one side holds twice drops out of the exclusive or, but not out of the sum.
+    differs = (F.sum(sign) != 0) | (F.bit_xor(fingerprint) != 0) | (F.sum(sign * F.shiftright(fingerprint, 40)) != 0)
+    return signed.groupBy(group.alias("group")).agg(differs.alias("differs")).where("differs").select("group")
 
 
 def _signed(wanted: DataFrame, held: DataFrame) -> DataFrame:

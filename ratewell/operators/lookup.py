@@ -2,9 +2,10 @@
 
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ratewell.sources.scratch import broadcast_if_small
+from ratewell.sources.scratch import broadcast_if_small, checkpoint
 
 MAX_PUSHED_IDS = 1000
 # Parquet tests a longer list only by its lowest and highest value, which skips nothing if those lie far apart.
@@ -23,3 +24,20 @@ def having_ids(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
         return rows.join(broadcast_if_small(ids), column, "left_semi").select(rows.columns)
     lists = [f"`{column}` IN ({', '.join(f'{each}L' for each in some)})" for some in batched(first, _IDS_PER_LIST)]
     return rows.where(" OR ".join(lists) or "false")
+
+
+def flag_ids(rows: DataFrame, own_id: Column, ids: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean ``flag``: whether the row's ``own_id`` is among ``ids``, a bigint column.
+
+    The ids are packed as bits, 64 neighbours to a word. Far more of them can then be broadcast, which spares the rows
+    a shuffle. If even the words are too many, they are joined like any table.
+    """
+
+    def bit(number: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+
+    by_word = ids.toDF("id").groupBy(F.shiftright("id", 6).alias("id_word"))
+    words = broadcast_if_small(checkpoint(by_word.agg(F.bit_or(bit(F.col("id"))).alias("id_bits"))))
+    is_listed = F.coalesce(F.col("id_bits").bitwiseAND(bit(own_id)) != 0, F.lit(False))
+    joined = rows.join(words, F.shiftright(own_id, 6) == F.col("id_word"), "left")
+    return joined.select(*rows.columns, is_listed.alias(flag))

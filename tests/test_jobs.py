@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from ratewell.jobs import derived, ingest, loading, maintenance, publishing, sync
+from ratewell.session import session_options
 from ratewell.sources.external import StoreSource
 from ratewell.sources.rate_store import (
     REFUSED_LINES,
@@ -184,6 +185,19 @@ def test_a_sync_applies_and_logs_each_change_once(spark, filled, tmp_path):
     assert len(set(before.current_paths()) - set(after.current_paths())) == 3
 
 
+def test_a_sync_labels_the_rows_of_the_copy_without_shuffling_them(spark, filled, tmp_path, capsys):
+    copy = sync.sync_copy(spark, StoreSource(filled), str(tmp_path / "copy"))
+    ids = [-(2**63), -65, -1, 0, 11, 63, 64, 74, 2**63 - 1]
+    loading.load_history(spark, filled, requests=table(spark, "requests", [request(each, at()) for each in ids]))
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        copy = sync.sync_copy(spark, StoreSource(filled), copy.path)
+        labelled = sync.rows_with_actions(copy, copy.version)
+        labelled.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    changes = labelled.where("action != 'unchanged'")["action", "table_name", "id"]
+    assert sorted(rows_of(changes)) == [("inserted", "requests", each) for each in ids]
+
+
 def test_offers_without_ids_or_times_get_them_from_the_store(spark, filled):
     staged = table(spark, "staged_requests", [(7, *request(None, None)), (2, *request(None, None, "pending"))])
     accepted = sorted(rows_of(loading.append_requests(staged.drop("id", "timestamp"), filled)))
