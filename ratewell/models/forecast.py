@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewell.operators.history import daily_returns, own_date, quote_point, quotes
+from ratewell.operators.history import daily_returns, own_date, quotes, with_place
 from ratewell.sources.scratch import checkpoint
 
 _CANDIDATE_WEIGHTS = {
@@ -79,8 +79,8 @@ def _least_error(trials: DataFrame, choices: list[str]) -> DataFrame:
 
 def _signals(history: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("currency_code").orderBy("date")
-    days = history.groupBy("currency_code", own_date()).agg(
-        F.max(quote_point())["rate"].alias("close"), F.avg(F.log("rate")).alias("level")
+    days = with_place(history).groupBy("currency_code", own_date()).agg(
+        F.max_by("rate", "place").alias("close"), F.avg(F.log("rate")).alias("level")
     )
     way_back = F.lag(F.col("level") - F.log("close")).over(by_date)
     elapsed = F.datediff("date", "previous_date")

@@ -6,6 +6,7 @@ import pytest
 
 from ratewell import plans
 from ratewell.session import session_options
+from ratewell.sources.store import Store
 
 
 @pytest.fixture
@@ -83,3 +84,19 @@ def test_filters_and_column_lists_reach_the_scans(final_plan):
 @pytest.mark.parametrize("name", ["latest_rates", "rate_change"])
 def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "currency_blocs",
+    ],
+)
+def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
+    frame = type(spark.range(0))
+    checkpoint, replace = frame.checkpoint, Store.replace
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr(Store, "replace", lambda store, table, rows: rows.explain() or replace(store, table, rows))
+    steps = final_plan(name)
+    assert "LeftSemi" in steps
+    assert not re.search(r"Sort \[currency_code.*\n(.*(Project|Filter) .*\n)*.*SortMergeJoin .*LeftSemi", steps)
