@@ -90,6 +90,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
     "name",
     [
         "currency_blocs",
+        "hourly_rate_grid",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
