@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewell.functions.numbers import exact_deviation, exact_mean, percent_change, rate_total, relative_change
-from ratewell.operators.history import good_rates, newest_first, own_date
+from ratewell.operators.history import good_rates, own_date, with_place
 from ratewell.schemas import RATE
 from ratewell.settings import SUCCESS
 
@@ -12,15 +12,29 @@ TOTALS_SCHEMA = (
     f"currency_code string, date date, rate_sum decimal(30,8), min_rate {RATE}, max_rate {RATE}, "
     "sample_count bigint"
 )
+_LANES_PER_DEPTH = 16
 
 
 def newest_per_currency(rates: DataFrame, depth: int = 1) -> DataFrame:
     """The ``depth`` newest rows of each currency, with their ``recency`` from 1.
 
-    Filtering right on the rank lets Spark trim every input partition before the shuffle.
+    Ranking all rates would make each task sort its whole input. So a currency's rates are hashed into a few lanes, and
+    only the newest of each is ranked. Beyond the first place, those tell from where on the rates need ranking at all.
     """
-    recency = F.row_number().over(Window.partitionBy("currency_code").orderBy(*newest_first()))
-    return rates.withColumn("recency", recency).where(F.col("recency") <= depth)
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy("currency_code").orderBy(F.desc("place")))
+        return rows.withColumn("recency", recency).where(F.col("recency") <= depth)
+
+    placed = with_place(rates)
+    lanes = placed.groupBy("currency_code", F.pmod(F.xxhash64("id"), F.lit(_LANES_PER_DEPTH * depth)))
+    values = [F.max_by(name, "place").alias(name) for name in rates.columns if name != "currency_code"]
+    newest = ranked(lanes.agg(F.max("place").alias("place"), *values))
+    if depth > 1:
+        floors = newest.where(F.col("recency") == depth).selectExpr("currency_code AS floor_code", "place AS floor")
+        bounded = placed.join(floors.hint("broadcast"), F.expr("currency_code <=> floor_code"), "left")
+        newest = ranked(bounded.where("floor IS NULL OR place >= floor"))
+    return newest.select(*rates.columns, "recency")
 
 
 def latest_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
