@@ -93,6 +93,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "hourly_rate_grid",
         "latest_rates",
         "max_drawdown",
+        "rate_candles",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
