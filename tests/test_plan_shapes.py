@@ -94,6 +94,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "latest_rates",
         "max_drawdown",
         "rate_candles",
+        "rate_change",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
