@@ -95,6 +95,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "max_drawdown",
         "rate_candles",
         "rate_change",
+        "rate_comparison",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
