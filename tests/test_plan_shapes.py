@@ -99,6 +99,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "rate_level_shifts",
         "return_correlations",
         "rolling_return_volatility",
+        "top_daily_movers",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
