@@ -100,6 +100,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "return_correlations",
         "rolling_return_volatility",
         "top_daily_movers",
+        "upsert_latest_rates",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
