@@ -101,6 +101,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "rolling_return_volatility",
         "top_daily_movers",
         "upsert_latest_rates",
+        "volatility_forecast",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
