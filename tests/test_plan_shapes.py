@@ -102,6 +102,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "top_daily_movers",
         "upsert_latest_rates",
         "volatility_forecast",
+        "volatility_regimes",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
