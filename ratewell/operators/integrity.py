@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ratewell.functions.numbers import storable_rate
 from ratewell.functions.times import interval
 from ratewell.operators.history import is_error, is_success
+from ratewell.session import partitions_for
 from ratewell.settings import (
     ERROR,
     MAX_CODE_LENGTH,
@@ -84,22 +85,24 @@ def key_violations(
     """The null ids, duplicate ids and orphans that loading the staged rows unchecked would leave."""
 
     def pooled(stored: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-        keys = stored.select(key).unionByName(staged.select(key))
-        return keys.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
+        return stored.select(key).unionByName(staged.select(key)).toDF("key_value")
 
-    def labelled(keys: DataFrame, violation: Column) -> DataFrame:
-        return keys.select(violation.alias("violation"), "key_value", "row_count").dropna(subset="violation")
+    def labelled(keys: DataFrame, violation: str) -> DataFrame:
+        return keys.select(F.lit(violation).alias("violation"), "key_value", F.col("count").alias("row_count"))
 
-    is_null = F.col("key_value").isNull()
-    bad_id = F.when(is_null, "null_id").when(F.col("row_count") > 1, "duplicate_id")
-    request_ids = pooled(requests, staged_requests, "id")
-    orphans = pooled(responses, staged_rates, "request_id").join(request_ids, "key_value", "left_anti")
-    return stacked(
-        requests=labelled(request_ids, bad_id),
-        responses=labelled(pooled(responses, staged_rates, "id"), bad_id).unionByName(
-            labelled(orphans, F.when(~is_null, "orphan"))
-        ),
-    )
+    def counted(keys: DataFrame) -> DataFrame:
+        """Keys are mostly distinct, so counting them before the shuffle would hold a task's whole input in memory."""
+        return keys.where("key_value IS NOT NULL").repartition(partitions, "key_value").groupBy("key_value").count()
+
+    def bad_ids(ids: DataFrame) -> DataFrame:
+        nulls = ids.where("key_value IS NULL").groupBy("key_value").count()
+        return labelled(nulls, "null_id").union(labelled(counted(ids).where("count > 1"), "duplicate_id"))
+
+    request_ids, rate_ids = pooled(requests, staged_requests, "id"), pooled(responses, staged_rates, "id")
+    partitions = partitions_for(request_ids, rate_ids)
+    parents = counted(pooled(responses, staged_rates, "request_id"))
+    orphans = labelled(parents.join(counted(request_ids), "key_value", "left_anti"), "orphan")
+    return stacked(requests=bad_ids(request_ids), responses=bad_ids(rate_ids).union(orphans))
 
 
 def store_audit(requests: DataFrame, responses: DataFrame, currencies: DataFrame) -> DataFrame:

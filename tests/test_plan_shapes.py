@@ -113,3 +113,10 @@ def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypat
     steps = final_plan(name)
     assert "LeftSemi" in steps
     assert not re.search(r"Sort \[currency_code.*\n(.*(Project|Filter) .*\n)*.*SortMergeJoin .*LeftSemi", steps)
+
+
+def test_keys_are_counted_in_as_many_tasks_as_their_number_needs(spark, awkward_dir, final_plan):
+    rates = spark.read.parquet(f"{awkward_dir}/responses.parquet").count()
+    with session_options(spark, {"spark.ratewell.taskRows": str(rates // 40)}):
+        partitions = re.findall(r"hashpartitioning\(key_value#\w+, (\d+)\), REPARTITION", final_plan("key_violations"))
+    assert len(partitions) >= 3 and min(map(int, partitions)) > 40
