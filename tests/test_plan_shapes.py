@@ -103,6 +103,7 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "upsert_latest_rates",
         "volatility_forecast",
         "volatility_regimes",
+        "publish_reports",
     ],
 )
 def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
