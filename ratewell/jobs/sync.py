@@ -58,7 +58,8 @@ def rows_with_actions(copy: Store, version: int) -> DataFrame:
         rows = flag_ids(copy.read(table), F.col("id"), inserted.select("id"), "action")
         return rows.withColumn("action", F.when(F.col("action"), "inserted").otherwise("unchanged"))
 
-    return stacked(requests=held(REQUESTS), responses=held(RESPONSES)).unionByName(log.where("action = 'deleted'"))
+    both = stacked(requests=held(REQUESTS), responses=held(RESPONSES))
+    return both.select(log.columns).unionByName(log.where("action = 'deleted'"))
 
 
 def _changes(rows: DataFrame, copy: Store, table: Table) -> DataFrame:

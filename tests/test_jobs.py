@@ -193,7 +193,7 @@ def test_a_sync_labels_the_rows_of_the_copy_without_shuffling_them(spark, filled
         copy = sync.sync_copy(spark, StoreSource(filled), copy.path)
         labelled = sync.rows_with_actions(copy, copy.version)
         labelled.explain()
-    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out and labelled.columns[-1] == "action"
     changes = labelled.where("action != 'unchanged'")["action", "table_name", "id"]
     assert sorted(rows_of(changes)) == [("inserted", "requests", each) for each in ids]
 
