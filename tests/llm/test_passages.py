@@ -130,6 +130,14 @@ def test_edits_all_along_a_passage_do_not_hide_it(spark):
     assert all(length >= len(parts[doc_id]) - 5 for doc_id, _, length in spans)
 
 
+def test_a_source_may_be_shorter_than_the_passage_that_inserts_words_into_it(spark):
+    original = invented_words(48, "source")
+    texts = embedded([original, [*original[:24], *invented_words(4, "inserted"), *original[24:]]])
+    found = passages.repeated_passages(documents(spark, texts), window=1)
+    spans = found["doc_id", "start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word", "edits"]
+    assert rows_of(spans) == [(1, 100, 152, 0, 100, 148, 4)]
+
+
 def test_earlier_excerpts_do_not_hide_the_source_of_a_passage(spark):
     parts = []
     for n in range(10):
