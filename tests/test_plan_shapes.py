@@ -24,6 +24,16 @@ def final_plan(spark, awkward_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def all_steps(spark, final_plan, monkeypatch):
+    """Like ``final_plan``, preceded by the plans of what the query checkpoints and stores on its way."""
+    frame = type(spark.range(0))
+    checkpoint, replace = frame.checkpoint, Store.replace
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr(Store, "replace", lambda store, table, rows: rows.explain() or replace(store, table, rows))
+    return final_plan
+
+
 def scans(plan: str, table: str) -> list[str]:
     return re.findall(rf"FileScan parquet .*/{table}\.parquet.*", plan)
 
@@ -106,14 +116,22 @@ def test_newest_rates_are_trimmed_before_the_shuffle(final_plan, name):
         "publish_reports",
     ],
 )
-def test_no_task_sorts_all_of_its_rates_by_currency(spark, final_plan, monkeypatch, name):
-    frame = type(spark.range(0))
-    checkpoint, replace = frame.checkpoint, Store.replace
-    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
-    monkeypatch.setattr(Store, "replace", lambda store, table, rows: rows.explain() or replace(store, table, rows))
-    steps = final_plan(name)
+def test_no_task_sorts_all_of_its_rates_by_currency(all_steps, name):
+    steps = all_steps(name)
     assert "LeftSemi" in steps
-    assert not re.search(r"Sort \[currency_code.*\n(.*(Project|Filter) .*\n)*.*SortMergeJoin .*LeftSemi", steps)
+    assert not re.search(r"Sort \[currency_code.*\n(.*(Project|Filter) .*\n)*.*Join .*LeftSemi", steps)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "max_drawdown",
+    ],
+)
+def test_rates_pass_their_filtering_joins_unsorted(spark, all_steps, name):
+    with session_options(spark, {"spark.ratewell.taskRows": "10"}):
+        joins = re.findall(r"(\w+Join)\b.* LeftSemi", all_steps(name))
+    assert set(joins) == {"ShuffledHashJoin"}
 
 
 def test_keys_are_counted_in_as_many_tasks_as_their_number_needs(spark, awkward_dir, final_plan):
