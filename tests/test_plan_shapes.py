@@ -127,6 +127,7 @@ def test_no_task_sorts_all_of_its_rates_by_currency(all_steps, name):
     [
         "max_drawdown",
         "rate_change",
+        "rate_comparison",
     ],
 )
 def test_rates_pass_their_filtering_joins_unsorted(spark, all_steps, name):
