@@ -131,6 +131,7 @@ def test_no_task_sorts_all_of_its_rates_by_currency(all_steps, name):
         "rate_level_shifts",
         "return_correlations",
         "rolling_return_volatility",
+        "top_daily_movers",
     ],
 )
 def test_rates_pass_their_filtering_joins_unsorted(spark, all_steps, name):
