@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewell.functions.numbers import storable_rate
 from ratewell.functions.times import interval
 from ratewell.operators.history import is_error, is_success
-from ratewell.session import partitions_for
+from ratewell.session import partitions_for, task_rows
 from ratewell.settings import (
     ERROR,
     MAX_CODE_LENGTH,
@@ -157,9 +157,12 @@ def _present_in(stored: DataFrame, offered: DataFrame, key: str) -> DataFrame:
     """The stored keys that are also offered.
 
     This way round, a small offer only scans the store, and the lower bound lets that scan skip older rows.
+    A large offer is hashed in parts, so that no task holds and sorts its share of the store.
     """
     candidates = stored.select(key).where(F.col(key) >= offered.select(F.min(key)).scalar())
-    return candidates.join(offered.select(key).distinct(), key, "left_semi")
+    keys = offered.select(key).distinct()
+    is_large = offered.count() > task_rows(offered.sparkSession)
+    return candidates.join(keys.hint("shuffle_hash") if is_large else keys, key, "left_semi")
 
 
 def _text_flaw(column: str, max_length: int) -> Column:
