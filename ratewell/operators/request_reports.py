@@ -16,6 +16,7 @@ from ratewell.functions.numbers import percent_of, rate_text
 from ratewell.functions.times import instant, interval
 from ratewell.operators.history import is_error, is_success, newest_first, own_date
 from ratewell.operators.lookup import having_ids
+from ratewell.session import partitions_for
 from ratewell.settings import HISTORY_LENGTH, PENDING
 from ratewell.sources.scratch import checkpoint
 
@@ -30,14 +31,14 @@ def with_rates(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """All columns of each request and each of its responses; a request without any appears once.
 
     Spark can split a request with very many rates over several tasks in an inner join, but not in an outer
-    one. So the requests without rates are added separately.
+    one. So the requests without rates are added separately. Both are hash joins, in which no task holds its rates.
     """
     # Both joins share one shuffle of the requests if neither has a filter or a renaming that the other lacks.
     parents, rates = requests.where("id IS NOT NULL"), responses.withColumnsRenamed(_RATE_NAMES)
     is_parent = F.col("id") == F.col("request_id")
-    childless = parents.join(rates.select("request_id").distinct(), is_parent, "left_anti")
-    rows = parents.join(rates, is_parent).drop("request_id").unionByName(childless, allowMissingColumns=True)
-    return rows.withColumnsRenamed(_REQUEST_NAMES)
+    childless = parents.join(rates.select("request_id").distinct().hint("shuffle_hash"), is_parent, "left_anti")
+    rows = parents.hint("shuffle_hash").join(rates, is_parent).drop("request_id")
+    return rows.unionByName(childless, allowMissingColumns=True).withColumnsRenamed(_REQUEST_NAMES)
 
 
 def request_rate_history(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:
@@ -59,7 +60,7 @@ def request_rate_history_brief(requests: DataFrame, responses: DataFrame, ordere
 
 def request_summary(requests: DataFrame, responses: DataFrame, ordered: bool = True) -> DataFrame:
     """Each request with the number of its rates and a readable list of them, newest first."""
-    summary = _by_request(requests, responses, "status").agg(*_rate_listing())
+    summary = _by_request(*_dealt_by_request(requests, responses), "status").agg(*_rate_listing())
     return _sorted_listing(summary) if ordered else summary
 
 
@@ -73,7 +74,7 @@ def currency_coverage(requests: DataFrame, responses: DataFrame, ordered: bool =
     """The sorted codes that each request collected, newest first; ``[null]`` if it has none."""
     # The struct keeps the null of a request without rates, which collect_list would otherwise skip.
     codes = F.sort_array(F.collect_list(F.struct("currency_code")))["currency_code"]
-    coverage = _by_request(requests, responses).agg(
+    coverage = _by_request(*_dealt_by_request(requests, responses)).agg(
         F.count("currency_code").alias("currencies_collected"), codes.alias("currency_list")
     )
     return (_sorted_listing(coverage) if ordered else coverage).withColumnRenamed("request_time", "timestamp")
@@ -150,6 +151,12 @@ def recent_activity(
     )
 
 
+def _dealt_by_request(requests: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables in so many partitions that a task sorts no more rows as the store grows."""
+    partitions = partitions_for(requests, responses)
+    return requests.repartition(partitions, "id"), responses.repartition(partitions, "request_id")
+
+
 def _by_request(requests: DataFrame, responses: DataFrame, *columns: str) -> GroupedData:
     """Each request's responses as a group.
 

@@ -143,6 +143,15 @@ def test_rates_pass_their_filtering_joins_unsorted(spark, all_steps, name):
     assert set(joins) == {"ShuffledHashJoin"}
 
 
+def test_published_reports_sort_rates_in_as_many_tasks_as_their_number_needs(spark, awkward_dir, all_steps):
+    rates = spark.read.parquet(f"{awkward_dir}/responses.parquet").count()
+    with session_options(spark, {"spark.ratewell.taskRows": str(rates // 40)}):
+        steps = all_steps("publish_reports")
+    partitions = re.findall(r"hashpartitioning\((?:request_)?id#\w+, (\d+)\), REPARTITION", steps)
+    assert re.findall(r"SortMergeJoin .*\], (\w+)", steps) == ["LeftOuter"] * 2
+    assert len(partitions) == 4 and min(map(int, partitions)) > 40
+
+
 def test_keys_are_counted_in_as_many_tasks_as_their_number_needs(spark, awkward_dir, final_plan):
     rates = spark.read.parquet(f"{awkward_dir}/responses.parquet").count()
     with session_options(spark, {"spark.ratewell.taskRows": str(rates // 40)}):
