@@ -15,6 +15,8 @@ GAP_COST = 0.125
 MAX_EDITS = 16
 # An extension gives up once its score is this many edits' penalties below its best.
 _DROP_OFF = 5
+# A long run of equal words is compared so many at a time.
+_STRIDE = 16
 
 
 class Match(NamedTuple):
@@ -79,6 +81,8 @@ def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
     The cost of a gap is a sum of one term for each of its two matches. A sweep along the text enters each match,
     once it has ended, into a Fenwick tree over the ends in the source; the best predecessor is a prefix maximum.
     """
+    if len(matches) == 1:
+        return [list(matches)]
     at, source_at, length = np.array(matches).T
     source_ends = np.unique(source_at + length)
     enters = np.searchsorted(source_ends, source_at + length, side="right").tolist()
@@ -119,14 +123,14 @@ def align(text: list[int], source: list[int], chain: Sequence[Match], penalty: f
             if at + length <= piece.end:
                 continue
             at_next, source_next = at + passed, source_at + passed
-            run = _run(text, source, at_next, source_next, 1)
+            run = _long_run(text, source, at_next, source_next)
             affordable = min(MAX_EDITS, int((at_next + run - piece.end) / (1 + penalty)))
             edits = _distance(text[piece.end : at_next], source[piece.source_end : source_next], affordable)
             if passed < length and edits is not None:
                 piece = piece._replace(end=at_next + run, source_end=source_next + run, edits=piece.edits + edits)
                 continue
             yield _extended(text, source, piece, penalty)
-        run = _run(text, source, at, source_at, 1)
+        run = _long_run(text, source, at, source_at)
         piece = Alignment(at, at + run, source_at, source_at + run, 0)
     yield _extended(text, source, piece, penalty)
 
@@ -218,8 +222,18 @@ def _wavefronts(text: list[int], source: list[int], at: int, source_at: int, ste
         before, front = front, {}
         for diagonal in range(max(min(before) - 1, -room), min(max(before) + 1, source_room) + 1):
             taken = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            taken = min(taken, room, source_room - diagonal)
-            front[diagonal] = taken + _run(text, source, at + step * taken, source_at + step * (taken + diagonal), step)
+            most = room if room < source_room - diagonal else source_room - diagonal
+            while taken < most and text[at + step * taken] == source[source_at + step * (taken + diagonal)]:
+                taken += 1
+            front[diagonal] = taken if taken < most else most
+
+
+def _long_run(text: list[int], source: list[int], at: int, source_at: int) -> int:
+    """A forward :func:`_run` that is likely to go far."""
+    start = at
+    while at + _STRIDE <= len(text) and text[at : at + _STRIDE] == source[source_at : source_at + _STRIDE]:
+        at, source_at = at + _STRIDE, source_at + _STRIDE
+    return at - start + _run(text, source, at, source_at, 1)
 
 
 def _run(text: list[int], source: list[int], at: int, source_at: int, step: int) -> int:

@@ -1,4 +1,7 @@
-"""Seeds for the search of repeated passages: hashes of word k-mers, with where they stand."""
+"""Seeds for the search of repeated passages: hashes of word k-mers, with where they stand.
+
+They are packed many to a row until :func:`with_first_holder` joins them, which makes them cheap to store and read.
+"""
 
 from collections.abc import Iterator
 
@@ -9,10 +12,15 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewell.llm.buckets import as_records, matched_in_buckets
 from ratewell.llm.frames import materialize, with_summary
-from ratewell.llm.words import Words, span_hashes, text_slices
+from ratewell.llm.words import Words, run_starts, span_hashes, text_slices
 
 _SEEDS = "seed long, doc_id long, at int, length int, is_whole boolean"
+_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("at", "<i4"), ("length", "<i4"), ("is_whole", "?")])
+_PACKED = "count long, seeds binary"
+_SEEDS_TO_A_ROW = 2048
+_HOLDERS = np.dtype([("seed", "<i8"), ("source_id", "<i8"), ("source_at", "<i4"), ("is_shared", "?")])
 _HIGHEST = np.iinfo(np.uint64).max
 
 
@@ -30,12 +38,12 @@ def minimizer_seeds(texts: DataFrame, seed_words: int, window: int, min_words: i
                 kmers = _kmers(words, hashes, seed_words)
                 least = _sliding(np.minimum, kmers, window)
                 chosen = np.flatnonzero((kmers == _sliding(np.maximum, least[::-1], window)[::-1]) & (kmers != 0))
-                yield _seed_rows(words, ids, kmers[chosen], chosen, seed_words)
+                yield _packed(words, ids, kmers[chosen], chosen, seed_words)
                 long = words.counts >= min_words
                 starts, ends = words.firsts[:-1][long], words.firsts[1:][long]
-                yield _seed_rows(words, ids, span_hashes(hashes, starts, ends), starts, ends - starts, is_whole=True)
+                yield _packed(words, ids, span_hashes(hashes, starts, ends), starts, ends - starts, is_whole=True)
 
-    return texts.mapInArrow(sample, _SEEDS)
+    return texts.mapInArrow(sample, _PACKED)
 
 
 def full_length_seeds(texts: DataFrame, seed_words: int, window: int, min_words: int) -> DataFrame:
@@ -58,9 +66,9 @@ def full_length_seeds(texts: DataFrame, seed_words: int, window: int, min_words:
                 all_shared = _sliding(np.minimum, picks_shared, min_words - seed_words - window + 2)
                 starts = np.flatnonzero(all_shared & (words.room() >= min_words))
                 seeds = span_hashes(hashes, starts, starts + min_words)
-                yield _seed_rows(words, batch["doc_id"][rows].to_numpy(), seeds, starts, min_words)
+                yield _packed(words, batch["doc_id"][rows].to_numpy(), seeds, starts, min_words)
 
-    return texts.mapInArrow(select, _SEEDS)
+    return texts.mapInArrow(select, _PACKED)
 
 
 def with_first_holder(seeds: DataFrame) -> DataFrame:
@@ -69,14 +77,38 @@ def with_first_holder(seeds: DataFrame) -> DataFrame:
     A seed of a million documents gives a million rows and not their pairs. The first occurrence is an aggregate,
     which tasks combine before the shuffle, and Spark splits the join where one seed dominates.
     """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for some in map(_unpacked, batches):
+            is_shared = np.zeros(len(some), bool)
+            yield _first_holders(as_records(_HOLDERS, some["seed"], some["doc_id"], some["at"], is_shared))
+
+    def match(holders: np.ndarray) -> Iterator[pa.RecordBatch]:
+        holders = _first_holders(holders)
+        yield pa.record_batch({name: holders[name][holders["is_shared"]] for name in _HOLDERS.names[:-1]})
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in map(_unpacked, batches):
+            yield pa.record_batch({name: np.ascontiguousarray(some[name]) for name in _SEED.names})
+
     seeds = materialize(seeds)
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where("first.doc_id < last_id")
-        .selectExpr("seed", "first.doc_id AS source_id", "first.at AS source_at")
-    )
-    return with_summary(seeds, firsts, "seed").drop("seed")
+    size = (seeds.agg(F.sum("count")).first()[0] or 0) * _HOLDERS.itemsize
+    firsts = matched_in_buckets(seeds, listed, _HOLDERS, size, match, "seed long, source_id long, source_at int")
+    return with_summary(seeds.mapInArrow(unpack, _SEEDS), firsts, "seed").drop("seed")
+
+
+def _first_holders(holders: np.ndarray) -> np.ndarray:
+    """One record per seed: its earliest place, and whether several documents have it."""
+    holders = holders.take(np.argsort(holders["seed"]))
+    ids, at, firsts = holders["source_id"], holders["source_at"], run_starts(holders["seed"])
+    merged, group = holders.take(firsts), np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(ids)))
+    first_id, first_at = ids[firsts], np.full(len(firsts), np.iinfo(np.int32).max, np.int32)
+    np.minimum.at(first_id, group, np.ascontiguousarray(ids))
+    is_first = ids == first_id[group]
+    np.minimum.at(first_at, group[is_first], at[is_first])
+    merged["source_id"], merged["source_at"] = first_id, first_at
+    merged["is_shared"][group[holders["is_shared"] | ~is_first]] = True
+    return merged
 
 
 def _kmers(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
@@ -96,10 +128,15 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _seed_rows(
+def _packed(
     words: Words, ids: np.ndarray, seeds: np.ndarray, starts: np.ndarray, length: ArrayLike, is_whole: bool = False
 ) -> pa.RecordBatch:
     owners = words.owners[starts]
-    at, lengths = (starts - words.firsts[owners]).astype(np.int32), np.full(len(starts), length, np.int32)
-    columns = [seeds.view(np.int64), ids[owners], at, lengths, np.full(len(starts), is_whole)]
-    return pa.record_batch(columns, ["seed", "doc_id", "at", "length", "is_whole"])
+    at, lengths = starts - words.firsts[owners], np.full(len(starts), length)
+    records = as_records(_SEED, seeds.view(np.int64), ids[owners], at, lengths, np.full(len(starts), is_whole))
+    parts = np.array_split(records, 1 + len(records) // _SEEDS_TO_A_ROW)
+    return pa.record_batch({"count": [len(part) for part in parts], "seeds": [part.tobytes() for part in parts]})
+
+
+def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["seeds"].to_pylist()), _SEED)

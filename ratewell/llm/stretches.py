@@ -7,9 +7,8 @@ A text can have a hundred stretches to a word. They are never stored: they cross
 sweeps as keep each about the size of the texts, and only the matches are written.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -18,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewell.llm.buckets import INNER_BITS, Matcher, as_records, in_sweep, matched_in_buckets
 from ratewell.llm.frames import materialize
 from ratewell.llm.words import Words, mix, run_starts, span_hashes, text_slices
 from ratewell.session import shuffle_partitions
@@ -28,15 +28,16 @@ _BUCKET_BYTES = 2**21
 _PAIRS_AT_ONCE = 2**16
 # Seeds are shuffled in so many parts, one after the other, to save disk.
 _SWEEPS = 2
+# About so many bytes of text give one seed.
+_WORD_BYTES = 6
 # A seed with more occurrences than this is common, and so is a stretch between two such seeds.
 _COMMON_ABOVE = 16
 # A trial takes one in so many common stretches, and compares each with so many of the earliest that have its ends.
 _TRIAL_STEP, _TRIAL_SOURCES = 8, 4
 # The stretches of one in so many texts tell how many buckets and sweeps all of them need.
 _SIZING_STEP = 32
-# So many low bits of the hash of two ends play no part in choosing its bucket.
-_INNER_BITS = 40
 _MASKS, _COUNTERS = 4, 32
+_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
 _STRETCH = np.dtype(
     [(name, "<i8") for name in ("ends", "wording", "setting", "doc_id")]
     + [("masks", "<u8", _MASKS), ("counts", "u1", _COUNTERS), ("at", "<i4"), ("length", "<i4"), ("slack", "i1")]
@@ -62,21 +63,23 @@ def similar_stretches(
     marks = seeds.select("doc_id", "mark")
     if trial:
         marks = marks.where("mark & 4 != 0").union(_partnered_rare_marks(seeds, lengths, text_bytes))
+    marks = marks.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
+    marks = materialize(_end_marks(marks, lengths))
+    holders = texts.select("doc_id", "text").join(broadcast_if_small(marks.select("doc_id")), "doc_id", "left_semi")
 
     def marked(is_taken: Column) -> DataFrame:
-        own = marks.where(is_taken).repartition("doc_id").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-        wide = own.where(f"array_max(marks) DIV 8 - array_min(marks) DIV 8 >= {lengths[0] - END_WORDS}")
-        return texts.select("doc_id", "text").where(is_taken).join(wide, "doc_id")
+        return holders.where(is_taken).join(marks.where(is_taken), "doc_id")
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for some in _stretches(batches, lengths, min_words + int(rate * min_words), trial):
+    def listed(batches: Iterator[pa.RecordBatch], sweep: int, sweeps: int) -> Iterator[np.ndarray]:
+        for some in _stretches(batches, lengths, min_words + int(rate * min_words), trial, sweep, sweeps):
             some["is_open"] &= (some["length"] + some["slack"] >= shortest) & (some["length"] <= longest)
             yield some
 
-    def match(packed: bytes) -> Iterator[pa.RecordBatch]:
-        return _alike(_contested(np.frombuffer(packed, _STRETCH)), min_words, rate)
+    def match(stretches: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _alike(_contested(stretches), min_words, rate)
 
-    pairs = _matched_by_ends(marked, listed, match, "doc_id long, source_id long, open array<int>", text_bytes)
+    found = "doc_id long, source_id long, open array<int>"
+    pairs = _matched_by_ends(marked, listed, _STRETCH, match, found, text_bytes)
     by_pair = pairs.repartition("doc_id", "source_id").groupBy("doc_id", "source_id")
     return by_pair.agg(F.flatten(F.collect_list("open")).alias("open"))
 
@@ -87,25 +90,26 @@ def shared_seeds(texts: DataFrame, text_bytes: int, reach: int) -> DataFrame:
     Gives ``seed``, ``doc_id`` and ``at``; ``is_open`` for a repeat outside the text's ``covered`` spans; ``is_sought``
     if the seed is open anywhere; and ``is_common``.
     """
-    buckets = _SWEEPS + text_bytes // _BUCKET_BYTES
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in _whole_buckets(batches):
-            seeds, ids, places = (pc.list_flatten(bucket[name]).to_numpy() for name in ("seeds", "ids", "places"))
-            order = np.argsort(seeds)
-            seeds, ids, places = seeds[order], ids[order], places[order]
-            firsts = run_starts(seeds)
-            counts = np.diff(firsts, append=len(ids))
-            states = np.where(ids > np.repeat(np.minimum.reduceat(ids, firsts), counts), places & 3, _DEEP)
-            highest = np.repeat(np.maximum.reduceat(states, firsts), counts)
-            columns = {"seed": seeds, "doc_id": ids, "at": places >> 2, "is_open": states == _OPEN}
-            columns |= {"is_sought": highest == _OPEN, "is_common": np.repeat(counts > _COMMON_ABOVE, counts)}
-            yield pa.record_batch(columns).filter(highest != _DEEP)
+    size = text_bytes // _WORD_BYTES * _SEED.itemsize // _SWEEPS
+    schema = "seed long, doc_id long, at int, is_open boolean, is_sought boolean, is_common boolean"
+
+    def match(bucket: np.ndarray) -> Iterator[pa.RecordBatch]:
+        seeds = np.ascontiguousarray(bucket["seed"])
+        order = np.argsort(seeds)
+        repeats = np.diff(seeds.take(order)) == 0
+        repeated = bucket.take(order[np.append(repeats, False) | np.append(False, repeats)])
+        seeds, ids, places = (np.ascontiguousarray(repeated[name]) for name in _SEED.names)
+        firsts = run_starts(seeds)
+        counts = np.diff(firsts, append=len(ids))
+        states = np.where(ids > np.repeat(np.minimum.reduceat(ids, firsts), counts), places & 3, _DEEP)
+        highest = np.repeat(np.maximum.reduceat(states, firsts), counts)
+        columns = {"seed": seeds, "doc_id": ids, "at": places >> 2, "is_open": states == _OPEN}
+        columns |= {"is_sought": highest == _OPEN, "is_common": np.repeat(counts > _COMMON_ABOVE, counts)}
+        yield pa.record_batch(columns).filter(highest != _DEEP)
 
     def swept(sweep: int) -> DataFrame:
-        seeds = _bucketed_seeds(texts, reach, buckets, sweep).repartition("bucket").sortWithinPartitions("bucket")
-        flags = "is_open boolean, is_sought boolean, is_common boolean"
-        return materialize(seeds.mapInArrow(match, f"seed long, doc_id long, at int, {flags}"))
+        listed = partial(_placed_seeds, reach=reach, sweep=sweep)
+        return materialize(matched_in_buckets(texts, listed, _SEED, size, match, schema))
 
     return reduce(DataFrame.union, map(swept, range(_SWEEPS)))
 
@@ -119,6 +123,27 @@ def without_covered_repeats(seeds: DataFrame) -> DataFrame:
     return seeds.join(broadcast_if_small(sought), "seed", "left").fillna({"is_sought": False})
 
 
+def _end_marks(marked: DataFrame, lengths: range) -> DataFrame:
+    """Of each document's ``marks``, those a stretch away from another, with one of the two sought; if it has any."""
+    nearest, farthest = lengths[0] - END_WORDS, lengths[-1] - END_WORDS
+
+    def keep_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = pc.list_parent_indices(batch["marks"]).to_numpy().astype(np.int64)
+            marks = np.sort((owners << 35) + batch["marks"].flatten().to_numpy())
+            at, is_sought = marks >> 3, marks & 2 != 0
+            sought_before, kept = np.append(0, np.cumsum(is_sought)), np.zeros(len(marks), bool)
+            for least, most in (nearest, farthest), (-farthest, -nearest):
+                low, high = at.searchsorted(at + least), at.searchsorted(at + most, "right")
+                kept |= np.where(is_sought, high > low, sought_before[high] > sought_before[low])
+            owners, marks = owners[kept], marks[kept]
+            firsts = run_starts(owners)
+            lists = pa.ListArray.from_arrays(np.append(firsts, len(marks)).astype(np.int32), marks - (owners << 35))
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(owners[firsts]), "marks": lists})
+
+    return marked.mapInArrow(keep_ends, "doc_id long, marks array<long>")
+
+
 def _partnered_rare_marks(seeds: DataFrame, lengths: range, text_bytes: int) -> DataFrame:
     """``doc_id`` and ``mark`` of the rare seeds at an end of a stretch whose two ends another document has too.
 
@@ -130,24 +155,23 @@ def _partnered_rare_marks(seeds: DataFrame, lengths: range, text_bytes: int) ->
         rows = seeds.where(is_taken).select(bucket, "doc_id", "mark", "seed")
         return rows.repartition("bucket").sortWithinPartitions("bucket")
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def listed(batches: Iterator[pa.RecordBatch], sweep: int, sweeps: int) -> Iterator[np.ndarray]:
         for bucket in _whole_buckets(batches):
             ids, marks, hashes = (bucket[name].to_numpy() for name in ("doc_id", "mark", "seed"))
             at = (np.unique(ids, return_inverse=True)[1] << 32) + (marks >> 3)
             order = np.argsort(at)
             ids, marks, hashes, at = ids[order], marks[order], hashes[order].view(np.uint64), at[order]
-            rare, nearest, farthest = np.flatnonzero(marks & 4 == 0), lengths[0] - END_WORDS, lengths[-1] - END_WORDS
+            rare = np.flatnonzero((marks & 4 == 0) & in_sweep(hashes, sweep, sweeps))
+            nearest, farthest = lengths[0] - END_WORDS, lengths[-1] - END_WORDS
             for side, (low, high) in enumerate([(nearest, farthest), (-farthest, -nearest)]):
                 for own, other in _pairs(at.searchsorted(at[rare] + low), at.searchsorted(at[rare] + high, "right")):
                     flags = marks[rare[own]] | marks[other]
                     own, other, flags = (each[flags & 2 != 0] for each in (rare[own], other, flags))
                     # The leading bits choose the bucket, so all partners of one seed meet and it is reported once.
-                    ends = hashes[own] ^ (mix(hashes[other] + side) >> _INNER_BITS)
-                    columns = [ends.view(np.int64), ids[own], marks[own], flags & 1 != 0]
-                    yield np.asarray(np.rec.fromarrays(columns, _PARTNER))
+                    ends = hashes[own] ^ (mix(hashes[other] + side) >> INNER_BITS)
+                    yield as_records(_PARTNER, ends.view(np.int64), ids[own], marks[own], flags & 1 != 0)
 
-    def match(packed: bytes) -> Iterator[pa.RecordBatch]:
-        partners = np.frombuffer(packed, _PARTNER)
+    def match(partners: np.ndarray) -> Iterator[pa.RecordBatch]:
         partners = partners.take(np.argsort(partners["ends"]))
         ids, firsts = partners["doc_id"], run_starts(partners["ends"])
         counts = np.diff(firsts, append=len(ids))
@@ -156,39 +180,32 @@ def _partnered_rare_marks(seeds: DataFrame, lengths: range, text_bytes: int) ->
         marks = pa.table({"doc_id": ids[kept], "mark": partners["mark"][kept]})
         yield from marks.group_by(marks.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return _matched_by_ends(by_document, listed, match, "doc_id long, mark long", text_bytes)
+    return _matched_by_ends(by_document, listed, _PARTNER, match, "doc_id long, mark long", text_bytes)
 
 
 def _matched_by_ends(
     rows_of: Callable[[Column], DataFrame],
-    listed: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
-    match: Callable[[bytes], Iterator[pa.RecordBatch]],
+    listed: Callable[[Iterator[pa.RecordBatch], int, int], Iterator[np.ndarray]],
+    layout: np.dtype,
+    match: Matcher,
     schema: str,
     text_bytes: int,
 ) -> DataFrame:
     """Deal the records ``listed`` from rows into buckets by their ``ends``, and ``match`` each bucket.
 
-    ``rows_of`` gives the rows of the documents that meet a condition.
+    ``rows_of`` gives the rows of the documents that meet a condition, and ``listed`` the records of one sweep.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"size": [sum(some.nbytes for some in listed(batches))]})
+        yield pa.record_batch({"size": [sum(some.nbytes for some in listed(batches, 0, 1))]})
 
     sizes = materialize(rows_of(F.xxhash64("doc_id") % _SIZING_STEP == 0).mapInArrow(measure, "size long"))
     size = _SIZING_STEP * (sizes.agg(F.sum("size")).first()[0] or 0)
-    fewest_buckets = 4 * shuffle_partitions(sizes.sparkSession)
-    sweeps = 1 + size // max(2 * text_bytes, fewest_buckets * _BUCKET_BYTES)
-    buckets = sweeps * max(fewest_buckets, math.ceil(size / sweeps / (4 * _BUCKET_BYTES)))
-
-    def match_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in _whole_buckets(batches):
-            yield from match(b"".join(bucket["records"].to_pylist()))
+    sweeps = 1 + size // max(2 * text_bytes, 4 * shuffle_partitions(sizes.sparkSession) * _BUCKET_BYTES)
 
     def swept(sweep: int) -> DataFrame:
-        dealt = rows_of(F.lit(True)).mapInArrow(
-            lambda batches: _dealt(listed(batches), range(sweep, buckets, sweeps)), "bucket long, records binary"
-        )
-        return materialize(dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(match_all, schema))
+        own = partial(listed, sweep=sweep, sweeps=sweeps)
+        return materialize(matched_in_buckets(rows_of(F.lit(True)), own, layout, size // sweeps, match, schema))
 
     return reduce(DataFrame.union, map(swept, range(sweeps)))
 
@@ -205,39 +222,29 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(list(parts))
 
 
-def _bucketed_seeds(texts: DataFrame, reach: int, buckets: int, sweep: int) -> DataFrame:
-    """The seeds of one sweep's buckets, in arrays, which cost far less to shuffle than a row for every word."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, some in text_slices(batch["text"]):
-                words = Words(some)
-                uncovered = np.ones(len(words.owners), bool)
-                for first, spans in zip(words.firsts, batch["covered"][rows].to_pylist()):
-                    for start, end in spans or ():
-                        uncovered[first + start : first + end] = False
-                before = np.append(0, np.cumsum(uncovered))
-                starts = np.flatnonzero(words.room() >= END_WORDS)
-                seeds = span_hashes(words.hashes(), starts, starts + END_WORDS).view(np.int64)
-                bucket = seeds % buckets
-                chosen = np.flatnonzero(bucket % _SWEEPS == sweep)
-                chosen = chosen[np.argsort(bucket[chosen] * len(seeds) + chosen)]
-                starts, seeds, bucket = starts[chosen], seeds[chosen], bucket[chosen]
-                owners = words.owners[starts]
-                low = np.maximum(starts + END_WORDS - reach, words.firsts[owners])
-                high = np.minimum(starts + reach, words.firsts[owners + 1])
-                is_open, is_near = before[starts + END_WORDS] > before[starts], before[high] > before[low]
-                places = 4 * (starts - words.firsts[owners]) + np.select([is_open, is_near], [_OPEN, _NEAR], _DEEP)
-                firsts, ids = run_starts(bucket), batch["doc_id"][rows].to_numpy()[owners]
-                offsets = np.append(firsts, len(seeds)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(offsets, each) for each in (seeds, ids, places.astype(np.int32))]
-                yield pa.record_batch([bucket[firsts], *lists], ["bucket", "seeds", "ids", "places"])
-
-    return texts.mapInArrow(deal, "bucket long, seeds array<long>, ids array<long>, places array<int>")
+def _placed_seeds(batches: Iterator[pa.RecordBatch], reach: int, sweep: int) -> Iterator[np.ndarray]:
+    """The seeds of one sweep. A ``place`` is four times the seed's first word, plus where it stands."""
+    for batch in batches:
+        for rows, some in text_slices(batch["text"]):
+            words = Words(some)
+            starts = np.flatnonzero(words.room() >= END_WORDS)
+            seeds = span_hashes(words.hashes(), starts, starts + END_WORDS)
+            chosen = np.flatnonzero(in_sweep(seeds, sweep, _SWEEPS))
+            starts, seeds = starts[chosen], seeds[chosen]
+            uncovered = np.ones(len(words.owners), bool)
+            for first, spans in zip(words.firsts, batch["covered"][rows].to_pylist()):
+                for start, end in spans or ():
+                    uncovered[first + start : first + end] = False
+            before, owners = np.append(0, np.cumsum(uncovered)), words.owners[starts]
+            low = np.maximum(starts + END_WORDS - reach, words.firsts[owners])
+            high = np.minimum(starts + reach, words.firsts[owners + 1])
+            is_open, is_near = before[starts + END_WORDS] > before[starts], before[high] > before[low]
+            places = 4 * (starts - words.firsts[owners]) + np.select([is_open, is_near], [_OPEN, _NEAR], _DEEP)
+            yield as_records(_SEED, seeds.view(np.int64), batch["doc_id"][rows].to_numpy()[owners], places)
 
 
 def _stretches(
-    batches: Iterator[pa.RecordBatch], lengths: range, full_length: int, trial: bool
+    batches: Iterator[pa.RecordBatch], lengths: range, full_length: int, trial: bool, sweep: int, sweeps: int
 ) -> Iterator[np.ndarray]:
     """The stretches between two of a text's ``marks``, with hashes of their ends and wording, and a bit per word.
 
@@ -260,10 +267,17 @@ def _stretches(
             before, after = at - runs[run - 1], runs[run] - at - END_WORDS
             may_start, may_end = ((after < 0) | (side % END_WORDS == 0) for side in (after, before))
             slack = np.where(after < 0, 0, END_WORDS - 1)
-            for first, last in _pairs(low, np.where(may_start, high, low)):
-                both_ends, on_trial = mix(mix(seeds[first]) + seeds[last]), is_common[first] & is_common[last] & trial
-                taken = may_end[last] & (is_sought[first] | is_sought[last])
-                taken &= ~on_trial | ((both_ends >> 32) % _TRIAL_STEP == 0)
+            lasts, mixed = np.flatnonzero(may_end), mix(seeds)
+            low, high = lasts.searchsorted(low), lasts.searchsorted(np.where(may_start, high, low))
+            for first, last in _pairs(low, high):
+                last = lasts[last]
+                taken = np.flatnonzero(is_sought[first] | is_sought[last])
+                first, last = first[taken], last[taken]
+                both_ends, on_trial = mix(mixed[first] + seeds[last]), is_common[first] & is_common[last] & trial
+                is_drawn = ~on_trial | ((both_ends >> 32) % _TRIAL_STEP == 0)
+                taken = np.flatnonzero(is_drawn & in_sweep(both_ends, sweep, sweeps))
+                if not taken.size:
+                    continue
                 first, last = first[taken], last[taken]
                 starts, ends = at[first], at[last] + END_WORDS
                 margin, owner = np.maximum(full_length - (ends - starts), 0), owners[first]
@@ -284,37 +298,17 @@ def _stretches(
                 # A text that repeats itself offers each setting once.
                 kept = columns["is_open"].copy()
                 kept[np.unique(columns["setting"] + (owner << 48), return_index=True)[1]] = True
-                stretches = np.empty(kept.sum(), _STRETCH)
+                stretches = np.zeros(kept.sum(), _STRETCH)
                 for name, column in columns.items():
                     stretches[name] = column[kept]
-                stretches["masks"] = _word_masks(hashes, starts[kept], ends[kept])
+                within = hashes[starts[0] : ends.max()]
+                starts, ends = starts[kept] - starts[0], ends[kept] - starts[0]
+                stretches["masks"] = _word_masks(within, starts, ends)
                 if (in_run := stretches["slack"] > 0).any():
-                    stretches["counts"][in_run] = _word_counts(hashes, starts[kept][in_run], ends[kept][in_run])
+                    stretches["counts"][in_run] = _word_counts(within, starts[in_run], ends[in_run])
                 yield stretches
 
 
-def _dealt(portions: Iterable[np.ndarray], buckets: range) -> Iterator[pa.RecordBatch]:
-    """The records whose ``ends`` fall into one of ``buckets``, packed many to a row."""
-
-    def gathered() -> Iterator[np.ndarray]:
-        held = bytearray()
-        for some in portions:
-            held += some.compress((some["ends"] >> _INNER_BITS) % buckets.step == buckets.start).tobytes()
-            if len(held) >= 4 * _BUCKET_BYTES:
-                yield np.frombuffer(held, some.dtype)
-                held = bytearray()
-        if held:
-            yield np.frombuffer(held, some.dtype)
-
-    for records in gathered():
-        bucket = (records["ends"] >> _INNER_BITS) % buckets.stop
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets.stop)), kind="stable")
-        firsts = run_starts(bucket[order])
-        packed = [part.tobytes() for part in np.split(records.take(order), firsts[1:])]
-        dealt = pa.table({"bucket": bucket[order[firsts]], "records": packed})
-        yield from dealt.to_batches(1 + len(packed) // 8)
-
-
 def _contested(stretches: np.ndarray) -> np.ndarray:
     """The stretches whose ends have several wordings and an open holder, by ends, wording, setting and place."""
     order = np.argsort(stretches["ends"])

@@ -5,6 +5,7 @@ Work goes by slices of bounded size, so a task's memory follows its longest text
 
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ class Words:
         table = np.bincount(self.codes)
         present = np.flatnonzero(table)
         table[present] = [ord(fold(chr(code)) or "\0") for code in present.tolist()]
-        self.folded = table.astype(np.uint32)[self.codes]
+        self.folded = table.astype(np.uint32).take(self.codes)
         edges = np.flatnonzero(np.diff(self.folded != 0, prepend=False))
         # Where in ``joined`` each word starts and ends, and where each text starts.
         self.starts, self.ends = edges[::2], edges[1::2]
@@ -69,10 +70,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``values[start:end]``, in constant time per span."""
-    powers = np.cumprod(np.full(len(values) + 1, _BASE, np.uint64))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers[len(values) - starts] * pow(_BASE, -len(values), 2**64))
+    powers, inverses = _usual_powers() if len(values) < 2 * _SLICE_BYTES else _powers(len(values) + 1)
+    sums = np.empty(len(values) + 1, np.uint64)
+    sums[0], sums[1:] = 0, values
+    sums[1:] *= powers[: len(values)]
+    np.cumsum(sums, out=sums)
+    return mix((sums.take(ends) - sums.take(starts)) * inverses.take(starts))
+
+
+def _powers(count: int) -> np.ndarray:
+    """Two rows of ``count`` powers of the hash's base, with exponents that rise and that fall from 1."""
+    factors = np.repeat(np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64), count, 1)
+    factors[:, 0] = _BASE
+    return np.cumprod(factors, 1, out=factors)
+
+
+@cache
+def _usual_powers() -> np.ndarray:
+    return _powers(2 * _SLICE_BYTES)
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from ratewell.llm import chaining, passages, queries
+from ratewell.llm import chaining, passages, queries, stretches
+from ratewell.session import session_options
 from tests.llm.support import (
     DOCUMENTS,
     assert_rows_kept,
@@ -182,6 +183,46 @@ def test_a_large_group_of_edited_copies_is_not_paired_up(spark, monkeypatch):
     assert sorted(rows_of(spans)) == [(n, 100, 200) for n in range(1, 151)] and sum(pair_counts) < 3000
 
 
+@pytest.fixture
+def dealt_rows(spark, monkeypatch):
+    """The number of rows in each shuffle by bucket."""
+    counts, repartition = [], type(spark.range(0)).repartition
+
+    def counting(rows, *keys):
+        if keys == ("bucket",):
+            counts.append(rows.count())
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(spark.range(0)), "repartition", counting)
+    return counts
+
+
+def uncovered_texts(spark, texts):
+    return documents(spark, texts).selectExpr("doc_id", "text", "CAST(NULL AS array<array<int>>) AS covered")
+
+
+def test_seeds_of_many_slices_share_their_rows(spark, dealt_rows):
+    text, totals = prose(2000, "long"), []
+    for size in (2**22, 2**24):
+        texts = uncovered_texts(spark, [text] * (size // len(text))).coalesce(1)
+        stretches.shared_seeds(texts, size, reach=100)
+        totals.append(sum(dealt_rows))
+        dealt_rows.clear()
+    assert 0 < totals[1] <= 4 * totals[0]
+
+
+def test_rows_of_stretches_grow_no_faster_than_the_tasks(spark, dealt_rows):
+    written = [prose(90, n // 2) for n in range(200)]
+    texts, size, totals = uncovered_texts(spark, written), sum(map(len, written)), []
+    seeds = stretches.shared_seeds(texts, size, reach=100)
+    for tasks in ("4", "16"):
+        options = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_options(spark, options | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            stretches.similar_stretches(texts, seeds, size, min_words=50, min_identity=0.8, trial=False)
+        totals.append(dealt_rows[-1])
+    assert 0 < totals[1] <= 4 * totals[0]
+
+
 def test_cutting_with_odd_rows(spark):
     passage, long = prose(80, "passage"), prose(150_000, 1)
     same = [(1, None), (2, ""), (3, "short"), (4, "short"), (-(2**63), f"{long} {passage}"), (None, passage)]
