@@ -5,11 +5,12 @@ Records are numpy structures whose first field is that hash.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 
 from ratewell.llm.words import run_starts
@@ -20,6 +21,7 @@ _BUCKET_BYTES, _PORTION_BYTES = 2**22, 2**23
 _FEWEST_BUCKETS = 32
 # The most rows that one shuffle makes of a portion of records.
 _FAN_OUT = 4096
+_FEW_KEYS = 512
 
 Lister = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
 Matcher = Callable[[np.ndarray], Iterator[pa.RecordBatch]]
@@ -65,14 +67,54 @@ def as_records(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
     return np.asarray(np.rec.fromarrays(columns, layout))
 
 
+def to_binary(values: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """A binary column with the ``values`` from each of the ``firsts`` up to the next."""
+    offsets = np.append(firsts, len(values)).astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(_bytes_of(values))]
+    return pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
+
+
+def from_binary(column: pa.Array, layout: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`to_binary`: all values, and where those of each row begin and those of the last end."""
+    column, size = column.cast(pa.large_binary()), np.dtype(layout).itemsize
+    if not len(column):
+        return np.zeros(0, layout), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    bounds = (offsets - offsets[0]) // size
+    return np.frombuffer(data or b"", layout, bounds[-1], offsets[0]), bounds
+
+
+def sorted_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by columns of signed integers, the most significant first."""
+    order = _order_by(columns[-1])
+    for column in columns[-2::-1]:
+        order = order.take(_order_by(np.ascontiguousarray(column).take(order)))
+    return order
+
+
+def _order_by(keys: np.ndarray) -> np.ndarray:
+    """Numbers sort much faster than indexes to them, so each key carries its index in its low bits."""
+    if len(keys) < _FEW_KEYS:
+        return np.argsort(keys, kind="stable")
+    keys, index_bits = keys.astype(np.int64), len(keys).bit_length()
+    keys = (keys - keys.min()).view(np.uint64)
+    dropped = max(0, int(keys.max()).bit_length() + index_bits - 64)
+    tagged = keys >> dropped << index_bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & 2**index_bits - 1).view(np.int64)
+    # Keys that differ in the dropped bits alone are put right by a merge sort, which is quick on nearly sorted ones.
+    return order.take(np.argsort(keys.take(order), kind="stable")) if dropped else order
+
+
 def _dealt(listed: Iterable[np.ndarray], buckets: int, width: int) -> Iterator[pa.RecordBatch]:
     """For each portion of the records, one row to every range of ``width`` buckets."""
     for records in _portions(listed):
         leading = records[records.dtype.names[0]].view(np.uint64) >> INNER_BITS
         bucket = ((leading * buckets) >> (64 - INNER_BITS)).astype(np.min_scalar_type(buckets)) // width
         order = np.argsort(bucket, kind="stable")
-        firsts = run_starts(bucket[order])
-        packed = [records.take(part).tobytes() for part in np.split(order, firsts[1:])]
+        firsts = run_starts(bucket.take(order))
+        packed = to_binary(records.take(order), firsts)
         dealt = pa.table({"bucket": bucket[order[firsts]].astype(np.int64), "records": packed})
         yield from dealt.to_batches(1 + len(packed) // 8)
 
@@ -80,7 +122,7 @@ def _dealt(listed: Iterable[np.ndarray], buckets: int, width: int) -> Iterator[p
 def _portions(listed: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held = bytearray()
     for some in listed:
-        held += some.tobytes()
+        held += _bytes_of(some)
         if len(held) >= _PORTION_BYTES:
             yield np.frombuffer(held, some.dtype)
             held = bytearray()
@@ -88,6 +130,12 @@ def _portions(listed: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.frombuffer(held, some.dtype)
 
 
-def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+def _bytes_of(values: np.ndarray) -> memoryview:
+    return np.ascontiguousarray(values).view(np.uint8).data
+
+
+def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
-        yield from zip(batch["bucket"].to_pylist(), batch["records"].to_pylist())
+        packed, bounds = from_binary(batch["records"], np.uint8)
+        rows = (packed[start:end] for start, end in pairwise(bounds.tolist()))
+        yield from zip(batch["bucket"].to_numpy().tolist(), rows)

@@ -1,14 +1,14 @@
 """Collinear chaining of exact matches between two word sequences, and the alignment of a chain."""
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import product
+from itertools import count, product
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
 
-from ratewell.llm.words import run_starts
-
 # What a chain pays for each word that it skips in either text; each matched word earns 1.
 GAP_COST = 0.125
 # The most edits that an alignment makes between two matches of a chain, or beyond its ends.
@@ -17,6 +17,8 @@ MAX_EDITS = 16
 _DROP_OFF = 5
 # A long run of equal words is compared so many at a time.
 _STRIDE = 16
+# An extension is searched for only if the texts have a run of so many words in common within its reach.
+_PROBE_WORDS = 3
 
 
 class Match(NamedTuple):
@@ -52,27 +54,29 @@ class FenwickMaximum:
 
     def put(self, position: int, value: tuple) -> None:
         """Positions count from 1."""
-        while position < len(self._nodes):
-            self._nodes[position] = max(self._nodes[position], value)
+        nodes, size = self._nodes, len(self._nodes)
+        while position < size and nodes[position] < value:
+            nodes[position] = value
             position += position & -position
 
     def greatest(self, position: int) -> tuple:
-        best = self._nodes[0]
+        nodes, best = self._nodes, self._nodes[0]
         while position:
-            best = max(best, self._nodes[position])
-            position -= position & -position
+            if nodes[position] > best:
+                best = nodes[position]
+            position &= position - 1
         return best
 
 
 def merged_matches(at: np.ndarray, source_at: np.ndarray, length: np.ndarray) -> list[Match]:
     """Join seeds that overlap or touch on one diagonal into longer matches."""
-    order = np.lexsort((at, source_at - at))
-    at, source_at, length = (column[order].astype(np.int64) for column in (at, source_at, length))
-    position = ((source_at - at) << 32) + at
-    reach = np.maximum.accumulate(position + length)
-    firsts = run_starts(np.cumsum(position > np.roll(reach, 1)))
-    lengths = np.maximum.reduceat(reach, firsts) - position[firsts]
-    return sorted(map(Match, at[firsts].tolist(), source_at[firsts].tolist(), lengths.tolist()))
+    runs, last = [], [None, 0, 0]
+    for diagonal, start, end in sorted(zip((source_at - at).tolist(), at.tolist(), (at + length).tolist())):
+        if diagonal != last[0] or start > last[2]:
+            runs.append(last := [diagonal, start, end])
+        elif end > last[2]:
+            last[2] = end
+    return sorted([Match(start, start + diagonal, end - start) for diagonal, start, end in runs])
 
 
 def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
@@ -83,24 +87,27 @@ def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
     """
     if len(matches) == 1:
         return [list(matches)]
-    at, source_at, length = np.array(matches).T
-    source_ends = np.unique(source_at + length)
-    enters = np.searchsorted(source_ends, source_at + length, side="right").tolist()
-    looks = np.searchsorted(source_ends, source_at, side="right").tolist()
-    unfinished = np.argsort(at + length, kind="stable")[::-1].tolist()
-    tree = FenwickMaximum(len(source_ends), (-np.inf, -1))
-    scores, previous = [], []
-    for index, match in enumerate(matches):
-        while (done := matches[unfinished[-1]]).at + done.length <= match.at:
-            ended = unfinished.pop()
-            tree.put(enters[ended], (scores[ended] + GAP_COST * (done.at + done.source_at + 2 * done.length), ended))
-        value, before = tree.greatest(looks[index])
-        gain = value - GAP_COST * (match.at + match.source_at)
-        scores.append(match.length + max(gain, 0))
-        previous.append(before if gain > 0 else -1)
+    at, source_at, length = zip(*matches)
+    ends, source_ends = list(map(add, at, length)), list(map(add, source_at, length))
+    # Only a match that ends before some other begins in the source can precede one.
+    last_start = max(source_at)
+    unfinished = [index for index, end in enumerate(source_ends) if end <= last_start]
+    unfinished.sort(key=ends.__getitem__, reverse=True)
+    positions = sorted({source_ends[index] for index in unfinished})
+    tree = FenwickMaximum(len(positions), (-np.inf, -1))
+    scores, previous = list(length), [-1] * len(matches)
+    for index, start in enumerate(source_at):
+        if position := bisect_right(positions, start):
+            while unfinished and ends[unfinished[-1]] <= at[index]:
+                ended = unfinished.pop()
+                value = scores[ended] + GAP_COST * (ends[ended] + source_ends[ended])
+                tree.put(bisect_right(positions, source_ends[ended]), (value, ended))
+            value, before = tree.greatest(position)
+            if (gain := value - GAP_COST * (at[index] + start)) > 0:
+                scores[index], previous[index] = length[index] + gain, before
 
     chains, used = [], {-1}
-    for index in sorted(range(len(matches)), key=lambda last: -scores[last]):
+    for index in sorted(range(len(matches)), key=scores.__getitem__, reverse=True):
         chain = []
         while index not in used:
             used.add(index)
@@ -147,8 +154,8 @@ def align_between(
         return int(words / (1 + penalty) + 1e-9)
 
     def reached(at: int, source_at: int, step: int, spare: int) -> Iterator[tuple[int, int, int]]:
-        for edits, front in zip(range(spare + 1), _wavefronts(text, source, at, source_at, step)):
-            for diagonal, taken in front.items():
+        for edits, (lowest, front) in zip(range(spare + 1), _wavefronts(text, source, at, source_at, step)):
+            for diagonal, taken in enumerate(front, lowest):
                 if text[at + step * (taken - 1)] == source[source_at + step * (taken + diagonal - 1)]:
                     yield taken, taken + diagonal, edits
 
@@ -159,7 +166,7 @@ def align_between(
     own, other = text[piece.start : piece.end], source[piece.source_start : piece.source_end]
     limit = affordable(len(own))
     # Counting the words that the source lacks rules out most pairs at little cost.
-    if (Counter(own) - Counter(other)).total() > limit or (edits := _distance(own, other, limit)) is None:
+    if _lacking(own, other) > limit or (edits := _short_distance(own, other)) > limit:
         return
     piece = piece._replace(edits=edits)
     while (longer := _extended(text, source, piece, penalty)) != piece:
@@ -180,9 +187,14 @@ def align_between(
 
 def _extended(text: list[int], source: list[int], piece: Alignment, penalty: float) -> Alignment:
     def best_extension(at: int, source_at: int, step: int) -> tuple[int, int, int]:
-        best, best_score = (0, 0, 0), 0.0
-        for edits, front in zip(range(MAX_EDITS + 1), _wavefronts(text, source, at, source_at, step)):
-            diagonal, taken = max(front.items(), key=lambda reached: (2 * reached[1] + reached[0], -abs(reached[0])))
+        run = _run(text, source, at, source_at, step)
+        best, best_score = (run, run, 0), run
+        if not _may_pay(text, source, at + step * run, source_at + step * run, step, penalty):
+            return best
+        for edits, (lowest, front) in zip(range(MAX_EDITS + 1), _wavefronts(text, source, at, source_at, step)):
+            ranks = [(-2 * taken - diagonal, abs(diagonal), diagonal) for diagonal, taken in enumerate(front, lowest)]
+            diagonal = min(ranks)[2]
+            taken = front[diagonal - lowest]
             score = taken - (1 + penalty) * edits
             if score > best_score:
                 best, best_score = (taken, taken + diagonal, edits), score
@@ -194,6 +206,20 @@ def _extended(text: list[int], source: list[int], piece: Alignment, penalty: flo
     return _widened(piece, left, best_extension(piece.end, piece.source_end, 1))
 
 
+def _may_pay(text: list[int], source: list[int], at: int, source_at: int, step: int, penalty: float) -> bool:
+    """False if no extension beyond a mismatch can earn what its edits cost.
+
+    Until it meets ``width`` equal words in a row, each edit takes it ``width`` words further at most, which is no gain.
+    """
+    width = min(_PROBE_WORDS, 1 + int(penalty))
+
+    def runs(words: list[int], start: int, reach: int) -> Iterator[tuple]:
+        ahead = words[start : start + reach + 1] if step > 0 else words[max(start - reach, 0) : start + 1]
+        return zip(*[ahead[shift:] for shift in range(width)])
+
+    return not set(runs(text, at, MAX_EDITS * width)).isdisjoint(runs(source, source_at, MAX_EDITS * (width + 1)))
+
+
 def _widened(piece: Alignment, left: tuple[int, int, int], right: tuple[int, int, int]) -> Alignment:
     """Add to each end so many words of the text, words of the source, and edits."""
     return Alignment(
@@ -207,25 +233,55 @@ def _widened(piece: Alignment, left: tuple[int, int, int], right: tuple[int, int
 
 def _distance(text: list[int], source: list[int], limit: int) -> int | None:
     """The edit distance, if it is at most ``limit``."""
-    for edits, front in zip(range(limit + 1), _wavefronts(text, source, 0, 0, 1)):
-        if front.get(len(source) - len(text)) == len(text):
-            return edits
+    diagonal = len(source) - len(text)
+    if abs(diagonal) <= limit:
+        for edits, (lowest, front) in zip(range(limit + 1), _wavefronts(text, source, 0, 0, 1)):
+            if edits >= abs(diagonal) and front[diagonal - lowest] == len(text):
+                return edits
     return None
 
 
-def _wavefronts(text: list[int], source: list[int], at: int, source_at: int, step: int) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2, ... edits: on each diagonal, the most words of ``text`` that can be aligned going by ``step``."""
+def _lacking(text: list[int], source: list[int]) -> int:
+    """How many words of the text are left over once each has been paired with an equal one of the source."""
+    held = Counter(source).get
+    return sum([more for word, times in Counter(text).items() if (more := times - held(word, 0)) > 0])
+
+
+def _short_distance(text: list[int], source: list[int]) -> int:
+    """The edit distance by Myers' bit vectors, which suit short texts of many edits.
+
+    Each word of the source moves on a whole column of the distance table, kept as the rows where it rises and falls.
+    """
+    places, bit = {}, 1
+    for word in text:
+        places[word] = places.get(word, 0) | bit
+        bit += bit
+    rises, falls, every = bit - 1, 0, bit - 1
+    for word in source:
+        level = places.get(word, 0) | falls
+        level |= ((level & rises) + rises) ^ rises
+        grown = (falls | (level | rises) ^ every) << 1 | 1
+        rises, falls = ((level & rises) << 1 | (level | grown) ^ every) & every, level & grown & every
+    return len(source) + rises.bit_count() - falls.bit_count()
+
+
+def _wavefronts(text: list[int], source: list[int], at: int, source_at: int, step: int) -> Iterator[tuple[int, list]]:
+    """For 0, 1, 2, ... edits: the lowest diagonal, and on each the most words of ``text`` aligned going by ``step``."""
     room, source_room = (len(text) - at, len(source) - source_at) if step > 0 else (at + 1, source_at + 1)
-    front = {0: _run(text, source, at, source_at, step)}
+    lowest, front = 0, [_run(text, source, at, source_at, step)]
     while True:
-        yield front
-        before, front = front, {}
-        for diagonal in range(max(min(before) - 1, -room), min(max(before) + 1, source_room) + 1):
-            taken = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            most = room if room < source_room - diagonal else source_room - diagonal
-            while taken < most and text[at + step * taken] == source[source_at + step * (taken + diagonal)]:
-                taken += 1
-            front[diagonal] = taken if taken < most else most
+        yield lowest, front
+        before, front = [-2, -2, *front, -2, -2], []
+        for diagonal, below, same, above in zip(count(lowest - 1), before, before[1:], before[2:]):
+            if -room <= diagonal <= source_room:
+                taken = same + 1 if same > above else above + 1
+                taken = taken if taken > below else below
+                most = room if room < source_room - diagonal else source_room - diagonal
+                here, there = at + step * taken, source_at + step * (taken + diagonal)
+                while taken < most and text[here] == source[there]:
+                    taken, here, there = taken + 1, here + step, there + step
+                front.append(taken if taken < most else most)
+        lowest -= lowest > -room
 
 
 def _long_run(text: list[int], source: list[int], at: int, source_at: int) -> int:
@@ -238,7 +294,7 @@ def _long_run(text: list[int], source: list[int], at: int, source_at: int) -> in
 
 def _run(text: list[int], source: list[int], at: int, source_at: int, step: int) -> int:
     """How many words are equal from the given ones on, going by ``step``."""
-    start = at
-    while 0 <= at < len(text) and 0 <= source_at < len(source) and text[at] == source[source_at]:
+    start, size, source_size = at, len(text), len(source)
+    while 0 <= at < size and 0 <= source_at < source_size and text[at] == source[source_at]:
         at, source_at = at + step, source_at + step
     return abs(at - start)

@@ -1,9 +1,11 @@
 """Seeds for the search of repeated passages: hashes of word k-mers, with where they stand.
 
-They are packed many to a row until :func:`with_first_holder` joins them, which makes them cheap to store and read.
+They are packed many to a row, which makes them cheap to store and shuffle. :func:`with_first_holder` turns them into
+one row for each document and source.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +14,18 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewell.llm.buckets import as_records, matched_in_buckets
-from ratewell.llm.frames import materialize, with_summary
-from ratewell.llm.words import Words, run_starts, span_hashes, text_slices
+from ratewell.llm.buckets import as_records, from_binary, matched_in_buckets, sorted_order, to_binary
+from ratewell.llm.frames import materialize, materialized_briefly
+from ratewell.llm.word_hashes import HashedWords, hashed_slices, with_word_hashes
+from ratewell.llm.words import mix, run_starts, span_hashes
 
-_SEEDS = "seed long, doc_id long, at int, length int, is_whole boolean"
-_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("at", "<i4"), ("length", "<i4"), ("is_whole", "?")])
-_PACKED = "count long, seeds binary"
+PACKED = "count long, seeds binary"
 _SEEDS_TO_A_ROW = 2048
-_HOLDERS = np.dtype([("seed", "<i8"), ("source_id", "<i8"), ("source_at", "<i4"), ("is_shared", "?")])
+# Consecutive texts with about so many seeds form a block, which asks once for the first holder of each.
+_BLOCK_SEEDS = 2**15
+_PLACE = [("doc_id", "<i8"), ("at", "<i4")]
+_SEED = np.dtype([("block", "<i8"), ("seed", "<i8"), *_PLACE, ("length", "<i4"), ("is_whole", "?")])
+_HOLDER = np.dtype([("seed", "<i8"), ("block", "<i8"), *_PLACE, ("is_shared", "?")])
 _HIGHEST = np.iinfo(np.uint64).max
 
 
@@ -30,20 +35,16 @@ def minimizer_seeds(texts: DataFrame, seed_words: int, window: int, min_words: i
     Texts that have ``seed_words + window - 1`` consecutive words in common are sure to share such a seed.
     """
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, some in text_slices(batch["text"]):
-                words, ids = Words(some), batch["doc_id"][rows].to_numpy()
-                hashes = words.hashes()
-                kmers = _kmers(words, hashes, seed_words)
-                least = _sliding(np.minimum, kmers, window)
-                chosen = np.flatnonzero((kmers == _sliding(np.maximum, least[::-1], window)[::-1]) & (kmers != 0))
-                yield _packed(words, ids, kmers[chosen], chosen, seed_words)
-                long = words.counts >= min_words
-                starts, ends = words.firsts[:-1][long], words.firsts[1:][long]
-                yield _packed(words, ids, span_hashes(hashes, starts, ends), starts, ends - starts, is_whole=True)
+    def sample(words: HashedWords) -> Iterator[np.ndarray]:
+        kmers = _kmers(words, seed_words)
+        least = _sliding(np.minimum, kmers, window)
+        chosen = np.flatnonzero((kmers == _sliding(np.maximum, least[::-1], window)[::-1]) & (kmers != 0))
+        yield _placed(words, kmers[chosen], chosen, seed_words)
+        long = words.counts >= min_words
+        starts, ends = words.firsts[:-1][long], words.firsts[1:][long]
+        yield _placed(words, span_hashes(words.hashes, starts, ends), starts, ends - starts, is_whole=True)
 
-    return texts.mapInArrow(sample, _PACKED)
+    return _in_blocks(texts, sample)
 
 
 def full_length_seeds(texts: DataFrame, seed_words: int, window: int, min_words: int) -> DataFrame:
@@ -52,70 +53,130 @@ def full_length_seeds(texts: DataFrame, seed_words: int, window: int, min_words:
     ``texts`` lists in ``shared`` the positions of the minimizers that some other text has.
     """
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, some in text_slices(batch["text"]):
-                words, positions = Words(some), batch["shared"][rows]
-                hashes = words.hashes()
-                kmers = _kmers(words, hashes, seed_words)
-                offsets = np.repeat(words.firsts[:-1], pc.list_value_length(positions).to_numpy())
-                marked = offsets + positions.flatten().to_numpy()
-                shared = np.full(len(kmers), _HIGHEST, np.uint64)
-                shared[marked] = kmers[marked]
-                picks_shared = _sliding(np.minimum, shared, window) == _sliding(np.minimum, kmers, window)
-                all_shared = _sliding(np.minimum, picks_shared, min_words - seed_words - window + 2)
-                starts = np.flatnonzero(all_shared & (words.room() >= min_words))
-                seeds = span_hashes(hashes, starts, starts + min_words)
-                yield _packed(words, batch["doc_id"][rows].to_numpy(), seeds, starts, min_words)
-
-    return texts.mapInArrow(select, _PACKED)
-
-
-def with_first_holder(seeds: DataFrame) -> DataFrame:
-    """The seeds that occur in several documents, each with ``source_id`` and ``source_at`` of its first occurrence.
-
-    A seed of a million documents gives a million rows and not their pairs. The first occurrence is an aggregate,
-    which tasks combine before the shuffle, and Spark splits the join where one seed dominates.
+    def select(words: HashedWords) -> Iterator[np.ndarray]:
+        kmers, positions = _kmers(words, seed_words), words.rows["shared"]
+        offsets = np.repeat(words.firsts[:-1], pc.list_value_length(positions).to_numpy())
+        marked = offsets + positions.flatten().to_numpy()
+        shared = np.full(len(kmers), _HIGHEST, np.uint64)
+        shared[marked] = kmers[marked]
+        picks_shared = _sliding(np.minimum, shared, window) == _sliding(np.minimum, kmers, window)
+        all_shared = _sliding(np.minimum, picks_shared, min_words - seed_words - window + 2)
+        starts = np.flatnonzero(all_shared & (words.room() >= min_words))
+        yield _placed(words, span_hashes(words.hashes, starts, starts + min_words), starts, min_words)
+
+    return _in_blocks(texts, select)
+
+
+def with_first_holder(seeds: DataFrame, with_places: bool = False) -> DataFrame:
+    """The seeds that occur in several documents, by ``doc_id``, ``source_id`` of their first holder and ``is_whole``.
+
+    They stand between the words ``start`` and ``end``, at the optional ``places``. ``seeds`` has three numbers for each
+    run of them that the source has in the same order: first word in the text and in the source, and length.
+
+    A seed of a million documents gives a million rows and not their pairs. Nor do its holders meet in one task: each
+    block of texts sends only its own first occurrence, and gets the first of all in return.
     """
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for some in map(_unpacked, batches):
-            is_shared = np.zeros(len(some), bool)
-            yield _first_holders(as_records(_HOLDERS, some["seed"], some["doc_id"], some["at"], is_shared))
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for some in unpacked_seeds(batches, _SEED):
+            for own in np.split(some, run_starts(some["block"])[1:]):
+                holders = as_records(_HOLDER, *(own[name] for name in _HOLDER.names[:-1]), np.zeros(len(own), bool))
+                yield _first_holders(holders.take(sorted_order(own["seed"])))[0]
 
-    def match(holders: np.ndarray) -> Iterator[pa.RecordBatch]:
-        holders = _first_holders(holders)
-        yield pa.record_batch({name: holders[name][holders["is_shared"]] for name in _HOLDERS.names[:-1]})
+    def answer(asked: np.ndarray) -> Iterator[pa.RecordBatch]:
+        asked = asked.take(sorted_order(asked["seed"]))
+        firsts, group = _first_holders(asked)
+        shared = np.flatnonzero(firsts["is_shared"][group])
+        firsts, nothing = firsts.take(group[shared]), np.zeros(len(shared), bool)
+        # An answer travels as a seed of no length.
+        first_places = (firsts[name] for name in ("seed", "doc_id", "at"))
+        yield packed_seeds(as_records(_SEED, asked["block"][shared], *first_places, nothing, nothing))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in map(_unpacked, batches):
-            yield pa.record_batch({name: np.ascontiguousarray(some[name]) for name in _SEED.names})
+    listed, match = partial(unpacked_seeds, layout=_SEED), partial(_by_source, with_places=with_places)
+    found = "doc_id long, source_id long, is_whole boolean, start int, end int, seeds array<int>"
+    found += ", places array<int>" if with_places else ""
+    with materialized_briefly(seeds) as stored:
+        count = seed_count(stored)
+        answered = matched_in_buckets(stored, questions, _HOLDER, count * _HOLDER.itemsize, answer, PACKED)
+        with materialized_briefly(answered) as answers:
+            size = (count + seed_count(answers)) * _SEED.itemsize
+            return materialize(matched_in_buckets(stored.union(answers), listed, _SEED, size, match, found))
 
-    seeds = materialize(seeds)
-    size = (seeds.agg(F.sum("count")).first()[0] or 0) * _HOLDERS.itemsize
-    firsts = matched_in_buckets(seeds, listed, _HOLDERS, size, match, "seed long, source_id long, source_at int")
-    return with_summary(seeds.mapInArrow(unpack, _SEEDS), firsts, "seed").drop("seed")
 
+def packed_seeds(records: np.ndarray) -> pa.RecordBatch:
+    """Rows of the schema ``PACKED``."""
+    firsts = np.arange(0, len(records), _SEEDS_TO_A_ROW)
+    return pa.record_batch({"count": np.diff(firsts, append=len(records)), "seeds": to_binary(records, firsts)})
 
-def _first_holders(holders: np.ndarray) -> np.ndarray:
-    """One record per seed: its earliest place, and whether several documents have it."""
-    holders = holders.take(np.argsort(holders["seed"]))
-    ids, at, firsts = holders["source_id"], holders["source_at"], run_starts(holders["seed"])
-    merged, group = holders.take(firsts), np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(ids)))
-    first_id, first_at = ids[firsts], np.full(len(firsts), np.iinfo(np.int32).max, np.int32)
-    np.minimum.at(first_id, group, np.ascontiguousarray(ids))
-    is_first = ids == first_id[group]
-    np.minimum.at(first_at, group[is_first], at[is_first])
-    merged["source_id"], merged["source_at"] = first_id, first_at
-    merged["is_shared"][group[holders["is_shared"] | ~is_first]] = True
-    return merged
 
+def unpacked_seeds(batches: Iterator[pa.RecordBatch], layout: np.dtype) -> Iterator[np.ndarray]:
+    return (from_binary(batch["seeds"], layout)[0] for batch in batches)
 
-def _kmers(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
+
+def seed_count(packed: DataFrame) -> int:
+    return packed.agg(F.sum("count")).first()[0] or 0
+
+
+def _first_holders(holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of holders sorted by seed: each seed's earliest place and whether several documents have it; and whose it is."""
+    ids, at = np.ascontiguousarray(holders["doc_id"]), holders["at"]
+    firsts, last_at = run_starts(holders["seed"]), np.iinfo(np.int32).max
+    merged, group = holders.take(firsts), np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(ids)))
+    first_id, first_at = ids[firsts], np.full(len(firsts), last_at, np.int32)
+    np.minimum.at(first_id, group, ids)
+    is_first = ids == first_id[group]
+    np.minimum.at(first_at, group, np.where(is_first, at, last_at))
+    merged["doc_id"], merged["at"] = first_id, first_at
+    merged["is_shared"][group.compress(holders["is_shared"] | ~is_first)] = True
+    return merged, group
+
+
+def _by_source(records: np.ndarray, with_places: bool) -> Iterator[pa.RecordBatch]:
+    """Join the seeds of whole blocks to the answers among them."""
+    is_answer = records["length"] == 0
+    if not is_answer.any():
+        return
+    seeds, answers = records.compress(~is_answer), records.compress(is_answer)
+    found = pc.index_in(pa.array(seeds["seed"]), pa.array(answers["seed"])).fill_null(-1).to_numpy()
+    shared = np.flatnonzero(found >= 0)
+    keys = {"doc_id": seeds["doc_id"][shared], "source_id": answers["doc_id"][found[shared]]}
+    keys["is_whole"] = seeds["is_whole"][shared]
+    order = sorted_order(*keys.values())
+    shared, firsts = shared[order], run_starts(*(key[order] for key in keys.values()))
+    at, source_at = seeds["at"][shared], answers["at"][found[shared]]
+    ends = at + seeds["length"][shared]
+    opens = np.append(True, (np.diff(source_at - at) != 0) | (at[1:] < at[:-1]) | (at[1:] > ends[:-1]))
+    opens[firsts] = True
+    runs, bounds = np.flatnonzero(opens), np.append(firsts, len(at))
+    merged = np.column_stack([at[runs], source_at[runs], np.maximum.reduceat(ends, runs) - at[runs]])
+    columns = {name: key[order[firsts]] for name, key in keys.items()}
+    columns |= {"start": np.minimum.reduceat(at, firsts), "end": np.maximum.reduceat(ends, firsts)}
+    columns["seeds"] = pa.ListArray.from_arrays(3 * runs.searchsorted(bounds).astype(np.int32), merged.ravel())
+    if with_places:
+        columns["places"] = pa.ListArray.from_arrays(bounds.astype(np.int32), at)
+    yield pa.record_batch(columns)
+
+
+def _in_blocks(texts: DataFrame, seeds_of: Callable[[HashedWords], Iterator[np.ndarray]]) -> DataFrame:
+    """The seeds of all texts, packed, each with the hash that names its block."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        room = 0
+        for words in hashed_slices(batches):
+            for seeds in filter(len, seeds_of(words)):
+                if room <= 0:
+                    block, room = mix(seeds["doc_id"][:1].astype(np.uint64)).view(np.int64), _BLOCK_SEEDS
+                seeds["block"], room = block, room - len(seeds)
+                yield packed_seeds(seeds)
+
+    return with_word_hashes(texts).mapInArrow(pack, PACKED)
+
+
+def _kmers(words: HashedWords, width: int) -> np.ndarray:
     """The hash of the ``width`` words from each word on; 0 where its text ends before."""
     starts = np.flatnonzero(words.room() >= width)
-    kmers = np.zeros(len(hashes), np.uint64)
-    kmers[starts] = span_hashes(hashes, starts, starts + width)
+    kmers = np.zeros(len(words.hashes), np.uint64)
+    kmers[starts] = span_hashes(words.hashes, starts, starts + width)
     return kmers
 
 
@@ -128,15 +189,9 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _packed(
-    words: Words, ids: np.ndarray, seeds: np.ndarray, starts: np.ndarray, length: ArrayLike, is_whole: bool = False
-) -> pa.RecordBatch:
+def _placed(
+    words: HashedWords, seeds: np.ndarray, starts: np.ndarray, length: ArrayLike, is_whole: bool = False
+) -> np.ndarray:
     owners = words.owners[starts]
-    at, lengths = starts - words.firsts[owners], np.full(len(starts), length)
-    records = as_records(_SEED, seeds.view(np.int64), ids[owners], at, lengths, np.full(len(starts), is_whole))
-    parts = np.array_split(records, 1 + len(records) // _SEEDS_TO_A_ROW)
-    return pa.record_batch({"count": [len(part) for part in parts], "seeds": [part.tobytes() for part in parts]})
-
-
-def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch["seeds"].to_pylist()), _SEED)
+    columns = 0, seeds.view(np.int64), words.ids[owners], starts - words.firsts[owners], length, is_whole
+    return as_records(_SEED, *np.broadcast_arrays(*columns))

@@ -9,7 +9,6 @@ sweeps as keep each about the size of the texts, and only the matches are writte
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewell.llm.buckets import INNER_BITS, Matcher, as_records, in_sweep, matched_in_buckets
+from ratewell.llm.buckets import (
+    INNER_BITS,
+    Matcher,
+    as_records,
+    from_binary,
+    in_sweep,
+    matched_in_buckets,
+    sorted_order,
+    to_binary,
+)
 from ratewell.llm.frames import materialize
-from ratewell.llm.words import Words, mix, run_starts, span_hashes, text_slices
+from ratewell.llm.seeds import PACKED, packed_seeds, seed_count, unpacked_seeds
+from ratewell.llm.word_hashes import HashedWords, hashed_slices, with_word_hashes
+from ratewell.llm.words import mix, run_starts, span_hashes
 from ratewell.session import shuffle_partitions
 from ratewell.sources.scratch import broadcast_if_small
 
@@ -37,7 +47,12 @@ _TRIAL_STEP, _TRIAL_SOURCES = 8, 4
 # The stretches of one in so many texts tell how many buckets and sweeps all of them need.
 _SIZING_STEP = 32
 _MASKS, _COUNTERS = 4, 32
+# So many bits tell which seeds are no longer sought. One that shares its bit with a sought seed only costs work.
+_SOUGHT_BITS = 2**26
 _SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
+_MARK = np.dtype([(name, "<i8") for name in ("seed", "doc_id", "mark")])
+_OWNED_MARK = np.dtype([("owner", "<i8"), *_MARK.descr])
+_DOCUMENT_SEEDS = "doc_id long, seeds binary, marks binary"
 _STRETCH = np.dtype(
     [(name, "<i8") for name in ("ends", "wording", "setting", "doc_id")]
     + [("masks", "<u8", _MASKS), ("counts", "u1", _COUNTERS), ("at", "<i4"), ("length", "<i4"), ("slack", "i1")]
@@ -59,19 +74,19 @@ def similar_stretches(
     """
     shortest, longest, rate = max(3 * min_words // 5, END_WORDS + 1), 2 * min_words, 1 - min_identity + 1e-9
     lengths = range(max(shortest - int(rate * shortest), END_WORDS), longest + int(rate * longest) + 1)
-    seeds = seeds.withColumn("mark", F.expr("8L * at + 4 * int(is_common) + 2 * int(is_sought) + int(is_open)"))
-    marks = seeds.select("doc_id", "mark")
+    full_length, marks = min_words + int(rate * min_words), seeds.select("doc_id", "marks")
     if trial:
-        marks = marks.where("mark & 4 != 0").union(_partnered_rare_marks(seeds, lengths, text_bytes))
-    marks = marks.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
-    marks = materialize(_end_marks(marks, lengths))
-    holders = texts.select("doc_id", "text").join(broadcast_if_small(marks.select("doc_id")), "doc_id", "left_semi")
+        rare = _partnered_rare_marks(seeds, lengths, text_bytes).repartition("doc_id")
+        marks = marks.join(rare.groupBy("doc_id").agg(F.collect_list("mark").alias("rare")), "doc_id", "left")
+    marks = materialize(_end_marks(marks, lengths, full_length, trial))
+    holders = with_word_hashes(texts).join(broadcast_if_small(marks.drop("marks")), "doc_id")
+    holders = holders.selectExpr("doc_id", "substring(word_hashes, 8 * skipped + 1, 8 * taken) AS word_hashes")
 
     def marked(is_taken: Column) -> DataFrame:
         return holders.where(is_taken).join(marks.where(is_taken), "doc_id")
 
     def listed(batches: Iterator[pa.RecordBatch], sweep: int, sweeps: int) -> Iterator[np.ndarray]:
-        for some in _stretches(batches, lengths, min_words + int(rate * min_words), trial, sweep, sweeps):
+        for some in _stretches(batches, lengths, full_length, trial, sweep, sweeps):
             some["is_open"] &= (some["length"] + some["slack"] >= shortest) & (some["length"] <= longest)
             yield some
 
@@ -87,61 +102,140 @@ def similar_stretches(
 def shared_seeds(texts: DataFrame, text_bytes: int, reach: int) -> DataFrame:
     """All occurrences of the seeds that repeat an earlier document somewhere within ``reach`` of an uncovered word.
 
-    Gives ``seed``, ``doc_id`` and ``at``; ``is_open`` for a repeat outside the text's ``covered`` spans; ``is_sought``
-    if the seed is open anywhere; and ``is_common``.
+    Gives one row per ``doc_id``, with its ``seeds`` and their ``marks`` in order, eight bytes to each. A mark is eight
+    times the seed's first word; plus 1 if it is open, a repeat outside the text's ``covered`` spans; plus 2 if the seed
+    is sought, being open anywhere; plus 4 if it is common.
     """
-    size = text_bytes // _WORD_BYTES * _SEED.itemsize // _SWEEPS
-    schema = "seed long, doc_id long, at int, is_open boolean, is_sought boolean, is_common boolean"
+    texts, size = with_word_hashes(texts), text_bytes // _WORD_BYTES * _SEED.itemsize // _SWEEPS
 
     def match(bucket: np.ndarray) -> Iterator[pa.RecordBatch]:
         seeds = np.ascontiguousarray(bucket["seed"])
-        order = np.argsort(seeds)
+        order = sorted_order(seeds)
         repeats = np.diff(seeds.take(order)) == 0
-        repeated = bucket.take(order[np.append(repeats, False) | np.append(False, repeats)])
+        repeated = bucket.take(order.compress(np.append(repeats, False) | np.append(False, repeats)))
         seeds, ids, places = (np.ascontiguousarray(repeated[name]) for name in _SEED.names)
         firsts = run_starts(seeds)
         counts = np.diff(firsts, append=len(ids))
         states = np.where(ids > np.repeat(np.minimum.reduceat(ids, firsts), counts), places & 3, _DEEP)
         highest = np.repeat(np.maximum.reduceat(states, firsts), counts)
-        columns = {"seed": seeds, "doc_id": ids, "at": places >> 2, "is_open": states == _OPEN}
-        columns |= {"is_sought": highest == _OPEN, "is_common": np.repeat(counts > _COMMON_ABOVE, counts)}
-        yield pa.record_batch(columns).filter(highest != _DEEP)
+        kept, is_common = np.flatnonzero(highest != _DEEP), np.repeat(counts > _COMMON_ABOVE, counts)
+        flags = 4 * is_common[kept] + 2 * (highest[kept] == _OPEN) + (states[kept] == _OPEN)
+        yield packed_seeds(as_records(_MARK, seeds[kept], ids[kept], 8 * (places[kept] >> 2).astype(np.int64) + flags))
 
     def swept(sweep: int) -> DataFrame:
         listed = partial(_placed_seeds, reach=reach, sweep=sweep)
-        return materialize(matched_in_buckets(texts, listed, _SEED, size, match, schema))
+        return materialize(matched_in_buckets(texts, listed, _SEED, size, match, PACKED))
 
-    return reduce(DataFrame.union, map(swept, range(_SWEEPS)))
+    return materialize(_by_document(reduce(DataFrame.union, map(swept, range(_SWEEPS)))))
 
 
 def without_covered_repeats(seeds: DataFrame) -> DataFrame:
-    """Bring the flags of :func:`shared_seeds` up to date with a column of newly ``covered`` spans."""
-    is_covered = f"exists(covered, span -> span[0] <= at AND at + {END_WORDS} <= span[1])"
-    seeds = seeds.withColumn("is_open", F.expr(f"is_open AND (covered IS NULL OR NOT {is_covered})"))
-    seeds = materialize(seeds.drop("covered", "is_sought"))
-    sought = materialize(seeds.where("is_open").selectExpr("seed", "true AS is_sought").distinct())
-    return seeds.join(broadcast_if_small(sought), "seed", "left").fillna({"is_sought": False})
+    """The common ones of :func:`shared_seeds`, with marks that allow for a column of newly ``covered`` spans."""
+
+    def common(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        (owners, marks), hashes = _owned_marks(batch), from_binary(batch["seeds"], np.int64)[0]
+        kept = np.flatnonzero(marks & 4 != 0)
+        owners, hashes, marks = owners[kept], hashes[kept], marks[kept]
+        (starts, ends), at = _sorted_spans(batch["covered"]), (owners << 32) + (marks >> 3)
+        is_covered = at + END_WORDS <= np.append(0, ends)[starts.searchsorted(at, "right")]
+        return owners, hashes, np.where(is_covered, marks & ~1, marks)
+
+    def open_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, hashes, marks in map(common, batches):
+            yield pa.record_batch({"bit": pc.unique(hashes[marks & 1 != 0] & _SOUGHT_BITS - 1)})
+
+    bits = seeds.mapInArrow(open_bits, "bit long").groupBy(F.shiftright("bit", 6).alias("word"))
+    bits = bits.agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits")).toArrow()
+    table = np.zeros(_SOUGHT_BITS // 64, np.int64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    sought = seeds.sparkSession.sparkContext.broadcast(table)
+
+    def updated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, hashes, marks = common(batch)
+            is_sought = sought.value[(hashes & _SOUGHT_BITS - 1) >> 6] >> (hashes & 63) & 1
+            yield _document_rows(batch["doc_id"].to_numpy()[owners], hashes, np.where(is_sought, marks, marks & ~2))
+
+    return materialize(seeds.mapInArrow(updated, _DOCUMENT_SEEDS))
+
+
+def _by_document(marks: DataFrame) -> DataFrame:
+    """Regroup packed marks into one row for each document."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for some in unpacked_seeds(batches, _MARK):
+            owners = mix(some["doc_id"].astype(np.uint64)).view(np.int64)
+            yield as_records(_OWNED_MARK, owners, *(some[name] for name in _MARK.names))
+
+    def match(bucket: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = sorted_order(bucket["doc_id"], bucket["mark"])
+        yield _document_rows(*(bucket[name][order] for name in ("doc_id", "seed", "mark")))
+
+    size = seed_count(marks) * _OWNED_MARK.itemsize
+    return matched_in_buckets(marks, listed, _OWNED_MARK, size, match, _DOCUMENT_SEEDS)
+
+
+def _document_rows(ids: np.ndarray, seeds: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    rows = run_starts(ids)
+    return pa.record_batch({"doc_id": ids[rows], "seeds": to_binary(seeds, rows), "marks": to_binary(marks, rows)})
+
+
+def _owned_marks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each of a batch's ``marks``, and the marks."""
+    marks, bounds = from_binary(batch["marks"], np.int64)
+    return np.repeat(np.arange(len(batch)), np.diff(bounds)), marks
+
+
+def _sorted_spans(covered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first words of a column's spans in order, and the furthest end so far. Their high halves hold the row."""
+    rows = np.repeat(np.arange(len(covered)), pc.list_value_length(covered).fill_null(0).to_numpy())
+    starts, ends = (rows << 32) + covered.flatten().flatten().to_numpy().reshape(-1, 2).T
+    order = np.argsort(starts)
+    return starts[order], np.maximum.accumulate(ends[order])
 
 
-def _end_marks(marked: DataFrame, lengths: range) -> DataFrame:
-    """Of each document's ``marks``, those a stretch away from another, with one of the two sought; if it has any."""
+def _covered_spans(covered: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word and end of the spans of a column, with those joined that overlap or touch."""
+    starts, ends = _sorted_spans(covered)
+    opens = starts > np.append(-1, ends)[:-1]
+    starts, ends = starts[opens], ends[np.roll(opens, -1)]
+    return starts >> 32, starts & 2**32 - 1, ends & 2**32 - 1
+
+
+def _end_marks(marked: DataFrame, lengths: range, full_length: int, trial: bool) -> DataFrame:
+    """Of each document's ``marks``, those a stretch away from another, with one of the two sought; if it has any.
+
+    A ``trial`` has the common marks and those listed as ``rare``. All that the stretches between them depend on is in
+    the ``taken`` words after the ``skipped`` ones: their settings, and all of any run of one word that they end in.
+    """
     nearest, farthest = lengths[0] - END_WORDS, lengths[-1] - END_WORDS
+    # A run is marked all along if its seed is common, and is short otherwise.
+    margin = END_WORDS + max(full_length - lengths[0], _COMMON_ABOVE)
 
     def keep_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners = pc.list_parent_indices(batch["marks"]).to_numpy().astype(np.int64)
-            marks = np.sort((owners << 35) + batch["marks"].flatten().to_numpy())
+            owners, marks = _owned_marks(batch)
+            marks = (owners << 35) + marks
+            if trial:
+                owners = pc.list_parent_indices(batch["rare"]).to_numpy().astype(np.int64)
+                marks = np.append(marks[marks & 4 != 0], (owners << 35) + batch["rare"].flatten().to_numpy())
+                marks.sort(kind="stable")
             at, is_sought = marks >> 3, marks & 2 != 0
             sought_before, kept = np.append(0, np.cumsum(is_sought)), np.zeros(len(marks), bool)
             for least, most in (nearest, farthest), (-farthest, -nearest):
                 low, high = at.searchsorted(at + least), at.searchsorted(at + most, "right")
                 kept |= np.where(is_sought, high > low, sought_before[high] > sought_before[low])
-            owners, marks = owners[kept], marks[kept]
-            firsts = run_starts(owners)
-            lists = pa.ListArray.from_arrays(np.append(firsts, len(marks)).astype(np.int32), marks - (owners << 35))
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(owners[firsts]), "marks": lists})
+            kept, owners = np.flatnonzero(kept), marks[kept] >> 35
+            firsts, unbroken = run_starts(owners), np.append(run_starts(at - np.arange(len(at))), len(at))
+            first = unbroken[unbroken.searchsorted(kept[firsts], "right") - 1]
+            last = unbroken[unbroken.searchsorted(kept[np.roll(firsts, -1) - 1], "right")] - 1
+            skipped = np.maximum((at[first] & 2**32 - 1) - margin, 0)
+            taken = (at[last] & 2**32 - 1) + margin - skipped
+            columns = {"doc_id": batch["doc_id"].take(owners[firsts])}
+            columns["marks"] = to_binary(marks[kept] - (owners << 35), firsts)
+            yield pa.record_batch(columns | {"skipped": skipped.astype(np.int32), "taken": taken.astype(np.int32)})
 
-    return marked.mapInArrow(keep_ends, "doc_id long, marks array<long>")
+    return marked.mapInArrow(keep_ends, "doc_id long, marks binary, skipped int, taken int")
 
 
 def _partnered_rare_marks(seeds: DataFrame, lengths: range, text_bytes: int) -> DataFrame:
@@ -150,17 +244,10 @@ def _partnered_rare_marks(seeds: DataFrame, lengths: range, text_bytes: int) ->
     The larger a corpus, the more seeds it shares by chance. This drops nearly all of those without reading a text.
     """
 
-    def by_document(is_taken: Column) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 + text_bytes // _BUCKET_BYTES)).alias("bucket")
-        rows = seeds.where(is_taken).select(bucket, "doc_id", "mark", "seed")
-        return rows.repartition("bucket").sortWithinPartitions("bucket")
-
     def listed(batches: Iterator[pa.RecordBatch], sweep: int, sweeps: int) -> Iterator[np.ndarray]:
-        for bucket in _whole_buckets(batches):
-            ids, marks, hashes = (bucket[name].to_numpy() for name in ("doc_id", "mark", "seed"))
-            at = (np.unique(ids, return_inverse=True)[1] << 32) + (marks >> 3)
-            order = np.argsort(at)
-            ids, marks, hashes, at = ids[order], marks[order], hashes[order].view(np.uint64), at[order]
+        for batch in batches:
+            (owners, marks), hashes = _owned_marks(batch), from_binary(batch["seeds"], np.uint64)[0]
+            ids, at = batch["doc_id"].to_numpy()[owners], (owners << 32) + (marks >> 3)
             rare = np.flatnonzero((marks & 4 == 0) & in_sweep(hashes, sweep, sweeps))
             nearest, farthest = lengths[0] - END_WORDS, lengths[-1] - END_WORDS
             for side, (low, high) in enumerate([(nearest, farthest), (-farthest, -nearest)]):
@@ -172,7 +259,7 @@ def _partnered_rare_marks(seeds: DataFrame, lengths: range, text_bytes: int) ->
                     yield as_records(_PARTNER, ends.view(np.int64), ids[own], marks[own], flags & 1 != 0)
 
     def match(partners: np.ndarray) -> Iterator[pa.RecordBatch]:
-        partners = partners.take(np.argsort(partners["ends"]))
+        partners = partners.take(sorted_order(partners["ends"]))
         ids, firsts = partners["doc_id"], run_starts(partners["ends"])
         counts = np.diff(firsts, append=len(ids))
         repeats = partners["is_open"] & (ids > np.repeat(np.minimum.reduceat(ids, firsts), counts))
@@ -180,7 +267,7 @@ def _partnered_rare_marks(seeds: DataFrame, lengths: range, text_bytes: int) ->
         marks = pa.table({"doc_id": ids[kept], "mark": partners["mark"][kept]})
         yield from marks.group_by(marks.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return _matched_by_ends(by_document, listed, _PARTNER, match, "doc_id long, mark long", text_bytes)
+    return _matched_by_ends(seeds.where, listed, _PARTNER, match, "doc_id long, mark long", text_bytes)
 
 
 def _matched_by_ends(
@@ -210,37 +297,27 @@ def _matched_by_ends(
     return reduce(DataFrame.union, map(swept, range(sweeps)))
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup rows that are sorted by ``bucket`` into one table for each."""
-
-    def runs() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cuts = run_starts(batch["bucket"].to_numpy()).tolist()
-            yield from (batch[start:end] for start, end in zip(cuts, [*cuts[1:], len(batch)]))
-
-    for _, parts in groupby(runs(), lambda part: part["bucket"][0].as_py()):
-        yield pa.Table.from_batches(list(parts))
-
-
 def _placed_seeds(batches: Iterator[pa.RecordBatch], reach: int, sweep: int) -> Iterator[np.ndarray]:
     """The seeds of one sweep. A ``place`` is four times the seed's first word, plus where it stands."""
-    for batch in batches:
-        for rows, some in text_slices(batch["text"]):
-            words = Words(some)
-            starts = np.flatnonzero(words.room() >= END_WORDS)
-            seeds = span_hashes(words.hashes(), starts, starts + END_WORDS)
-            chosen = np.flatnonzero(in_sweep(seeds, sweep, _SWEEPS))
-            starts, seeds = starts[chosen], seeds[chosen]
-            uncovered = np.ones(len(words.owners), bool)
-            for first, spans in zip(words.firsts, batch["covered"][rows].to_pylist()):
-                for start, end in spans or ():
-                    uncovered[first + start : first + end] = False
-            before, owners = np.append(0, np.cumsum(uncovered)), words.owners[starts]
-            low = np.maximum(starts + END_WORDS - reach, words.firsts[owners])
-            high = np.minimum(starts + reach, words.firsts[owners + 1])
-            is_open, is_near = before[starts + END_WORDS] > before[starts], before[high] > before[low]
-            places = 4 * (starts - words.firsts[owners]) + np.select([is_open, is_near], [_OPEN, _NEAR], _DEEP)
-            yield as_records(_SEED, seeds.view(np.int64), batch["doc_id"][rows].to_numpy()[owners], places)
+    for words in hashed_slices(batches):
+        starts = np.flatnonzero(words.room() >= END_WORDS)
+        seeds = span_hashes(words.hashes, starts, starts + END_WORDS)
+        chosen = np.flatnonzero(in_sweep(seeds, sweep, _SWEEPS))
+        starts, seeds = starts[chosen], seeds[chosen]
+        owners = words.owners[starts]
+        places = 4 * (starts - words.firsts[owners]) + _standings(words, reach)[starts]
+        yield as_records(_SEED, seeds.view(np.int64), words.ids[owners], places)
+
+
+def _standings(words: HashedWords, reach: int) -> np.ndarray:
+    """Where the seed that begins at each word stands among its text's ``covered`` spans."""
+    standings, rim = np.full(len(words.hashes), _OPEN, np.int8), max(reach - END_WORDS, 0)
+    for row, start, end in zip(*(each.tolist() for each in _covered_spans(words.rows["covered"]))):
+        inside = standings[words.firsts[row] + start :][: max(end - start - END_WORDS + 1, 0)]
+        before, after = rim * (start > 0), rim * (end < words.counts[row])
+        inside[:] = _NEAR
+        inside[before : max(len(inside) - after, 0)] = _DEEP
+    return standings
 
 
 def _stretches(
@@ -250,73 +327,73 @@ def _stretches(
 
     The ``setting`` is a hash of all words that a stretch can take in by growing to ``full_length``.
     """
-    for batch in batches:
-        for rows, some in text_slices(batch["text"]):
-            words, marks = Words(some), batch["marks"][rows]
-            offsets = np.repeat(words.firsts[:-1], pc.list_value_length(marks).to_numpy())
-            marks = np.sort(8 * offsets + marks.flatten().to_numpy())
-            at, hashes = marks >> 3, words.hashes()
-            is_open, is_sought, is_common = (marks & flag != 0 for flag in (1, 2, 4))
-            seeds, owners = span_hashes(hashes, at, at + END_WORDS), words.owners[at]
-            low = np.searchsorted(at + END_WORDS, at + lengths[0])
-            high = np.searchsorted(at + END_WORDS, np.minimum(at + lengths[-1], words.firsts[owners + 1]), "right")
-            # Inside a run of one word, a stretch ends a whole number of seeds from where it entered the run. It
-            # stands for those that are a few words longer, which are its slack.
-            runs = np.append(run_starts(hashes, words.owners), len(hashes))
-            run = np.searchsorted(runs, at, "right")
-            before, after = at - runs[run - 1], runs[run] - at - END_WORDS
-            may_start, may_end = ((after < 0) | (side % END_WORDS == 0) for side in (after, before))
-            slack = np.where(after < 0, 0, END_WORDS - 1)
-            lasts, mixed = np.flatnonzero(may_end), mix(seeds)
-            low, high = lasts.searchsorted(low), lasts.searchsorted(np.where(may_start, high, low))
-            for first, last in _pairs(low, high):
-                last = lasts[last]
-                taken = np.flatnonzero(is_sought[first] | is_sought[last])
-                first, last = first[taken], last[taken]
-                both_ends, on_trial = mix(mixed[first] + seeds[last]), is_common[first] & is_common[last] & trial
-                is_drawn = ~on_trial | ((both_ends >> 32) % _TRIAL_STEP == 0)
-                taken = np.flatnonzero(is_drawn & in_sweep(both_ends, sweep, sweeps))
-                if not taken.size:
-                    continue
-                first, last = first[taken], last[taken]
-                starts, ends = at[first], at[last] + END_WORDS
-                margin, owner = np.maximum(full_length - (ends - starts), 0), owners[first]
-                left = np.maximum(starts - margin, words.firsts[owner])
-                right = np.minimum(ends + margin, words.firsts[owner + 1])
-                spans = span_hashes(hashes, np.stack([starts, left]), np.stack([ends, right])).view(np.int64)
-                columns = {
-                    "ends": both_ends[taken].view(np.int64),
-                    "wording": spans[0],
-                    "setting": spans[1] + (starts - left) + (margin << 32),
-                    "doc_id": batch["doc_id"][rows].to_numpy()[owner],
-                    "at": starts - words.firsts[owner],
-                    "length": ends - starts,
-                    "slack": slack[first] + slack[last],
-                    "is_open": is_open[first] | is_open[last],
-                    "on_trial": on_trial[taken],
-                }
-                # A text that repeats itself offers each setting once.
-                kept = columns["is_open"].copy()
-                kept[np.unique(columns["setting"] + (owner << 48), return_index=True)[1]] = True
-                stretches = np.zeros(kept.sum(), _STRETCH)
-                for name, column in columns.items():
-                    stretches[name] = column[kept]
-                within = hashes[starts[0] : ends.max()]
-                starts, ends = starts[kept] - starts[0], ends[kept] - starts[0]
-                stretches["masks"] = _word_masks(within, starts, ends)
-                if (in_run := stretches["slack"] > 0).any():
-                    stretches["counts"][in_run] = _word_counts(within, starts[in_run], ends[in_run])
-                yield stretches
+    for words in hashed_slices(batches):
+        owners, marks = _owned_marks(words.rows)
+        origins = words.firsts[:-1] - words.rows["skipped"].to_numpy()
+        at, hashes = origins[owners] + (marks >> 3), words.hashes
+        is_open, is_sought, is_common = (marks & flag != 0 for flag in (1, 2, 4))
+        seeds = span_hashes(hashes, at, at + END_WORDS)
+        low = np.searchsorted(at + END_WORDS, at + lengths[0])
+        high = np.searchsorted(at + END_WORDS, np.minimum(at + lengths[-1], words.firsts[owners + 1]), "right")
+        # Inside a run of one word, a stretch ends a whole number of seeds from where it entered the run. It
+        # stands for those that are a few words longer, which are its slack.
+        runs = np.append(run_starts(hashes, words.owners), len(hashes))
+        run = np.searchsorted(runs, at, "right")
+        before, after = at - runs[run - 1], runs[run] - at - END_WORDS
+        may_start, may_end = ((after < 0) | (side % END_WORDS == 0) for side in (after, before))
+        slack = np.where(after < 0, 0, END_WORDS - 1)
+        lasts, mixed, lasts_before = np.flatnonzero(may_end), mix(seeds), np.append(0, np.cumsum(may_end))
+        may_start &= in_sweep(mixed, sweep, sweeps)
+        for first, last in _pairs(lasts_before[low], lasts_before[np.where(may_start, high, low)]):
+            last = lasts.take(last)
+            both_ends = mix(mixed.take(first) + seeds.take(last))
+            is_taken = is_sought.take(first) | is_sought.take(last)
+            if trial:
+                is_drawn = (both_ends >> 32).astype(np.uint32) % _TRIAL_STEP == 0
+                is_taken &= is_drawn | ~(is_common.take(first) & is_common.take(last))
+            if not (taken := np.flatnonzero(is_taken)).size:
+                continue
+            first, last = first[taken], last[taken]
+            starts, ends = at[first], at[last] + END_WORDS
+            margin, owner = np.maximum(full_length - (ends - starts), 0), owners[first]
+            left = np.maximum(starts - margin, words.firsts[owner])
+            right = np.minimum(ends + margin, words.firsts[owner + 1])
+            spans = span_hashes(hashes, np.stack([starts, left]), np.stack([ends, right])).view(np.int64)
+            settings, has_open = spans[1] + (starts - left) + (margin << 32), is_open[first] | is_open[last]
+            # A text that repeats itself offers each setting once.
+            kept, order = has_open.copy(), sorted_order(offers := settings + (owner << 48))
+            kept[order[run_starts(offers[order])]] = True
+            kept = np.flatnonzero(kept)
+            first, last, starts, ends, owner = (each[kept] for each in (first, last, starts, ends, owner))
+            columns = {
+                "ends": both_ends[taken[kept]].view(np.int64),
+                "wording": spans[0][kept],
+                "setting": settings[kept],
+                "doc_id": words.ids[owner],
+                "at": starts - origins[owner],
+                "length": ends - starts,
+                "slack": slack[first] + slack[last],
+                "is_open": has_open[kept],
+                "on_trial": is_common[first] & is_common[last] & trial,
+            }
+            stretches = np.zeros(len(kept), _STRETCH)
+            for name, column in columns.items():
+                stretches[name] = column
+            stretches["masks"] = _word_masks(*_within(hashes, starts, ends))
+            if (in_run := np.flatnonzero(columns["slack"])).size:
+                stretches["counts"][in_run] = _word_counts(*_within(hashes, starts[in_run], ends[in_run]))
+            yield stretches
 
 
 def _contested(stretches: np.ndarray) -> np.ndarray:
     """The stretches whose ends have several wordings and an open holder, by ends, wording, setting and place."""
-    order = np.argsort(stretches["ends"])
-    wordings, firsts = stretches["wording"][order], run_starts(stretches["ends"][order])
+    order = sorted_order(ends := np.ascontiguousarray(stretches["ends"]))
+    wordings, firsts = stretches["wording"][order], run_starts(ends[order])
     wanted = np.minimum.reduceat(wordings, firsts) < np.maximum.reduceat(wordings, firsts)
     wanted &= np.logical_or.reduceat(stretches["is_open"][order], firsts)
-    kept = stretches.take(order[np.repeat(wanted, np.diff(firsts, append=len(order)))])
-    return kept.take(np.lexsort([kept[name] for name in ("at", "doc_id", "setting", "wording", "ends")]))
+    kept = order[np.repeat(wanted, np.diff(firsts, append=len(order)))]
+    keys = (stretches[name][kept] for name in ("ends", "wording", "setting", "doc_id", "at"))
+    return stretches.take(kept[sorted_order(*keys)])
 
 
 def _alike(stretches: np.ndarray, min_words: int, rate: float) -> Iterator[pa.RecordBatch]:
@@ -324,20 +401,25 @@ def _alike(stretches: np.ndarray, min_words: int, rate: float) -> Iterator[pa.Re
     ends, wordings, ids = (np.ascontiguousarray(stretches[name]) for name in ("ends", "wording", "doc_id"))
     # Of the holders that agree in the surrounding words too, the first stands for all.
     sources = run_starts(wordings, stretches["setting"])
-    by_age = sources[np.lexsort((ids[sources], ends[sources]))]
+    by_age = sources[sorted_order(ends[sources], ids[sources])]
     rank = np.arange(len(by_age)) - np.searchsorted(ends[by_age], ends[by_age])
     sources = np.sort(by_age[(rank < _TRIAL_SOURCES) | ~stretches["on_trial"][by_age]])
     opens = np.flatnonzero(stretches["is_open"])
     own_bounds, other_bounds = (np.append(run_starts(wordings[each]), len(each)) for each in (opens, sources))
     own, other = (
-        {name: stretches[name][firsts] for name in _STRETCH.names}
-        for firsts in (opens[own_bounds[:-1]], sources[other_bounds[:-1]])
+        {name: np.ascontiguousarray(some[name]) for name in ("ends", "wording", "masks", "counts", "length", "slack")}
+        for some in map(stretches.take, (opens[own_bounds[:-1]], sources[other_bounds[:-1]]))
     )
     last_id = np.maximum.reduceat(ids[opens], own_bounds[:-1])
     first_id = np.minimum.reduceat(ids[sources], other_bounds[:-1])
 
-    for one, two in _pairs(*(np.searchsorted(other["ends"], own["ends"], side) for side in ("left", "right"))):
-        ordered = (first_id[two] < last_id[one]) & (own["wording"][one] != other["wording"][two])
+    # An edit changes the length by one word at most, so only wordings of about the same length are paired.
+    group, other_group = (np.searchsorted(ends, each["ends"]) << 32 for each in (own, other))
+    by_length, leeway = sorted_order(keys := other_group + other["length"]), rate * (own["length"] + own["slack"])
+    keys, own_keys, leeway = keys[by_length], group + own["length"], leeway.astype(np.int64)
+    for one, two in _pairs(keys.searchsorted(own_keys - leeway), keys.searchsorted(own_keys + leeway, "right")):
+        two = by_length.take(two)
+        ordered = np.flatnonzero((first_id[two] < last_id[one]) & (own["wording"][one] != other["wording"][two]))
         one, two = _possible_edits(own, other, one[ordered], two[ordered], min_words, rate)
         for pair, holder in _pairs(own_bounds[one], own_bounds[one + 1]):
             for held, source in _pairs(other_bounds[two[pair]], other_bounds[two[pair] + 1]):
@@ -354,10 +436,8 @@ def _possible_edits(
     def bits(masks: np.ndarray) -> np.ndarray:
         return sum(np.bitwise_count(masks).T, np.int32(0))
 
-    # An edit changes the length by one word at most, and takes at most one bit from the masks of either side.
+    # An edit takes at most one bit from the masks of either side.
     affordable = rate * (own["length"][one] + own["slack"][one])
-    kept = np.flatnonzero(abs(own["length"][one] - other["length"][two]) <= affordable)
-    one, two, affordable = one[kept], two[kept], affordable[kept]
     masks, other_masks = own["masks"].take(one, 0), other["masks"].take(two, 0)
     variety = bits(masks)
     lost = np.maximum(variety, bits(other_masks)) - bits(masks & other_masks)
@@ -395,12 +475,28 @@ def _pairs(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.n
         yield np.repeat(some, counts), np.arange(counts.sum()) + np.repeat(high[some] - np.cumsum(counts), counts)
 
 
+def _within(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Only the words inside some spans, which are sorted by their starts; and the spans' places among those."""
+    reach = np.maximum.accumulate(ends)
+    skipped = np.cumsum(np.maximum(starts - np.append(0, reach[:-1]), 0))
+    shifts = np.repeat(skipped, np.diff(reach - skipped, prepend=0))
+    return hashes.take(np.arange(len(shifts)) + shifts), starts - skipped, ends - skipped
+
+
 def _word_masks(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each span, 64-bit masks in one of which each of its words has set a bit."""
-    bits = np.zeros((_MASKS, len(hashes) + 1), np.uint64)
-    bits[(hashes >> 6) % _MASKS, np.arange(len(hashes))] = np.uint64(1) << (hashes & 63)
-    bounds = np.column_stack([starts, ends]).ravel()
-    return np.column_stack([np.bitwise_or.reduceat(own, bounds)[::2] for own in bits])
+    """For each span, 64-bit masks in one of which each of its words has set a bit.
+
+    Masks are worked out for all spans whose length is a power of two. Two of those, overlapping, make up any other.
+    """
+    bits, masks = np.zeros((len(hashes), _MASKS), np.uint64), np.empty((len(starts), _MASKS), np.uint64)
+    bits[np.arange(len(hashes)), (hashes >> 6) % _MASKS] = np.uint64(1) << (hashes & 63)
+    lengths = ends - starts
+    for width in (2**level for level in range(int(lengths.max()).bit_length())):
+        if half := width // 2:
+            bits = bits[:-half] | bits[half:]
+        own = np.flatnonzero((width <= lengths) & (lengths < 2 * width))
+        masks[own] = bits.take(starts[own], 0) | bits.take(ends[own] - width, 0)
+    return masks
 
 
 def _word_counts(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -408,4 +504,4 @@ def _word_counts(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     ones = np.zeros((len(hashes) + 1, _COUNTERS), np.uint8)
     ones[np.arange(1, len(ones)), (hashes >> 8) % _COUNTERS] = 1
     totals = np.cumsum(ones.view(np.uint64), 0)
-    return (totals[ends] - totals[starts]).view(np.uint8)
+    return (totals.take(ends, 0) - totals.take(starts, 0)).view(np.uint8)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ratewell.llm.buckets import as_records, matched_in_buckets
+from ratewell.llm.buckets import as_records, from_binary, matched_in_buckets, sorted_order, to_binary
 from ratewell.llm.words import mix
 from tests.support import rows_of
 
@@ -25,3 +25,17 @@ def test_all_records_of_a_hash_meet_once(spark, capsys, size, shuffles):
     counts.explain()
     assert capsys.readouterr().out.count("Exchange") == shuffles
     assert sorted(rows_of(counts)) == [(key, 6) for key in range(500)]
+
+
+@pytest.mark.parametrize("size", [0, 100, 5000])
+def test_rows_are_sorted_stably_by_all_bits_of_their_keys(size):
+    rng = np.random.default_rng(size)
+    extremes = rng.choice([-(2**63), -5, 2**63 - 10], size) + rng.integers(10, size=size)
+    columns = extremes, rng.integers(2, size=size).astype(bool), rng.integers(-3, 3, size, np.int32)
+    assert sorted_order(*columns).tolist() == np.lexsort(columns[::-1]).tolist()
+
+
+def test_any_rows_of_a_binary_column_give_their_values_back():
+    column = to_binary(np.arange(6), np.array([0, 2, 2, 5]))
+    assert [each.tolist() for each in from_binary(column[1:3], np.int64)] == [[2, 3, 4], [0, 0, 3]]
+    assert [each.tolist() for each in from_binary(column[4:], np.int64)] == [[], [0]]

@@ -1,11 +1,14 @@
 """Repeated passages: chains against a quadratic search, alignments against edit distances, and full coverage."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
-from ratewell.llm import chaining, passages, queries, stretches
+from ratewell.llm import chaining, frames, passages, queries, stretches
+from ratewell.llm.seeds import full_length_seeds, with_first_holder
 from ratewell.session import session_options
 from tests.llm.support import (
     DOCUMENTS,
@@ -86,6 +89,49 @@ def test_alignments_keep_their_word(seed):
         assert all(covered.issuperset(range(at, at + length)) for at, _, length in chain)
 
 
+@pytest.mark.parametrize("vocabulary", [2, 1000])
+def test_bit_vectors_give_the_edit_distance(vocabulary):
+    rng = random.Random(vocabulary)
+    for length in range(40, 140):
+        source = rng.choices(range(vocabulary), k=length)
+        text = edited(source, rng.randrange(40), rng)
+        assert chaining._short_distance(text, source) == edit_distance(text, source)
+
+
+def test_unrelated_surroundings_are_not_searched_for_an_extension(monkeypatch):
+    text, source = ([*range(base, base + 99), *range(60), *range(-base - 99, -base)] for base in (1000, 2000))
+    monkeypatch.delattr(chaining, "_wavefronts")
+    assert list(chaining.align(text, source, [chaining.Match(110, 110, 8)], penalty=4)) == [(99, 159, 99, 159, 0)]
+
+
+@pytest.mark.parametrize("penalty", [0.5, 1, 2, 4, 19])
+def test_no_extension_that_pays_is_ruled_out(monkeypatch, penalty):
+    rng, core, cases = random.Random(7), list(range(-8, 0)), []
+    for _ in range(200):
+        source = rng.choices(range(rng.choice([8, 1000])), k=70)
+        text = rng.choices(source, k=rng.randrange(20)) + edited(source, rng.randrange(60), rng)[rng.randrange(20) :]
+        cases.append((text[::-1] + core + text, source[::-1] + core + source, [chaining.Match(len(text), 70, 8)]))
+    found = [list(chaining.align(*case, penalty)) for case in cases]
+    monkeypatch.setattr(chaining, "_may_pay", lambda *_: True)
+    assert found == [list(chaining.align(*case, penalty)) for case in cases]
+
+
+def test_seeds_in_a_row_reach_their_first_holder_as_one_run(spark):
+    texts = documents(spark, [f"{prose(10 + n, n)} {prose(500, 'common')}" for n in range(40)]).repartition(5)
+    every = full_length_seeds(texts.selectExpr("*", "sequence(0, 502 + doc_id) AS shared"), 8, 16, 50)
+    held = with_first_holder(every)
+    assert held.count() == 40
+    assert sorted(rows_of(held["doc_id", "source_id", "seeds"])) == [(n, 0, [10 + n, 10, 500]) for n in range(40)]
+
+
+def test_a_brief_table_takes_only_its_own_folder_with_it(spark):
+    lasting = frames.materialize(spark.range(3))
+    with frames.materialized_briefly(spark.range(5)) as brief:
+        folder = Path(urlparse(brief.inputFiles()[0]).path).parents[1]
+        assert brief.count() == 5 and folder.exists()
+    assert lasting.count() == 3 and not folder.exists()
+
+
 def test_query_on_the_sample(spark, sample_dir):
     texts = dict(rows_of(queries.read_corpus_table(spark, sample_dir, "documents")["doc_id", "text"]))
     assert_sound_and_complete(queries.repeated_document_passages(spark, sample_dir), texts)
@@ -223,6 +269,18 @@ def test_rows_of_stretches_grow_no_faster_than_the_tasks(spark, dealt_rows):
     assert 0 < totals[1] <= 4 * totals[0]
 
 
+def test_shared_seeds_take_one_row_per_document_and_close_once_covered(spark):
+    def marks_of(rows):
+        return {row.doc_id: np.frombuffer(row.marks, np.int64).tolist() for row in rows.collect()}
+
+    shared = stretches.shared_seeds(uncovered_texts(spark, [prose(30, "line")] * 20), 5000, reach=100)
+    assert shared.count() == 20
+    assert marks_of(shared) == {n: [8 * at + 6 + (n > 0) for at in range(26)] for n in range(20)}
+    rest = stretches.without_covered_repeats(shared.selectExpr("*", "array(array(10, 20), array(0, 12)) AS covered"))
+    is_open = [at in (8, 9) or at > 15 for at in range(26)]
+    assert marks_of(rest) == {n: [8 * at + 4 + is_open[at] * (2 + (n > 0)) for at in range(26)] for n in range(20)}
+
+
 def test_cutting_with_odd_rows(spark):
     passage, long = prose(80, "passage"), prose(150_000, 1)
     same = [(1, None), (2, ""), (3, "short"), (4, "short"), (-(2**63), f"{long} {passage}"), (None, passage)]
